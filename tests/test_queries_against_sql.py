@@ -1,8 +1,6 @@
 """Every ready-made query that has a DuckDB statement gives the same rows as that statement."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
@@ -14,12 +12,10 @@ DATA_FOLDERS = ("sf0.01", "odd")
 
 
 def queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql"):
-            statements, module = map(importlib.import_module, (found.name, found.name.removesuffix("_sql")))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if query.__module__ == module.__name__ and name[0] != "_" and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in queries.by_name().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if hasattr(statements, name.upper()):
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.fixture(params=DATA_FOLDERS)

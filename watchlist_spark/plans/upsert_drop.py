@@ -14,6 +14,7 @@ from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.plans import drop_files
 from watchlist_spark.plans.drop_files import DropFile, Routes
 from watchlist_spark.sinks.warehouse import Change, Warehouse, picked, quarantined, rows_in, utc_now
+from watchlist_spark.sources.csv_files import dated_folders, read_drops
 from watchlist_spark.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,17 @@ OUTCOMES = ("kept", "updated", "inserted")
 _ID = ["_id", "_table"]
 
 
+def upsert_newest_drop(drop_root: str, routes: Routes, warehouse: Warehouse) -> dict[str, dict[str, int]]:
+    """Merge the routed CSV files of the newest dated folder under ``drop_root``."""
+    folders = dated_folders(warehouse.spark, drop_root)
+    if not folders:
+        raise FileNotFoundError(f"there is no dated folder in {drop_root}")
+    rows, unopened = read_drops(warehouse.spark, drop_root, folders[-1:], routes)
+    if unopened:
+        raise OSError(f"unreadable files: {unopened}")
+    return upsert_drop(rows, routes, warehouse)
+
+
 def upsert_drop(
     rows: DataFrame, routes: Routes, warehouse: Warehouse, run_time: datetime | None = None
 ) -> dict[str, dict[str, int]]:

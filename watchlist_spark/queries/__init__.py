@@ -5,3 +5,36 @@ tables writes them to scratch space, so it leaves the data folder as it is; the
 and ``streaming`` take real paths. Beside each module, a ``_sql`` module states the same results in
 DuckDB SQL, where SQL can. The tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The modules that hold the queries.
+TOPICS = (
+    "catalog",
+    "extraction",
+    "statements",
+    "workflows",
+    "drops",
+    "loading",
+    "uploads",
+    "reports",
+    "upkeep",
+    "streams",
+    "screening",
+    "analysis",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
