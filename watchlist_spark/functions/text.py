@@ -1,11 +1,14 @@
 """Trimming, null tokens and multi-value cells."""
 
+from collections.abc import Callable
+
 from watchlist_spark.functions.sql import literal, one_of
 from watchlist_spark.model import VALUE_SEPARATOR
 
 # The characters with Unicode's White_Space property. Spark's own trim knows only U+0020.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+ASCII_SPACE = " \t\n\v\f\r"
+WHITE_SPACE = ASCII_SPACE + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 # What publishers write, in any letter case, where they have no value.
@@ -13,7 +16,9 @@ NULL_TOKENS = ("", "null", "none", "n/a", "nan")
 
 
 def trimmed(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """Trimming costs as much as the set of characters is long, so ASCII text gets the short set."""
+    is_ascii = f"octet_length({text}) = length({text})"
+    return f"btrim({text}, IF({is_ascii}, {literal(ASCII_SPACE)}, {literal(WHITE_SPACE)}))"
 
 
 def non_blank(text: str) -> str:
@@ -30,9 +35,22 @@ def is_word(text: str, words: tuple[str, ...]) -> str:
     return f"(octet_length({text}) <= {max(map(len, words))} AND {one_of(f'lower({text})', words)})"
 
 
+def unless_null_token(trimmed_text: str) -> str:
+    return f"IF({is_word(trimmed_text, NULL_TOKENS)}, NULL, {trimmed_text})"
+
+
 def cleaned(text: str) -> str:
     """The trimmed text; null for a null token."""
-    return f"IF({is_word(trimmed(text), NULL_TOKENS)}, NULL, {trimmed(text)})"
+    return unless_null_token(trimmed(text))
+
+
+def each_trimmed(texts: str, rule: Callable[[str], str] = unless_null_token) -> str:
+    """An array of raw texts, each trimmed and then put through a rule; by default that cleans them.
+
+    Wide rows go through this and not column by column. Spark would write the code for all the
+    columns into one method, too large for the JVM to compile, which halves the speed.
+    """
+    return f"transform(transform({texts}, raw_text -> {trimmed('raw_text')}), bare_text -> {rule('bare_text')})"
 
 
 def items(cell: str) -> str:

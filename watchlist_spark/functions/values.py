@@ -28,6 +28,9 @@ TRUE_WORDS = ("true", "yes", "1", "t")
 
 SHAPES = ("integer", "decimal", "date", "boolean", "wordy", "other")
 
+_ROUGH_LIMITS = {"int": "3e9", "bigint": "1e19", "double": "inf"}
+
+_PADDING = r"\p{IsWhite_Space}*+"
 _EXPONENT = "[eE][+-]?[0-9]++"
 _DECIMAL = rf"[+-]?(?:(?:[0-9]++\.[0-9]*+|\.[0-9]++)(?:{_EXPONENT})?|[0-9]++{_EXPONENT})"
 _WHOLE = "[+-]?[0-9]++"
@@ -54,30 +57,36 @@ def load_type(database_type: str) -> str:
 
 def is_written_as(cell: str, kind: str) -> str:
     """Whether a raw cell is spelt as the number type ``kind`` demands, whatever its size."""
-    return _is(trimmed(cell), f"{_WHOLE}|{_DECIMAL}" if kind == "double" else _WHOLE)
+    number = f"{_WHOLE}|{_DECIMAL}" if kind == "double" else _WHOLE
+    return _is(cell, f"{_PADDING}(?:{number}){_PADDING}")
 
 
 def stored(cell: str, kind: str) -> str:
     """A raw cell as a value of the Spark type ``kind``; null for null tokens and unfit numbers."""
     text = trimmed(cell)
+    if kind == "string":
+        return stored_text(text)
     if kind == "boolean":
         return f"IF({is_word(text, NULL_TOKENS)}, NULL, {is_word(text, TRUE_WORDS)})"
-    if kind in NUMBER_TYPES:
-        number = f"try_cast({text} AS {kind})"
-        is_finite = f"abs({number}) < double('inf')" if kind == "double" else "true"
-        return f"IF({is_written_as(cell, kind)} AND {is_finite}, {number}, NULL)"
-    if kind != "string":
+    if kind not in NUMBER_TYPES:
         return f"try_cast({cleaned(cell)} AS {kind})"
-    return f"""CASE WHEN {is_word(text, NULL_TOKENS)} THEN NULL
-                    WHEN octet_length({text}) <= {MAX_TEXT_LENGTH} OR length({text}) <= {MAX_TEXT_LENGTH} THEN {text}
-                    ELSE concat(substr({text}, 1, {MAX_TEXT_LENGTH - len(CUT_MARK)}), {literal(CUT_MARK)}) END"""
+    # A failing try_cast costs an exception, so numbers that are far too large don't get that far.
+    is_near_range = f"abs(try_cast({text} AS double)) < double('{_ROUGH_LIMITS[kind]}')"
+    return f"CASE WHEN NOT {is_written_as(cell, kind)} THEN NULL WHEN {is_near_range} THEN try_cast({text} AS {kind}) END"
+
+
+def stored_text(trimmed_text: str) -> str:
+    kept = MAX_TEXT_LENGTH - len(CUT_MARK)
+    return f"""CASE WHEN {is_word(trimmed_text, NULL_TOKENS)} THEN NULL
+                    WHEN length({trimmed_text}) <= {MAX_TEXT_LENGTH} THEN {trimmed_text}
+                    ELSE concat(substr({trimmed_text}, 1, {kept}), {literal(CUT_MARK)}) END"""
 
 
 def is_unfit(cell: str, kind: str) -> str:
     """Whether a raw cell has a value that a column of the Spark type ``kind`` can't hold."""
     if kind in ("string", "boolean"):
         return "false"
-    return f"({cleaned(cell)} IS NOT NULL AND {stored(cell, kind)} IS NULL)"
+    return f"IF({cell} != '' AND {stored(cell, kind)} IS NULL, NOT {is_word(trimmed(cell), NULL_TOKENS)}, false)"
 
 
 def comparable_key(key: str) -> str:
@@ -88,7 +97,7 @@ def comparable_key(key: str) -> str:
 
 def _is(value: str, pattern: str) -> str:
     whole_value = rf"\A(?:{pattern})\z"
-    return f"{value} RLIKE {literal(whole_value)}"
+    return f"({value} RLIKE {literal(whole_value)})"
 
 
 def _starts_with_ascii_letter(value: str) -> str:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from watchlist_spark.operators.frames import on_all_cores
 from watchlist_spark.operators.records import entities_among, field_columns, other_fields, parse_csv
 from watchlist_spark.storage import materialize
 
@@ -105,7 +106,7 @@ def _per_file(archives: DataFrame, rows_of: Callable[[str, bytes], Iterator[dict
                         pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return archives.select("file_id", "dataset", "file_name", "content").mapInArrow(run, struct)
+    return on_all_cores(archives.select("file_id", "dataset", "file_name", "content"), "file_id").mapInArrow(run, struct)
 
 
 def _packing(file_name: str) -> str:

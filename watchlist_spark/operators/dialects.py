@@ -13,6 +13,8 @@ from watchlist_spark.operators.ranking import top_rows
 SNIFFED_CHARACTERS = 8192
 QUOTES = ('"', "'")
 
+_CHOICES = tuple(product(SEPARATORS, QUOTES))
+
 
 def sniff_dialects(records: DataFrame, characters: int = SNIFFED_CHARACTERS) -> DataFrame:
     """Each file's dialect, from its header and the other records within its first characters.
@@ -22,22 +24,20 @@ def sniff_dialects(records: DataFrame, characters: int = SNIFFED_CHARACTERS) ->
     evidence to the contrary a file is taken to use commas and doubled double quotes.
     """
     heads = records.selectExpr("path", "record_no", f"left(raw_record, {characters:d}) AS text")
+    in_order = "OVER (PARTITION BY path ORDER BY rank)"
     sample = (
         top_rows(heads, ["path"], ["record_no"], characters)
-        .selectExpr("*", "sum(length(text) + 1) OVER (PARTITION BY path ORDER BY rank) - 1 AS ends_at")
+        .selectExpr("*", f"sum(length(text) + 1) {in_order} - 1 AS ends_at", f"first(text) {in_order} AS header")
         .where(f"rank = 1 OR text != '' AND ends_at <= {characters:d}")
     )
-    readings = ", ".join(_reading(choice, *marks) for choice, marks in enumerate(product(SEPARATORS, QUOTES)))
-    dialect = ["path", "choice", "separator", "quote_char"]
     tallies = (
-        sample.selectExpr("path", "rank", f"inline(array({readings}))")
-        .selectExpr("*", "first(separators) OVER (PARTITION BY path, choice ORDER BY rank) AS expected")
-        .groupBy(*dialect)
+        _readings(sample)
+        .groupBy("path", "choice", "separator", "quote_char")
         .agg(
             *exprs(
                 "sum(escaped) <= sum(doubled) AS double_quote",
-                f"IF(sum(escaped) > sum(doubled), {literal(chr(92))}, NULL) AS escape_char",
-                "sum(spaced) > 0 AND sum(unspaced) = 0 AS skip_initial_space",
+                "IF(sum(escaped) > sum(doubled), chr(92), NULL) AS escape_char",
+                "2 * sum(spaced) > sum(separators) AS skip_initial_space",
                 "max(expected) + 1 AS column_count",
                 "sum(quoted) AS quoted_cells",
                 "count(*) AS sampled_records",
@@ -45,24 +45,45 @@ def sniff_dialects(records: DataFrame, characters: int = SNIFFED_CHARACTERS) ->
             )
         )
     )
-    best_first = [(F.col("column_count") > 1).desc(), *map(F.desc, ("agreement", "quoted_cells", "column_count")), "choice"]
+    best_first = [F.expr("column_count = 1"), F.desc("agreement"), F.desc("quoted_cells"), F.desc("column_count"), "choice"]
     return top_rows(tallies, ["path"], best_first, 1).drop("choice", "rank")
 
 
-def _reading(choice: int, separator: str, quote: str) -> str:
-    """What the column ``text`` looks like if it is written with this separator and quote."""
+def _readings(sample: DataFrame) -> DataFrame:
+    """What each record looks like under each dialect that its header allows."""
+    choices = ", ".join(f"struct({no}, {literal(mark)}, {literal(quote)})" for no, (mark, quote) in enumerate(_CHOICES))
+
+    def by_choice(call: str, without_quotes: str) -> str:
+        calls = (f"WHEN choice = {no} THEN {call.format(_quoted_cell(*marks))}" for no, marks in enumerate(_CHOICES))
+        return f"CASE WHEN NOT contains(text, quote_char) THEN {without_quotes} {' '.join(calls)} END"
+
+    return (
+        sample.selectExpr("*", f"inline(array({choices})) AS (choice, separator, quote_char)")
+        .where("separator = ',' OR contains(header, separator)")
+        .selectExpr(
+            "*",
+            by_choice("regexp_replace(text, {}, '$1x')", "text") + " AS outside",
+            by_choice("regexp_extract_all(text, {}, 2)", "array()") + " AS contents",
+        )
+        .selectExpr("*", "array_join(contents, ' ') AS inside")
+        .selectExpr(
+            *("path", "rank", "choice", "separator", "quote_char"),
+            "size(contents) AS quoted",
+            f"{_occurrences('outside', 'separator')} AS separators",
+            f"{_occurrences('outside', "concat(separator, ' ')")} AS spaced",
+            f"{_occurrences('inside', 'repeat(quote_char, 2)')} AS doubled",
+            f"{_occurrences('replace(inside, repeat(quote_char, 2))', 'concat(chr(92), quote_char)')} AS escaped",
+        )
+        .selectExpr("*", "first(separators) OVER (PARTITION BY path, choice ORDER BY rank) AS expected")
+    )
+
+
+def _quoted_cell(separator: str, quote: str) -> str:
+    """A pattern for a cell in quotes. Its groups are the spaces before the cell and its content."""
     between = re.escape(separator)
-    content = rf"(?:[^{quote}\\]++|{quote}{quote}|\\{quote}(?!{between}|\z)|\\)*+"
-    quoted_cell = literal(rf"(?<![^{between}])( *+){quote}({content}){quote}(?={between}|\z)")
-    outside = f"regexp_replace(text, {quoted_cell}, '$1x')"
-    inside = f"array_join(regexp_extract_all(text, {quoted_cell}, 2), ' ')"
-    counts = {
-        "quoted": ("text", quoted_cell),
-        "separators": (outside, literal(between)),
-        "spaced": (outside, literal(f"{between} ")),
-        "unspaced": (outside, literal(f"{between}[^ {between}]")),
-        "doubled": (inside, literal(quote * 2)),
-        "escaped": (inside, literal(rf"\\{quote}(?!{quote})")),
-    }
-    measures = ", ".join(f"regexp_count({text}, {pattern}) AS {name}" for name, (text, pattern) in counts.items())
-    return f"struct({choice} AS choice, {literal(separator)} AS separator, {literal(quote)} AS quote_char, {measures})"
+    content = rf"(?:[^{quote}\\]++|{quote}{quote}|\\{quote}(?!{between}|{quote}[^{between}]|\z)|\\)*+"
+    return literal(rf"(?<![^{between}])( *+){quote}({content}){quote}(?={between}|\z)")
+
+
+def _occurrences(text: str, part: str) -> str:
+    return f"int((length({text}) - length(replace({text}, {part}))) div length({part}))"

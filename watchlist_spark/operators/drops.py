@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import choose, exprs, literal, names_where, strings
-from watchlist_spark.functions.text import NULL_TOKENS, cleaned, is_word, trimmed
+from watchlist_spark.functions.text import trimmed, unless_null_token
 from watchlist_spark.functions.values import MAX_TEXT_LENGTH, NUMBER_TYPES, is_unfit, is_written_as
 from watchlist_spark.model import CATEGORY_LAYOUT, DROP_LAYOUT, MAX_ERRORS, Layout
+from watchlist_spark.operators.conversion import has_unfit_cell
+from watchlist_spark.operators.frames import on_all_cores
 from watchlist_spark.operators.joins import join_lookup
 from watchlist_spark.operators.type_votes import VOTE_COLUMNS, vote_types
 from watchlist_spark.storage import checkpoint
@@ -76,11 +78,7 @@ def schema_drift(rows: DataFrame, categories: DataFrame, target: Layout = CATEGO
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Fill rate, null tokens, padding and overlong text for every column of every file."""
-    cells = (
-        _cells(rows)
-        .selectExpr("*", f"{trimmed('cell')} AS text")
-        .selectExpr("*", f"IF({is_word('text', NULL_TOKENS)}, NULL, length(text)) AS value_length")
-    )
+    cells = _cells(rows).selectExpr("*", f"length({unless_null_token('text')}) AS value_length")
     profile = cells.groupBy(*FILE, "column_no").agg(
         *exprs(
             _COLUMN_NAME,
@@ -99,18 +97,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def column_types(rows: DataFrame) -> DataFrame:
     """The type that all the values of each file's column vote for, with the votes."""
-    values = _cells(rows).where("cell IS NOT NULL").selectExpr("*", f"{cleaned('cell')} AS value")
+    values = _cells(rows).where("cell IS NOT NULL").selectExpr("*", f"{unless_null_token('text')} AS value")
     return vote_types(values, [*FILE, "column_no"]).selectExpr(*FILE, _COLUMN_NAME, *VOTE_COLUMNS)
 
 
-def has_unfit_cell(layout: Layout) -> str:
-    """Whether a raw row has a cell that its column in ``layout`` can't hold."""
-    checks = (is_unfit(f"`{name}`", kind) for name, kind in layout.items())
-    return "(" + " OR ".join(dict.fromkeys(["false", *checks])) + ")"
-
-
 def unfit_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(has_unfit_cell(DROP_LAYOUT))
+    return rows.where(has_unfit_cell(DROP_LAYOUT, rows.columns))
 
 
 def unfit_cells(unfit: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
@@ -131,4 +123,5 @@ def unfit_cells(unfit: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
 
 def _cells(rows: DataFrame) -> DataFrame:
     """One row per cell. They are aggregated in the scanning task, and never shuffled as such."""
-    return rows.selectExpr(*FILE, f"posexplode(array({', '.join(DROP_LAYOUT)})) AS (column_no, cell)")
+    cells = on_all_cores(rows, "row_no").selectExpr(*FILE, f"posexplode(array({', '.join(DROP_LAYOUT)}))")
+    return cells.selectExpr(*FILE, "pos AS column_no", "col AS cell", f"{trimmed('col')} AS text")

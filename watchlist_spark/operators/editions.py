@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import exprs, names_where
-from watchlist_spark.functions.text import cleaned
+from watchlist_spark.functions.text import cleaned, each_trimmed
 from watchlist_spark.model import COMPARED_COLUMNS
 from watchlist_spark.operators.drops import FILE, IS_DATED
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
@@ -39,11 +39,11 @@ def latest_changes(rows: DataFrame, categories: DataFrame) -> DataFrame:
             "max_by(cells, IF(next_folder IS NULL, row_no, NULL)) AS new",
         )
     )
-    differing = names_where({column: f"NOT old.{column} <=> new.{column}" for column in COMPARED_COLUMNS})
+    differing = names_where({column: f"NOT old[{at}] <=> new[{at}]" for at, column in enumerate(COMPARED_COLUMNS)})
     return pairs.where("NOT old <=> new").selectExpr(
         *("file_name", "entity_id", "old_folder", "new_folder"),
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-        "coalesce(new, old).name AS name",
+        f"coalesce(new, old)[{COMPARED_COLUMNS.index('name')}] AS name",
         f"IF(old IS NULL OR new IS NULL, array(), {differing}) AS changed_columns",
     )
 
@@ -62,14 +62,15 @@ def history(rows: DataFrame, categories: DataFrame, columns: tuple[str, ...] = H
         .groupBy("entity_id", "file_name", "version_no")
         .agg(*exprs("min(folder) AS valid_from", "max_by(next_folder, folder) AS valid_to", "first(cells) AS cells"))
     )
-    return versions.select("file_name", "entity_id", "version_no", "valid_from", "valid_to", "cells.*")
+    values = (f"cells[{at}] AS {column}" for at, column in enumerate(columns))
+    return versions.selectExpr("file_name", "entity_id", "version_no", "valid_from", "valid_to", *values)
 
 
 def delisted(tables: DataFrame, rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Loaded rows whose id is in no current edition for their table, and where it was last seen."""
     known_editions = editions(rows, categories)
     sightings = (
-        _listed(rows, known_editions, ())
+        _listed(rows, known_editions)
         .groupBy("table_name", "entity_id")
         .agg(*exprs("max(int(folder)) AS last_listed", "bool_or(next_folder IS NULL) AS is_current"))
     )
@@ -81,13 +82,11 @@ def delisted(tables: DataFrame, rows: DataFrame, categories: DataFrame) -> DataF
     )
 
 
-def _listed(rows: DataFrame, chosen_editions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The rows with an id in the chosen editions, with ``columns`` cleaned in the struct ``cells``."""
-    cells = ", ".join(f"{cleaned(column)} AS {column}" for column in columns)
+def _listed(rows: DataFrame, chosen_editions: DataFrame, columns: tuple[str, ...] = ("name",)) -> DataFrame:
+    """The rows with an id in the chosen editions, with ``columns`` cleaned in the array ``cells``."""
+    cells = each_trimmed(f"array({', '.join(columns)})")
     return (
         rows.join(chosen_editions, FILE)
-        .selectExpr(
-            *chosen_editions.columns, "row_no", f"{cleaned('entity_id')} AS entity_id", f"struct({cells}) AS cells"
-        )
+        .selectExpr(*chosen_editions.columns, "row_no", f"{cleaned('entity_id')} AS entity_id", f"{cells} AS cells")
         .where("entity_id IS NOT NULL")
     )

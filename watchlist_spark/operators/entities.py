@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.functions import csv
 from watchlist_spark.functions.sql import exprs, literal, strings
-from watchlist_spark.functions.text import is_blank, joined
+from watchlist_spark.functions.text import is_blank
 from watchlist_spark.model import CATALOG_COLUMNS, CORE_COLUMNS, SOURCE
 from watchlist_spark.operators import statements as statement_ops
 from watchlist_spark.operators.catalog import with_resource
@@ -143,13 +143,12 @@ def canonical_entities(lists: RawLists, statements: DataFrame, columns: tuple[st
     listed = entities_among(lists.parsed()).selectExpr(
         f"{INPUT_TABLE} AS input_table", "record_no", *map(first_given, ("entity_id", "name", "entity_type", *columns))
     )
-    stated = statement_ops.named(statement_ops.gather(statements, columns)).selectExpr(
+    stated = statement_ops.named_entities(statement_ops.gather(statements, columns), columns).selectExpr(
         "'entity_statements' AS input_table",
         "first_line AS record_no",
         "entity_id",
         "name",
-        "nullif(entity_type, '') AS entity_type",
-        *(f"nullif({joined(column)}, '') AS {column}" for column in columns),
+        *(f"nullif({column}, '') AS {column}" for column in ("entity_type", *columns)),
     )
     return listed.unionByName(stated)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -9,10 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from watchlist_spark.storage import checkpoint
+from watchlist_spark.storage import Files, checkpoint
 
 MAX_METADATA_ROWS = 200_000
 
+WORTH_A_TASK_BYTES = 384 * 1024
+SPLIT_BYTES = 16 * 1024 * 1024
+
+# Rows on their way into tables are shared out in runs, so that each task writes to few tables.
+ROWS_KEPT_TOGETHER = 2048
+
 
 def metadata_rows(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch settings, table names or column names. Too many are an error, never cut short."""
@@ -61,3 +68,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by what goes into a step, and would leave it to few tasks.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def on_all_cores(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Share rows out before costly work on each, if they come from too few files to keep the cores busy.
+
+    An input with a file or a full split for every core, so any large one, is left as it is.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return rows
+    size = sum(Files(spark, path).size(path) for path in map(unquote, paths))
+    tasks = min(cores, size // WORTH_A_TASK_BYTES)
+    return rows.repartition(tasks, key) if len(paths) < tasks and size < cores * SPLIT_BYTES else rows

@@ -63,22 +63,22 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
     only_targets = targets.groupBy("link").agg(F.expr("IF(min(node) = max(node), min(node), NULL) AS target"))
     steps, branching = checkpoint_with_total(join_lookup(sources, only_targets, ["link"]), "int(target IS NULL)")
 
+    least_origin = F.expr("min(origin) AS origin")
     frontier, frontier_size = measured(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct())
-    levels, reached_size, hops = [frontier], frontier_size, 0
+    reached, reached_size, hops = frontier, frontier_size, 0
     while frontier_size:
         hops += 1
         leaving = steps.join(sized_for_join(frontier, frontier_size), "node")
         arrivals = leaving.where("target IS NOT NULL").selectExpr("target AS node", "origin")
         if branching:
-            stops = leaving.where("target IS NULL").groupBy("link").agg(F.expr("min(origin) AS origin"))
+            stops = leaving.where("target IS NULL").groupBy("link").agg(least_origin)
             arrivals = arrivals.union(join_lookup(targets, stops, ["link"]).select("node", "origin"))
-        nearest = arrivals.groupBy("node").agg(F.expr(f"{hops} AS hops"), F.expr("min(origin) AS origin"))
-        frontier, frontier_size = measured(nearest.join(sized_for_join(union_all(levels), reached_size), "node", "left_anti"))
-        levels.append(frontier)
-        reached_size += frontier_size
-        if len(levels) > LEVELS_PER_CHECKPOINT:
-            levels = [checkpoint(union_all(levels).repartition("node"))]
-    return union_all(levels)
+        nearest = arrivals.groupBy("node").agg(F.expr(f"{hops} AS hops"), least_origin)
+        frontier, frontier_size = measured(nearest.join(sized_for_join(reached, reached_size), "node", "left_anti"))
+        reached, reached_size = reached.union(frontier), reached_size + frontier_size
+        if hops % LEVELS_PER_CHECKPOINT == 0:
+            reached = checkpoint(reached.repartition("node"))
+    return reached
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

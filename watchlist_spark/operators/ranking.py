@@ -1,13 +1,17 @@
-"""Numbering rows within groups, without sending any group through one task."""
+"""Numbering rows within groups, however large a group is."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import exprs
+from watchlist_spark.operators.frames import checkpoint_with_total
 from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.session import session_settings
 from watchlist_spark.storage import checkpoint
 
+WINDOW_LIMIT = "spark.watchlist.windowRows"
+DEFAULT_WINDOW_ROWS = 100_000
+
 _EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -29,9 +33,14 @@ def top_rows(rows: DataFrame, by: list[str], order: list[Column | str], count: i
 def ranked(rows: DataFrame, by: list[str], order: list[Column | str], rank: str = "rank") -> DataFrame:
     """All rows, numbered from 1 within each group as a bigint. The groups' keys must not be null.
 
-    A sort spreads even a huge group over many partitions. A row's number is its place in its
-    partition plus the group's rows in earlier partitions, so only those counts meet in one task.
+    A window would send each group through one task, so it is used only if the rows prove few.
+    Otherwise a sort spreads even a huge group over many partitions, and a row's number is its
+    place in its partition plus the group's rows in earlier partitions.
     """
+    rows, row_count = checkpoint_with_total(rows)
+    if row_count <= int(rows.sparkSession.conf.get(WINDOW_LIMIT, str(DEFAULT_WINDOW_ROWS))):
+        return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
+
     slices = [*by, "slice_no"]
     placed = checkpoint(
         rows.orderBy(*by, *order).selectExpr(

@@ -14,7 +14,7 @@ from watchlist_spark.functions.json_lines import line_fields
 from watchlist_spark.functions.naming import field_name
 from watchlist_spark.functions.sql import exprs
 from watchlist_spark.functions.text import is_blank, trimmed
-from watchlist_spark.operators.frames import with_costly_column
+from watchlist_spark.operators.frames import on_all_cores, with_costly_column
 from watchlist_spark.operators.joins import broadcast_if_small
 
 # The table that holds the raw records of each resource format.
@@ -54,7 +54,7 @@ def parse_csv(records: DataFrame) -> DataFrame:
     )
     pairs = f"""zip_with(names, {csv.cells("raw_record")},
                          (heading, text) -> named_struct('field', heading, 'value', {trimmed("text")}))"""
-    offered = records.join(broadcast_if_small(headers), "raw_header").selectExpr(
+    offered = on_all_cores(records, "raw_record").join(broadcast_if_small(headers), "raw_header").selectExpr(
         "*", f"filter({pairs}, offer -> offer.field != '' AND offer.value != '') AS offers"
     )
     last_offers = """transform(array_distinct(offers.field),
@@ -65,7 +65,7 @@ def parse_csv(records: DataFrame) -> DataFrame:
 
 def parse_json(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and ``status`` to JSON lines."""
-    return _with_status(with_costly_column(lines, "fields", line_fields("raw_line")), "json", "raw_line")
+    return _with_status(with_costly_column(on_all_cores(lines, "record_no"), "fields", line_fields("raw_line")), "json", "raw_line")
 
 
 def entities_among(parsed: DataFrame) -> DataFrame:

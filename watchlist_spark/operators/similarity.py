@@ -13,8 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.operators.frames import checkpoint_with_total, spread, union_all
-from watchlist_spark.operators.joins import broadcast_if_small
+from watchlist_spark.operators.frames import spread, union_all
+from watchlist_spark.operators.joins import broadcast_if_small, measured, sized_for_join
 from watchlist_spark.storage import checkpoint
 
 MAX_EDITS = 2
@@ -106,17 +106,20 @@ def _pairs_sharing_a_key(
     found = []
     while True:
         wanted = wanted_keys(spread(wanted, "form"))
-        listed = checkpoint(listed_keys(spread(listed, "form")))
+        listed = listed_keys(spread(listed, "form"))
         crowds = listed.where("can_refine").groupBy("key", "can_refine").count().where(f"count > {crowded:d}")
-        crowds, crowd_count = checkpoint_with_total(crowds)
-        settled = listed.join(crowds, ["key", "can_refine"], "left_anti") if crowd_count else listed
-        matches = wanted.alias("wanted").join(broadcast_if_small(settled.drop("rest")).alias("listed"), "key")
-        found.append(matches.where(condition).selectExpr("wanted.form AS wanted", "listed.form AS listed"))
-        if not crowd_count:
+        crowds, crowds_size = measured(crowds.drop("count"))
+        settled = listed.join(sized_for_join(crowds, crowds_size), ["key", "can_refine"], "left_anti")
+
+        # A crowded key stands in the index as one row without a form.
+        index = broadcast_if_small(union_all([settled.drop("rest"), crowds]).drop("can_refine"))
+        met = wanted.alias("wanted").join(index.alias("listed"), "key").where(f"listed.form IS NULL OR {condition}")
+        met = checkpoint(met.selectExpr("wanted.*", "listed.form AS listed"))
+        found.append(met.where("listed IS NOT NULL").selectExpr("form AS wanted", "listed"))
+        if not crowds_size:
             return union_all(found).distinct()
-        crowds = broadcast_if_small(crowds)
-        wanted = checkpoint(wanted.join(crowds, "key", "left_semi"))
-        listed = listed.join(crowds, ["key", "can_refine"], "left_semi")
+        wanted = met.where("listed IS NULL").drop("listed")
+        listed = checkpoint(listed.join(sized_for_join(crowds, crowds_size), ["key", "can_refine"], "left_semi"))
 
 
 def _gap_choices() -> list[tuple[int, ...]]:

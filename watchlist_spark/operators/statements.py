@@ -1,9 +1,12 @@
 """Statements, one fact per line, folded into one row per entity."""
 
+from collections.abc import Sequence
+from string import ascii_uppercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import choose, exprs, literal
+from watchlist_spark.functions.sql import choose, exprs, literal, one_of
 from watchlist_spark.functions.text import is_blank, joined, trimmed
 from watchlist_spark.model import (
     CONSOLIDATED_DATASET,
@@ -19,60 +22,76 @@ HAS_ID = "entity_id != ''"
 LACKS_ID = "coalesce(entity_id, '') = ''"
 GIVES_NAME = f"(prop = 'name' AND NOT {is_blank('value')})"
 
+# A fact is a value after one letter that stands for its column. Sorted, facts fall into columns.
+_TAGS = dict(zip(("name", *MULTI_VALUE_COLUMNS), ascii_uppercase, strict=False))
+
 
-def gather(statements: DataFrame, columns: tuple[str, ...] = MULTI_VALUE_COLUMNS) -> DataFrame:
+def gather(statements: DataFrame, columns: Sequence[str] = MULTI_VALUE_COLUMNS) -> DataFrame:
     """What the statements say about each entity id, named or not.
 
     A row holds the id's ``first_line`` and that line's ``entity_type``, its first ``name`` and
-    that name's ``name_line``, its ``statement_count``, and a sorted array of distinct values for
-    each of ``columns``.
+    that name's ``name_line``, its ``statement_count``, and its sorted, distinct ``facts`` for
+    ``columns``.
 
-    The first aggregation is keyed by the value too. It spreads an entity with a huge share of the
-    statements over the whole cluster, and the second one receives each of its values once. All
-    values travel in one set, tagged by column, which is twice as fast as a set per column.
+    The first aggregation is keyed by the fact too. It spreads an entity with a huge share of the
+    statements over the whole cluster, and the second one receives each of its facts once. One set
+    of facts is gathered twice as fast as a set per column.
     """
-    slots = {column: slot for slot, column in enumerate(("name", *columns))}
-    slot = choose("prop", {prop: slots[column] for prop, column in PROP_COLUMNS.items() if column in slots})
-    facts = (
+    tags = {prop: literal(_TAGS[column]) for prop, column in PROP_COLUMNS.items() if column in ("name", *columns)}
+    distinct = (
         statements.where(HAS_ID)
-        .selectExpr("*", f"{slot} AS slot")
-        .selectExpr("entity_id", "schema", "slot", "line_no", f"IF(slot IS NULL, NULL, {trimmed('value')}) AS value")
-        .groupBy("entity_id", "schema", "slot", "value")
+        .selectExpr("*", f"{choose('prop', tags)} AS tag")
+        .groupBy("entity_id", "schema", F.expr(f"IF(tag IS NULL, NULL, concat(tag, {trimmed('value')})) AS fact"))
         .agg(*exprs("min(line_no) AS line_no", "count(*) AS statement_count"))
+        .selectExpr("*", f"IF(octet_length(fact) > 1, startswith(fact, {tags['name']}), NULL) AS is_name")
     )
-    name_line = "IF(slot = 0 AND value != '', line_no, NULL)"
-    entities = facts.groupBy("entity_id").agg(
+    return distinct.groupBy("entity_id").agg(
         *exprs(
             "min(line_no) AS first_line",
             "min_by(schema, line_no) AS entity_type",
-            f"min({name_line}) AS name_line",
-            f"min_by(value, {name_line}) AS name",
+            "min(IF(is_name, line_no, NULL)) AS name_line",
+            "substr(min_by(fact, IF(is_name, line_no, NULL)), 2) AS name",
             "sum(statement_count) AS statement_count",
-            "sort_array(collect_set(IF(slot > 0 AND value != '', struct(slot, value), NULL))) AS tagged",
+            "sort_array(collect_set(IF(NOT is_name, fact, NULL))) AS facts",
         )
     )
-    return entities.selectExpr(
-        "* EXCEPT (tagged)", *(f"filter(tagged, fact -> fact.slot = {slots[c]}).value AS {c}" for c in columns)
+
+
+def named_entities(gathered: DataFrame, columns: Sequence[str] = MULTI_VALUE_COLUMNS) -> DataFrame:
+    """The gathered ids that have a name, with a multi-value cell, perhaps '', for each of ``columns``."""
+    cells = []
+    for column in columns:
+        tag = literal(_TAGS[column])
+        run = f"slice(fact_values, greatest(instr(fact_tags, {tag}), 1), size(facts) - length(replace(fact_tags, {tag})))"
+        cells.append(f"{joined(run)} AS {column}")
+    return (
+        gathered.where("name IS NOT NULL")
+        .selectExpr(
+            "*",
+            "array_join(transform(facts, fact -> substr(fact, 1, 1)), '') AS fact_tags",
+            "transform(facts, fact -> substr(fact, 2)) AS fact_values",
+        )
+        .selectExpr("* EXCEPT (facts, fact_tags, fact_values)", *cells)
     )
 
 
-def named(gathered: DataFrame) -> DataFrame:
-    """Only ids with a name are entities; the others are links or fragments."""
-    return gathered.where("name IS NOT NULL")
+def facts_for(facts: str, columns: Sequence[str]) -> str:
+    """Those of an array of facts that belong to the given columns."""
+    return f"filter({facts}, fact -> {one_of('substr(fact, 1, 1)', map(_TAGS.get, columns))})"
 
 
 def as_standard_columns(gathered: DataFrame) -> DataFrame:
     """Gathered entities under the standard columns, with '' where nothing is known."""
-    cells = {
+    fixed = {
         "source": literal(SOURCE),
         "dataset": literal(CONSOLIDATED_DATASET),
         "dataset_title": literal(CONSOLIDATED_TITLE),
         "entity_type": "coalesce(entity_type, '')",
         "last_updated": "''",
-        **{column: joined(column) for column in MULTI_VALUE_COLUMNS},
     }
-    others = [column for column in gathered.columns if column not in STANDARD_COLUMNS]
-    return named(gathered).selectExpr(*(f"{cells.get(c, c)} AS {c}" for c in STANDARD_COLUMNS), *others)
+    return named_entities(gathered).selectExpr(
+        *(f"{fixed.get(column, column)} AS {column}" for column in STANDARD_COLUMNS), "first_line", "statement_count"
+    )
 
 
 def consolidate(statements: DataFrame) -> DataFrame:
@@ -93,7 +112,7 @@ def merge_gathered(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         "least(name_line, before.name_line) AS name_line",
         "IF(name IS NULL OR before.name_line < name_line, before.name, name) AS name",
         "statement_count + coalesce(before.statement_count, 0) AS statement_count",
-        *(f"sort_array(array_union({c}, coalesce(before.{c}, array()))) AS {c}" for c in MULTI_VALUE_COLUMNS),
+        "sort_array(array_union(facts, coalesce(before.facts, array()))) AS facts",
         "before",
     )
 

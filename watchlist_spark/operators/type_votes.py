@@ -23,7 +23,7 @@ def vote_types(
     With ``keep_leading_zeros`` so does one value like 007, as in phone or registration numbers.
     ``extras`` are further aggregates to compute in the same pass; they may refer to ``shape``.
     """
-    is_large = "shape = 'integer' AND try_cast(replace(value, '-') AS int) IS NULL"
+    is_large = "shape = 'integer' AND length(value) > 9 AND abs(try_cast(value AS double)) > 2147483647"
     is_padded = "shape = 'integer' AND value LIKE '0_%'" if keep_leading_zeros else "false"
     votes = (
         values.selectExpr("*", f"{shape('value')} AS shape")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.functions import csv, naming
 from watchlist_spark.functions.sql import choose, exprs, one_of
-from watchlist_spark.functions.text import cleaned
-from watchlist_spark.functions.values import NUMBER_TYPES, STORAGE_TYPES, is_unfit, load_type
+from watchlist_spark.functions.text import cleaned, each_trimmed
+from watchlist_spark.functions.values import NUMBER_TYPES, STORAGE_TYPES, is_unfit, load_type, stored
 from watchlist_spark.model import SYSTEM_COLUMNS
+from watchlist_spark.operators.frames import ROWS_KEPT_TOGETHER, on_all_cores
 from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.operators.type_votes import vote_types
@@ -46,12 +47,14 @@ class Uploads:
                 f"{naming.table_name('path')} AS table_name",
                 f"coalesce({key}, column_names[0]) AS key_column",
                 f"{key} IS NULL AS key_is_fallback",
+                "size(array_distinct(column_names)) < size(column_names) AS has_clash",
             )
         )
         self.files = described.where("headers IS NOT NULL")
         self.unreadable = described.where("headers IS NULL").select("path", "table_name", "header_no", "raw_header")
         self.records = (
-            raw_records.where("raw_record != ''")
+            on_all_cores(raw_records, F.expr(f"record_no div {ROWS_KEPT_TOGETHER}"))
+            .where("raw_record != ''")
             .join(self.files, "path")
             .selectExpr(
                 "*",
@@ -163,19 +166,21 @@ def table_types(uploads: Uploads, keep_leading_zeros: bool = False) -> DataFrame
     Also gives the table's ``record_count``, and each column's ``value_count`` and ``unfit_count``.
     """
     cells = (
-        uploads.records.selectExpr("table_name", "column_names", "is_header", "cells", "posexplode(column_names)")
-        .where(f"cells IS NOT NULL AND pos = {position_of('col')}")
+        uploads.records.where("is_well_formed")
+        .selectExpr("table_name", "column_names", "has_clash", "is_header", f"{each_trimmed('cells')} AS cells")
+        .selectExpr("*", "posexplode(column_names)")
+        .where(f"NOT has_clash OR pos = {position_of('col')}")
         .selectExpr(
             "table_name",
             "col AS column_name",
             "NOT is_header AND pos = size(column_names) - 1 AS ends_record",
-            f"{cleaned('IF(is_header, NULL, get(cells, pos))')} AS value",
+            "IF(is_header, NULL, get(cells, pos)) AS value",
         )
     )
     unfit = {name: f"unfit_as_{kind}" for name, kind in STORAGE_TYPES.items() if kind in NUMBER_TYPES}
     extras = [
         "count_if(ends_record) AS records_ended",
-        *(f"count_if(shape != 'wordy' AND {is_unfit('value', kind)}) AS unfit_as_{kind}" for kind in NUMBER_TYPES),
+        *(f"count(value) - count(IF(shape = 'wordy', NULL, {stored('value', kind)})) AS unfit_as_{kind}" for kind in NUMBER_TYPES),
     ]
     return vote_types(cells, ["table_name", "column_name"], extras, keep_leading_zeros).selectExpr(
         *("table_name", "column_name", "column_type"),
@@ -187,7 +192,8 @@ def table_types(uploads: Uploads, keep_leading_zeros: bool = False) -> DataFrame
 
 def position_of(name: str) -> str:
     """Where the named column stands in a file, from 0; of clashing names the last. Else null."""
-    return f"int(size(column_names) - nullif(array_position(reverse(column_names), {name}), 0))"
+    from_end = f"array_position(reverse(column_names), {name})"
+    return f"IF(array_contains(column_names, {name}), int(size(column_names) - {from_end}), NULL)"
 
 
 def _by_separator(rule, record: str) -> str:

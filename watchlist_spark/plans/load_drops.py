@@ -165,32 +165,41 @@ def _outcomes(
     rows: DataFrame, files: list[DropFile], loaded: list[DropFile], warehouse: Warehouse, options: LoadOptions
 ) -> DataFrame:
     """The rows of files of one layout that are ``inserted`` or an ``error``, ready for staging."""
+    layout = files[0].layout
     incoming = drop_files.rows_of(rows, files)
     if options.keep_unfit:
         incoming = incoming.withColumn("_unfit", F.lit(False))
     if options.mode == "incremental":
-        incoming = _without_known_ids(incoming, files, loaded, warehouse, options.first_only)
+        known = _known_ids(incoming.where("NOT _unfit"), files, loaded, warehouse, options)
+        is_wanted = f"_since IS NULL OR _since >= {_turn(options)}" + (" OR _unfit" if options.first_only else "")
+        incoming = join_lookup(incoming, known, ["_table", "_id"], "left").where(is_wanted)
     if options.dense_keys:
         incoming = ranked(incoming, ["_part", "_unfit"], ["row_no"], "_rank")
         incoming = incoming.withColumn("_key", F.expr("_keys_after + _rank"))
-    return incoming.selectExpr(
-        *drop_files.table_columns(rows.columns, files[0].layout, options.run_time),
+    return drop_files.as_table_rows(
+        incoming,
+        layout,
+        options.run_time,
         "IF(_unfit, 'unfit', NULL) AS _reason",
         f"IF(_unfit, {drop_files.raw_row(rows.columns)}, NULL) AS _raw",
         "IF(_unfit, 'error', 'inserted') AS _outcome",
     )
 
 
-def _without_known_ids(
-    incoming: DataFrame, files: list[DropFile], loaded: list[DropFile], warehouse: Warehouse, first_only: bool
+def _turn(options: LoadOptions) -> str:
+    """When a row is loaded. Rows of one turn don't see each other's ids."""
+    return "row_no" if options.first_only else "bigint(folder)"
+
+
+def _known_ids(
+    fit: DataFrame, files: list[DropFile], loaded: list[DropFile], warehouse: Warehouse, options: LoadOptions
 ) -> DataFrame:
-    """Drop the rows whose id their table will have by the time that it is their turn.
+    """Each table's ids, stored or still to come, with the turn ``_since`` which the table has them.
 
-    An id is in a table from the first turn that brings it on a fit row. One aggregate finds that
-    turn, so any number of nights take a single join. A turn is a folder, or with ``first_only`` a row.
+    An id is there from the first turn that brings it on a fit row. One aggregate finds that turn,
+    so any number of nights take a single join.
     """
     tables, folders = {file.report.table_name for file in files}, sorted({file.report.folder for file in files})
-    turn = "row_no" if first_only else "bigint(folder)"
 
     def stored_ids(since: int, without_loads: Collection[str] = ()) -> DataFrame:
         ids = warehouse.stacked(sorted(tables), {"entity_id": "string"}, without_loads)
@@ -198,17 +207,14 @@ def _without_known_ids(
 
     # After a restart, files of this folder that are already in must count as part of its turn.
     siblings = [f.report.path for f in loaded if f.report.folder == folders[0] and f.report.table_name in tables]
-    if siblings and not first_only:
+    if siblings and not options.first_only:
         claims = stored_ids(_BEFORE_ALL, siblings).union(stored_ids(int(folders[0])))
     else:
         claims = stored_ids(_BEFORE_ALL)
-    if first_only or len(folders) > 1:
-        claimants = incoming if first_only else incoming.where(one_of("folder", folders[:-1]))
-        claims = claims.union(claimants.where("NOT _unfit").selectExpr("_table", "_id", turn))
-
-    known = claims.where("_id IS NOT NULL").groupBy("_table", "_id").agg(F.expr("min(_since) AS _since"))
-    is_wanted = f"_since IS NULL OR _since >= {turn}" + (" OR _unfit" if first_only else "")
-    return join_lookup(incoming, known, ["_table", "_id"], "left").where(is_wanted)
+    if options.first_only or len(folders) > 1:
+        claimants = fit if options.first_only else fit.where(one_of("folder", folders[:-1]))
+        claims = claims.union(claimants.selectExpr("_table", "_id", _turn(options)))
+    return claims.where("_id IS NOT NULL").groupBy("_table", "_id").agg(F.expr("min(_since) AS _since"))
 
 
 def _tallied(file: DropFile, written: dict, max_errors: int | None) -> StagedFile:

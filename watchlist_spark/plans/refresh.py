@@ -4,19 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from watchlist_spark.functions.text import joined
-from watchlist_spark.model import MULTI_VALUE_COLUMNS
 from watchlist_spark.operators import statements as statement_ops
 from watchlist_spark.sinks.keyed_table import KeyedTable
 from watchlist_spark.sinks.warehouse import Warehouse
 from watchlist_spark.storage import checkpoint
 
-_FACTS = {
+_STATE = {
     "first_line": "bigint",
     "entity_type": "string",
     "name_line": "bigint",
     "name": "string",
-    **dict.fromkeys(MULTI_VALUE_COLUMNS, "array<string>"),
+    "statement_count": "bigint",
+    "facts": "array<string>",
 }
 
 
@@ -28,8 +27,7 @@ class ConsolidatedTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "current_entities"):
-        layout = {"entity_id": "string", **_FACTS, "statement_count": "bigint"}
-        self._table = KeyedTable(warehouse, name, ["entity_id"], layout)
+        self._table = KeyedTable(warehouse, name, ["entity_id"], {"entity_id": "string"} | _STATE)
 
     def entities(self) -> DataFrame:
         """The named entities under the standard columns, with their ``statement_count``."""
@@ -51,20 +49,15 @@ class ConsolidatedTable:
 
         arrived = checkpoint(arrived)
         merged = statement_ops.merge_gathered(self._table.read(only=arrived), arrived)
-        changed = checkpoint(merged).where(_differs_in([*_FACTS, "statement_count"]))
+        changed = merged.where(" OR ".join(f"NOT {column} <=> before.{column}" for column in _STATE))
         self._table.upsert(changed, receipts)
         return changed
 
 
 def visible_changes(changed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Of the ids that a merge changed, the entities that are new or differ in name or ``columns``."""
-    return changed.where(f"name IS NOT NULL AND {_differs_in(['name', *columns])}").selectExpr(
-        "entity_id",
-        "IF(before.name IS NULL, 'added', 'changed') AS change_type",
-        "name",
-        *(f"{joined(column)} AS {column}" for column in columns),
+    now, before = (statement_ops.facts_for(facts, columns) for facts in ("facts", "before.facts"))
+    visible = changed.where(f"NOT (name <=> before.name AND {now} <=> {before})")
+    return statement_ops.named_entities(visible, columns).selectExpr(
+        "entity_id", "IF(before.name IS NULL, 'added', 'changed') AS change_type", "name", *columns
     )
-
-
-def _differs_in(columns: list[str]) -> str:
-    return "NOT (" + " AND ".join(f"{column} <=> before.{column}" for column in columns) + ")"

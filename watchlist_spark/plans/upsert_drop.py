@@ -80,7 +80,7 @@ def _merged(rows: DataFrame, files: list[DropFile], warehouse: Warehouse, run_ti
         "'error' AS _change",
     )
     last_rows = top_rows(incoming.where("NOT _unfit AND _id IS NOT NULL"), _ID, [F.desc("row_no")], 1, "_rank")
-    latest = checkpoint(last_rows.selectExpr("_id", *drop_files.table_columns(rows.columns, layout, run_time)))
+    latest = checkpoint(drop_files.as_table_rows(last_rows, layout, run_time, "_id"))
 
     parts = {file.report.table_name: file.part for file in files}
     old = warehouse.stacked(parts, layout | {"_source": "string", "_row": "bigint"}).selectExpr(

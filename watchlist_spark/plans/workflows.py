@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from watchlist_spark.functions import naming
-from watchlist_spark.functions.sql import identifier, literal
-from watchlist_spark.functions.values import stored
+from watchlist_spark.functions.sql import literal
 from watchlist_spark.model import with_system_columns
+from watchlist_spark.operators.conversion import in_stored_form
 from watchlist_spark.operators.frames import evaluate
 from watchlist_spark.operators.records import RawLists
 from watchlist_spark.plans.drop_files import FileLoad, read_routes
@@ -25,21 +25,19 @@ def load_extraction(extraction: Extraction, warehouse: Warehouse, run_time: date
         raise ValueError("the extraction found no entities, so there is no file to load")
     spark = warehouse.spark
     table = evaluate(spark, naming.table_name(literal(extraction.path)))
-    names = column_names(spark, extraction.columns)
-    rows = read_csv(spark, extraction.path, extraction.columns).toDF(*names)
+    layout = dict.fromkeys(column_names(spark, extraction.columns), "string")
     staging = warehouse.staging()
     staging.write(
-        rows.selectExpr(
+        in_stored_form(
+            read_csv(spark, extraction.path, extraction.columns).toDF(*layout),
+            layout,
             f"monotonically_increasing_id() + {warehouse.last_key + 1}L AS object_key",
-            *(f"{stored(identifier(name), 'string')} AS {identifier(name)}" for name in names),
             *audit_columns(run_time or utc_now()),
-            f"{literal(table)} AS _table",
-            "0 AS _part",
-            "'inserted' AS _outcome",
+            *(f"{literal(table)} AS _table", "0 AS _part", "'inserted' AS _outcome"),
         )
     )
-    layout = with_system_columns(dict.fromkeys(names, "string"))
-    warehouse.commit([Change(table, layout, picked(staging.segments(), 0, "inserted"), replace=True)])
+    inserted = picked(staging.segments(), 0, "inserted")
+    warehouse.commit([Change(table, with_system_columns(layout), inserted, replace=True)])
     return table
 
 

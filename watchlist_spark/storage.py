@@ -25,6 +25,9 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def qualified(self, path: str) -> str:
         return self._system.makeQualified(self._path(path)).toString()
 

@@ -10,7 +10,7 @@ from watchlist_spark.sinks.warehouse import Warehouse
 from watchlist_spark.streaming.feed import Feed
 
 # The state is one row per dataset and day, and tasks count before they shuffle.
-DAILY_STATE_PARTITIONS = 8
+DAILY_STATE_PARTITIONS = 4
 
 
 def consolidate_statements(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
