@@ -39,7 +39,7 @@ def test_nightly_jobs_then_reports_and_upkeep(spark, run, tmp_path, capsys):
 
 
 def test_extract_then_load_then_push_to_a_database(spark, run, tmp_path):
-    database = Database.embedded(spark, "commands")
+    database = Database.embedded(spark, str(tmp_path / "database"))
     write(tmp_path / "database.json", json.dumps({"url": database.url}))
     for names in (["Ann"], ["Ann", "Bo"]):
         lines = "".join(f"{name.lower()},Person,name,{name}\n" for name in names)

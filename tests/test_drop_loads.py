@@ -72,7 +72,7 @@ def test_nightly_job_loads_the_newest_folder_and_isolates_failures(warehouse, tm
         "pep.csv": "success",
         **dict.fromkeys(["wanted.csv", "mayors.csv", "cut.csv.gz"], "failed"),
     }
-    assert warehouse.tables == ["watch_pep"]
+    assert {name: warehouse.row_count(name) for name in warehouse.tables} == {"watch_pep": 2, "watch_wanted": 0}
     assert rows(warehouse.read("watch_pep"), "replace(name, '\\r')", "entity_id", "folder_", "note", "note_2") == [
         ("Bo", None, None, None, None),
         ('Lee, "A"\nAnn', "1", "f", "x", "y"),

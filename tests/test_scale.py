@@ -68,7 +68,7 @@ def test_the_partition_of_a_hot_key_is_split(spark, capsys):
 
 
 def test_a_huge_group_is_ranked_across_many_partitions(spark):
-    numbers = spark.range(30_000).selectExpr("id", "IF(id < 29_990, 0, id) AS key")
+    numbers = spark.range(30_000).selectExpr("id", "IF(id < 29990, 0, id) AS key")
     with session_settings(spark, AS_IF_HUGE | {BROADCAST_LIMIT: 10_000}):
         found = rows(ranked(numbers, ["key"], [F.desc("id")]), "id", "rank", "spark_partition_id()")
     assert [rank for _, rank, _ in found] == [*range(29_990, 0, -1), *[1] * 10]

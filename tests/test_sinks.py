@@ -15,10 +15,11 @@ from watchlist_spark.sinks.database import Database
 from watchlist_spark.sinks.keyed_table import KeyedTable
 from watchlist_spark.sinks.lookup_store import look_up, write_lookup_store
 from watchlist_spark.sinks.warehouse import Change, Warehouse
-from watchlist_spark.storage import scratch_path, unique_name
+from watchlist_spark.sources.csv_files import read_csv
+from watchlist_spark.storage import scratch_path
 
 # Made-up awkward text.
-PIECES = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "null", "\0", "﻿", " ", "\x85", "📄", "'"]
+PIECES = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "null", "\0", "\ufeff", "\u2028", "\x85", "📄", "'"]
 AWKWARD = [*PIECES, "", None, "é" * 70_000, *("".join(random.Random(n).choices(PIECES, k=n % 5 + 2)) for n in range(3000))]
 
 
@@ -26,7 +27,9 @@ def test_exported_text_reads_back_unchanged_here_and_in_other_tools(spark, tmp_p
     tables = loaded(spark, *({"name": text, "website": text} for text in AWKWARD))
     expected = [(key, text or "", text or "") for key, text in enumerate(AWKWARD, 1)]
     assert rows(export_tables(tables, str(tmp_path / "out")), "object_key", "name", "website") == expected
-    _, records = csv_parts(tmp_path / "out/table_name=watch_pep")
+    folder = tmp_path / "out/table_name=watch_pep"
+    assert rows(read_csv(spark, str(folder)), "bigint(object_key)", "name", "website") == expected
+    _, records = csv_parts(folder)
     assert sorted((int(record[0]), record[1], record[-1]) for record in records) == expected
 
 
@@ -81,8 +84,8 @@ def test_a_lookup_reads_one_bucket_only(spark, tmp_path, wanted):
 
 
 @pytest.fixture
-def database(spark):
-    return Database.embedded(spark, f"test{unique_name()}", batch_size=7)
+def database(spark, tmp_path):
+    return Database.embedded(spark, str(tmp_path / "database"), batch_size=7)
 
 
 def test_database_returns_rows_unchanged(spark, database):

@@ -15,6 +15,10 @@ def records(spark, files: dict[str, list[str]]):
     return table(spark, "upload_records", [(3 * no, *line) for no, line in enumerate(lines)])
 
 
+def uploaded(spark, files: dict[str, list[str]]):
+    return uploads.Uploads(records(spark, files))
+
+
 def test_type_votes(spark):
     cases = [
         ([None], "TEXT"),
@@ -38,7 +42,7 @@ def test_type_votes(spark):
 
 def test_the_sample_ends_after_500_values_or_2000_records(spark):
     body = [f"{no if no <= 500 else 'late'},{no if no >= 2000 else 'n/a'}{'x' if no > 2000 else ''}" for no in range(1, 2003)]
-    files = uploads.Uploads(records(spark, {"a.csv": ["dense,sparse,unfilled", "", '"broken', *body]}))
+    files = uploaded(spark, {"a.csv": ["dense,sparse,unfilled", "", '"broken', *body]})
     types = uploads.sampled_types(files)
     assert rows(types, "header_pos", "sample_count", "column_type") == [(1, 500, "INTEGER"), (2, 1, "INTEGER"), (3, 0, "TEXT")]
     assert rows(uploads.type_conflicts(files, types).groupBy("column_name").count()) == [("dense", 1502), ("sparse", 2)]
@@ -64,9 +68,9 @@ def test_files_become_typed_tables(warehouse, tmp_path):
 
 
 def test_later_runs_follow_the_existing_table(spark, warehouse):
-    load_uploads(records(spark, {"t.csv": ["name,uid", "Ann,7"]}), warehouse, "append")
+    load_uploads(uploaded(spark, {"t.csv": ["name,uid", "Ann,7"]}), warehouse, "append")
     editions = {"1/t.csv": ["uid,extra", "007,x", "+7,x", "8,x", "8,y", "null,x", "z,x"], "2/T.csv": ["UID", "8", "9"]}
-    load = load_uploads(records(spark, editions), warehouse, "incremental")
+    load = load_uploads(uploaded(spark, editions), warehouse, "incremental")
 
     assert rows(load.files.drop("table_name")) == [
         ("1/t.csv", "uid", 3, 2, 1, 1, ["extra"], ["name"]),
@@ -76,7 +80,7 @@ def test_later_runs_follow_the_existing_table(spark, warehouse):
 
 
 def test_first_column_serves_as_key_with_a_warning_and_clashing_names_take_the_later_cell(spark, warehouse, caplog):
-    load_uploads(records(spark, {"1/t.csv": ["a,a,a_2", "k,lost,kept"], "2/t.csv": ["a", "k", "K"]}), warehouse, "incremental")
+    load_uploads(uploaded(spark, {"1/t.csv": ["a,a,a_2", "k,lost,kept"], "2/t.csv": ["a", "k", "K"]}), warehouse, "incremental")
     assert rows(warehouse.read("t"), "a", "a_2") == [("K", None), ("k", "kept")]
     assert "first column, a, serves as key" in caplog.text
 

@@ -36,5 +36,5 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     and an aggregate on the join keys would reuse its own. Joining on a hash of the keys as well
     gives the aggregated side that shuffle, and the sort a number to compare first.
     """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    return rows.select(key_hash, "*").join(lookup.select(key_hash, "*"), ["key_hash", *keys], how).drop("key_hash")
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    return rows.select(key_hash, "*").join(lookup.select(key_hash, "*"), ["_key_hash", *keys], how).drop("_key_hash")

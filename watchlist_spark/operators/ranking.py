@@ -41,17 +41,17 @@ def ranked(rows: DataFrame, by: list[str], order: list[Column | str], rank: str
     if row_count <= int(rows.sparkSession.conf.get(WINDOW_LIMIT, str(DEFAULT_WINDOW_ROWS))):
         return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
 
-    slices = [*by, "slice_no"]
+    slices = [*by, "_slice_no"]
     placed = checkpoint(
         rows.orderBy(*by, *order).selectExpr(
-            "*", "spark_partition_id() AS slice_no", "monotonically_increasing_id() AS slice_place"
+            "*", "spark_partition_id() AS _slice_no", "monotonically_increasing_id() AS _slice_place"
         )
     )
-    so_far = F.sum("slice_rows").over(Window.partitionBy(*by).orderBy("slice_no"))
+    so_far = F.sum("slice_rows").over(Window.partitionBy(*by).orderBy("_slice_no"))
     shifts = (
         placed.groupBy(*slices)
-        .agg(*exprs("count(*) AS slice_rows", "max(slice_place) AS last_place"))
-        .select(*slices, (so_far - F.col("last_place")).alias("slice_shift"))
+        .agg(*exprs("count(*) AS slice_rows", "max(_slice_place) AS last_place"))
+        .select(*slices, (so_far - F.col("last_place")).alias("_slice_shift"))
     )
-    numbered = placed.join(broadcast_if_small(shifts), slices).selectExpr("*", f"slice_place + slice_shift AS {rank}")
-    return numbered.drop("slice_no", "slice_place", "slice_shift")
+    numbered = placed.join(broadcast_if_small(shifts), slices).selectExpr("*", f"_slice_place + _slice_shift AS {rank}")
+    return numbered.drop("_slice_no", "_slice_place", "_slice_shift")

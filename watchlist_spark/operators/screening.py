@@ -27,6 +27,17 @@ COUNTRY_POINTS = 10
 
 _LISTED_NAMES = "array_prepend(split(coalesce(alias, ''), ';'), name)"
 
+# The kinds of form under which a listed name is found, and which of them each form of a requested
+# name looks for. A name with initials finds full names, and a full name those listed with initials.
+_LISTED_FORMS = "stack(5, 'exact', exact, 'latin', latin, 'sound', sound, 'short', short_1, 'short', short_2)"
+_ASKED_FORMS = """stack(6,
+    'exact', exact, 'exact',
+    'latin', latin, 'romanised',
+    'sound', sound, 'sound',
+    'short', sound, 'initials',
+    'sound', short_1, 'initials',
+    'sound', short_2, 'initials')"""
+
 
 def screen_exact(requests: DataFrame, tables: DataFrame) -> DataFrame:
     """For every request, the rows with a name or alias that differs only in case, punctuation or word order."""
@@ -97,31 +108,26 @@ def rank_candidates(requests: DataFrame, tables: DataFrame, count: int = 5) -> D
     same points from it, so its first ``count`` rows are all that any ranking can need. The
     result is exact, and a request never meets more rows than that, however common its name.
     """
-    listed = _with_forms(
+    spellings = (
         spread(tables.select("object_key", "name", "alias", "birth_date", "country", "nationality"), "object_key")
-        .withColumn("country", F.concat_ws(";", "country", "nationality"))
-        .selectExpr("*", f"explode({_LISTED_NAMES}) AS spelling"),
-        "spelling",
+        .selectExpr("*", *_details("concat_ws(';', country, nationality)"))
+        .selectExpr("*", f"explode({_LISTED_NAMES}) AS spelling")
+    )
+    listed = _with_forms(spellings, "spelling").selectExpr("*", f"{_LISTED_FORMS} AS (kind, form)")
+    asked = _with_forms(spread(_once_each(requests), "request_id").selectExpr("*", *_details("country")), "subject_name")
+    asked = asked.selectExpr("*", f"{_ASKED_FORMS} AS (kind, form, match_kind)")
+    listed, asked = run_together(
+        tables.sparkSession, lambda: _by_form(listed, "object_key"), lambda: _by_form(asked, "request_id", "match_kind")
     )
-    forms = "stack(5, 'exact', exact, 'latin', latin, 'sound', sound, 'short', short_1, 'short', short_2)"
-    entries = _with_details(listed.selectExpr("*", f"{forms} AS (kind, form)"))
-    index = top_rows(entries.select("entry", "object_key").distinct(), ["entry"], ["object_key"], count)
-
-    # A name with initials finds full names, and a full name finds those listed with initials.
-    probes = """stack(6,
-        'exact', exact, 'exact',
-        'latin', latin, 'romanised',
-        'sound', sound, 'sound',
-        'short', sound, 'initials',
-        'sound', short_1, 'initials',
-        'sound', short_2, 'initials')"""
-    asked = _with_forms(spread(_once_each(requests), "request_id"), "subject_name")
-    lookups = _with_details(asked.selectExpr("*", f"{probes} AS (kind, form, match_kind)"))
+
+    entries = _entries(listed, asked).select("entry", "object_key").distinct()
+    index = top_rows(entries, ["entry"], ["object_key"], count)
+    lookups = _entries(asked, listed)
     detail_points = f"IF(year != '', {BIRTH_YEAR_POINTS}, 0) + IF(place != '', {COUNTRY_POINTS}, 0)"
     evidence = f"""struct({choose("match_kind", NAME_POINTS)} + {detail_points} AS score, match_kind,
                           year != '' AS same_birth_year, place != '' AS same_country)"""
     scored = (
-        join_lookup(lookups.selectExpr("request_id", "entry", f"{evidence} AS evidence"), index, ["entry"])
+        join_lookup(lookups.selectExpr("request_id", "entry", f"{evidence} AS evidence"), index.hint("merge"), ["entry"])
         .groupBy("request_id", "object_key")
         .agg(F.expr("max(evidence) AS evidence"))
         .select("request_id", "object_key", "evidence.*")
@@ -165,17 +171,27 @@ def _with_forms(rows: DataFrame, name: str) -> DataFrame:
             f"{in_any_order('heard')} AS sound",
             f"{with_initials('1')} AS short_1",
             f"IF(size(heard) > 2, {with_initials('size(heard) - 1')}, NULL) AS short_2",
-            "array_union(array(''), regexp_extract_all(coalesce(birth_date, ''), '[0-9]{4}', 0)) AS years",
-            f"array_prepend({items('lower(country)')}, '') AS places",
         )
     )
 
 
-def _with_details(forms: DataFrame) -> DataFrame:
-    """The index entries of name forms: each with and without a birth year and a country."""
+def _details(countries: str) -> list[str]:
+    """Select items for the ``years`` of birth and the ``places``, each led by '' for "any"."""
+    return [
+        "array_union(array(''), regexp_extract_all(coalesce(birth_date, ''), '[0-9]{4}', 0)) AS years",
+        f"array_prepend({items(f'lower({countries})')}, '') AS places",
+    ]
+
+
+def _by_form(forms: DataFrame, *kept: str) -> DataFrame:
+    return checkpoint(forms.where("form != ''").selectExpr(*kept, "years", "places", "xxhash64(kind, form) AS form"))
+
+
+def _entries(forms: DataFrame, other_side: DataFrame) -> DataFrame:
+    """The index entries of the forms that both sides have: each with and without a year and a place."""
     return (
-        forms.where("form != ''")
+        join_lookup(forms, other_side.select("form").distinct().hint("merge"), ["form"], "left_semi")
         .selectExpr("*", "explode(years) AS year")
         .selectExpr("*", "explode(places) AS place")
-        .selectExpr("*", "xxhash64(kind, form, year, place) AS entry")
+        .selectExpr("*", "xxhash64(form, year, place) AS entry")
     )

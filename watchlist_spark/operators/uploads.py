@@ -21,8 +21,6 @@ from watchlist_spark.operators.type_votes import vote_types
 SAMPLE_VALUES = 500
 SAMPLE_RECORDS = 2000
 
-IS_DATA = "(NOT is_header AND is_well_formed)"
-
 
 class Uploads:
     """Uploaded records, read in the light of their files' headers.
@@ -31,9 +29,11 @@ class Uploads:
     ``column_names``, ``table_name``, ``key_column`` and ``key_is_fallback``. ``unreadable`` has the
     files whose header is empty or malformed. ``records`` has the non-empty records of readable
     files with their file's columns, ``is_header``, ``is_well_formed`` and ``cells``.
+
+    ``named_after`` is the expression over ``path`` that gives the file name for the table.
     """
 
-    def __init__(self, raw_records: DataFrame):
+    def __init__(self, raw_records: DataFrame, named_after: str = "path"):
         key = naming.named_key("column_names")
         described = broadcast_if_small(
             raw_records.groupBy("path")
@@ -44,7 +44,7 @@ class Uploads:
             .selectExpr("*", f"{naming.numbered_repeats('plain_names')} AS column_names")
             .selectExpr(
                 "*",
-                f"{naming.table_name('path')} AS table_name",
+                f"{naming.table_name(named_after)} AS table_name",
                 f"coalesce({key}, column_names[0]) AS key_column",
                 f"{key} IS NULL AS key_is_fallback",
                 "size(array_distinct(column_names)) < size(column_names) AS has_clash",

@@ -146,8 +146,9 @@ def stage_files(rows: DataFrame, routes: Routes, warehouse: Warehouse, options:
 def commit_files(
     warehouse: Warehouse, files: list[StagedFile], receipts: dict[str, object] | None = None, replace: bool = False
 ) -> None:
-    """Show the rows of all these files at once. If one has failed, only the rejects are kept."""
+    """Show the rows of all these files at once. If one has failed, only new tables and rejects show."""
     changes, receipts = [file.rejects for file in files if file.rejects], dict(receipts or {})
+    changes += [Change(file.rows.table, file.rows.layout) for file in files if file.rows]
     sound = [file for file in files if file.report.status == "success"]
     if any(file.report.status == "failed" for file in files):
         for file in sound:

@@ -73,7 +73,7 @@ def declare_tables(table_columns: DataFrame, warehouse: Warehouse) -> None:
 
 
 def load_uploads(
-    records: DataFrame,
+    uploads: Uploads,
     warehouse: Warehouse,
     mode: str,
     run_time: datetime | None = None,
@@ -91,7 +91,6 @@ def load_uploads(
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown mode {mode!r}")
-    uploads = Uploads(records)
     tables, votes = _plan_tables(uploads, warehouse, mode, create_tables, keep_leading_zeros)
     targets = _file_targets(uploads, tables)
     aligned = _aligned_records(uploads, targets)

@@ -10,7 +10,7 @@ from watchlist_spark.session import run_together
 from watchlist_spark.sinks.database import DEFAULT_BATCH_SIZE, Database
 from watchlist_spark.sinks.lookup_store import INDEXED_COLUMNS, look_up, write_lookup_store
 from watchlist_spark.sources.tables import read_table
-from watchlist_spark.storage import checkpoint, scratch_path
+from watchlist_spark.storage import checkpoint, scratch_folder, scratch_path
 
 DATABASE_URL = "spark.watchlist.jdbcUrl"
 
@@ -47,7 +47,7 @@ def load_database_batches(spark: SparkSession, data_dir: str, batch_size: int =
     if url := spark.conf.get(DATABASE_URL, None):
         database = Database(spark, url, batch_size=batch_size)
     else:
-        database = Database.embedded(spark, "watchlist", batch_size)
+        database = Database.embedded(spark, f"{scratch_folder(spark)}/database", batch_size)
     tables = read_table(spark, data_dir, "loaded_entities")
     stored = (database.read(name).withColumn("table_name", F.lit(name)) for name in database.load_tables(tables))
     # A later load replaces these tables, so the rows are taken out of the database now.

@@ -12,53 +12,53 @@ from watchlist_spark.sources.tables import read_table
 
 def upload_file_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's separator, table, key column and record counts."""
-    return uploads.file_plan(Uploads(_records(spark, data_dir)), read_table(spark, data_dir, "table_columns"))
+    return uploads.file_plan(_uploads(spark, data_dir), read_table(spark, data_dir, "table_columns"))
 
 
 def upload_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, distinct column name that each raw header gets."""
-    return uploads.column_names(Uploads(_records(spark, data_dir)))
+    return uploads.column_names(_uploads(spark, data_dir))
 
 
 def upload_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's columns against those of its existing table."""
-    return uploads.schema_diff(Uploads(_records(spark, data_dir)), read_table(spark, data_dir, "table_columns"))
+    return uploads.schema_diff(_uploads(spark, data_dir), read_table(spark, data_dir, "table_columns"))
 
 
 def sniff_csv_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's separator, quote character, quote escaping and leading spaces."""
-    return sniff_dialects(_records(spark, data_dir))
+    return sniff_dialects(read_table(spark, data_dir, "upload_records"))
 
 
 def upload_types_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's column types, guessed from the start of the file."""
-    return uploads.sampled_types(Uploads(_records(spark, data_dir)))
+    return uploads.sampled_types(_uploads(spark, data_dir))
 
 
 def upload_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that would break a load under the types guessed from the start of their file."""
-    files = Uploads(_records(spark, data_dir))
+    files = _uploads(spark, data_dir)
     return uploads.type_conflicts(files, uploads.sampled_types(files))
 
 
 def load_uploads_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into fresh typed tables, and describe each table's columns."""
-    return load_uploads(_records(spark, data_dir), empty_warehouse(spark), "replace", RUN_TIME).votes
+    return load_uploads(_uploads(spark, data_dir), empty_warehouse(spark), "replace", RUN_TIME).votes
 
 
 def load_uploads_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the uploads to the tables that exist, and return the stored cells in long form."""
     warehouse = empty_warehouse(spark)
     declare_tables(read_table(spark, data_dir, "table_columns"), warehouse)
-    load = load_uploads(_records(spark, data_dir), warehouse, "append", RUN_TIME, create_tables=False)
+    load = load_uploads(_uploads(spark, data_dir), warehouse, "append", RUN_TIME, create_tables=False)
     return stored_cells(warehouse, load.tables)
 
 
 def load_uploads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load successive editions, inserting only unseen keys; report per file."""
-    load = load_uploads(_records(spark, data_dir), empty_warehouse(spark), "incremental", RUN_TIME)
+    load = load_uploads(_uploads(spark, data_dir), empty_warehouse(spark), "incremental", RUN_TIME)
     return load.files.drop("ignored_columns", "missing_columns")
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "upload_records")
+def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    return Uploads(read_table(spark, data_dir, "upload_records"))

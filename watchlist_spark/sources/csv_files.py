@@ -20,7 +20,8 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     Quoted cells may hold line breaks, so each part is read by one task. Without ``columns`` the
     header gives them, turned into valid column names.
     """
-    reader = spark.read.options(multiLine=True, escape='"')
+    # The escape's own escape is NUL by default, which would drop NULs from quoted cells.
+    reader = spark.read.options(multiLine=True, escape='"', charToEscapeQuoteEscaping='"')
     if columns is None:
         header = reader.csv(exact_path(path)).first()
         if header is None:

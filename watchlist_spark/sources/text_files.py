@@ -5,11 +5,14 @@ quoted cells, and it gives neither record numbers nor the raw text. This reader
 blocks of lines, and afterwards rejoins the few lines that belong to one record.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions import csv
 from watchlist_spark.functions.sql import exprs, literal
+from watchlist_spark.operators.frames import checkpoint_with_total
 from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.storage import checkpoint, materialize
 
@@ -31,26 +34,14 @@ def read_csv_records(
     A quote that never closes properly spoils only the line it opens in. With ``separator`` None,
     each file's is taken from its first line.
     """
-    lines = _scan(spark, paths, encoding)
-    if separator is None:
-        firsts = lines.where("block = 0").groupBy("path").agg(F.expr("min_by(text, place) AS text"))
-        separators = firsts.selectExpr("path", f"{csv.commonest_separator('text')} AS separator")
-        lines = lines.join(broadcast_if_small(separators), "path")
-    else:
-        lines = lines.withColumn("separator", F.lit(separator))
-
-    # Reading a line from inside a quoted cell is the same as reading it after an opening quote.
-    line, reopened = _without_return("text"), f"""concat('"', {_without_return("text")})"""
-    lines = lines.selectExpr(
-        "* EXCEPT (separator)",
-        f"{csv.with_separator(csv.ends_in_quotes, line, 'separator')} AS from_outside",
-        f"{csv.with_separator(csv.ends_in_quotes, reopened, 'separator')} AS stays",
-        f"{csv.with_separator(csv.is_well_formed, reopened, 'separator')} AS closes",
-    ).selectExpr("* EXCEPT (stays, closes)", "stays OR closes AS fits_inside", "stays OR from_outside AND NOT closes AS from_inside")
-    lines = materialize(_in_quotes_so_far(lines, "PARTITION BY path, block ORDER BY place"))
-
-    blocks = _blocks(lines, "max_by(from_outside, place) AS from_outside", "max_by(from_inside, place) AS from_inside")
-    blocks = _in_quotes_so_far(blocks, "PARTITION BY path ORDER BY block")
+    lines = materialize(_in_quotes_so_far(_with_quoting(_scan(spark, paths, encoding), separator), _BLOCK, "place"))
+    blocks = _blocks(
+        lines,
+        "max_by(from_outside, place) AS from_outside",
+        "max_by(from_inside, place) AS from_inside",
+        "count_if(from_outside) AS open_lines",
+    )
+    blocks, open_lines = checkpoint_with_total(_in_quotes_so_far(blocks, ["path"], "block"), "open_lines")
     starts = blocks.selectExpr(*_BLOCK, "line_shift", "before_from_outside AS starts_inside")
     lines = lines.join(broadcast_if_small(starts), _BLOCK).selectExpr(
         *_BLOCK,
@@ -59,8 +50,38 @@ def read_csv_records(
         "fits_inside AND IF(starts_inside, before_from_inside, before_from_outside) AS continues",
         "IF(starts_inside, from_inside, from_outside) AS is_open",
     )
+    if not open_lines:
+        return _as_records(lines)
     whole = _as_records(lines.where("NOT continues AND NOT is_open"))
-    return whole.union(_rejoined(lines.where("continues OR is_open")))
+    return whole.union(checkpoint(_rejoined(lines.where("continues OR is_open"))))
+
+
+def _with_quoting(lines: DataFrame, separator: str | None) -> DataFrame:
+    """Add whether a line ends in quotes if it starts outside and inside them, and if it can start inside."""
+    if separator is None:
+        firsts = lines.where("block = 0").groupBy("path").agg(F.expr("min_by(text, place) AS text"))
+        separators = firsts.selectExpr("path", f"{csv.commonest_separator('text')} AS separator")
+        lines = lines.join(broadcast_if_small(separators), "path")
+
+    def test(rule: Callable[[str, str], str], text: str) -> str:
+        return rule(text, separator) if separator else csv.with_separator(rule, text, "separator")
+
+    # Reading a line from inside a quoted cell is the same as reading it after an opening quote.
+    reopened = """concat('"', line)"""
+    return (
+        lines.selectExpr("*", f"{_without_return('text')} AS line")
+        .selectExpr(
+            *(*_BLOCK, "place", "text"),
+            f"{test(csv.ends_in_quotes, 'line')} AS from_outside",
+            f"{test(csv.ends_in_quotes, reopened)} AS stays",
+            f"{test(csv.is_well_formed, reopened)} AS closes",
+        )
+        .selectExpr(
+            "* EXCEPT (stays, closes)",
+            "stays OR closes AS fits_inside",
+            "stays OR from_outside AND NOT closes AS from_inside",
+        )
+    )
 
 
 def _scan(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
@@ -83,17 +104,18 @@ def _blocks(lines: DataFrame, *extras: str) -> DataFrame:
     return blocks.selectExpr("*", "sum(line_count) OVER (ORDER BY path, block) - last_place AS line_shift")
 
 
-def _in_quotes_so_far(steps: DataFrame, window: str) -> DataFrame:
+def _in_quotes_so_far(steps: DataFrame, by: list[str], order: str) -> DataFrame:
     """Chain lines or blocks, each of which says if it ends in quotes ``from_outside`` and ``from_inside``.
 
     Afterwards the two columns tell that for the whole run up to and including each step, and the
     ``before_`` columns for the run before it. A step that ends the same either way settles the
     state; after the last such step, only the steps that reverse the state matter.
     """
-    reversed_ = f"count_if(from_outside AND NOT from_inside) OVER ({window}) & 1 = 1"
+    window = f"PARTITION BY {', '.join(by)} ORDER BY {order}"
+    reversals = f"count_if(from_outside AND NOT from_inside) OVER ({window})"
     settled = f"last(IF(from_outside = from_inside, from_outside != is_reversed, NULL), true) OVER ({window})"
     return (
-        steps.selectExpr("*", f"{reversed_} AS is_reversed")
+        steps.selectExpr("*", f"({reversals} & 1) = 1 AS is_reversed")
         .selectExpr("*", f"{settled} AS settled")
         .selectExpr(
             "* EXCEPT (from_outside, from_inside, is_reversed, settled)",

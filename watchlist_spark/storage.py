@@ -100,7 +100,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach, good until this application ends."""
-    return f"{_scratch_folder(spark, _shared_folder(spark))}/{label}-{unique_name()}"
+    return f"{scratch_folder(spark)}/{label}-{unique_name()}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """This session's own folder within the one that ``spark.checkpoint.dir`` names."""
+    return _own_folder(spark, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -133,5 +138,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _scratch_folder(spark: SparkSession, shared_folder: str) -> str:
+def _own_folder(spark: SparkSession, shared_folder: str) -> str:
     return Files(spark, shared_folder).temporary_folder(shared_folder)
