@@ -27,6 +27,7 @@ def test_nightly_jobs_then_reports_and_upkeep(spark, run, tmp_path, capsys):
     assert run("publish --source @/in --categories @/categories.json --drop-root @/drops") == 0
     for command in ("load-drop", "backfill", "load-drop --mode upsert", "load-drop --mode append"):
         assert run(f"{command} {load}") == 0
+    assert run(f"nightly --source @/in {load}") == 0
     assert Warehouse(spark, str(tmp_path / "w")).row_count("watch_pep") == 4
 
     assert run("compact --warehouse @/w") == 0

@@ -106,13 +106,21 @@ def test_a_request_delivered_again_raises_nothing_new(spark, run):
     assert result.row_count("screening_alerts") == 2
 
 
+def test_a_second_stream_into_one_warehouse_counts_its_own_batches(spark, warehouse, tmp_path):
+    for name in ("first", "second"):
+        save(drop_rows(spark, {"name": name}), tmp_path / name / "1.parquet")
+        feed = Feed(str(tmp_path / name), str(tmp_path / f"{name}-checkpoint"))
+        ingest_drop_rows(feed, ROUTES, warehouse).awaitTermination()
+    assert rows(warehouse.read("watch_pep"), "name") == [("first",), ("second",)]
+
+
 def test_csv_files_are_loaded_as_they_land(warehouse, tmp_path):
     feed = Feed(str(tmp_path / "drops"), str(tmp_path / "checkpoint"))
     write(tmp_path / "drops/20250630/pep.csv", "entity_id,name\na,Ann\n,No id\n")
     write(tmp_path / "drops/tmp/pep.csv", "name\nStray\n")
     watch_drop_root(feed, ROUTES, warehouse).awaitTermination()
     write(tmp_path / "drops/20250629/pep.csv/part-0.csv", "name,entity_id\nAgain,a\nBo,b\n")
+    watch_drop_root(feed, ROUTES, warehouse).awaitTermination()
     write(tmp_path / "drops/20250628/pep.csv", "name\n")
-    for _ in range(2):
-        watch_drop_root(feed, ROUTES, warehouse).awaitTermination()
+    watch_drop_root(feed, ROUTES, warehouse).awaitTermination()
     assert rows(warehouse.read("watch_pep"), "name") == [("Ann",), ("Bo",), ("No id",)]

@@ -56,7 +56,7 @@ def test_files_become_typed_tables(warehouse, tmp_path):
     load = load_csv_files([str(tmp_path / "in")], warehouse, "replace")
 
     assert [(t.table_name, t.inserted_count, t.error_count) for t in load.tables] == [("fines_2025", 22, 2)]
-    assert rows(load.refused, "table_name") == [("empty",), ("headless",)]
+    assert rows(load.files.where("status = 'refused'"), "table_name") == [("empty",), ("headless",)]
     columns = {"id": "bigint", "fine": "double", "paid": "boolean", "created_at_": "string", "note": "string"}
     assert list(data_columns(warehouse.layout("fines_2025")).items()) == list(columns.items())
     assert rows(warehouse.read("fines_2025").select(*columns).distinct()) == [

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlist_spark import queries
 from watchlist_spark.model import LOAD_MODES, MAX_ERRORS, STANDARD_LAYOUT, with_system_columns
 from watchlist_spark.operators import reports
+from watchlist_spark.operators.catalog import category_entries
 from watchlist_spark.plans import from_files
 from watchlist_spark.plans.drop_files import read_routes
 from watchlist_spark.plans.extract import extract_downloads
@@ -20,11 +21,12 @@ from watchlist_spark.plans.from_files import Publisher
 from watchlist_spark.plans.load_drops import LoadOptions, load_folders, load_newest_drop
 from watchlist_spark.plans.maintenance import compact_tables, export_tables
 from watchlist_spark.plans.upsert_drop import upsert_newest_drop
+from watchlist_spark.plans.workflows import run_nightly
 from watchlist_spark.session import start_session
 from watchlist_spark.sinks.database import DEFAULT_BATCH_SIZE, Database
 from watchlist_spark.sinks.warehouse import Warehouse
 from watchlist_spark.sources.catalog import read_categories
-from watchlist_spark.sources.csv_files import dated_folders
+from watchlist_spark.sources.drop_area import dated_folders
 from watchlist_spark.sources.files import read_archives
 from watchlist_spark.storage import write_table
 from watchlist_spark.streaming.alerts import raise_alerts
@@ -85,14 +87,21 @@ def backfill(spark: SparkSession, args: Args) -> bool:
     return _none_failed(load_folders(args.drop_root, folders, routes, warehouse, LoadOptions(once=True)))
 
 
+def nightly(spark: SparkSession, args: Args) -> bool:
+    """Both nightly jobs in one run: publish today's drop, then load it."""
+    publisher, categories = Publisher(spark, args.source, args.encoding), read_categories(spark, args.categories)
+    catalog = publisher.catalog()
+    lists = publisher.lists(category_entries(categories, catalog))
+    published, loaded = run_nightly(categories, catalog, lists, args.drop_root, Warehouse(spark, args.warehouse))
+    return _none_failed([*published, *loaded])
+
+
 def load_csv(spark: SparkSession, args: Args) -> bool:
     """Load CSV files of any layout into typed tables named after them."""
     warehouse = Warehouse(spark, args.warehouse)
     load = from_files.load_csv_files(args.paths, warehouse, args.mode, args.encoding, args.keep_leading_zeros)
     load.files.show(truncate=False)
-    if refused := load.refused.count():
-        log.error("refused %d files without a usable header, such as %s", refused, load.refused.first().path)
-    return not refused and not any(table.error for table in load.tables)
+    return load.files.where("status != 'loaded'").isEmpty()
 
 
 def push(spark: SparkSession, args: Args) -> bool:
@@ -177,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--max-errors", type=int, default=MAX_ERRORS)
     add("--dense-keys", action="store_true", help="number each file's rows without gaps")
     command(backfill, "--drop-root", "--categories", "--warehouse")
+    command(nightly, "--source", "--categories", "--drop-root", "--warehouse", "--encoding")
     add = command(load_csv, "--warehouse", "--encoding")
     add("paths", nargs="+")
     add("--mode", default="append", choices=LOAD_MODES)

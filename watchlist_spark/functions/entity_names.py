@@ -27,6 +27,8 @@ SOUND_RULES = (
     (r"f\b", "v"),
 )
 
+APOSTROPHE = "'"
+
 
 def words(name: str) -> str:
     """The lower-cased runs of letters and digits."""
@@ -50,11 +52,12 @@ def in_any_order(parts: str) -> str:
 
 def romanised(name: str) -> str:
     """The name in lower case without accents and apostrophes, Cyrillic and Greek in Latin letters."""
-    marks = literal(r"[\p{M}'’]")
+    marks = literal(rf"[\p{{M}}{APOSTROPHE}’]")
     bare = _translate(f"regexp_replace(lower({name}), {marks}, '')", _base_letters())
     others = {letter: latin for letter, latin in LATIN_SPELLINGS.items() if len(latin) != 1}
     spelt = reduce(lambda text, pair: f"replace({text}, '{pair[0]}', '{pair[1]}')", others.items(), bare)
-    return _translate(spelt, {letter: latin for letter, latin in LATIN_SPELLINGS.items() if letter not in others})
+    latin = _translate(spelt, {letter: latin for letter, latin in LATIN_SPELLINGS.items() if letter not in others})
+    return f"IF(octet_length({name}) = length({name}), replace(lower({name}), {literal(APOSTROPHE)}), {latin})"
 
 
 def sounds(latin_words: str) -> str:

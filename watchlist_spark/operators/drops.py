@@ -26,9 +26,10 @@ _NUMBER_COLUMNS = {name: kind for name, kind in DROP_LAYOUT.items() if kind in N
 _COLUMN_NAME = f"{strings(DROP_LAYOUT)}[column_no] AS column_name"
 
 
-def newest_folder(rows: DataFrame) -> str | None:
-    """The greatest dated folder, whatever it holds."""
-    return rows.select("folder").distinct().selectExpr(f"max(IF({IS_DATED}, folder, NULL))").first()[0]
+def newest_drop(rows: DataFrame) -> DataFrame:
+    """The rows of the greatest dated folder. Naming that folder first lets the scan skip all others."""
+    (newest,) = rows.select("folder").distinct().selectExpr(f"max(IF({IS_DATED}, folder, NULL))").first()
+    return rows.where(F.col("folder") == newest)
 
 
 def file_routing(rows: DataFrame, categories: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import exprs, names_where
 from watchlist_spark.functions.text import cleaned, each_trimmed
+from watchlist_spark.functions.values import stored_text
 from watchlist_spark.model import COMPARED_COLUMNS
 from watchlist_spark.operators.drops import FILE, IS_DATED
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
@@ -82,6 +83,41 @@ def delisted(tables: DataFrame, rows: DataFrame, categories: DataFrame) -> DataF
     )
 
 
+def reconciliation(tables: DataFrame, rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per table, how far its ids and their content agree with the last editions of its files.
+
+    An id is ``current`` if its newest loaded row holds what its last listed row would store,
+    ``outdated`` if not, and ``unloaded`` or ``delisted`` if only one side has it. Rows are compared
+    by a 64-bit checksum of their standard columns, so no text but the id is shuffled.
+    """
+    columns = f"array({', '.join(COMPARED_COLUMNS)})"
+    last_editions = editions(rows, categories).where("next_folder IS NULL")
+    listed = rows.join(last_editions, FILE).selectExpr(
+        "table_name", "row_no AS listed_as", f"{each_trimmed(columns, stored_text)} AS cells"
+    )
+    loaded = tables.join(last_editions, "table_name", "left_semi").selectExpr(
+        "table_name", "object_key AS loaded_as", f"{columns} AS cells"
+    )
+    per_id = (
+        listed.unionByName(loaded, allowMissingColumns=True)
+        .selectExpr(
+            "* EXCEPT (cells)",
+            f"cells[{COMPARED_COLUMNS.index('entity_id')}] AS entity_id",
+            "xxhash64(to_json(cells)) AS checksum",
+        )
+        .groupBy("table_name", "entity_id")
+        .agg(*exprs("max_by(checksum, listed_as) AS listed", "max_by(checksum, loaded_as) AS loaded"))
+    )
+    states = {
+        "current": "listed = loaded",
+        "outdated": "listed != loaded",
+        "unloaded": "loaded IS NULL",
+        "delisted": "listed IS NULL",
+    }
+    counts = (f"count_if(entity_id IS NOT NULL AND {test}) AS {state}_ids" for state, test in states.items())
+    return per_id.groupBy("table_name").agg(*exprs(*counts))
+
+
 def _listed(rows: DataFrame, chosen_editions: DataFrame, columns: tuple[str, ...] = ("name",)) -> DataFrame:
     """The rows with an id in the chosen editions, with ``columns`` cleaned in the array ``cells``."""
     cells = each_trimmed(f"array({', '.join(columns)})")

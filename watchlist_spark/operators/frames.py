@@ -15,7 +15,7 @@ from watchlist_spark.storage import Files, checkpoint
 MAX_METADATA_ROWS = 200_000
 
 WORTH_A_TASK_BYTES = 384 * 1024
-SPLIT_BYTES = 16 * 1024 * 1024
+ENOUGH_PER_CORE_BYTES = 2 * 1024 * 1024
 
 # Rows on their way into tables are shared out in runs, so that each task writes to few tables.
 ROWS_KEPT_TOGETHER = 2048
@@ -73,7 +73,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def on_all_cores(rows: DataFrame, key: Column | str) -> DataFrame:
     """Share rows out before costly work on each, if they come from too few files to keep the cores busy.
 
-    An input with a file or a full split for every core, so any large one, is left as it is.
+    Spark itself splits an input with a few megabytes for every core, so any large one is left as it is.
     """
     spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
@@ -81,4 +81,4 @@ def on_all_cores(rows: DataFrame, key: Column | str) -> DataFrame:
         return rows
     size = sum(Files(spark, path).size(path) for path in map(unquote, paths))
     tasks = min(cores, size // WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks, key) if len(paths) < tasks and size < cores * SPLIT_BYTES else rows
+    return rows.repartition(tasks, key) if len(paths) < tasks and size < cores * ENOUGH_PER_CORE_BYTES else rows

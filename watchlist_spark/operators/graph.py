@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.operators.frames import checkpoint_with_total
 from watchlist_spark.operators.joins import join_lookup, measured, sized_for_join
-from watchlist_spark.storage import checkpoint
+from watchlist_spark.storage import checkpoint, materialize
 
 # Tasks receive this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     merges = []
     while edge_count:
         seed = len(merges)
-        roots = checkpoint(
+        # A written table has a true size. Across checkpoints, Spark's estimate would square with every pass.
+        roots = materialize(
             edges.repartition(ceil(edge_count / edges_per_task), "a", "b")
             .selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
             .mapInArrow(_local_roots, edges.toDF("node", "root").schema)

@@ -75,6 +75,17 @@ def alerts(requests: DataFrame, hits: DataFrame) -> DataFrame:
     return raised.select("request_id", "table_name", "requested_at", "hit_count", "first_object_key").distinct()
 
 
+def new_name_hits(requests: DataFrame, tables: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Past requests that hit a table only by a name or alias in ``arriving``: rows not yet loaded.
+
+    Such rows have ``row_no``, ``table_name``, ``name`` and ``alias``. Only the names that are new to
+    their table are screened, so nothing that was raised before comes up again.
+    """
+    brought = hits_per_table(arriving.withColumnRenamed("row_no", "object_key"))
+    new = brought.join(hits_per_table(tables), ["name_key", "table_name"], "left_anti")
+    return alerts(requests, broadcast_if_small(new)).withColumnRenamed("first_object_key", "first_row_no")
+
+
 def screen_fuzzy(requests: DataFrame, tables: DataFrame) -> DataFrame:
     """For each request with listed names within two typing errors, the closest and their number."""
     asked = _with_form(_once_each(requests), "subject_name", MIN_FUZZY_LENGTH).select("request_id", "form")

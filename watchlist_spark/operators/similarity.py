@@ -18,11 +18,10 @@ from watchlist_spark.operators.joins import broadcast_if_small, measured, sized_
 from watchlist_spark.storage import checkpoint
 
 MAX_EDITS = 2
-PIECES = 5
+PIECES = 4
 
-# A key counts as crowded above this many names. Trigram candidates are far cheaper to dismiss.
-CROWDED_BY_EDITS = 64
-CROWDED_BY_TRIGRAMS = 256
+# A key counts as crowded above this many names.
+CROWDED = 256
 
 # Names that still crowd a key of this many rare trigrams are a family of true near duplicates.
 MAX_KEY_TRIGRAMS = 4
@@ -30,11 +29,11 @@ MAX_KEY_TRIGRAMS = 4
 Keys = Callable[[DataFrame], DataFrame]
 
 
-def within_two_edits(wanted: DataFrame, listed: DataFrame, crowded: int = CROWDED_BY_EDITS) -> DataFrame:
+def within_two_edits(wanted: DataFrame, listed: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """All pairs of distinct ``form`` values at most two edits apart: wanted, listed, distance.
 
-    Cut a listed name into five pieces. Two edits spoil two of them at most, so the other three
-    stand unchanged in the wanted name, shifted by what the edits added or removed. Those three
+    Cut a listed name into four pieces. Two edits spoil two of them at most, so the other two
+    stand unchanged in the wanted name, shifted by what the edits added or removed. Those two
     are the key. If it is crowded, the same holds again for the text in the two gaps.
     """
     gaps = _gap_choices()
@@ -49,7 +48,7 @@ def within_two_edits(wanted: DataFrame, listed: DataFrame, crowded: int = CROWDE
     return pairs.selectExpr("*", f"levenshtein(wanted, listed, {MAX_EDITS}) AS distance")
 
 
-def similar_by_trigrams(forms: DataFrame, threshold: float, crowded: int = CROWDED_BY_TRIGRAMS) -> DataFrame:
+def similar_by_trigrams(forms: DataFrame, threshold: float, crowded: int = CROWDED) -> DataFrame:
     """All pairs of distinct ``form`` values whose trigram sets have this Jaccard similarity or more.
 
     Sort each set rarest trigram first. Similar sets differ in few trigrams, so the first one they

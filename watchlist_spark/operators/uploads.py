@@ -51,7 +51,7 @@ class Uploads:
             )
         )
         self.files = described.where("headers IS NOT NULL")
-        self.unreadable = described.where("headers IS NULL").select("path", "table_name", "header_no", "raw_header")
+        self.unreadable = described.where("headers IS NULL").select("path", "table_name")
         self.records = (
             on_all_cores(raw_records, F.expr(f"record_no div {ROWS_KEPT_TOGETHER}"))
             .where("raw_record != ''")

@@ -1,5 +1,6 @@
 """Learning from analysts' verdicts which screening alerts are true matches."""
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,7 +15,7 @@ from watchlist_spark.functions.sql import exprs, timestamp
 from watchlist_spark.functions.text import items
 from watchlist_spark.operators.frames import checkpoint_with_total, spread
 from watchlist_spark.session import run_together
-from watchlist_spark.storage import checkpoint, replacing
+from watchlist_spark.storage import Files, checkpoint, replacing
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,7 @@ def learn_match_scores(reviews: DataFrame, tables: DataFrame, trained_before: da
     Every feature is a yes or a no, so alerts fall into a few hundred patterns. The regression
     iterates over the patterns' counts, and the alerts themselves are compared once.
     """
+    spark = reviews.sparkSession
     is_example = f"is_match IS NOT NULL AND raised_at < {timestamp(trained_before)} AS is_example"
     alerts = checkpoint(with_evidence(reviews, tables).selectExpr("review_id", "is_match", "evidence", is_example))
     others = alerts.where("NOT is_example")
@@ -48,8 +50,9 @@ def learn_match_scores(reviews: DataFrame, tables: DataFrame, trained_before: da
     features = array_to_vector(F.col("evidence")).alias("features")
     model = regression.fit(patterns.select(features, F.expr("double(is_match) AS label"), "count"))
     scored = score_alerts(model, others)
-    with replacing(reviews.sparkSession, model_path) as draft:
-        _, auc = run_together(reviews.sparkSession, lambda: model.save(draft), lambda: ranking_quality(scored))
+    with replacing(spark, model_path) as draft:
+        _, auc = run_together(spark, lambda: model.save(draft), lambda: ranking_quality(scored))
+        Files(spark, draft).write_text(f"{draft}/quality.json", json.dumps({"auc": auc}))
     log.info("match scores: AUC %s on the verdicts since %s", auc, trained_before)
     return MatchScores(scored.select("review_id", "match_score"), auc)
 

@@ -1,5 +1,6 @@
 """Learning entity types from the rows that have one, for the lists that give none."""
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from watchlist_spark.functions.entity_names import words
 from watchlist_spark.functions.sql import timestamp
 from watchlist_spark.session import run_together
-from watchlist_spark.storage import checkpoint, replacing
+from watchlist_spark.storage import Files, checkpoint, replacing
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +69,7 @@ def learn_entity_types(tables: DataFrame, trained_before: datetime, model_path:
 
     with replacing(spark, model_path) as draft:
         _, result = run_together(spark, lambda: model.save(draft), predict)
+        Files(spark, draft).write_text(f"{draft}/quality.json", json.dumps({"accuracy": result.accuracy}))
     log.info("entity types: accuracy %s on the rows typed since %s", result.accuracy, trained_before)
     return result
 

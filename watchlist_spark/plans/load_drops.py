@@ -22,7 +22,7 @@ from watchlist_spark.plans import drop_files
 from watchlist_spark.plans.drop_files import DropFile, FileLoad, Routes
 from watchlist_spark.session import brief, run_each
 from watchlist_spark.sinks.warehouse import Change, Warehouse, picked, quarantined, rows_in, utc_now
-from watchlist_spark.sources.csv_files import dated_folders, read_drops
+from watchlist_spark.sources.drop_area import dated_folders, read_drops
 
 log = logging.getLogger(__name__)
 
@@ -76,26 +76,26 @@ def load_folders(
     drop_root: str, folders: list[str], routes: Routes, warehouse: Warehouse, options: LoadOptions
 ) -> list[FileLoad]:
     """Load the routed CSV files of the given dated folders, oldest first."""
-    if not folders:
-        raise FileNotFoundError(f"there is no dated folder in {drop_root}")
-    rows, unopened = read_drops(warehouse.spark, drop_root, folders, routes)
-    failed = [FileLoad(folder, name, routes[name], "failed", error) for (folder, name), error in unopened.items()]
-    reports = load_files(rows, routes, warehouse, options, failed)
-    if not reports:
-        raise FileNotFoundError(f"there is no routed file with rows in {drop_root}/{folders[-1]}")
-    return reports
+    drops = read_drops(warehouse.spark, drop_root, folders, routes)
+    expected = [
+        FileLoad(folder, name, routes[name], "failed" if error else "empty", error)
+        for (folder, name), error in drops.errors.items()
+    ]
+    return load_files(drops.rows, routes, warehouse, options, expected)
 
 
 def load_files(
-    rows: DataFrame, routes: Routes, warehouse: Warehouse, options: LoadOptions, failed: Iterable[FileLoad] = ()
+    rows: DataFrame, routes: Routes, warehouse: Warehouse, options: LoadOptions, expected: Iterable[FileLoad] = ()
 ) -> list[FileLoad]:
     """Load every routed file of a dated folder among ``rows``, and leave a summary of the run.
 
     Each file goes in whole or not at all, and a failed one doesn't stop the others. Files that
-    replace one table succeed or fail together. ``failed`` are further files for the summary.
+    replace one table succeed or fail together. ``expected`` has the reports
+    to give for files of which there are no rows.
     """
     started, replace = time.monotonic(), options.mode == "replace"
-    staged = [*map(StagedFile, failed), *stage_files(rows, routes, warehouse, options)]
+    by_path = {f.report.path: f for f in [*map(StagedFile, expected), *stage_files(rows, routes, warehouse, options)]}
+    staged = [by_path[path] for path in sorted(by_path)]
     for _, in_turn in groupby(staged, lambda file: replace or file.report.folder):
         units = {}
         for file in (files := list(in_turn)):
@@ -108,7 +108,7 @@ def load_files(
 
     reports = [file.report for file in staged]
     summary = {
-        "folders": sorted({report.folder for report in reports if report.folder}),
+        "folders": sorted({report.folder for report in reports}),
         "mode": options.mode,
         "files_succeeded": sum(report.status == "success" for report in reports),
         "files_failed": sum(report.status == "failed" for report in reports),
@@ -122,7 +122,7 @@ def load_files(
 
 def stage_files(rows: DataFrame, routes: Routes, warehouse: Warehouse, options: LoadOptions) -> list[StagedFile]:
     """Write what each file would add to its table and to the quarantine. Nothing shows yet."""
-    files, unreadable = drop_files.take_inventory(rows, routes, warehouse, options.new_table, options.mode == "replace")
+    files = drop_files.take_inventory(rows, routes, warehouse, options.new_table, options.mode == "replace")
     loaded = [file for file in files if options.once and warehouse.receipt(file.report.path) == file.checksum]
     for file in loaded:
         file.report.status, file.report.skipped_count = "already_loaded", file.report.row_count
@@ -140,7 +140,7 @@ def stage_files(rows: DataFrame, routes: Routes, warehouse: Warehouse, options:
             for file in group:
                 file.report.fail(brief(attempt.exception()))
     written = staging.segments()
-    return [*map(StagedFile, unreadable), *(_tallied(file, written, options.max_errors) for file in files)]
+    return [_tallied(file, written, options.max_errors) for file in files]
 
 
 def commit_files(
@@ -173,7 +173,8 @@ def _outcomes(
     if options.mode == "incremental":
         known = _known_ids(incoming.where("NOT _unfit"), files, loaded, warehouse, options)
         is_wanted = f"_since IS NULL OR _since >= {_turn(options)}" + (" OR _unfit" if options.first_only else "")
-        incoming = join_lookup(incoming, known, ["_table", "_id"], "left").where(is_wanted)
+        # The join scatters each file's rows. Without regrouping, every task would write to every table.
+        incoming = join_lookup(incoming, known, ["_table", "_id"], "left").where(is_wanted).hint("rebalance", "_part")
     if options.dense_keys:
         incoming = ranked(incoming, ["_part", "_unfit"], ["row_no"], "_rank")
         incoming = incoming.withColumn("_key", F.expr("_keys_after + _rank"))

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import choose, ddl, exprs, identifier, literal
+from watchlist_spark.functions.sql import choose, ddl, exprs, identifier, literal, one_of
 from watchlist_spark.functions.text import cleaned
 from watchlist_spark.functions.values import NUMBER_TYPES, STORAGE_TYPES, comparable_key, is_unfit, stored
 from watchlist_spark.model import (
@@ -30,7 +30,7 @@ from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.uploads import Uploads
 from watchlist_spark.session import brief, run_each, run_together
 from watchlist_spark.sinks.warehouse import Change, Warehouse, audit_columns, picked, quarantined, rows_in, utc_now
-from watchlist_spark.storage import checkpoint, materialize
+from watchlist_spark.storage import checkpoint, materialize, write_table
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +52,12 @@ class TableLoad:
 
 @dataclass
 class UploadLoad:
-    """What a load of uploads did. Files can be many, so the figures on them are DataFrames."""
+    """What a load of uploads did. Files can be many, so the report on them is a DataFrame."""
 
     tables: list[TableLoad]
     files: DataFrame
-    """Per loaded file: its table, key column, counts, and ignored and missing columns."""
-    refused: DataFrame
-    """The files without a usable header."""
+    """Per file: its table, key column, counts, ignored and missing columns, and ``status``. That is
+    loaded, failed (with its table) or refused (it has no usable header). Kept in the warehouse's runs."""
     votes: DataFrame | None
     """How the column types came about, if any were inferred."""
 
@@ -100,7 +99,9 @@ def load_uploads(
         aligned = aligned.withColumn("is_known", F.lit(False))
     outcomes = materialize(_with_outcomes(aligned), "_part")
     _store(outcomes, tables, warehouse, run_time or utc_now(), replace=mode == "replace")
-    return UploadLoad(tables, _file_report(outcomes, targets), uploads.unreadable, votes)
+    refused = uploads.unreadable.selectExpr("path", "table_name", "'refused' AS status")
+    report = union_all([_file_report(outcomes, targets, tables), refused])
+    return UploadLoad(tables, write_table(report, warehouse.run_path("load-csv")), votes)
 
 
 def stored_cells(warehouse: Warehouse, tables: list[TableLoad]) -> DataFrame:
@@ -263,7 +264,7 @@ def _store(outcomes: DataFrame, tables: list[TableLoad], warehouse: Warehouse, r
     warehouse.commit(changes)
 
 
-def _file_report(outcomes: DataFrame, targets: DataFrame) -> DataFrame:
+def _file_report(outcomes: DataFrame, targets: DataFrame, tables: list[TableLoad]) -> DataFrame:
     counts = outcomes.groupBy("path", "table_name").agg(
         *exprs(
             "count_if(outcome = 'inserted') AS inserted_count",
@@ -273,5 +274,6 @@ def _file_report(outcomes: DataFrame, targets: DataFrame) -> DataFrame:
         )
     )
     return counts.join(targets, "path").selectExpr(
-        "path", "table_name", "table_key AS key_column", *counts.columns[2:], "ignored_columns", "missing_columns"
+        *("path", "table_name", "table_key AS key_column", *counts.columns[2:], "ignored_columns", "missing_columns"),
+        f"IF({one_of('table_name', [t.table_name for t in tables if t.error])}, 'failed', 'loaded') AS status",
     )

@@ -14,7 +14,7 @@ from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.plans import drop_files
 from watchlist_spark.plans.drop_files import DropFile, Routes
 from watchlist_spark.sinks.warehouse import Change, Warehouse, picked, quarantined, rows_in, utc_now
-from watchlist_spark.sources.csv_files import dated_folders, read_drops
+from watchlist_spark.sources.drop_area import dated_folders, read_drops
 from watchlist_spark.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -26,13 +26,10 @@ _ID = ["_id", "_table"]
 
 def upsert_newest_drop(drop_root: str, routes: Routes, warehouse: Warehouse) -> dict[str, dict[str, int]]:
     """Merge the routed CSV files of the newest dated folder under ``drop_root``."""
-    folders = dated_folders(warehouse.spark, drop_root)
-    if not folders:
-        raise FileNotFoundError(f"there is no dated folder in {drop_root}")
-    rows, unopened = read_drops(warehouse.spark, drop_root, folders[-1:], routes)
-    if unopened:
-        raise OSError(f"unreadable files: {unopened}")
-    return upsert_drop(rows, routes, warehouse)
+    drops = read_drops(warehouse.spark, drop_root, dated_folders(warehouse.spark, drop_root)[-1:], routes)
+    if unreadable := {file: error for file, error in drops.errors.items() if error}:
+        raise OSError(f"unreadable files: {unreadable}")
+    return upsert_drop(drops.rows, routes, warehouse)
 
 
 def upsert_drop(
@@ -44,9 +41,7 @@ def upsert_drop(
     stored row tells its outcome in the lineage column ``_change``. All tables change in one commit,
     and one that the drop doesn't change is left as it is.
     """
-    files, unreadable = drop_files.take_inventory(rows, routes, warehouse, CATEGORY_LAYOUT)
-    if unreadable:
-        raise OSError(f"{unreadable[0].file_name}: {unreadable[0].error}")
+    files = drop_files.take_inventory(rows, routes, warehouse, CATEGORY_LAYOUT)
     tables = {file.report.table_name: file.layout for file in files}
     for file in files:
         file.part = list(tables).index(file.report.table_name)

@@ -48,5 +48,11 @@ def delisted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return editions.delisted(read_table(spark, data_dir, "loaded_entities"), *_drops_and_categories(spark, data_dir))
 
 
+def reconcile_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each table has drifted from its list, to tell when an upsert or a full refresh is due."""
+    tables = read_table(spark, data_dir, "loaded_entities")
+    return editions.reconciliation(tables, *_drops_and_categories(spark, data_dir))
+
+
 def _drops_and_categories(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "drop_rows"), read_table(spark, data_dir, "list_categories")

@@ -11,6 +11,7 @@ from watchlist_spark.queries.sql_terms import (
     is_written_as,
     listed,
     shape,
+    stored,
     trimmed,
 )
 
@@ -103,3 +104,17 @@ SELECT object_key, l.table_name, entity_id, name, max(folder) AS last_listed_fol
 FROM loaded_entities l LEFT JOIN sightings s ON l.table_name = s.table_name AND entity_id = id
 WHERE entity_id IS NOT NULL AND l.table_name IN (SELECT table_name FROM sightings)
 GROUP BY ALL HAVING count(folder) = count(next_folder)"""
+
+RECONCILE_LOADED_TABLES = f"""WITH {_EDITIONS},
+last_rows AS (FROM routed JOIN editions USING (file_name, folder) WHERE next_folder IS NULL),
+listed AS (
+    SELECT table_name, {stored("entity_id")} AS id,
+        arg_max([{each(stored('"@"'), COMPARED_COLUMNS)}], row_no) AS as_listed
+    FROM last_rows GROUP BY 1, 2),
+loaded AS (
+    SELECT table_name, entity_id AS id, arg_max([{each('"@"', COMPARED_COLUMNS)}], object_key) AS as_loaded
+    FROM loaded_entities SEMI JOIN last_rows USING (table_name) GROUP BY 1, 2)
+SELECT table_name, count(id) FILTER (as_listed = as_loaded) AS current_ids,
+    count(id) FILTER (as_listed != as_loaded) AS outdated_ids, count(id) FILTER (as_loaded IS NULL) AS unloaded_ids,
+    count(id) FILTER (as_listed IS NULL) AS delisted_ids
+FROM listed FULL JOIN loaded USING (table_name, id) GROUP BY table_name"""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.functions.sql import exprs
 from watchlist_spark.model import CATEGORY_LAYOUT, DROP_LAYOUT, MAX_ERRORS, Layout, with_system_columns
+from watchlist_spark.operators.drops import newest_drop
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.operators.reports import id_counts
-from watchlist_spark.plans.drop_files import Routes, newest_drop, read_routes
+from watchlist_spark.plans.drop_files import Routes, read_routes
 from watchlist_spark.plans.load_drops import LoadOptions, commit_files, load_files, stage_files
 from watchlist_spark.plans.upsert_drop import upsert_drop
 from watchlist_spark.queries.inputs import RUN_TIME, empty_warehouse, loaded_warehouse, report_frame

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.operators import screening
+from watchlist_spark.operators.conversion import in_stored_form
+from watchlist_spark.operators.drops import newest_drop
 from watchlist_spark.sources.tables import read_table
 
 
@@ -21,6 +23,14 @@ def screen_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.rank_candidates(*_requests_and_tables(spark, data_dir))
 
 
+def rescreen_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ongoing monitoring: the past requests that hit a name or alias which the newest drop adds."""
+    routes = read_table(spark, data_dir, "list_categories").select("file_name", "table_name")
+    rows = newest_drop(read_table(spark, data_dir, "drop_rows")).join(routes, "file_name")
+    arriving = in_stored_form(rows, {"name": "string", "alias": "string"}, "row_no", "table_name")
+    return screening.new_name_hits(*_requests_and_tables(spark, data_dir), arriving)
+
+
 def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of listed names with a trigram similarity of at least 0.7."""
     return screening.near_duplicates(read_table(spark, data_dir, "loaded_entities"))

@@ -1,6 +1,15 @@
 """The screening queries in DuckDB SQL. They compare all pairs, which only small tables allow."""
 
-from watchlist_spark.queries.sql_terms import LISTED_KEYS, items, name_key, trimmed, words
+from watchlist_spark.queries.sql_terms import (
+    IS_DATED,
+    LISTED_KEYS,
+    ROUTED_ROWS,
+    items,
+    name_key,
+    stored,
+    trimmed,
+    words,
+)
 
 _LISTED_FORMS = f"SELECT object_key, name, array_to_string({words('name')}, ' ') AS form FROM loaded_entities"
 
@@ -26,6 +35,15 @@ SELECT request_id, object_key, name AS listed_name, distance, count(*) OVER (PAR
 FROM (SELECT *, levenshtein({_ONE_BYTE.replace("@", "ours")}, {_ONE_BYTE.replace("@", "theirs")})::INT AS distance FROM near)
 WHERE distance <= 2 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY distance, object_key) = 1"""
 
+RESCREEN_AFTER_DROP = f"""
+WITH arriving AS (
+    SELECT row_no, table_name, {name_key("spelling")} AS name_key
+    FROM (SELECT *, unnest(list_append({items(stored("alias"))}, {stored("name")})) AS spelling
+          FROM ({ROUTED_ROWS}) WHERE folder = (SELECT max(folder) FROM drop_rows WHERE {IS_DATED})))
+SELECT request_id, table_name, requested_at, count(DISTINCT row_no) AS hit_count, min(row_no) AS first_row_no
+FROM arriving ANTI JOIN ({LISTED_KEYS}) USING (table_name, name_key)
+JOIN screening_requests ON name_key = {name_key("subject_name")} GROUP BY ALL"""
+
 NEAR_DUPLICATE_NAMES = f"""
 WITH sets AS (
     SELECT form, list_distinct([form[i:i + 2] FOR i IN range(1, length(form) - 1)]) AS grams

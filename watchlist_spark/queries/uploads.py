@@ -57,7 +57,7 @@ def load_uploads_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_uploads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load successive editions, inserting only unseen keys; report per file."""
     load = load_uploads(_uploads(spark, data_dir), empty_warehouse(spark), "incremental", RUN_TIME)
-    return load.files.drop("ignored_columns", "missing_columns")
+    return load.files.where("status != 'refused'").drop("ignored_columns", "missing_columns", "status")
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> Uploads:

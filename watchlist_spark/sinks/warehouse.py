@@ -155,11 +155,12 @@ class Warehouse:
             for table, row_count, last_key in metadata_rows(sizes, "tables")
         )
 
-    def save_summary(self, job: str, summary: dict) -> str:
-        """Keep the summary of a run under ``runs``, and return its path."""
-        path = f"{self.root}/runs/{utc_now():%Y%m%dT%H%M%S.%f}-{job}.json"
-        self._files.write_text(path, json.dumps(summary, default=str))
-        return path
+    def run_path(self, job: str) -> str:
+        """A new path under ``runs``, for the report on a run."""
+        return f"{self.root}/runs/{utc_now():%Y%m%dT%H%M%S.%f}-{job}"
+
+    def save_summary(self, job: str, summary: dict) -> None:
+        self._files.write_text(f"{self.run_path(job)}.json", json.dumps(summary))
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"

@@ -1,17 +1,14 @@
-"""Reading unified CSV, as written by this library, and the drop area made of it."""
+"""Reading unified CSV, as this library writes it."""
 
-import re
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.functions import naming
-from watchlist_spark.functions.sql import ddl, literal, one_of, strings
+from watchlist_spark.functions.sql import ddl, one_of, strings
 from watchlist_spark.model import ORIGIN_COLUMNS, unreserved
-from watchlist_spark.operators.drops import DATED_FOLDER
-from watchlist_spark.operators.frames import evaluate, local_frame, union_all
-from watchlist_spark.session import brief, run_each
-from watchlist_spark.storage import Files, exact_path
+from watchlist_spark.operators.frames import evaluate
+from watchlist_spark.storage import exact_path
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -40,30 +37,3 @@ def column_names(spark: SparkSession, header: Sequence[str]) -> list[str]:
     if len(set(names)) < len(names):
         names = evaluate(spark, naming.numbered_repeats(strings(names)))
     return [unreserved(name) for name in names]
-
-
-def dated_folders(spark: SparkSession, root: str) -> list[str]:
-    """The drops under a root, oldest first."""
-    return [name for name in Files(spark, root).names(root) if re.fullmatch(DATED_FOLDER, name)]
-
-
-def read_drops(
-    spark: SparkSession, root: str, folders: Sequence[str], file_names: Collection[str]
-) -> tuple[DataFrame, dict[tuple[str, str], str]]:
-    """The rows of the named files in the given drops, and the files that can't be opened, with why.
-
-    Rows come under the columns of all the files, with ``folder``, ``file_name`` and a ``row_no``
-    that is unique within a file.
-    """
-    files = Files(spark, root)
-    found = [(folder, name) for folder in folders for name in files.names(f"{root}/{folder}") if name in file_names]
-
-    def read(file: tuple[str, str]) -> DataFrame:
-        folder, name = file
-        rows = read_csv(spark, f"{root}/{folder}/{name}").selectExpr("monotonically_increasing_id() AS row_no", "*")
-        return rows.selectExpr(f"{literal(folder)} AS folder", f"{literal(name)} AS file_name", "*")
-
-    attempts = dict(zip(found, run_each(spark, read, found), strict=True))
-    frames = [attempt.result() for attempt in attempts.values() if not attempt.exception()]
-    failures = {file: brief(attempt.exception()) for file, attempt in attempts.items() if attempt.exception()}
-    return union_all(frames or [local_frame(spark, [], "folder string, file_name string, row_no bigint")]), failures

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.session import is_local
@@ -15,7 +16,7 @@ from watchlist_spark.session import is_local
 class Files:
     """The file operations that DataFrames lack, on whichever file system holds ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -104,8 +105,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """This session's own folder within the one that ``spark.checkpoint.dir`` names."""
-    return _own_folder(spark, _shared_folder(spark))
+    """This application's own folder within the one that ``spark.checkpoint.dir`` names."""
+    return _own_folder(spark.sparkContext, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -138,5 +139,5 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Files(spark, shared_folder).temporary_folder(shared_folder)
+def _own_folder(context: SparkContext, shared_folder: str) -> str:
+    return Files(context, shared_folder).temporary_folder(shared_folder)
