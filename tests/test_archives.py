@@ -56,7 +56,9 @@ def payload_of(name: str, content: bytes) -> tuple[str, str | None, bytes]:
         if ending != "zip":
             return "ok", None, {"gz": gzip.decompress, "bz2": bz2.decompress}.get(ending, bytes)(content)
         archive = zipfile.ZipFile(io.BytesIO(content))
-        members = sorted((m for m in archive.namelist() if m.lower().endswith(".csv")), key=lambda m: -len(archive.read(m)))
+        members = sorted(
+            (m for m in archive.namelist() if m.lower().endswith(".csv")), key=lambda m: -len(archive.read(m))
+        )
         return ("ok", members[0], archive.read(members[0])) if members else ("no_csv", None, b"")
     except (OSError, EOFError, ValueError, zlib.error, zipfile.BadZipFile):
         return "corrupt", None, b""
@@ -108,13 +110,20 @@ def test_inspection_matches_a_plain_reading(files):
     expected = []
     for file in files.collect():
         status, member, payload = payload_of(file.file_name, file.content)
-        counts = len(payload), payload.count(0), len(re.findall("[\udc80-\udcff]", payload.decode(errors="surrogateescape")))
+        counts = len(payload), payload.count(0), len(
+            re.findall("[\udc80-\udcff]", payload.decode(errors="surrogateescape"))
+        )
         expected.append((file.file_id, status, member, *(counts if status == "ok" else [None] * 3)))
     assert rows(archives.inspect_files(files).drop("packing")) == sorted(expected)
 
 
 def test_text_comes_back_whole_in_every_encoding(spark):
-    texts = {"ascii": "name\r\nAnn", "utf-8": "Renée €5 Имя", "latin-1": "Renée Größe", "windows-1252": "Šimek “€5” Renée"}
+    texts = {
+        "ascii": "name\r\nAnn",
+        "utf-8": "Renée €5 Имя",
+        "latin-1": "Renée Größe",
+        "windows-1252": "Šimek “€5” Renée",
+    }
     content = {f"{encoding}.gz": gzip.compress(text.encode(encoding)) for encoding, text in texts.items()}
     content |= {"mixed": "Имя ".encode() + "Renée".encode("latin-1"), "bad.zip": b"x"}
     found = rows(archives.decode_files(downloads(spark, content)), "encoding", "text")
@@ -123,7 +132,9 @@ def test_text_comes_back_whole_in_every_encoding(spark):
 
 def test_a_long_text_is_decoded_in_parts(spark):
     text = "é" * (archives.CHUNK_BYTES + 5)
-    parts = rows(archives.decode_files(downloads(spark, {"long.gz": gzip.compress(b"x" + text.encode())})), "part_no", "text")
+    parts = rows(
+        archives.decode_files(downloads(spark, {"long.gz": gzip.compress(b"x" + text.encode())})), "part_no", "text"
+    )
     assert [no for no, _ in parts] == [1, 2]
     assert "".join(part for _, part in parts) == "x" + text
 

@@ -39,7 +39,9 @@ def test_replace_then_incremental_then_append(spark, warehouse):
 
 
 def test_rows_are_aligned_by_name_and_unfit_ones_are_quarantined(spark, warehouse, tmp_path):
-    warehouse.adopt(save(loaded(spark, {"entity_id": "old", "review_tier": 2, "object_key": 40}), tmp_path / "old.parquet"))
+    warehouse.adopt(
+        save(loaded(spark, {"entity_id": "old", "review_tier": 2, "object_key": 40}), tmp_path / "old.parquet")
+    )
     records = [
         {"entity_id": "a", "tax_number": " +9007199254740993", "is_active": "y", "remarks": "dropped"},
         {"entity_id": "b", "list_number": " 1.5"},
@@ -49,7 +51,9 @@ def test_rows_are_aligned_by_name_and_unfit_ones_are_quarantined(spark, warehous
 
     assert counts([report]) == [("success", 1, 1, 1)]
     assert report.ignored_columns == ["remarks"] and "review_tier" in report.missing_columns
-    stored = rows(warehouse.read("watch_pep"), "object_key", "entity_id", "tax_number", "is_active", "review_tier", "created_at")
+    stored = rows(
+        warehouse.read("watch_pep"), "object_key", "entity_id", "tax_number", "is_active", "review_tier", "created_at"
+    )
     assert stored == [(40, "old", None, None, 2, LOADED_AT), (41, "a", 2**53 + 1, False, None, NOON)]
     assert rows(warehouse.quarantine()) == [
         ("watch_pep", "20250630/pep.csv", 2, "unfit", '{"entity_id":"b","list_number":" 1.5"}')
@@ -79,7 +83,9 @@ def test_nightly_job_loads_the_newest_folder_and_isolates_failures(warehouse, tm
     ]
     assert warehouse.quarantine().count() == reports["wanted.csv"].error_count == 101
     (summary,) = (json.loads(path.read_text()) for path in (tmp_path / "warehouse/runs").glob("[0-9]*.json"))
-    assert [summary[key] for key in ("folders", "files_succeeded", "files_failed", "rows_inserted")] == [["20250630"], 1, 3, 2]
+    assert [
+        summary[key] for key in ("folders", "files_succeeded", "files_failed", "rows_inserted")
+    ] == [["20250630"], 1, 3, 2]
 
 
 def test_nightly_job_needs_a_dated_folder_with_a_routed_file(warehouse, tmp_path):
@@ -101,7 +107,9 @@ def test_a_restart_ends_like_an_unbroken_run_even_with_two_files_for_one_table(s
     restarted = Warehouse(spark, warehouse.root)
     assert restarted.read("watch_pep").count() == 2
     assert counts(load_files(drop, ROUTES, restarted, options)) == [("already_loaded", 0, 2, 0), ("success", 2, 0, 0)]
-    assert rows(restarted.read("watch_pep"), "count(*)", "count(entity_id)", "count(DISTINCT object_key)") == [(4, 2, 4)]
+    assert rows(
+        restarted.read("watch_pep"), "count(*)", "count(entity_id)", "count(DISTINCT object_key)"
+    ) == [(4, 2, 4)]
 
 
 def test_backfill_goes_by_folder_order_and_a_rerun_adds_nothing(spark, warehouse):
@@ -140,7 +148,9 @@ def test_upsert_updates_inserts_and_can_be_repeated(spark, warehouse, tmp_path):
         {"entity_id": "c", "name": "Added"},
         {"name": "No id"},
     )
-    assert upsert_drop(drop, ROUTES, warehouse, NOON) == {"watch_pep": {"kept": 2, "updated": 1, "inserted": 1, "error": 2}}
+    assert upsert_drop(drop, ROUTES, warehouse, NOON) == {
+        "watch_pep": {"kept": 2, "updated": 1, "inserted": 1, "error": 2}
+    }
     merged = rows(warehouse.read("watch_pep"))
     assert rows(warehouse.read("watch_pep"), "name", "phone", "review_tier", "created_at", "updated_at") == [
         (None, None, None, LOADED_AT, LOADED_AT),
@@ -154,7 +164,12 @@ def test_upsert_updates_inserts_and_can_be_repeated(spark, warehouse, tmp_path):
 
 
 def test_compacting_twice_removes_nothing_more(spark, warehouse, tmp_path):
-    copies = [{"entity_id": "a", "name": "1"}, {"entity_id": "a", "name": "2"}, {"name": "x"}, {"name": "x", "last_updated": "y"}]
+    copies = [
+        {"entity_id": "a", "name": "1"},
+        {"entity_id": "a", "name": "2"},
+        {"name": "x"},
+        {"name": "x", "last_updated": "y"},
+    ]
     warehouse.adopt(save(loaded(spark, *copies, {"entity_id": "a", "table_name": "other"}), tmp_path / "old.parquet"))
     assert compact_tables(warehouse, ["watch_pep"]) == {"watch_pep": 2}
     assert compact_tables(warehouse) == {"watch_pep": 0, "other": 0}

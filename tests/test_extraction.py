@@ -54,7 +54,10 @@ def publisher(spark, tmp_path_factory):
     ]
     write(root / "index.json", json.dumps({"datasets": catalog}))
     write(root / "wide/targets.simple.csv", 'UID,Name,Zone,Note\n1,"Lee,\nAnn",z,\n2,"Bo"x\n3,,z\n4,Cy,z,hi\n')
-    write(root / "nested/entities.ftm.json", '{"id":"5","schema":"Vessel","properties":{"name":["Di"],"flag":"xa"}}\n{bad\n\n')
+    write(
+        root / "nested/entities.ftm.json",
+        '{"id":"5","schema":"Vessel","properties":{"name":["Di"],"flag":"xa"}}\n{bad\n\n',
+    )
     write(root / "packed/targets.simple.csv.gz", gzip.compress(b"name,dataset\nEd,own\n"))
     write(root / "damaged/targets.simple.csv.gz", gzip.compress(b"name\nFay\n")[:-6])
     write(root / "statements.csv", "entity_id,schema,prop,value\ne1,Person,name,Zoe\ne1,Person,name,Ann\n")
@@ -164,7 +167,12 @@ def test_random_records_give_the_fields_of_a_plain_reading(spark):
     headings = ["id", "UID", " Name", "name", '"a,b"', "***", "", '"broken', "birthDate"]
     texts = ["", " ", "x", "\u00a0y ", '"p,q"', '" "', '"a""b"', 'c"d', '"broken', "N/A"]
     raw = [
-        (no, "url", ",".join(rng.choices(headings, k=rng.randint(1, 5))), ",".join(rng.choices(texts, k=rng.randint(1, 6))))
+        (
+            no,
+            "url",
+            ",".join(rng.choices(headings, k=rng.randint(1, 5))),
+            ",".join(rng.choices(texts, k=rng.randint(1, 6))),
+        )
         for no in range(2000)
     ]
     found = dict(parse_csv(table(spark, "list_records", raw)).selectExpr("record_no", "map_entries(fields)").collect())

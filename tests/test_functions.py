@@ -121,7 +121,9 @@ def test_shapes(apply):
     ],
 )
 def test_stored_forms(apply, kind, fit, unfit):
-    expected = {cell: (value, False) for cell, value in (fit | {None: None}).items()} | dict.fromkeys(unfit, (None, True))
+    expected = {
+        cell: (value, False) for cell, value in (fit | {None: None}).items()
+    } | dict.fromkeys(unfit, (None, True))
     assert apply(f"struct({values.stored('x', kind)}, {values.is_unfit('x', kind)})", expected) == expected
 
 
@@ -132,7 +134,10 @@ def test_integer_keys_compare_by_value(apply):
 
 
 def test_name_forms(apply):
-    assert apply(entity_names.name_key("x"), ["Zed, ANN-Élise 2", "?!"]) == {"Zed, ANN-Élise 2": "2 ann zed élise", "?!": ""}
+    assert apply(entity_names.name_key("x"), ["Zed, ANN-Élise 2", "?!"]) == {
+        "Zed, ANN-Élise 2": "2 ann zed élise",
+        "?!": "",
+    }
     expected = {"Щукин Юрий": "shchukin yurii", "Σοφία": "sofia", "Łódź O'Neil": "lodz oneil", "Gro\u0308ße": "grosse"}
     assert apply(entity_names.romanised("x"), expected) == expected
 
@@ -155,7 +160,9 @@ def test_json_lines(spark):
         '{"properties": {"name": "\\u00a0\\ud83d\\udcc4 \\ud800"}}': [("name", "📄 ?")],
         ' {"properties": ["name"]}\r': [],
         # Made-up broken lines.
-        **dict.fromkeys(["", "null", "[{}]", "{} {}", '{"id": "x"', "{'id': 'x'}", '{"id": NaN}', '{"a": 1,}', "[" * 99_999]),
+        **dict.fromkeys(
+            ["", "null", "[{}]", "{} {}", '{"id": "x"', "{'id': 'x'}", '{"id": NaN}', '{"a": 1,}', "[" * 99_999]
+        ),
     }
     lines = local_frame(spark, [(line,) for line in expected], "line string")
     found = lines.withColumn("fields", line_fields("line")).selectExpr("line", "map_entries(fields)")
@@ -165,6 +172,8 @@ def test_json_lines(spark):
 def test_json_and_csv_name_fields_alike(spark, apply):
     rng = random.Random(1)
     keys = {"".join(rng.choices("aZ9 _-.İKßé", k=rng.randint(1, 6))) for _ in range(300)} | {"Target ID"}
-    lines = local_frame(spark, [(key, f'{{"properties": {{"{key}": "v"}}}}') for key in keys], "key string, line string")
+    lines = local_frame(
+        spark, [(key, f'{{"properties": {{"{key}": "v"}}}}') for key in keys], "key string, line string"
+    )
     from_json = lines.withColumn("fields", line_fields("line")).selectExpr("key", "array_join(map_keys(fields), '')")
     assert dict(from_json.collect()) == apply(naming.field_name("x"), keys)

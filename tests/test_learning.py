@@ -19,7 +19,9 @@ from watchlist_spark.sources.tables import read_table
 def test_entity_types_are_predicted_well_without_seeing_later_types(spark, data_root, tmp_path, folder):
     tables, model_path = read_table(spark, str(data_root / folder), "loaded_entities"), str(tmp_path / "model")
     result = learn_entity_types(tables, TYPES_TRAINED_BEFORE, model_path)
-    later = rows(result.rows.join(tables, "object_key").where("entity_type IS NOT NULL"), "entity_type", "predicted_type")
+    later = rows(
+        result.rows.join(tables, "object_key").where("entity_type IS NOT NULL"), "entity_type", "predicted_type"
+    )
     accuracy = sum(actual == predicted for actual, predicted in later) / len(later)
     assert accuracy == pytest.approx(result.accuracy)
     assert accuracy >= 0.8
@@ -27,13 +29,17 @@ def test_entity_types_are_predicted_well_without_seeing_later_types(spark, data_
 
     saved = predict_entity_types(PipelineModel.load(model_path), tables.join(result.rows, "object_key", "left_semi"))
     assert rows(saved.drop("entity_type")) == rows(result.rows)
-    hidden = tables.withColumn("entity_type", F.expr("IF(created_at < '2025-04-01', entity_type, 'Hidden')")).repartition(5)
+    hidden = tables.withColumn(
+        "entity_type", F.expr("IF(created_at < '2025-04-01', entity_type, 'Hidden')")
+    ).repartition(5)
     assert rows(learn_entity_types(hidden, TYPES_TRAINED_BEFORE, model_path).rows) == rows(result.rows)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_true_matches_rank_first_without_seeing_later_verdicts(spark, data_root, tmp_path, folder):
-    reviews, tables = (read_table(spark, str(data_root / folder), name) for name in ("match_reviews", "loaded_entities"))
+    reviews, tables = (
+        read_table(spark, str(data_root / folder), name) for name in ("match_reviews", "loaded_entities")
+    )
     model_path = str(tmp_path / "model")
     result = learn_match_scores(reviews, tables, MATCHES_TRAINED_BEFORE, model_path)
     scored = result.rows.join(reviews, "review_id")
@@ -61,5 +67,7 @@ def test_little_or_nothing_to_learn_from(spark, tmp_path):
     assert rows(learn_entity_types(one_type, TYPES_TRAINED_BEFORE, path).rows) == [(1, "Person", 1.0)]
 
     for verdict, score in ((None, 0.5), (False, 0.0), (True, 1.0)):
-        reviews = table(spark, "match_reviews", [(no, LOADED_AT, None, None, None, 9, v) for no, v in enumerate([None, verdict])])
+        reviews = table(
+            spark, "match_reviews", [(no, LOADED_AT, None, None, None, 9, v) for no, v in enumerate([None, verdict])]
+        )
         assert rows(learn_match_scores(reviews, one_type, MATCHES_TRAINED_BEFORE, path).rows)[0] == (0, score)

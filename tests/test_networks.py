@@ -12,7 +12,9 @@ from watchlist_spark.operators.risk import risk_profiles
 
 
 def link(name: str, owners, assets) -> list[tuple]:
-    return [(name, "Ownership", prop, value) for prop, values in (("owner", owners), ("asset", assets)) for value in values]
+    return [
+        (name, "Ownership", prop, value) for prop, values in (("owner", owners), ("asset", assets)) for value in values
+    ]
 
 
 def sanctioned(*ids: str) -> list[tuple]:
@@ -29,13 +31,21 @@ def test_components_of_chains_hubs_and_random_edges(spark, edges_per_task):
         groups.update(dict.fromkeys(merged := groups[a] | groups[b], merged))
 
     found = {}
-    for node, component in connected_components(local_frame(spark, edges, "a bigint, b bigint"), edges_per_task).collect():
+    for node, component in connected_components(
+        local_frame(spark, edges, "a bigint, b bigint"), edges_per_task
+    ).collect():
         found.setdefault(component, set()).add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, groups.values()))
 
 
 def test_clusters_follow_shared_identifiers_of_one_kind(spark):
-    facts = [("c", "email", "A@x"), ("b", "email", " a@X"), ("b", "phone", "1"), ("a", "phone", "1"), ("d", "email", "1")]
+    facts = [
+        ("c", "email", "A@x"),
+        ("b", "email", " a@X"),
+        ("b", "phone", "1"),
+        ("a", "phone", "1"),
+        ("d", "email", "1"),
+    ]
     facts += [("d", "phone", "n/a"), ("e", "phone", "n/a"), ("", "phone", "1")]
     found = entity_clusters(statements(spark, *((entity, None, prop, value) for entity, prop, value in facts)))
     assert rows(found) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
@@ -49,17 +59,27 @@ def test_ownership_matches_a_plain_search(spark):
     expected, hops = {origin: (0, origin) for origin in origins}, 0
     while frontier := {node: origin for node, (distance, origin) in expected.items() if distance == hops}:
         hops += 1
-        for origin, asset in sorted((frontier[o], a) for owners, assets in links for o in owners if o in frontier for a in assets):
+        for origin, asset in sorted(
+            (frontier[o], a) for owners, assets in links for o in owners if o in frontier for a in assets
+        ):
             expected.setdefault(asset, (hops, origin))
 
     facts = [fact for no, ends in enumerate(links) for fact in link(f"link{no}", *ends)] + sanctioned(*origins)
-    assert rows(owned_by_topic(statements(spark, *facts * 2))) == sorted((node, *found) for node, found in expected.items())
+    assert rows(owned_by_topic(statements(spark, *facts * 2))) == sorted(
+        (node, *found) for node, found in expected.items()
+    )
 
 
 def test_risk_scores_follow_from_their_factors(spark):
     tables = loaded(
         spark,
-        {"entity_id": "boss", "table_name": "watch_sanctions", "topics": "sanction", "country": "xa", "sanction_program": "P; Q"},
+        {
+            "entity_id": "boss",
+            "table_name": "watch_sanctions",
+            "topics": "sanction",
+            "country": "xa",
+            "sanction_program": "P; Q",
+        },
         {"entity_id": "boss", "name": "Boss", "topics": "role.pep", "country": "XA", "sanction_program": "P"},
         {"entity_id": "shell", "table_name": "watch_other"},
         {"entity_id": "mayor", "topics": "crime.fraud", "country": "xa; xb"},

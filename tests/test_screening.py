@@ -33,7 +33,9 @@ def forms(spark, names):
 
 def requests(spark, *asked):
     records = [dict(zip(("subject_name", "birth_date", "country"), request, strict=False)) for request in asked]
-    numbered = [record | {"request_id": no, "requested_at": datetime(2025, 6, 1)} for no, record in enumerate(records, 1)]
+    numbered = [
+        record | {"request_id": no, "requested_at": datetime(2025, 6, 1)} for no, record in enumerate(records, 1)
+    ]
     return table(spark, "screening_requests", numbered * 2)
 
 
@@ -48,7 +50,9 @@ def test_no_pair_within_two_edits_is_missed(spark, crowded):
 @pytest.mark.parametrize(("threshold", "crowded"), [(0.7, 1), (0.7, 1000), (0.45, 3), (1.0, 3)])
 def test_no_pair_of_similar_trigram_sets_is_missed(spark, threshold, crowded):
     names = sorted(misspellings(3) | misspellings(4))
-    expected = [(*pair, score) for pair in combinations(names, 2) if (score := plain.trigram_similarity(*pair)) >= threshold]
+    expected = [
+        (*pair, score) for pair in combinations(names, 2) if (score := plain.trigram_similarity(*pair)) >= threshold
+    ]
     assert rows(similar_by_trigrams(forms(spark, names), threshold, crowded)) == expected
 
 
@@ -78,12 +82,19 @@ def test_candidates_are_found_across_scripts_sounds_and_initials(spark):
         "Muhamad Youssef": (5, "sound"),
     }
     unknown = ["Ivan Petrov", "B. Petrov", "", None]
-    found = rank_candidates(requests(spark, *zip([*asked, *unknown])), loaded(spark, *({"name": name} for name in names)))
-    assert rows(found, "request_id", "object_key", "match_kind") == [(no, *hit) for no, hit in enumerate(asked.values(), 1)]
+    found = rank_candidates(
+        requests(spark, *zip([*asked, *unknown])), loaded(spark, *({"name": name} for name in names))
+    )
+    assert rows(found, "request_id", "object_key", "match_kind") == [
+        (no, *hit) for no, hit in enumerate(asked.values(), 1)
+    ]
 
 
 def test_details_lift_the_right_rows_out_of_a_crowd_of_namesakes(spark):
     crowd = [{"name": "Ann Lee"}] * 500
-    better = [{"name": "Ann Lee", "nationality": "XA"}, {"name": "Анн Лее", "birth_date": "1950; 1970-01-02", "country": "xa"}]
+    better = [
+        {"name": "Ann Lee", "nationality": "XA"},
+        {"name": "Анн Лее", "birth_date": "1950; 1970-01-02", "country": "xa"},
+    ]
     found = rank_candidates(requests(spark, ("Ann Lee", "1970", "xa")), loaded(spark, *crowd, *better), count=4)
     assert rows(found, "candidate_rank", "object_key", "score") == [(1, 502, 95), (2, 501, 80), (3, 1, 70), (4, 2, 70)]

@@ -20,7 +20,13 @@ from watchlist_spark.storage import scratch_path
 
 # Made-up awkward text.
 PIECES = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "null", "\0", "\ufeff", "\u2028", "\x85", "📄", "'"]
-AWKWARD = [*PIECES, "", None, "é" * 70_000, *("".join(random.Random(n).choices(PIECES, k=n % 5 + 2)) for n in range(3000))]
+AWKWARD = [
+    *PIECES,
+    "",
+    None,
+    "é" * 70_000,
+    *("".join(random.Random(n).choices(PIECES, k=n % 5 + 2)) for n in range(3000)),
+]
 
 
 def test_exported_text_reads_back_unchanged_here_and_in_other_tools(spark, tmp_path):
@@ -73,7 +79,9 @@ def test_keyed_table_keeps_the_last_row_per_key_through_rewrites(spark, warehous
 @pytest.mark.parametrize("wanted", [{"name": "O'Name 7"}, {"entity_id": "id-7"}])
 def test_a_lookup_reads_one_bucket_only(spark, tmp_path, wanted):
     store = tmp_path / "store"
-    write_lookup_store(loaded(spark, *({"name": f"O'Name {n}", "entity_id": f"id-{n}"} for n in range(1, 99))), str(store))
+    write_lookup_store(
+        loaded(spark, *({"name": f"O'Name {n}", "entity_id": f"id-{n}"} for n in range(1, 99))), str(store)
+    )
     (home,) = spark.read.parquet(str(store / "rows")).where("object_key = 7").select("bucket").first()
     # The other buckets are ruined on purpose, so that reading one would fail.
     for part in store.glob("rows/*/*.parquet"):
@@ -89,7 +97,12 @@ def database(spark, tmp_path):
 
 
 def test_database_returns_rows_unchanged(spark, database):
-    typed = {"tax_number": 2**63 - 1, "penalty_amount": 0.1, "is_active": False, "created_at": datetime(2025, 3, 30, 2, 30, 0, 7)}
+    typed = {
+        "tax_number": 2**63 - 1,
+        "penalty_amount": 0.1,
+        "is_active": False,
+        "created_at": datetime(2025, 3, 30, 2, 30, 0, 7),
+    }
     tables = loaded(spark, *({"name": text} for text in AWKWARD[:60]), typed | {"table_name": 'odd "name"'})
     for _ in range(2):
         assert database.load_tables(tables) == {'odd "name"': 1, "watch_pep": 60}
@@ -103,10 +116,17 @@ def test_database_appends_and_loads_incrementally(spark, database):
     assert database.load(people(100, "'x' AS note"), "t", "incremental") == 100
     assert database.load(people(102, "'ignored' AS extra"), "t", "incremental") == 2
     assert database.load(people(1), "t", "append") == 1
-    assert rows(database.read("t"))[99:] == [(100, "id-100", "x"), (101, "id-101", None), (102, "id-102", None), (103, "id-1", None)]
+    assert rows(database.read("t"))[99:] == [
+        (100, "id-100", "x"),
+        (101, "id-101", None),
+        (102, "id-102", None),
+        (103, "id-1", None),
+    ]
 
 
-@pytest.mark.parametrize("key", ["IF(id < 99, id, raise_error('stop'))", "least(id, 98)"], ids=["task fails", "key repeats"])
+@pytest.mark.parametrize(
+    "key", ["IF(id < 99, id, raise_error('stop'))", "least(id, 98)"], ids=["task fails", "key repeats"]
+)
 def test_a_failed_database_load_leaves_no_partial_rows(spark, database, key):
     database.load(spark.range(3).toDF("object_key"), "t")
     with pytest.raises(JOB_ERRORS):

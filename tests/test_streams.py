@@ -54,7 +54,9 @@ def test_drop_rows_go_in_exactly_once(spark, run):
         {"entity_id": "b", "name": "unfit", "list_number": "x"},
         {"entity_id": "c", "name": "stray", "folder": "tmp"},
     )
-    result = run(lambda feed, target: ingest_drop_rows(feed, ROUTES, target), drop.where("row_no <= 3"), drop.where("row_no > 3"))
+    result = run(
+        lambda feed, target: ingest_drop_rows(feed, ROUTES, target), drop.where("row_no <= 3"), drop.where("row_no > 3")
+    )
     assert rows(result.read("watch_pep"), "name") == [("first b",), ("late a",), ("no id",)]
     assert rows(result.quarantine(), "row_no") == [(1,), (6,)]
 
@@ -92,7 +94,9 @@ def test_a_late_line_replaces_nothing_newer(spark, run):
         lines((5, line(id="e", name="New")), (6, "{made up and broken"), (7, " ")),
         lines((1, line(id="e", name="Old", country="xa")), (2, line(name="No id")), (3, line(id="e"))),
     )
-    assert rows(latest_entity_table(result).read(), "record_no", "name", "country", "version_count") == [(5, "New", None, 2)]
+    assert rows(
+        latest_entity_table(result).read(), "record_no", "name", "country", "version_count"
+    ) == [(5, "New", None, 2)]
     assert rows(result.quarantine(), "row_no", "reason") == [(2, "no_id"), (3, "no_name"), (6, "malformed")]
 
 

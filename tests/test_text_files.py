@@ -30,7 +30,9 @@ def test_records_are_the_same_wherever_files_are_split(spark, tmp_path, block_by
     for name, separator in (("a b+c.csv", ","), ("b.csv", ";")):
         # Made-up text, with sound, unclosed and broken quoting.
         pieces = ['"', '"', '""', separator, separator, "x", "é", "\n", "\n", "\r\n", f'{separator}"a\nb"{separator}']
-        text = f"h{separator}i\n" + "".join(rng.choices(pieces, k=900)) + f'\n"x"x\n"{"long\n" * 99}"\n"never closed\nend\n'
+        text = f"h{separator}i\n" + "".join(
+            rng.choices(pieces, k=900)
+        ) + f'\n"x"x\n"{"long\n" * 99}"\n"never closed\nend\n'
         write(tmp_path / name, text)
         expected += [(f"file:{tmp_path / name}", record) for record in records_of(text, separator)]
 
@@ -49,6 +51,14 @@ def test_lines_lose_marks_nuls_and_undecodable_bytes(spark, tmp_path):
 
 def test_statement_files_are_read_in_order_and_by_column_name(spark, tmp_path):
     write(tmp_path / "1.csv", 'id,entity_id,prop,schema,value\n9,e1,name,Person,"Ann\nLee"\n8,e1,alias\n')
-    write(tmp_path / "2.csv.gz", gzip.compress(b"value,prop,entity_id,first_seen\r\nBo,name,e2,2025-01-02T03:04:05\r\n"))
-    found = rows(read_statements(spark, [str(tmp_path)]), "line_no", "entity_id", "schema", "value", "string(first_seen)")
-    assert found == [(2, "e1", "Person", "Ann\nLee", None), (4, "e1", None, None, None), (6, "e2", None, "Bo", "2025-01-02 03:04:05")]
+    write(
+        tmp_path / "2.csv.gz", gzip.compress(b"value,prop,entity_id,first_seen\r\nBo,name,e2,2025-01-02T03:04:05\r\n")
+    )
+    found = rows(
+        read_statements(spark, [str(tmp_path)]), "line_no", "entity_id", "schema", "value", "string(first_seen)"
+    )
+    assert found == [
+        (2, "e1", "Person", "Ann\nLee", None),
+        (4, "e1", None, None, None),
+        (6, "e2", None, "Bo", "2025-01-02 03:04:05"),
+    ]

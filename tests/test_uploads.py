@@ -34,17 +34,24 @@ def test_type_votes(spark):
         (["5"] * 18 + ["+5"], "TEXT"),
         (["5"] * 99 + ["abc"], "TEXT"),
     ]
-    cells = local_frame(spark, [(no, v) for no, (values, _) in enumerate(cases) for v in values], "no int, value string")
+    cells = local_frame(
+        spark, [(no, v) for no, (values, _) in enumerate(cases) for v in values], "no int, value string"
+    )
     assert rows(vote_types(cells, ["no"]), "no", "column_type") == [(no, kind) for no, (_, kind) in enumerate(cases)]
     careful = dict(rows(vote_types(cells, ["no"], keep_leading_zeros=True), "no", "column_type"))
     assert (careful[1], careful[6]) == ("TEXT", "INTEGER")
 
 
 def test_the_sample_ends_after_500_values_or_2000_records(spark):
-    body = [f"{no if no <= 500 else 'late'},{no if no >= 2000 else 'n/a'}{'x' if no > 2000 else ''}" for no in range(1, 2003)]
+    dense, sparse = ["1"] * 500 + ["late"] * 1502, ["n/a"] * 1999 + ["1", "late", "late"]
+    body = map(",".join, zip(dense, sparse, strict=True))
     files = uploaded(spark, {"a.csv": ["dense,sparse,unfilled", "", '"broken', *body]})
     types = uploads.sampled_types(files)
-    assert rows(types, "header_pos", "sample_count", "column_type") == [(1, 500, "INTEGER"), (2, 1, "INTEGER"), (3, 0, "TEXT")]
+    assert rows(types, "header_pos", "sample_count", "column_type") == [
+        (1, 500, "INTEGER"),
+        (2, 1, "INTEGER"),
+        (3, 0, "TEXT"),
+    ]
     assert rows(uploads.type_conflicts(files, types).groupBy("column_name").count()) == [("dense", 1502), ("sparse", 2)]
 
 
@@ -80,7 +87,9 @@ def test_later_runs_follow_the_existing_table(spark, warehouse):
 
 
 def test_first_column_serves_as_key_with_a_warning_and_clashing_names_take_the_later_cell(spark, warehouse, caplog):
-    load_uploads(uploaded(spark, {"1/t.csv": ["a,a,a_2", "k,lost,kept"], "2/t.csv": ["a", "k", "K"]}), warehouse, "incremental")
+    load_uploads(
+        uploaded(spark, {"1/t.csv": ["a,a,a_2", "k,lost,kept"], "2/t.csv": ["a", "k", "K"]}), warehouse, "incremental"
+    )
     assert rows(warehouse.read("t"), "a", "a_2") == [("K", None), ("k", "kept")]
     assert "first column, a, serves as key" in caplog.text
 
@@ -96,7 +105,16 @@ def test_dialects(spark):
         "changes late": ["a;b", *["1;2"] * 2047, *["'x';'y'"] * 50],
     }
     found = sniff_dialects(records(spark, files))
-    shown = ("path", "separator", "quote_char", "double_quote", "escape_char", "skip_initial_space", "column_count", "agreement")
+    shown = (
+        "path",
+        "separator",
+        "quote_char",
+        "double_quote",
+        "escape_char",
+        "skip_initial_space",
+        "column_count",
+        "agreement",
+    )
     assert rows(found, *shown) == [
         ("changes late", ";", '"', True, None, False, 2, 1.0),
         ("commas inside", ";", '"', True, None, False, 2, 1.0),

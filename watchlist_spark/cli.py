@@ -132,7 +132,8 @@ def report(spark: SparkSession, args: Args) -> bool:
 
 def stream(spark: SparkSession, args: Args) -> bool:
     """Run a streaming job on the files that land in a folder."""
-    feed, warehouse = Feed(args.source, args.checkpoint, args.format, interval=args.interval), Warehouse(spark, args.warehouse)
+    feed = Feed(args.source, args.checkpoint, args.format, interval=args.interval)
+    warehouse = Warehouse(spark, args.warehouse)
     if args.job == "drops" and not args.categories:
         raise ValueError("the drops job needs --categories")
     jobs = {

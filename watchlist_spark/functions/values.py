@@ -72,7 +72,8 @@ def stored(cell: str, kind: str) -> str:
         return f"try_cast({cleaned(cell)} AS {kind})"
     # A failing try_cast costs an exception, so numbers that are far too large don't get that far.
     is_near_range = f"abs(try_cast({text} AS double)) < double('{_ROUGH_LIMITS[kind]}')"
-    return f"CASE WHEN NOT {is_written_as(cell, kind)} THEN NULL WHEN {is_near_range} THEN try_cast({text} AS {kind}) END"
+    return f"""CASE WHEN NOT {is_written_as(cell, kind)} THEN NULL
+                    WHEN {is_near_range} THEN try_cast({text} AS {kind}) END"""
 
 
 def stored_text(trimmed_text: str) -> str:

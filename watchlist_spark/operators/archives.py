@@ -106,7 +106,8 @@ def _per_file(archives: DataFrame, rows_of: Callable[[str, bytes], Iterator[dict
                         pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
-    return on_all_cores(archives.select("file_id", "dataset", "file_name", "content"), "file_id").mapInArrow(run, struct)
+    files = archives.select("file_id", "dataset", "file_name", "content")
+    return on_all_cores(files, "file_id").mapInArrow(run, struct)
 
 
 def _packing(file_name: str) -> str:

@@ -38,7 +38,7 @@ def select_datasets(
     given names (a list, or text with commas) in catalog order, and passes over unknown ones.
     """
     if mode == "all":
-        suitable = f"type = 'source' AND target_count > 0 AND entity_count > 0 AND entity_count < {LARGEST_ENTITY_LIMIT}"
+        suitable = f"type = 'source' AND target_count > 0 AND entity_count BETWEEN 1 AND {LARGEST_ENTITY_LIMIT - 1}"
         chosen = catalog.where(suitable).withColumn("entry_order", F.expr("array(-target_count, catalog_pos)"))
         max_datasets = min(max_datasets or LARGEST_COUNT, LARGEST_COUNT)
     elif mode == "specific":

@@ -45,7 +45,13 @@ def sniff_dialects(records: DataFrame, characters: int = SNIFFED_CHARACTERS) ->
             )
         )
     )
-    best_first = [F.expr("column_count = 1"), F.desc("agreement"), F.desc("quoted_cells"), F.desc("column_count"), "choice"]
+    best_first = [
+        F.expr("column_count = 1"),
+        F.desc("agreement"),
+        F.desc("quoted_cells"),
+        F.desc("column_count"),
+        "choice",
+    ]
     return top_rows(tallies, ["path"], best_first, 1).drop("choice", "rank")
 
 

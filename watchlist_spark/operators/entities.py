@@ -39,9 +39,9 @@ def entry_records(entries: DataFrame, lists: RawLists) -> DataFrame:
     entry, ``catalog_pos``, ``entry_order`` and ``category`` (if it has one) are carried along.
     """
     carried = [name for name in ("category", "catalog_pos", "entry_order") if name in entries.columns]
-    defaults = f"struct({literal(SOURCE)} AS source, name AS dataset, title AS dataset_title, updated_at AS last_updated)"
+    defaults = f"{literal(SOURCE)} AS source, name AS dataset, title AS dataset_title, updated_at AS last_updated"
     sources = broadcast_if_small(
-        with_resource(entries).selectExpr(*carried, "resource_format", "url", f"{defaults} AS entry")
+        with_resource(entries).selectExpr(*carried, "resource_format", "url", f"struct({defaults}) AS entry")
     )
     records = lists.of_entries(sources).parsed().join(sources, ["resource_format", "url"])
     return records.selectExpr(
@@ -75,7 +75,8 @@ def field_usage(entities: DataFrame, by: list[str]) -> DataFrame:
 
 def field_ranking(lists: RawLists) -> DataFrame:
     """The schema of a file that unites all lists: each field's position and fill rate."""
-    entities = entities_among(lists.parsed()).selectExpr("*", "array(IF(resource_format = 'csv', 1L, 2L)) AS entry_order")
+    csv_first = "array(IF(resource_format = 'csv', 1L, 2L)) AS entry_order"
+    entities = entities_among(lists.parsed()).selectExpr("*", csv_first)
     usage, total = checkpoint_with_total(field_usage(entities, []), "IF(field = 'name', entity_count, 0)")
     return ranked(usage, [], ["precedence"]).selectExpr(
         "field", "int(rank) AS column_pos", "entity_count", f"100D * entity_count / {total} AS fill_percent"

@@ -33,7 +33,9 @@ def entity_clusters(statements: DataFrame, props: tuple[str, ...] = IDENTIFIER_P
         identified.select("entity_id")
         .distinct()
         .join(members, "entity_id", "left")
-        .selectExpr("entity_id", "coalesce(cluster_id, entity_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
+        .selectExpr(
+            "entity_id", "coalesce(cluster_id, entity_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
+        )
     )
 
 

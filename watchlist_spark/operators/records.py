@@ -65,7 +65,8 @@ def parse_csv(records: DataFrame) -> DataFrame:
 
 def parse_json(lines: DataFrame) -> DataFrame:
     """Add ``fields`` and ``status`` to JSON lines."""
-    return _with_status(with_costly_column(on_all_cores(lines, "record_no"), "fields", line_fields("raw_line")), "json", "raw_line")
+    parsed = with_costly_column(on_all_cores(lines, "record_no"), "fields", line_fields("raw_line"))
+    return _with_status(parsed, "json", "raw_line")
 
 
 def entities_among(parsed: DataFrame) -> DataFrame:

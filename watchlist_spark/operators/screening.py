@@ -43,7 +43,9 @@ def screen_exact(requests: DataFrame, tables: DataFrame) -> DataFrame:
     """For every request, the rows with a name or alias that differs only in case, punctuation or word order."""
     listed = checkpoint(_by_name_key(tables, f"{items('birth_date')} AS birth_dates"))
     by_name = listed.groupBy("name_key").agg(
-        *exprs("count(*) AS hits", "sort_array(collect_set(table_name)) AS tables", "min(object_key) AS first_object_key")
+        *exprs(
+            "count(*) AS hits", "sort_array(collect_set(table_name)) AS tables", "min(object_key) AS first_object_key"
+        )
     )
     by_birth_date = listed.selectExpr("name_key", "explode(birth_dates) AS born").groupBy("name_key", "born").count()
     asked = _once_each(requests).selectExpr(
@@ -92,7 +94,9 @@ def screen_fuzzy(requests: DataFrame, tables: DataFrame) -> DataFrame:
     listed = (
         _with_form(tables, "name", MIN_FUZZY_LENGTH)
         .groupBy("form")
-        .agg(*exprs("count(*) AS row_count", "min(object_key) AS object_key", "min_by(name, object_key) AS listed_name"))
+        .agg(
+            *exprs("count(*) AS row_count", "min(object_key) AS object_key", "min_by(name, object_key) AS listed_name")
+        )
     )
     asked, listed = run_together(tables.sparkSession, lambda: checkpoint(asked), lambda: checkpoint(listed))
     pairs = within_two_edits(asked.select("form").distinct(), listed.select("form"))
@@ -125,20 +129,20 @@ def rank_candidates(requests: DataFrame, tables: DataFrame, count: int = 5) -> D
         .selectExpr("*", f"explode({_LISTED_NAMES}) AS spelling")
     )
     listed = _with_forms(spellings, "spelling").selectExpr("*", f"{_LISTED_FORMS} AS (kind, form)")
-    asked = _with_forms(spread(_once_each(requests), "request_id").selectExpr("*", *_details("country")), "subject_name")
-    asked = asked.selectExpr("*", f"{_ASKED_FORMS} AS (kind, form, match_kind)")
+    asked = spread(_once_each(requests), "request_id").selectExpr("*", *_details("country"))
+    asked = _with_forms(asked, "subject_name").selectExpr("*", f"{_ASKED_FORMS} AS (kind, form, match_kind)")
     listed, asked = run_together(
         tables.sparkSession, lambda: _by_form(listed, "object_key"), lambda: _by_form(asked, "request_id", "match_kind")
     )
 
     entries = _entries(listed, asked).select("entry", "object_key").distinct()
     index = top_rows(entries, ["entry"], ["object_key"], count)
-    lookups = _entries(asked, listed)
     detail_points = f"IF(year != '', {BIRTH_YEAR_POINTS}, 0) + IF(place != '', {COUNTRY_POINTS}, 0)"
     evidence = f"""struct({choose("match_kind", NAME_POINTS)} + {detail_points} AS score, match_kind,
                           year != '' AS same_birth_year, place != '' AS same_country)"""
+    lookups = _entries(asked, listed).selectExpr("request_id", "entry", f"{evidence} AS evidence")
     scored = (
-        join_lookup(lookups.selectExpr("request_id", "entry", f"{evidence} AS evidence"), index.hint("merge"), ["entry"])
+        join_lookup(lookups, index.hint("merge"), ["entry"])
         .groupBy("request_id", "object_key")
         .agg(F.expr("max(evidence) AS evidence"))
         .select("request_id", "object_key", "evidence.*")

@@ -81,10 +81,11 @@ def similar_by_trigrams(forms: DataFrame, threshold: float, crowded: int = CROWD
         "0 AS depth",
     )
     smaller = sets.selectExpr("*", "floor(log(8, size)) AS key", f"int(size - {smaller_shares}) AS spare", "0 AS depth")
-    may_be_similar = f"""
-        {whole + part} * bit_count(wanted.fingerprint ^ listed.fingerprint) <= {whole - part} * (wanted.size + listed.size)
+    least_difference = "bit_count(wanted.fingerprint ^ listed.fingerprint)"
+    may_be_similar = f"""{whole + part} * {least_difference} <= {whole - part} * (wanted.size + listed.size)
         AND (listed.size < wanted.size OR listed.size = wanted.size AND listed.form < wanted.form)"""
-    pairs = _pairs_sharing_a_key((larger, _keys_by_next_trigram), (smaller, _keys_by_next_trigram), may_be_similar, crowded)
+    sides = (larger, _keys_by_next_trigram), (smaller, _keys_by_next_trigram)
+    pairs = _pairs_sharing_a_key(*sides, may_be_similar, crowded)
     return (
         pairs.selectExpr("least(wanted, listed) AS name_a", "greatest(wanted, listed) AS name_b")
         .selectExpr("*", f"inline(array(struct({_trigrams('name_a')} AS a, {_trigrams('name_b')} AS b)))")

@@ -31,7 +31,9 @@ def entity_totals(statements: DataFrame) -> DataFrame:
 def property_coverage(statements: DataFrame) -> DataFrame:
     """Per property: the standard column it feeds, if any, and how much it says."""
     target = choose("prop", {prop: literal(column) for prop, column in PROP_COLUMNS.items()})
-    values = statements.where(HAS_ID).selectExpr("coalesce(prop, '') AS prop", "entity_id", f"{non_blank('value')} AS value")
+    values = statements.where(HAS_ID).selectExpr(
+        "coalesce(prop, '') AS prop", "entity_id", f"{non_blank('value')} AS value"
+    )
     return values.groupBy("prop").agg(
         *exprs(
             f"{target} AS target_column",
@@ -187,6 +189,6 @@ def value_lengths(statements: DataFrame) -> DataFrame:
             "sum(count) AS value_count",
             "max(length) AS max_length",
             f"sum(IF(length > {MAX_TEXT_LENGTH}, count, 0)) AS overlong_count",
-            *(f"min(IF(100 * up_to_here >= {percent} * total, length, NULL)) AS p{percent}" for percent in (50, 90, 99)),
+            *(f"min(IF(100 * up_to_here >= {p} * total, length, NULL)) AS p{p}" for p in (50, 90, 99)),
         )
     )

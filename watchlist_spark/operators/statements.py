@@ -62,8 +62,8 @@ def named_entities(gathered: DataFrame, columns: Sequence[str] = MULTI_VALUE_COL
     cells = []
     for column in columns:
         tag = literal(_TAGS[column])
-        run = f"slice(fact_values, greatest(instr(fact_tags, {tag}), 1), size(facts) - length(replace(fact_tags, {tag})))"
-        cells.append(f"{joined(run)} AS {column}")
+        start, count = f"greatest(instr(fact_tags, {tag}), 1)", f"size(facts) - length(replace(fact_tags, {tag}))"
+        cells.append(f"{joined(f'slice(fact_values, {start}, {count})')} AS {column}")
     return (
         gathered.where("name IS NOT NULL")
         .selectExpr(
@@ -125,7 +125,9 @@ def unusable(statements: DataFrame) -> DataFrame:
         .agg(F.expr(f"count_if({GIVES_NAME}) = 0 AS is_nameless"))
         .where("is_nameless")
     )
-    reason = f"CASE WHEN {LACKS_ID} THEN 'no_id' WHEN {is_blank('value')} THEN 'blank' WHEN is_nameless THEN 'no_name' END"
+    reason = f"""CASE WHEN {LACKS_ID} THEN 'no_id'
+                      WHEN {is_blank("value")} THEN 'blank'
+                      WHEN is_nameless THEN 'no_name' END"""
     return (
         join_lookup(statements, broadcast_if_small(nameless), ["entity_id"], "left")
         .selectExpr("line_no", f"{reason} AS reason", "to_json(struct(* EXCEPT (is_nameless))) AS raw")

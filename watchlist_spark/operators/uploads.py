@@ -155,7 +155,8 @@ def type_conflicts(uploads: Uploads, types: DataFrame) -> DataFrame:
         .selectExpr("record_no", "path", "cells", "inline(checks)")
         .selectExpr("*", "get(cells, header_pos - 1) AS cell")
     )
-    return cells.where(choose("column_type", {name: is_unfit("cell", STORAGE_TYPES[name]) for name in numeric})).selectExpr(
+    unfit = choose("column_type", {name: is_unfit("cell", STORAGE_TYPES[name]) for name in numeric})
+    return cells.where(unfit).selectExpr(
         "record_no", "header_pos", "path", "column_name", "column_type", f"{cleaned('cell')} AS value"
     )
 
@@ -177,16 +178,17 @@ def table_types(uploads: Uploads, keep_leading_zeros: bool = False) -> DataFrame
             "IF(is_header, NULL, get(cells, pos)) AS value",
         )
     )
-    unfit = {name: f"unfit_as_{kind}" for name, kind in STORAGE_TYPES.items() if kind in NUMBER_TYPES}
+    # The type isn't known until all votes are in, so the values that fit are counted for each number type.
+    fitting = {name: f"fit_as_{kind}" for name, kind in STORAGE_TYPES.items() if kind in NUMBER_TYPES}
     extras = [
         "count_if(ends_record) AS records_ended",
-        *(f"count(value) - count(IF(shape = 'wordy', NULL, {stored('value', kind)})) AS unfit_as_{kind}" for kind in NUMBER_TYPES),
+        *(f"count(IF(shape = 'wordy', NULL, {stored('value', kind)})) AS fit_as_{kind}" for kind in NUMBER_TYPES),
     ]
     return vote_types(cells, ["table_name", "column_name"], extras, keep_leading_zeros).selectExpr(
         *("table_name", "column_name", "column_type"),
         "sum(records_ended) OVER (PARTITION BY table_name) AS record_count",
         "value_count",
-        f"coalesce({choose('column_type', unfit)}, 0) AS unfit_count",
+        f"coalesce(value_count - {choose('column_type', fitting)}, 0) AS unfit_count",
     )
 
 

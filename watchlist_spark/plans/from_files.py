@@ -90,7 +90,8 @@ def publish(
     if only:
         categories = requested_categories(categories, only)
     catalog = publisher.catalog()
-    return publish_drop(categories, catalog, publisher.lists(category_entries(categories, catalog)), drop_root, run_date)
+    lists = publisher.lists(category_entries(categories, catalog))
+    return publish_drop(categories, catalog, lists, drop_root, run_date)
 
 
 def load_csv_files(

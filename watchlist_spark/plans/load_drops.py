@@ -21,7 +21,7 @@ from watchlist_spark.operators.ranking import ranked
 from watchlist_spark.plans import drop_files
 from watchlist_spark.plans.drop_files import DropFile, FileLoad, Routes
 from watchlist_spark.session import brief, run_each
-from watchlist_spark.sinks.warehouse import Change, Warehouse, picked, quarantined, rows_in, utc_now
+from watchlist_spark.sinks.warehouse import Change, Warehouse, Written, utc_now
 from watchlist_spark.sources.drop_area import dated_folders, read_drops
 
 log = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ def stage_files(rows: DataFrame, routes: Routes, warehouse: Warehouse, options:
         if attempt.exception():
             for file in group:
                 file.report.fail(brief(attempt.exception()))
-    written = staging.segments()
+    written = staging.finish()
     return [_tallied(file, written, options.max_errors) for file in files]
 
 
@@ -219,13 +219,13 @@ def _known_ids(
     return claims.where("_id IS NOT NULL").groupBy("_table", "_id").agg(F.expr("min(_since) AS _since"))
 
 
-def _tallied(file: DropFile, written: dict, max_errors: int | None) -> StagedFile:
+def _tallied(file: DropFile, written: Written, max_errors: int | None) -> StagedFile:
     report = file.report
     if report.status != "success":
         return StagedFile(report)
-    inserted, errors = (picked(written, file.part, outcome, load=report.path) for outcome in ("inserted", "error"))
-    report.inserted_count, report.error_count = rows_in(inserted), rows_in(errors)
+    report.inserted_count, report.error_count = written.count(file.part, "inserted"), written.count(file.part, "error")
     report.skipped_count = report.row_count - report.inserted_count - report.error_count
     if max_errors is not None and report.error_count > max_errors:
         report.fail(f"more than {max_errors} unfit rows")
-    return StagedFile(report, file.checksum, Change(report.table_name, file.layout, inserted), quarantined(errors))
+    rows = Change(report.table_name, file.layout, written.segments(file.part, "inserted", load=report.path))
+    return StagedFile(report, file.checksum, rows, written.quarantined(file.part))

@@ -7,6 +7,7 @@ which spreads a record's values over typed columns, needs a job per table.
 import logging
 from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from watchlist_spark.operators.frames import local_frame, metadata_rows, union_a
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.uploads import Uploads
 from watchlist_spark.session import brief, run_each, run_together
-from watchlist_spark.sinks.warehouse import Change, Warehouse, audit_columns, picked, quarantined, rows_in, utc_now
+from watchlist_spark.sinks.warehouse import Change, Warehouse, audit_columns, utc_now
 from watchlist_spark.storage import checkpoint, materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -156,14 +157,13 @@ def _plan_tables(
 
 def _file_targets(uploads: Uploads, tables: list[TableLoad]) -> DataFrame:
     """For each file, where it has each of its table's columns, and which columns don't match."""
-    settings = local_frame(
-        uploads.files.sparkSession,
-        [
-            (t.table_name, part, [*map(as_in_file, t.columns)], [*t.columns.values()], as_in_file(key_column(t.columns)))
-            for part, t in enumerate(tables)
-        ],
-        "table_name string, _part int, names array<string>, kinds array<string>, table_key string",
-    )
+
+    def target(part: int, table: TableLoad) -> tuple:
+        names, kinds = [as_in_file(name) for name in table.columns], list(table.columns.values())
+        return table.table_name, part, names, kinds, as_in_file(key_column(table.columns))
+
+    schema = "table_name string, _part int, names array<string>, kinds array<string>, table_key string"
+    settings = local_frame(uploads.files.sparkSession, starmap(target, enumerate(tables)), schema)
     return broadcast_if_small(
         uploads.files.join(settings, "table_name").selectExpr(
             *("path", "_part", "kinds", "table_key"),
@@ -231,7 +231,9 @@ def _with_outcomes(aligned: DataFrame) -> DataFrame:
     )
 
 
-def _store(outcomes: DataFrame, tables: list[TableLoad], warehouse: Warehouse, run_time: datetime, replace: bool) -> None:
+def _store(
+    outcomes: DataFrame, tables: list[TableLoad], warehouse: Warehouse, run_time: datetime, replace: bool
+) -> None:
     """Write each table's typed rows and the rejects, commit them, and note the counts in ``tables``."""
     spark, staging = outcomes.sparkSession, warehouse.staging()
     rejected = outcomes.where("outcome IN ('malformed', 'unfit')").selectExpr(
@@ -252,14 +254,14 @@ def _store(outcomes: DataFrame, tables: list[TableLoad], warehouse: Warehouse, r
 
     parts = range(len(tables))
     attempts, _ = run_together(spark, lambda: run_each(spark, stage, parts), lambda: staging.write(rejected))
-    written, changes = staging.segments(), []
+    written, changes = staging.finish(), []
     for part, table, attempt in zip(parts, tables, attempts, strict=True):
         if attempt.exception():
             table.error = brief(attempt.exception())
         else:
-            inserted, errors = picked(written, part, "inserted"), picked(written, part, "error")
-            table.inserted_count, table.error_count = rows_in(inserted), rows_in(errors)
-            changes += [Change(table.table_name, with_system_columns(table.columns), inserted, replace), quarantined(errors)]
+            table.inserted_count, table.error_count = written.count(part, "inserted"), written.count(part, "error")
+            layout, inserted = with_system_columns(table.columns), written.segments(part, "inserted")
+            changes += [Change(table.table_name, layout, inserted, replace), written.quarantined(part)]
         log.log(logging.ERROR if table.error else logging.INFO, "%s", table)
     warehouse.commit(changes)
 

@@ -8,7 +8,7 @@ from watchlist_spark.functions.sql import choose
 from watchlist_spark.model import STANDARD_COLUMNS
 from watchlist_spark.operators.duplicates import first_copies
 from watchlist_spark.sinks.csv_files import write_csv
-from watchlist_spark.sinks.warehouse import Change, Warehouse, picked
+from watchlist_spark.sinks.warehouse import Change, Warehouse
 from watchlist_spark.sources.csv_files import read_csv
 
 
@@ -36,8 +36,8 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[str] | None = None) ->
                 "'kept' AS _outcome",
             )
         )
-    written = staging.segments()
-    warehouse.commit(Change(t, warehouse.layout(t), picked(written, parts[t], "kept"), replace=True) for t in tables)
+    written = staging.finish()
+    warehouse.commit(Change(t, warehouse.layout(t), written.segments(parts[t], "kept"), replace=True) for t in tables)
     return {table: size - warehouse.row_count(table) for table, size in sizes.items()}
 
 

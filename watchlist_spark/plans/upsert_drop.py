@@ -13,7 +13,7 @@ from watchlist_spark.operators.joins import join_lookup
 from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.plans import drop_files
 from watchlist_spark.plans.drop_files import DropFile, Routes
-from watchlist_spark.sinks.warehouse import Change, Warehouse, picked, quarantined, rows_in, utc_now
+from watchlist_spark.sinks.warehouse import Change, Warehouse, utc_now
 from watchlist_spark.sources.drop_area import dated_folders, read_drops
 from watchlist_spark.storage import checkpoint
 
@@ -50,15 +50,15 @@ def upsert_drop(
     staging, run_time = warehouse.staging(), run_time or utc_now()
     for group in drop_files.by_layout(files):
         staging.write(_merged(rows, group, warehouse, run_time))
-    written = staging.segments()
+    written = staging.finish()
 
     receipts = {f"upsert {file.report.path}": file.checksum for file in files}
     unseen = {file.part for file in files if warehouse.receipt(f"upsert {file.report.path}") != file.checksum}
-    changes, counts = [quarantined(picked(written, part, "error")) for part in sorted(unseen)], {}
+    changes, counts = [written.quarantined(part) for part in sorted(unseen)], {}
     for part, (table, layout) in enumerate(tables.items()):
-        counts[table] = {outcome: rows_in(picked(written, part, outcome)) for outcome in (*OUTCOMES, "error")}
+        counts[table] = {outcome: written.count(part, outcome) for outcome in (*OUTCOMES, "error")}
         if counts[table]["updated"] or counts[table]["inserted"]:
-            changes.append(Change(table, layout, picked(written, part, *OUTCOMES), replace=True))
+            changes.append(Change(table, layout, written.segments(part, *OUTCOMES), replace=True))
     warehouse.commit(changes, receipts)
     log.info("merged %s", counts)
     return counts

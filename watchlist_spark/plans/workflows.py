@@ -15,7 +15,7 @@ from watchlist_spark.plans.drop_files import FileLoad, read_routes
 from watchlist_spark.plans.extract import Extraction
 from watchlist_spark.plans.load_drops import LoadOptions, load_newest_drop
 from watchlist_spark.plans.publish import CategoryFile, publish_drop
-from watchlist_spark.sinks.warehouse import Change, Warehouse, audit_columns, picked, utc_now
+from watchlist_spark.sinks.warehouse import Change, Warehouse, audit_columns, utc_now
 from watchlist_spark.sources.csv_files import column_names, read_csv
 
 
@@ -36,7 +36,7 @@ def load_extraction(extraction: Extraction, warehouse: Warehouse, run_time: date
             *(f"{literal(table)} AS _table", "0 AS _part", "'inserted' AS _outcome"),
         )
     )
-    inserted = picked(staging.segments(), 0, "inserted")
+    inserted = staging.finish().segments(0, "inserted")
     warehouse.commit([Change(table, with_system_columns(layout), inserted, replace=True)])
     return table
 

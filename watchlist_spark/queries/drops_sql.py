@@ -30,7 +30,8 @@ snapshots AS (
     WHERE id IS NOT NULL QUALIFY row_no = max(row_no) OVER (PARTITION BY r.file_name, r.folder, id))"""
 
 DROP_FILE_ROUTING = f"""
-SELECT folder, file_name, coalesce(c.table_name, 'tbl_' || replace(replace(file_name, '.csv', ''), '-', '_')) AS table_name,
+SELECT folder, file_name,
+    coalesce(c.table_name, 'tbl_' || replace(replace(file_name, '.csv', ''), '-', '_')) AS table_name,
     CASE WHEN NOT {IS_DATED} THEN 'not_dated'
         WHEN folder < (SELECT max(folder) FROM drop_rows WHERE {IS_DATED}) THEN 'older_folder'
         WHEN c.table_name IS NULL THEN 'unknown_file' ELSE 'load' END AS decision, row_count
@@ -45,7 +46,8 @@ SELECT folder, file_name, previous_folder, len(names)::INT AS column_count,
     list_sort([n FOR n IN [{listed(CATEGORY_LAYOUT)}] IF NOT list_contains(names, n)]) AS missing
 FROM (
     SELECT *, lag(folder) OVER series AS previous_folder, coalesce(lag(names) OVER series, names) AS earlier
-    FROM (SELECT folder, file_name, list_sort(list_distinct(list(CASE WHEN cell IS NOT NULL THEN column_name END))) AS names
+    FROM (SELECT folder, file_name,
+              list_sort(list_distinct(list(CASE WHEN cell IS NOT NULL THEN column_name END))) AS names
           FROM ({_CELLS}) SEMI JOIN list_categories USING (file_name) WHERE {IS_DATED} GROUP BY ALL)
     WINDOW series AS (PARTITION BY file_name ORDER BY folder))"""
 
@@ -76,15 +78,16 @@ SELECT *, count(DISTINCT row_no) OVER (PARTITION BY folder, file_name) AS file_e
     file_error_rows > 100 AS over_limit
 FROM ({_UNFIT_CELLS})"""
 
+_IF_CHANGED = """CASE WHEN change_type = 'changed' AND o."@" IS DISTINCT FROM n."@" THEN '@' END"""
+
 DROP_DELTA = f"""WITH {_EDITIONS},
-last_editions AS (SELECT file_name, previous_folder AS old_folder, folder AS new_folder FROM editions WHERE next_folder IS NULL),
+last_editions AS (SELECT file_name, previous_folder AS old_folder, folder AS new_folder
+    FROM editions WHERE next_folder IS NULL),
 compared AS (
     SELECT file_name, entity_id,
         CASE WHEN o.folder IS NULL THEN 'added' WHEN n.folder IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
         CASE WHEN n.folder IS NULL THEN o.name ELSE n.name END AS name,
-        list_sort(list_distinct([
-            {each('''CASE WHEN change_type = 'changed' AND o."@" IS DISTINCT FROM n."@" THEN '@' END''', COMPARED_COLUMNS)}
-        ])) AS changed_columns
+        list_sort(list_distinct([{each(_IF_CHANGED, COMPARED_COLUMNS)}])) AS changed_columns
     FROM (FROM snapshots WHERE next_folder IS NULL) n
     FULL JOIN (FROM snapshots s SEMI JOIN last_editions e ON s.file_name = e.file_name AND folder = old_folder) o
         USING (file_name, entity_id))
@@ -92,10 +95,12 @@ SELECT file_name, entity_id, old_folder, new_folder, change_type, name, changed_
 FROM compared JOIN last_editions USING (file_name) WHERE change_type != 'changed' OR len(changed_columns) > 0"""
 
 ENTITY_HISTORY = f"""WITH {_EDITIONS}
-SELECT file_name, entity_id, row_number() OVER (PARTITION BY file_name, entity_id ORDER BY min(folder))::INT AS version_no,
+SELECT file_name, entity_id,
+    row_number() OVER (PARTITION BY file_name, entity_id ORDER BY min(folder))::INT AS version_no,
     min(folder) AS valid_from, last(next_folder ORDER BY folder) AS valid_to, name, country, sanction_program, address
 FROM (SELECT *, edition_no - row_number() OVER (
-        PARTITION BY file_name, entity_id, name, country, sanction_program, address ORDER BY folder) AS run FROM snapshots)
+        PARTITION BY file_name, entity_id, name, country, sanction_program, address ORDER BY folder) AS run
+            FROM snapshots)
 GROUP BY file_name, entity_id, name, country, sanction_program, address, run"""
 
 DELISTED_ENTITIES = f"""WITH {_EDITIONS},

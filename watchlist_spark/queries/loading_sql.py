@@ -40,7 +40,8 @@ FROM tonight r WHERE NOT unfit AND NOT known"""
 LOAD_APPEND = f"""WITH {_TONIGHT},
 everything AS (
     SELECT table_name, entity_id, 'old' AS kind FROM loaded_entities
-    UNION ALL SELECT table_name, CASE WHEN NOT unfit THEN id END, CASE WHEN unfit THEN 'error' ELSE 'new' END FROM tonight)
+    UNION ALL SELECT table_name, CASE WHEN NOT unfit THEN id END, CASE WHEN unfit THEN 'error' ELSE 'new' END
+        FROM tonight)
 SELECT table_name, count(*) FILTER (kind = 'old') AS rows_before, count(*) FILTER (kind = 'new') AS inserted_count,
     count(*) FILTER (kind = 'error') AS error_count, count(*) FILTER (kind != 'error') AS rows_after,
     count(DISTINCT entity_id) AS distinct_ids, count(DISTINCT entity_id) FILTER (copies > 1) AS repeated_ids,

@@ -24,15 +24,18 @@ FROM (SELECT DISTINCT *, {name_key("subject_name")} AS name_key FROM screening_r
 LEFT JOIN ({LISTED_KEYS}) l USING (name_key) GROUP BY request_id"""
 
 SCREEN_NAMES_FUZZY = f"""
-WITH asked AS (SELECT DISTINCT request_id, array_to_string({words("subject_name")}, ' ') AS form FROM screening_requests),
+WITH asked AS (SELECT DISTINCT request_id, array_to_string({words("subject_name")}, ' ') AS form
+    FROM screening_requests),
 a AS MATERIALIZED (SELECT *, regexp_replace(form, '[^ -~]', '?', 'g') AS rough FROM asked WHERE length(form) >= 8),
-l AS MATERIALIZED (SELECT *, regexp_replace(form, '[^ -~]', '?', 'g') AS rough FROM ({_LISTED_FORMS}) WHERE length(form) >= 8),
+l AS MATERIALIZED (SELECT *, regexp_replace(form, '[^ -~]', '?', 'g') AS rough
+    FROM ({_LISTED_FORMS}) WHERE length(form) >= 8),
 near AS MATERIALIZED (
     SELECT request_id, object_key, name, a.form AS ours, l.form AS theirs,
         list_distinct(string_split(a.form || l.form, '')) AS letters
     FROM a, l WHERE levenshtein(a.rough, l.rough) <= 2)
 SELECT request_id, object_key, name AS listed_name, distance, count(*) OVER (PARTITION BY request_id) AS candidate_count
-FROM (SELECT *, levenshtein({_ONE_BYTE.replace("@", "ours")}, {_ONE_BYTE.replace("@", "theirs")})::INT AS distance FROM near)
+FROM (SELECT *, levenshtein({_ONE_BYTE.replace("@", "ours")}, {_ONE_BYTE.replace("@", "theirs")})::INT AS distance
+    FROM near)
 WHERE distance <= 2 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY distance, object_key) = 1"""
 
 RESCREEN_AFTER_DROP = f"""

@@ -88,11 +88,11 @@ def name_key(name: str) -> str:
 
 def gathered(columns, condition: str = "true") -> str:
     """One row per named entity of the statements that meet a condition."""
-    values = (
-        f"""coalesce(string_agg(DISTINCT value, '; ' ORDER BY value) FILTER (
-            prop IN ({listed(prop for prop, target in PROP_COLUMNS.items() if target == column)})), '') AS "{column}" """
-        for column in columns
-    )
+    values = []
+    for column in columns:
+        props = listed(prop for prop, target in PROP_COLUMNS.items() if target == column)
+        joined = f"string_agg(DISTINCT value, '; ' ORDER BY value) FILTER (prop IN ({props}))"
+        values.append(f"""coalesce({joined}, '') AS "{column}" """)
     return f"""SELECT entity_id, min(line_no) AS first_line, count(*) AS statement_count,
             arg_min(coalesce(schema, ''), line_no) AS entity_type,
             arg_min(value, line_no) FILTER (prop = 'name') AS name, {", ".join(values)}

@@ -51,7 +51,8 @@ WHERE dataset IS NOT NULL AND month_start IS NOT NULL GROUP BY dataset, month_st
 
 REPORT_DATASET_OVERLAP = f"""
 WITH members AS (
-    SELECT *, count(*) OVER (PARTITION BY dataset) AS size FROM (SELECT DISTINCT dataset, entity_id FROM ({STATEMENTS})))
+    SELECT *, count(*) OVER (PARTITION BY dataset) AS size FROM (SELECT DISTINCT dataset, entity_id
+        FROM ({STATEMENTS})))
 SELECT a.dataset AS dataset_a, b.dataset AS dataset_b, count(*) AS shared_entities,
     a.size AS entities_a, b.size AS entities_b, count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM members a JOIN members b ON a.entity_id = b.entity_id AND a.dataset < b.dataset

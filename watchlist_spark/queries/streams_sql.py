@@ -28,5 +28,6 @@ FROM entities WHERE input_table = 'entity_lines' AND f['entity_id'] IS NOT NULL
 WINDOW versions AS (PARTITION BY url, f['entity_id']) QUALIFY record_no = max(record_no) OVER versions"""
 
 STREAM_SCREENING_ALERTS = f"""
-SELECT request_id, table_name, requested_at, count(DISTINCT object_key) AS hit_count, min(object_key) AS first_object_key
+SELECT request_id, table_name, requested_at, count(DISTINCT object_key) AS hit_count,
+    min(object_key) AS first_object_key
 FROM screening_requests JOIN ({LISTED_KEYS}) ON name_key = {name_key("subject_name")} GROUP BY ALL"""

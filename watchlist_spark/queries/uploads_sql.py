@@ -28,12 +28,16 @@ file_columns AS (
     FROM (
         SELECT *, row_number() OVER (PARTITION BY path, plain ORDER BY header_pos) AS nth,
             plain || CASE WHEN nth > 1 THEN '_' || nth ELSE '' END AS column_name
-        FROM (SELECT *, CASE WHEN header_text = '' THEN 'unnamed_column' ELSE {_identifier("header_text", "col_")} END AS plain
-              FROM (SELECT path, table_name, unnest(headers) AS header_text, generate_subscripts(headers, 1)::INT AS header_pos
+        FROM (SELECT *, CASE WHEN header_text = '' THEN 'unnamed_column'
+            ELSE {_identifier("header_text", "col_")} END AS plain
+              FROM (SELECT path, table_name, unnest(headers) AS header_text,
+                  generate_subscripts(headers, 1)::INT AS header_pos
                     FROM files)))),
 file_keys AS (
-    SELECT path, first(column_name ORDER BY choice NULLS LAST, header_pos) AS key_column, count(choice) = 0 AS key_is_fallback
-    FROM (SELECT *, list_position(['id', 'entity_id', 'record_id', 'uid', 'uuid'], column_name) AS choice FROM file_columns)
+    SELECT path, first(column_name ORDER BY choice NULLS LAST, header_pos) AS key_column,
+        count(choice) = 0 AS key_is_fallback
+    FROM (SELECT *, list_position(['id', 'entity_id', 'record_id', 'uid', 'uuid'], column_name) AS choice
+        FROM file_columns)
     GROUP BY path),
 later_records AS (
     SELECT path, table_name, header_no, record_no, len(headers) AS width,
@@ -41,14 +45,16 @@ later_records AS (
             WHEN '|' THEN {cells("raw_record", "'|'")} ELSE {cells("raw_record", "chr(9)")} END AS cells
     FROM upload_records JOIN files USING (path) WHERE record_no > header_no AND raw_record != ''),
 data_records AS (
-    SELECT *, row_number() OVER (PARTITION BY path ORDER BY record_no) AS place FROM later_records WHERE cells IS NOT NULL),
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY record_no) AS place
+        FROM later_records WHERE cells IS NOT NULL),
 data_cells AS (
     SELECT *, {shape("value")} AS shape
     FROM (SELECT c.*, record_no, place, {cleaned("cells[header_pos]")} AS value
           FROM data_records JOIN file_columns c USING (path))),
 declared AS (
     SELECT table_name, column_name, CASE WHEN lower(data_type) IN ('integer', 'bigint', 'boolean') THEN upper(data_type)
-        WHEN lower(data_type) IN ('numeric', 'decimal', 'real', 'double precision') THEN 'NUMERIC' ELSE 'TEXT' END AS column_type
+        WHEN lower(data_type) IN ('numeric', 'decimal', 'real', 'double precision') THEN 'NUMERIC'
+            ELSE 'TEXT' END AS column_type
     FROM table_columns WHERE column_name NOT IN ('object_key', 'created_at', 'updated_at')),
 sampled AS (
     SELECT path, header_pos, c.column_name, count(value)::INT AS sample_count, {COLUMN_TYPE} AS column_type
@@ -104,12 +110,15 @@ LEFT JOIN (SELECT record_no, column_name, value FROM data_cells WHERE holds_data
 QUALIFY NOT bool_or({_IS_UNFIT}) OVER (PARTITION BY record_no)"""
 
 LOAD_UPLOADS_INCREMENTAL = f"""WITH {_UPLOADS},
-table_keys AS (SELECT table_name, arg_min(key_column, header_no) AS key_column FROM files JOIN file_keys USING (path) GROUP BY ALL),
+table_keys AS (SELECT table_name, arg_min(key_column, header_no) AS key_column
+    FROM files JOIN file_keys USING (path) GROUP BY ALL),
 keyed AS (
     SELECT *, key IS NOT NULL AND header_no > min(header_no) OVER (PARTITION BY table_name, key) AS skipped
     FROM later_records LEFT JOIN (
-        SELECT record_no, CASE WHEN shape = 'integer' THEN replace(value::BIGNUM::VARCHAR, '-0', '0') ELSE value END AS key
-        FROM data_cells JOIN table_keys USING (table_name) WHERE holds_data AND column_name = key_column) USING (record_no))
+        SELECT record_no, CASE WHEN shape = 'integer' THEN replace(value::BIGNUM::VARCHAR, '-0', '0')
+            ELSE value END AS key
+        FROM data_cells JOIN table_keys USING (table_name) WHERE holds_data AND column_name = key_column)
+            USING (record_no))
 SELECT path, table_name, key_column, count(cells) FILTER (NOT skipped) AS inserted_count,
     count(cells) FILTER (skipped) AS skipped_count, count(cells) - count(key) AS null_key_count,
     count(record_no) - count(cells) AS error_count

@@ -9,7 +9,7 @@ from watchlist_spark.functions.sql import literal
 from watchlist_spark.model import Layout
 from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.operators.ranking import top_rows
-from watchlist_spark.sinks.warehouse import Change, Warehouse, picked, quarantined
+from watchlist_spark.sinks.warehouse import Change, Warehouse
 
 # After this many upserts the table is rewritten without its outdated rows.
 MAX_SEGMENTS = 32
@@ -51,6 +51,6 @@ class KeyedTable:
             rows = rows.unionByName(rejects.selectExpr("*", "'error' AS _outcome"), allowMissingColumns=True)
         staging = self._warehouse.staging()
         staging.write(rows.selectExpr("*", f"{literal(self._name)} AS _table", "0 AS _part"))
-        written = staging.segments()
-        current = Change(self._name, self._layout | _VERSION, picked(written, 0, "current"), replace)
-        return [current, quarantined(picked(written, 0, "error"))]
+        written = staging.finish()
+        current = Change(self._name, self._layout | _VERSION, written.segments(0, "current"), replace)
+        return [current, written.quarantined(0)]

@@ -199,27 +199,33 @@ class Staging:
         rows.write.partitionBy("_part", "_outcome").parquet(path)
         self._writes.append(path)
 
-    def segments(self) -> dict[tuple[int, str], Segment]:
-        """What has been written for each part and outcome, counted from the files."""
+    def finish(self) -> "Written":
+        """What has been written, counted from the files."""
         if not self._writes:
-            return {}
+            return Written({})
         reader = self._spark.read.option("basePath", self._folder)
         rows = reader.schema("object_key bigint, _write string, _part int, _outcome string").parquet(*self._writes)
         sizes = rows.groupBy("_write", "_part", "_outcome").agg(*exprs("count(*)", "coalesce(max(object_key), 0)"))
-        return {
-            (part, outcome): Segment(f"{self._folder}/_write={write}/_part={part}/_outcome={outcome}", count, last_key)
-            for write, part, outcome, count, last_key in metadata_rows(sizes, "files or tables in one load")
-        }
+        segments = {}
+        for write, part, outcome, row_count, last_key in metadata_rows(sizes, "files or tables in one load"):
+            path = f"{self._folder}/_write={write}/_part={part}/_outcome={outcome}"
+            segments[part, outcome] = Segment(path, row_count, last_key)
+        return Written(segments)
 
 
-def picked(written: dict[tuple[int, str], Segment], part: int, *outcomes: str, load: str | None = None) -> list[Segment]:
-    """The staged segments of one part that have the given outcomes, labelled with their load."""
-    return [replace(written[part, outcome], load=load) for outcome in outcomes if (part, outcome) in written]
+@dataclass(frozen=True)
+class Written:
+    """The folders of a finished staging, by part and outcome."""
 
+    folders: dict[tuple[int, str], Segment]
 
-def rows_in(segments: Iterable[Segment]) -> int:
-    return sum(segment.row_count for segment in segments)
+    def segments(self, part: int, *outcomes: str, load: str | None = None) -> list[Segment]:
+        """A part's rows with the given outcomes, labelled with the load they belong to."""
+        return [replace(self.folders[part, each], load=load) for each in outcomes if (part, each) in self.folders]
 
+    def count(self, part: int, outcome: str) -> int:
+        return sum(segment.row_count for segment in self.segments(part, outcome))
 
-def quarantined(segments: list[Segment]) -> Change:
-    return Change(QUARANTINE, QUARANTINE_LAYOUT, segments)
+    def quarantined(self, part: int) -> Change:
+        """The change that adds a part's rows with the outcome ``error`` to the quarantine."""
+        return Change(QUARANTINE, QUARANTINE_LAYOUT, self.segments(part, "error"))

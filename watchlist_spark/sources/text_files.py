@@ -133,9 +133,11 @@ def _in_quotes_so_far(steps: DataFrame, by: list[str], order: str) -> DataFrame:
 def _rejoined(pieces: DataFrame) -> DataFrame:
     """Records from the lines that open, continue or close a quoted line break."""
     opener = "IF(continues, NULL, record_no)"
-    carried = pieces.groupBy(*_BLOCK).agg(F.expr(f"max({opener}) AS opener")).selectExpr(
-        *_BLOCK,
-        "max(opener) OVER (PARTITION BY path ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried",
+    earlier_blocks = "PARTITION BY path ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carried = (
+        pieces.groupBy(*_BLOCK)
+        .agg(F.expr(f"max({opener}) AS opener"))
+        .selectExpr(*_BLOCK, f"max(opener) OVER ({earlier_blocks}) AS carried")
     )
     pieces = checkpoint(
         pieces.join(carried, _BLOCK).selectExpr(

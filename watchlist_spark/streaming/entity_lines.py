@@ -31,7 +31,9 @@ def ingest_entity_lines(feed: Feed, warehouse: Warehouse) -> StreamingQuery:
         versions = parsed.where("_reason IS NULL").selectExpr(*KEYS, "record_no", *KEPT_FIELDS, "1L AS version_count")
         if not table.is_empty:
             versions = versions.union(table.read(only=versions.select(*KEYS).distinct()))
-        rejects = parsed.where("_reason != 'blank'").selectExpr("url AS _source", "record_no AS _row", "_reason", "_raw")
+        rejects = parsed.where("_reason != 'blank'").selectExpr(
+            "url AS _source", "record_no AS _row", "_reason", "_raw"
+        )
         table.upsert(_latest(versions), receipts, rejects)
 
     return feed.start(feed.read(warehouse.spark, "entity_lines"), warehouse, handle)

@@ -29,7 +29,9 @@ class Feed:
         reader = spark.readStream.format(self.file_format).schema(SCHEMAS[table])
         return reader.load(self.folder, maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
 
-    def start(self, rows: DataFrame, warehouse: Warehouse, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, warehouse: Warehouse, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
         """Start a stream into the warehouse.
 
         After a stop Spark may offer its last batch again. The batch's number is committed together
