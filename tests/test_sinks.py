@@ -34,7 +34,7 @@ def test_exported_text_reads_back_unchanged_here_and_in_other_tools(spark, tmp_p
     expected = [(key, text or "", text or "") for key, text in enumerate(AWKWARD, 1)]
     assert rows(export_tables(tables, str(tmp_path / "out")), "object_key", "name", "website") == expected
     folder = tmp_path / "out/table_name=watch_pep"
-    assert rows(read_csv(spark, str(folder)), "bigint(object_key)", "name", "website") == expected
+    assert rows(read_csv(spark, str(folder)), "bigint(object_key_)", "name", "website") == expected
     _, records = csv_parts(folder)
     assert sorted((int(record[0]), record[1], record[-1]) for record in records) == expected
 

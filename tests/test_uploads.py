@@ -80,8 +80,8 @@ def test_later_runs_follow_the_existing_table(spark, warehouse):
     load = load_uploads(uploaded(spark, editions), warehouse, "incremental")
 
     assert rows(load.files.drop("table_name")) == [
-        ("1/t.csv", "uid", 3, 2, 1, 1, ["extra"], ["name"]),
-        ("2/T.csv", "uid", 1, 1, 0, 0, [], ["name"]),
+        ("1/t.csv", "uid", 3, 2, 1, 1, ["extra"], ["name"], "loaded"),
+        ("2/T.csv", "uid", 1, 1, 0, 0, [], ["name"], "loaded"),
     ]
     assert [uid for _, uid in rows(warehouse.read("t"), "object_key", "uid")] == [7, 8, 8, None, 9]
 
