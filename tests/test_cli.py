@@ -4,8 +4,9 @@ import json
 
 import pytest
 
-from tests.support import csv_parts, rows, write
+from tests.support import assert_matches_sql, csv_parts, rows, write
 from watchlist_spark.cli import main
+from watchlist_spark.queries.screening_sql import SCREEN_NAMES_EXACT
 from watchlist_spark.sinks.database import Database
 from watchlist_spark.sinks.warehouse import Warehouse
 
@@ -67,3 +68,10 @@ def test_query_unpack_and_stream(spark, run, tmp_path, data_root):
     write(tmp_path / "landing/1.json", json.dumps({"line_no": 1, "entity_id": "e", "prop": "name", "value": "Ann"}))
     assert run("stream statements --source @/landing --format json --checkpoint @/checkpoint --warehouse @/w") == 0
     assert rows(Warehouse(spark, str(tmp_path / "w")).read("current_entities"), "name") == [("Ann",)]
+
+
+def test_adopt_and_screen(spark, run, tmp_path, data_root):
+    assert run(f"adopt --source {data_root}/sf0.001/loaded_entities.parquet --warehouse @/w") == 0
+    requests = f"{data_root}/sf0.001/screening_requests.parquet"
+    assert run(f"screen exact --source {requests} --warehouse @/w --output @/hits") == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "hits")), SCREEN_NAMES_EXACT, data_root / "sf0.001")

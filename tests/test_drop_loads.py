@@ -32,8 +32,9 @@ def test_replace_then_incremental_then_append(spark, warehouse):
     assert load("incremental", people(102)) == [("success", 2, 100, 0)]
     extras = [{"entity_id": "N/A"}, {"entity_id": " id-00001 "}, {"entity_id": "ID-00001"}, {"entity_id": "ID-00001"}]
     assert load("incremental", people(102) + extras) == [("success", 3, 103, 0)]
+    assert load("incremental", [*people(2), {"entity_id": "small load"}]) == [("success", 1, 2, 0)]
     assert load("append", people(2)) == [("success", 2, 0, 0)]
-    assert rows(warehouse.read("watch_pep"), "count(*)", "count(DISTINCT object_key)") == [(107, 107)]
+    assert rows(warehouse.read("watch_pep"), "count(*)", "count(DISTINCT object_key)") == [(108, 108)]
     assert load("replace", people(3)) == [("success", 3, 0, 0)]
     assert warehouse.read("watch_pep").count() == warehouse.row_count("watch_pep") == 3
 

@@ -8,9 +8,11 @@ import pytest
 
 from tests import plain
 from tests.support import loaded, rows, table
+from watchlist_spark.operators.candidates import rank_candidates
 from watchlist_spark.operators.frames import local_frame
-from watchlist_spark.operators.screening import rank_candidates, screen_exact
+from watchlist_spark.operators.screening import screen_exact
 from watchlist_spark.operators.similarity import similar_by_trigrams, within_two_edits
+from watchlist_spark.sources.tables import read_table
 
 
 def misspellings(seed: int) -> set[str]:
@@ -75,6 +77,7 @@ def test_candidates_are_found_across_scripts_sounds_and_initials(spark):
         "Петров, Михаил": (1, "exact"),
         "Mihail Petrov": (1, "romanised"),
         "Mikhail Petroff": (1, "sound"),
+        "Mihail Petorv": (1, "typo"),
         "M. Petrov": (1, "initials"),
         "MULLER Jose": (2, "romanised"),
         "K. T. Company": (3, "initials"),
@@ -98,3 +101,11 @@ def test_details_lift_the_right_rows_out_of_a_crowd_of_namesakes(spark):
     ]
     found = rank_candidates(requests(spark, ("Ann Lee", "1970", "xa")), loaded(spark, *crowd, *better), count=4)
     assert rows(found, "candidate_rank", "object_key", "score") == [(1, 502, 95), (2, 501, 80), (3, 1, 70), (4, 2, 70)]
+
+
+def test_most_matches_that_analysts_confirmed_are_among_the_candidates(spark, data_root):
+    reviews, tables = (read_table(spark, str(data_root / "sf0.1"), n) for n in ("match_reviews", "loaded_entities"))
+    confirmed = reviews.where("is_match").withColumnRenamed("review_id", "request_id")
+    expected = set(rows(confirmed.join(tables.where("name IS NOT NULL"), "object_key"), "request_id", "name"))
+    found = set(rows(rank_candidates(confirmed, tables), "request_id", "listed_name"))
+    assert len(expected & found) / len(expected) >= 0.9

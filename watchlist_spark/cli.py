@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlist_spark import queries
 from watchlist_spark.model import LOAD_MODES, MAX_ERRORS, STANDARD_LAYOUT, with_system_columns
 from watchlist_spark.operators import reports
+from watchlist_spark.operators.candidates import rank_candidates
 from watchlist_spark.operators.catalog import category_entries
+from watchlist_spark.operators.screening import screen_exact, screen_fuzzy
 from watchlist_spark.plans import from_files
 from watchlist_spark.plans.drop_files import read_routes
 from watchlist_spark.plans.extract import extract_downloads
@@ -28,6 +30,7 @@ from watchlist_spark.sinks.warehouse import Warehouse
 from watchlist_spark.sources.catalog import read_categories
 from watchlist_spark.sources.drop_area import dated_folders
 from watchlist_spark.sources.files import read_archives
+from watchlist_spark.sources.tables import SCHEMAS
 from watchlist_spark.storage import write_table
 from watchlist_spark.streaming.alerts import raise_alerts
 from watchlist_spark.streaming.drops import watch_drop_root
@@ -48,6 +51,7 @@ REPORTS: dict[str, Callable[[DataFrame, Args], DataFrame]] = {
     "sample": lambda tables, args: reports.first_rows(tables),
     "search": lambda tables, args: reports.search_names(tables, args.pattern),
 }
+SCREENS = {"exact": screen_exact, "fuzzy": screen_fuzzy, "ranked": rank_candidates}
 
 
 def extract(spark: SparkSession, args: Args) -> bool:
@@ -130,6 +134,18 @@ def report(spark: SparkSession, args: Args) -> bool:
     return _deliver(REPORTS[args.name](_entity_rows(spark, args), args), args)
 
 
+def screen(spark: SparkSession, args: Args) -> bool:
+    """Screen a Parquet table of requests against the entity tables."""
+    requests = spark.read.schema(SCHEMAS["screening_requests"]).parquet(args.source)
+    return _deliver(SCREENS[args.match](requests, _entity_rows(spark, args)), args)
+
+
+def adopt(spark: SparkSession, args: Args) -> bool:
+    """Take over loaded Parquet tables, stacked with a table_name column, without copying them."""
+    Warehouse(spark, args.warehouse).adopt(args.source)
+    return True
+
+
 def stream(spark: SparkSession, args: Args) -> bool:
     """Run a streaming job on the files that land in a folder."""
     feed = Feed(args.source, args.checkpoint, args.format, interval=args.interval)
@@ -166,6 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--encoding": {"default": "utf-8", "choices": ("utf-8", "iso-8859-1")},
         "--single-file": {"action": "store_true", "help": "write one CSV part; for small outputs"},
     }
+    result = {"help": "write all rows here as Parquet, instead of showing the first"}
 
     def command(run: Callable, *options: str) -> Callable:
         sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -202,7 +219,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("name", choices=REPORTS)
     add("--pattern", default="%", help="for search; %% stands for any text")
     add("--days", type=int, default=7, help="for recent")
-    add("--output", help="write all rows here as Parquet, instead of showing the first")
+    add("--output", **result)
+    add = command(screen, "--source", "--warehouse", "--tables")
+    add("match", choices=SCREENS)
+    add("--output", **result)
+    command(adopt, "--source", "--warehouse")
     add = command(stream, "--source", "--warehouse", "--tables")
     add("job", choices=("drops", "statements", "daily-counts", "entity-lines", "alerts"))
     add("--checkpoint", required=True)
@@ -211,7 +232,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--interval", help="keep running, and look for files this often, such as '1 minute'")
     add = command(query, "--source")
     add("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
-    add("--output", help="write all rows here as Parquet, instead of showing the first")
+    add("--output", **result)
     return parser
 
 

@@ -7,12 +7,11 @@ side is therefore always reduced to a few rows per name before requests are join
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.entity_names import in_any_order, name_key, plain_form, romanised, sounds, words
-from watchlist_spark.functions.sql import choose, exprs
+from watchlist_spark.functions.entity_names import name_key, plain_form
+from watchlist_spark.functions.sql import exprs
 from watchlist_spark.functions.text import items, trimmed
-from watchlist_spark.operators.frames import spread, with_costly_column
+from watchlist_spark.operators.frames import with_costly_column
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
-from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.operators.similarity import similar_by_trigrams, within_two_edits
 from watchlist_spark.session import run_together
 from watchlist_spark.storage import checkpoint
@@ -20,23 +19,7 @@ from watchlist_spark.storage import checkpoint
 # Two typing errors could turn any shorter name into too many others.
 MIN_FUZZY_LENGTH = 8
 
-# A candidate's score, out of 100: the points for how its name matched, and for each detail that agrees.
-NAME_POINTS = {"exact": 70, "romanised": 65, "sound": 50, "initials": 40}
-BIRTH_YEAR_POINTS = 20
-COUNTRY_POINTS = 10
-
-_LISTED_NAMES = "array_prepend(split(coalesce(alias, ''), ';'), name)"
-
-# The kinds of form under which a listed name is found, and which of them each form of a requested
-# name looks for. A name with initials finds full names, and a full name those listed with initials.
-_LISTED_FORMS = "stack(5, 'exact', exact, 'latin', latin, 'sound', sound, 'short', short_1, 'short', short_2)"
-_ASKED_FORMS = """stack(6,
-    'exact', exact, 'exact',
-    'latin', latin, 'romanised',
-    'sound', sound, 'sound',
-    'short', sound, 'initials',
-    'sound', short_1, 'initials',
-    'sound', short_2, 'initials')"""
+LISTED_NAMES = "array_prepend(split(coalesce(alias, ''), ';'), name)"
 
 
 def screen_exact(requests: DataFrame, tables: DataFrame) -> DataFrame:
@@ -48,7 +31,7 @@ def screen_exact(requests: DataFrame, tables: DataFrame) -> DataFrame:
         )
     )
     by_birth_date = listed.selectExpr("name_key", "explode(birth_dates) AS born").groupBy("name_key", "born").count()
-    asked = _once_each(requests).selectExpr(
+    asked = once_each(requests).selectExpr(
         "request_id", f"{name_key('subject_name')} AS name_key", f"{trimmed('birth_date')} AS born"
     )
     with_hits = join_lookup(asked, by_name, ["name_key"], "left")
@@ -90,7 +73,7 @@ def new_name_hits(requests: DataFrame, tables: DataFrame, arriving: DataFrame) -
 
 def screen_fuzzy(requests: DataFrame, tables: DataFrame) -> DataFrame:
     """For each request with listed names within two typing errors, the closest and their number."""
-    asked = _with_form(_once_each(requests), "subject_name", MIN_FUZZY_LENGTH).select("request_id", "form")
+    asked = _with_form(once_each(requests), "subject_name", MIN_FUZZY_LENGTH).select("request_id", "form")
     listed = (
         _with_form(tables, "name", MIN_FUZZY_LENGTH)
         .groupBy("form")
@@ -115,98 +98,17 @@ def near_duplicates(tables: DataFrame, threshold: float = 0.7) -> DataFrame:
     return similar_by_trigrams(_with_form(tables, "name", 3).select("form").distinct(), threshold)
 
 
-def rank_candidates(requests: DataFrame, tables: DataFrame, count: int = 5) -> DataFrame:
-    """Each request's best candidates across scripts, accents, sound-alike spellings and initials.
-
-    Candidates rank by score, then by object key. Rows are indexed under every combination of a
-    name form with or without a birth year and a country. All rows under one such entry earn the
-    same points from it, so its first ``count`` rows are all that any ranking can need. The
-    result is exact, and a request never meets more rows than that, however common its name.
-    """
-    spellings = (
-        spread(tables.select("object_key", "name", "alias", "birth_date", "country", "nationality"), "object_key")
-        .selectExpr("*", *_details("concat_ws(';', country, nationality)"))
-        .selectExpr("*", f"explode({_LISTED_NAMES}) AS spelling")
-    )
-    listed = _with_forms(spellings, "spelling").selectExpr("*", f"{_LISTED_FORMS} AS (kind, form)")
-    asked = spread(_once_each(requests), "request_id").selectExpr("*", *_details("country"))
-    asked = _with_forms(asked, "subject_name").selectExpr("*", f"{_ASKED_FORMS} AS (kind, form, match_kind)")
-    listed, asked = run_together(
-        tables.sparkSession, lambda: _by_form(listed, "object_key"), lambda: _by_form(asked, "request_id", "match_kind")
-    )
-
-    entries = _entries(listed, asked).select("entry", "object_key").distinct()
-    index = top_rows(entries, ["entry"], ["object_key"], count)
-    detail_points = f"IF(year != '', {BIRTH_YEAR_POINTS}, 0) + IF(place != '', {COUNTRY_POINTS}, 0)"
-    evidence = f"""struct({choose("match_kind", NAME_POINTS)} + {detail_points} AS score, match_kind,
-                          year != '' AS same_birth_year, place != '' AS same_country)"""
-    lookups = _entries(asked, listed).selectExpr("request_id", "entry", f"{evidence} AS evidence")
-    scored = (
-        join_lookup(lookups, index.hint("merge"), ["entry"])
-        .groupBy("request_id", "object_key")
-        .agg(F.expr("max(evidence) AS evidence"))
-        .select("request_id", "object_key", "evidence.*")
-    )
-    best = top_rows(scored, ["request_id"], [F.desc("score"), "object_key"], count, "candidate_rank")
-    details = tables.selectExpr("object_key", "table_name", "entity_id", "name AS listed_name")
-    return best.join(details, "object_key").select(
-        "request_id", "candidate_rank", *details.columns, "score", "match_kind", "same_birth_year", "same_country"
-    )
-
-
-def _once_each(requests: DataFrame) -> DataFrame:
+def once_each(requests: DataFrame) -> DataFrame:
+    """Requests without their repeated deliveries."""
     return requests.select("request_id", "subject_name", "birth_date", "country").distinct()
 
 
 def _by_name_key(tables: DataFrame, *extras: str) -> DataFrame:
     """One row per loaded row and distinct key among its name and aliases."""
-    keys = f"array_distinct(transform({_LISTED_NAMES}, spelling -> {name_key('spelling')}))"
+    keys = f"array_distinct(transform({LISTED_NAMES}, spelling -> {name_key('spelling')}))"
     rows = tables.selectExpr("object_key", "table_name", "name", "alias", *extras)
     return rows.selectExpr("* EXCEPT (name, alias)", f"explode({keys}) AS name_key").where("name_key != ''")
 
 
 def _with_form(rows: DataFrame, name: str, min_length: int) -> DataFrame:
     return with_costly_column(rows, "form", F.expr(plain_form(name))).where(f"length(form) >= {min_length}")
-
-
-def _with_forms(rows: DataFrame, name: str) -> DataFrame:
-    """Add ever looser forms of a name. The short ones have initials for the first, or all but the last, words."""
-
-    def with_initials(before: str) -> str:
-        parts = f"transform(heard, (sound, at) -> IF(at < {before}, left(latin_words[at], 1), sound))"
-        return f"IF(size(heard) > 1, {in_any_order(parts)}, NULL)"
-
-    return (
-        rows.selectExpr("*", f"{words(romanised(name))} AS latin_words")
-        .selectExpr("*", f"{sounds('latin_words')} AS heard")
-        .selectExpr(
-            "*",
-            f"{name_key(name)} AS exact",
-            f"{in_any_order('latin_words')} AS latin",
-            f"{in_any_order('heard')} AS sound",
-            f"{with_initials('1')} AS short_1",
-            f"IF(size(heard) > 2, {with_initials('size(heard) - 1')}, NULL) AS short_2",
-        )
-    )
-
-
-def _details(countries: str) -> list[str]:
-    """Select items for the ``years`` of birth and the ``places``, each led by '' for "any"."""
-    return [
-        "array_union(array(''), regexp_extract_all(coalesce(birth_date, ''), '[0-9]{4}', 0)) AS years",
-        f"array_prepend({items(f'lower({countries})')}, '') AS places",
-    ]
-
-
-def _by_form(forms: DataFrame, *kept: str) -> DataFrame:
-    return checkpoint(forms.where("form != ''").selectExpr(*kept, "years", "places", "xxhash64(kind, form) AS form"))
-
-
-def _entries(forms: DataFrame, other_side: DataFrame) -> DataFrame:
-    """The index entries of the forms that both sides have: each with and without a year and a place."""
-    return (
-        join_lookup(forms, other_side.select("form").distinct().hint("merge"), ["form"], "left_semi")
-        .selectExpr("*", "explode(years) AS year")
-        .selectExpr("*", "explode(places) AS place")
-        .selectExpr("*", "xxhash64(form, year, place) AS entry")
-    )

@@ -175,4 +175,4 @@ def _keys_by_next_trigram(rows: DataFrame) -> DataFrame:
 
 
 def _trigrams(form: str) -> str:
-    return f"array_distinct(transform(sequence(1, length({form}) - 2, 1), at -> substr({form}, at, 3)))"
+    return f"array_distinct(regexp_extract_all({form}, '(?s)(?=(...)).', 1))"

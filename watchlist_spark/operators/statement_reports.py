@@ -8,11 +8,16 @@ from watchlist_spark.functions.text import is_blank, non_blank, trimmed
 from watchlist_spark.functions.values import MAX_TEXT_LENGTH
 from watchlist_spark.model import PROP_COLUMNS
 from watchlist_spark.operators.statements import GIVES_NAME, HAS_ID, LACKS_ID
+from watchlist_spark.session import session_settings
 from watchlist_spark.storage import checkpoint
 
 # Sketches of 2^15 buckets have a standard error of 0.6%.
 SKETCH_BITS = 15
 
+# A task keeps the sketches of this many datasets in memory. Beyond that it sorts its rows first.
+SKETCHED_DATASETS = 1024
+_GROUPS_IN_MEMORY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+
 _DATASET = "coalesce(dataset, 'unknown') AS dataset"
 
 
@@ -141,18 +146,18 @@ def dataset_overlap(statements: DataFrame) -> DataFrame:
 
 def estimated_cardinalities(statements: DataFrame) -> DataFrame:
     """Estimated distinct entities and names per dataset, and in total from the merged sketches."""
-    sketches = checkpoint(
-        statements.where(HAS_ID)
-        .selectExpr(_DATASET, "entity_id", f"IF(prop = 'name', {non_blank('value')}, NULL) AS name")
-        .groupBy("dataset")
-        .agg(
-            *exprs(
-                "count(*) AS statement_count",
-                f"hll_sketch_agg(entity_id, {SKETCH_BITS}) AS entities",
-                f"hll_sketch_agg(name, {SKETCH_BITS}) AS names",
-            )
+    values = statements.where(HAS_ID).selectExpr(
+        _DATASET, "entity_id", f"IF(prop = 'name', {non_blank('value')}, NULL) AS name"
+    )
+    sketches = values.groupBy("dataset").agg(
+        *exprs(
+            "count(*) AS statement_count",
+            f"hll_sketch_agg(entity_id, {SKETCH_BITS}) AS entities",
+            f"hll_sketch_agg(name, {SKETCH_BITS}) AS names",
         )
     )
+    with session_settings(statements.sparkSession, {_GROUPS_IN_MEMORY: SKETCHED_DATASETS}):
+        sketches = checkpoint(sketches)
     total = sketches.selectExpr(
         "'total'", "''", "coalesce(sum(statement_count), 0)", "hll_union_agg(entities)", "hll_union_agg(names)"
     )

@@ -26,6 +26,10 @@ from watchlist_spark.sources.drop_area import dated_folders, read_drops
 
 log = logging.getLogger(__name__)
 
+# With tables this many times the size of a load, only the stored ids that the load mentions are shuffled.
+SMALL_LOAD_RATIO = 10
+
+_ID = ["_table", "_id"]
 _BEFORE_ALL = -(2**63) + 1
 
 
@@ -171,10 +175,10 @@ def _outcomes(
     if options.keep_unfit:
         incoming = incoming.withColumn("_unfit", F.lit(False))
     if options.mode == "incremental":
-        known = _known_ids(incoming.where("NOT _unfit"), files, loaded, warehouse, options)
+        known = _known_ids(incoming, files, loaded, warehouse, options)
         is_wanted = f"_since IS NULL OR _since >= {_turn(options)}" + (" OR _unfit" if options.first_only else "")
         # The join scatters each file's rows. Without regrouping, every task would write to every table.
-        incoming = join_lookup(incoming, known, ["_table", "_id"], "left").where(is_wanted).hint("rebalance", "_part")
+        incoming = join_lookup(incoming, known, _ID, "left").where(is_wanted).hint("rebalance", "_part")
     if options.dense_keys:
         incoming = ranked(incoming, ["_part", "_unfit"], ["row_no"], "_rank")
         incoming = incoming.withColumn("_key", F.expr("_keys_after + _rank"))
@@ -194,7 +198,7 @@ def _turn(options: LoadOptions) -> str:
 
 
 def _known_ids(
-    fit: DataFrame, files: list[DropFile], loaded: list[DropFile], warehouse: Warehouse, options: LoadOptions
+    incoming: DataFrame, files: list[DropFile], loaded: list[DropFile], warehouse: Warehouse, options: LoadOptions
 ) -> DataFrame:
     """Each table's ids, stored or still to come, with the turn ``_since`` which the table has them.
 
@@ -213,10 +217,12 @@ def _known_ids(
         claims = stored_ids(_BEFORE_ALL, siblings).union(stored_ids(int(folders[0])))
     else:
         claims = stored_ids(_BEFORE_ALL)
+    if SMALL_LOAD_RATIO * sum(file.report.row_count for file in files) < sum(map(warehouse.row_count, tables)):
+        claims = claims.join(broadcast_if_small(incoming.select(*_ID).distinct()), _ID, "left_semi")
     if options.first_only or len(folders) > 1:
-        claimants = fit if options.first_only else fit.where(one_of("folder", folders[:-1]))
-        claims = claims.union(claimants.selectExpr("_table", "_id", _turn(options)))
-    return claims.where("_id IS NOT NULL").groupBy("_table", "_id").agg(F.expr("min(_since) AS _since"))
+        claimants = incoming if options.first_only else incoming.where(one_of("folder", folders[:-1]))
+        claims = claims.union(claimants.where("NOT _unfit").selectExpr(*_ID, _turn(options)))
+    return claims.where("_id IS NOT NULL").groupBy(*_ID).agg(F.expr("min(_since) AS _since"))
 
 
 def _tallied(file: DropFile, written: Written, max_errors: int | None) -> StagedFile:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.operators import screening
+from watchlist_spark.operators.candidates import rank_candidates
 from watchlist_spark.operators.conversion import in_stored_form
 from watchlist_spark.operators.drops import newest_drop
 from watchlist_spark.sources.tables import read_table
@@ -19,8 +20,8 @@ def screen_names_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's five best candidates across scripts, accents, initials and sound-alikes."""
-    return screening.rank_candidates(*_requests_and_tables(spark, data_dir))
+    """Each request's five best candidates across scripts, accents, initials, sound-alikes and typos."""
+    return rank_candidates(*_requests_and_tables(spark, data_dir))
 
 
 def rescreen_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:

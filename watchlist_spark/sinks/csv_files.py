@@ -13,6 +13,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
+    # A part is read by one task, as its cells may hold line breaks.
+    "maxRecordsPerFile": 1_000_000,
 }
 
 
