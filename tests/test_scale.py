@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql, rows
 from watchlist_spark import queries
 from watchlist_spark.operators import reports
 from watchlist_spark.operators.joins import BROADCAST_LIMIT, broadcast_if_small, join_lookup
-from watchlist_spark.operators.ranking import WINDOW_LIMIT, ranked
+from watchlist_spark.operators.ranking import WINDOW_LIMIT, ranked, top_rows
 from watchlist_spark.operators.statements import consolidate
 from watchlist_spark.session import session_settings
 from watchlist_spark.sources.tables import read_table
@@ -75,6 +75,12 @@ def test_a_huge_group_is_ranked_across_many_partitions(spark):
     assert len({partition for _, _, partition in found[:29_990]}) == 8
 
 
+def test_thousands_of_first_rows_are_found_through_heats(spark):
+    numbers = spark.range(0, 60_000, 1, 12).selectExpr("pmod(id * 7, 60000) AS number", "'hot' AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 64}):
+        assert rows(top_rows(numbers, ["key"], ["number"], 2000)) == [(n, "hot", n + 1) for n in range(2000)]
+
+
 def test_consolidation_reads_five_columns_and_shuffles_twice(spark, data_root, capsys):
     plan = plan_of(consolidate(read_table(spark, str(data_root / "sf0.001"), "entity_statements")), capsys)
     assert "ReadSchema: struct<line_no:bigint,entity_id:string,schema:string,prop:string,value:string>" in plan

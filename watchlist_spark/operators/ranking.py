@@ -12,6 +12,8 @@ from watchlist_spark.storage import checkpoint
 WINDOW_LIMIT = "spark.watchlist.windowRows"
 DEFAULT_WINDOW_ROWS = 100_000
 
+PARTITIONS_PER_HEAT = 16
+
 _EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -19,15 +21,22 @@ def top_rows(rows: DataFrame, by: list[str], order: list[Column | str], count: i
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Every task keeps only its own first rows before the shuffle. Spark does that up to a
-    threshold, so a greater count is computed at once, under a raised threshold.
+    threshold, so a greater count is computed at once, under a raised threshold. Thousands of rows
+    from each of very many tasks would still be too much for one, so they meet in heats first.
     """
     spark = rows.sparkSession
-    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    top = rows.withColumn(rank, number).where(f"{rank} <= {count:d}")
+
+    def first(candidates: DataFrame, *groups: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(rank, number).where(f"{rank} <= {count:d}")
+
     if count <= int(spark.conf.get(_EARLY_LIMIT)):
-        return top
+        return first(rows, *by)
+    heats = int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_HEAT
+    if heats > 1:
+        rows = first(rows.selectExpr("*", f"pmod(spark_partition_id(), {heats}) AS _heat"), *by, "_heat").drop("_heat")
     with session_settings(spark, {_EARLY_LIMIT: count}):
-        return checkpoint(top)
+        return checkpoint(first(rows, *by))
 
 
 def ranked(rows: DataFrame, by: list[str], order: list[Column | str], rank: str = "rank") -> DataFrame:

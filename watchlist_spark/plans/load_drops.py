@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import one_of
 from watchlist_spark.model import LOAD_MODES, MAX_ERRORS, Layout
-from watchlist_spark.operators.joins import join_lookup
+from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import ranked
 from watchlist_spark.plans import drop_files
 from watchlist_spark.plans.drop_files import DropFile, FileLoad, Routes
-from watchlist_spark.session import brief, run_each
+from watchlist_spark.session import failure_of, run_each
 from watchlist_spark.sinks.warehouse import Change, Warehouse, Written, utc_now
 from watchlist_spark.sources.drop_area import dated_folders, read_drops
 
@@ -140,9 +140,9 @@ def stage_files(rows: DataFrame, routes: Routes, warehouse: Warehouse, options:
 
     staging, groups = warehouse.staging(), drop_files.by_layout(pending)
     for group, attempt in zip(groups, run_each(rows.sparkSession, stage, groups), strict=True):
-        if attempt.exception():
+        if error := failure_of(attempt):
             for file in group:
-                file.report.fail(brief(attempt.exception()))
+                file.report.fail(error)
     written = staging.finish()
     return [_tallied(file, written, options.max_errors) for file in files]
 

@@ -26,11 +26,12 @@ from watchlist_spark.model import (
     with_system_columns,
 )
 from watchlist_spark.operators import uploads as upload_ops
+from watchlist_spark.operators.conversion import in_stored_form
 from watchlist_spark.operators.frames import local_frame, metadata_rows, union_all, with_costly_column
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.uploads import Uploads
-from watchlist_spark.session import brief, run_each, run_together
-from watchlist_spark.sinks.warehouse import Change, Warehouse, audit_columns, utc_now
+from watchlist_spark.session import failure_of, run_each, run_together
+from watchlist_spark.sinks.warehouse import LINEAGE, Change, Warehouse, audit_columns, utc_now
 from watchlist_spark.storage import checkpoint, materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -241,24 +242,19 @@ def _store(
     )
 
     def stage(part: int) -> None:
-        columns = enumerate(tables[part].columns.items())
-        staging.write(
-            outcomes.where(f"_part = {part} AND outcome = 'inserted'").selectExpr(
-                f"record_no + {warehouse.last_key + 1 - tables[part].first_record}L AS object_key",
-                *(f"{stored(f'raw_values[{at}]', kind)} AS {identifier(name)}" for at, (name, kind) in columns),
-                *audit_columns(run_time),
-                *_LINEAGE,
-                "outcome AS _outcome",
-            )
-        )
+        table = tables[part]
+        cells = (f"raw_values[{at}] AS {identifier(name)}" for at, name in enumerate(table.columns))
+        raw = outcomes.where(f"_part = {part} AND outcome = 'inserted'").selectExpr(*_LINEAGE, *cells)
+        key = f"_row + {warehouse.last_key + 1 - table.first_record}L AS object_key"
+        system = (key, *audit_columns(run_time), *LINEAGE, "_part", "'inserted' AS _outcome")
+        staging.write(in_stored_form(raw, table.columns, *system))
 
     parts = range(len(tables))
     attempts, _ = run_together(spark, lambda: run_each(spark, stage, parts), lambda: staging.write(rejected))
     written, changes = staging.finish(), []
     for part, table, attempt in zip(parts, tables, attempts, strict=True):
-        if attempt.exception():
-            table.error = brief(attempt.exception())
-        else:
+        table.error = failure_of(attempt)
+        if not table.error:
             table.inserted_count, table.error_count = written.count(part, "inserted"), written.count(part, "error")
             layout, inserted = with_system_columns(table.columns), written.segments(part, "inserted")
             changes += [Change(table.table_name, layout, inserted, replace), written.quarantined(part)]

@@ -13,11 +13,13 @@ from watchlist_spark.operators.entities import entity_columns
 from watchlist_spark.operators.frames import metadata_rows
 from watchlist_spark.operators.records import RawLists, entities_among
 from watchlist_spark.plans.extract import column_orders, quarantine_malformed, stored_records
-from watchlist_spark.session import brief, run_each, run_together
+from watchlist_spark.session import failure_of, run_each, run_together
 from watchlist_spark.sinks.csv_files import write_csv
 
 log = logging.getLogger(__name__)
 
+NO_ENTITIES = "no entities"
+
 
 @dataclass
 class CategoryFile:
@@ -63,7 +65,7 @@ def publish_drop(
     def publish(file: CategoryFile) -> None:
         columns = headers.get((file.category,))
         if not columns:
-            raise LookupError("no entities")
+            raise ValueError(NO_ENTITIES)
         if "/" in file.file_name or not file.file_name.strip("."):
             raise ValueError(f"{file.file_name!r} is not a file name")
         origin = [f"{name.lstrip('_')} AS {name}" for name in ORIGIN_COLUMNS] if with_origin else []
@@ -73,7 +75,6 @@ def publish_drop(
 
     files = [CategoryFile(*row) for row in sorted(configured)]
     for file, attempt in zip(files, run_each(spark, publish, files), strict=True):
-        if attempt.exception():
-            file.error = brief(attempt.exception())
+        file.error = failure_of(attempt)
         log.info("%s", file)
     return files

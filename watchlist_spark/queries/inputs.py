@@ -35,6 +35,13 @@ def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def all_succeeded(reports: list) -> list:
+    """Raise if a job reports an error, for runs whose result would otherwise just lack that part."""
+    if failed := [report for report in reports if report.error]:
+        raise RuntimeError(f"the run is incomplete: {failed}")
+    return reports
+
+
 def report_frame(spark: SparkSession, reports: Iterable, *columns: str) -> DataFrame:
     """The chosen fields, each given with its type, of a job's per-file reports."""
     return local_frame(spark, map(asdict, reports), ", ".join(columns))

@@ -10,7 +10,7 @@ from watchlist_spark.operators.reports import id_counts
 from watchlist_spark.plans.drop_files import Routes, read_routes
 from watchlist_spark.plans.load_drops import LoadOptions, commit_files, load_files, stage_files
 from watchlist_spark.plans.upsert_drop import upsert_drop
-from watchlist_spark.queries.inputs import RUN_TIME, empty_warehouse, loaded_warehouse, report_frame
+from watchlist_spark.queries.inputs import RUN_TIME, all_succeeded, empty_warehouse, loaded_warehouse, report_frame
 from watchlist_spark.session import run_together
 from watchlist_spark.sinks.warehouse import Warehouse
 from watchlist_spark.sources.tables import read_table
@@ -30,7 +30,7 @@ def load_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each table with the typed rows of its newest file, and return the tables."""
     rows, routes = run_together(spark, lambda: _newest(spark, data_dir), lambda: _routes(spark, data_dir))
     warehouse = empty_warehouse(spark)
-    load_files(rows, routes, warehouse, LoadOptions("replace", RUN_TIME, new_table=DROP_LAYOUT))
+    all_succeeded(load_files(rows, routes, warehouse, LoadOptions("replace", RUN_TIME, new_table=DROP_LAYOUT)))
     return _rows_after(0, warehouse, DROP_LAYOUT)
 
 
@@ -38,7 +38,7 @@ def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the rows of the newest drop whose id is new, and return them as stored."""
     rows, routes, warehouse = _tonight(spark, data_dir)
     last_key = warehouse.last_key
-    load_files(rows, routes, warehouse, LoadOptions("incremental", RUN_TIME, new_table=CATEGORY_LAYOUT))
+    all_succeeded(load_files(rows, routes, warehouse, LoadOptions("incremental", RUN_TIME, new_table=CATEGORY_LAYOUT)))
     return _rows_after(last_key, warehouse, CATEGORY_LAYOUT)
 
 
@@ -46,7 +46,8 @@ def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the newest drop without a duplicate check, and show what that does to each table."""
     rows, routes, warehouse = _tonight(spark, data_dir)
     sizes = {table: warehouse.row_count(table) for table in warehouse.tables}
-    reports = load_files(rows, routes, warehouse, LoadOptions("append", RUN_TIME, new_table=CATEGORY_LAYOUT))
+    options = LoadOptions("append", RUN_TIME, new_table=CATEGORY_LAYOUT)
+    reports = all_succeeded(load_files(rows, routes, warehouse, options))
 
     def totals(table: str) -> tuple:
         files = [report for report in reports if report.table_name == table]
@@ -64,7 +65,7 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     commit_files(warehouse, stage_files(rows, routes, warehouse, options)[:1])
 
     restarted = Warehouse(spark, warehouse.root)
-    load_files(rows, routes, restarted, options)
+    all_succeeded(load_files(rows, routes, restarted, options))
     tables = restarted.stacked(columns={"object_key": "bigint", "entity_id": "string"})
     return tables.groupBy("table_name").agg(
         *exprs(
@@ -81,7 +82,7 @@ def backfill_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on missed nights: load every dated drop, oldest first, and report per file."""
     routes, warehouse = run_together(spark, lambda: _routes(spark, data_dir), lambda: loaded_warehouse(spark, data_dir))
     options = LoadOptions(run_time=RUN_TIME, new_table=CATEGORY_LAYOUT, once=True)
-    reports = load_files(read_table(spark, data_dir, "drop_rows"), routes, warehouse, options)
+    reports = all_succeeded(load_files(read_table(spark, data_dir, "drop_rows"), routes, warehouse, options))
     file = "folder string, file_name string, table_name string"
     return report_frame(spark, reports, file, _COUNTS, "table_rows bigint")
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlist_spark.operators import uploads
 from watchlist_spark.operators.dialects import sniff_dialects
 from watchlist_spark.operators.uploads import Uploads
-from watchlist_spark.plans.load_uploads import declare_tables, load_uploads, stored_cells
-from watchlist_spark.queries.inputs import RUN_TIME, empty_warehouse
+from watchlist_spark.plans.load_uploads import UploadLoad, declare_tables, load_uploads, stored_cells
+from watchlist_spark.queries.inputs import RUN_TIME, all_succeeded, empty_warehouse
+from watchlist_spark.sinks.warehouse import Warehouse
 from watchlist_spark.sources.tables import read_table
 
 
@@ -43,22 +44,28 @@ def upload_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_uploads_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads into fresh typed tables, and describe each table's columns."""
-    return load_uploads(_uploads(spark, data_dir), empty_warehouse(spark), "replace", RUN_TIME).votes
+    return _loaded(data_dir, empty_warehouse(spark), "replace").votes
 
 
 def load_uploads_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the uploads to the tables that exist, and return the stored cells in long form."""
     warehouse = empty_warehouse(spark)
     declare_tables(read_table(spark, data_dir, "table_columns"), warehouse)
-    load = load_uploads(_uploads(spark, data_dir), warehouse, "append", RUN_TIME, create_tables=False)
+    load = _loaded(data_dir, warehouse, "append", create_tables=False)
     return stored_cells(warehouse, load.tables)
 
 
 def load_uploads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load successive editions, inserting only unseen keys; report per file."""
-    load = load_uploads(_uploads(spark, data_dir), empty_warehouse(spark), "incremental", RUN_TIME)
+    load = _loaded(data_dir, empty_warehouse(spark), "incremental")
     return load.files.where("status != 'refused'").drop("ignored_columns", "missing_columns", "status")
 
 
+def _loaded(data_dir: str, warehouse: Warehouse, mode: str, create_tables: bool = True) -> UploadLoad:
+    load = load_uploads(_uploads(warehouse.spark, data_dir), warehouse, mode, RUN_TIME, create_tables)
+    all_succeeded(load.tables)
+    return load
+
+
 def _uploads(spark: SparkSession, data_dir: str) -> Uploads:
     return Uploads(read_table(spark, data_dir, "upload_records"))

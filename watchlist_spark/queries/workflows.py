@@ -9,9 +9,11 @@ from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.operators.reports import type_and_country_counts
 from watchlist_spark.plans.extract import Extraction, extract_lists, extract_statements
 from watchlist_spark.plans.load_drops import LoadOptions
+from watchlist_spark.plans.publish import NO_ENTITIES
 from watchlist_spark.plans.workflows import load_extraction, run_nightly
 from watchlist_spark.queries.inputs import (
     RUN_TIME,
+    all_succeeded,
     categories_and_catalog,
     empty_warehouse,
     loaded_warehouse,
@@ -42,7 +44,8 @@ def nightly_fetch_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = loaded_warehouse(spark, data_dir)
     last_key = warehouse.last_key
     drop_root, options = scratch_path(spark, "drops"), LoadOptions(run_time=RUN_TIME)
-    run_nightly(categories, catalog, raw_lists(spark, data_dir), drop_root, warehouse, options)
+    published, loaded = run_nightly(categories, catalog, raw_lists(spark, data_dir), drop_root, warehouse, options)
+    all_succeeded([file for file in published + loaded if file.error != NO_ENTITIES])
 
     shown = ("name", "entity_id", "entity_type", "country", "dataset")
     columns = dict.fromkeys((*shown, "_source"), "string") | dict.fromkeys(("object_key", *ORIGIN_COLUMNS), "bigint")

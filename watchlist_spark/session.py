@@ -59,7 +59,7 @@ def run_each(spark: SparkSession, job: Callable, items: Iterable) -> list[Future
     """Run one Spark job per item side by side, and wait for all of them.
 
     The finished futures come back in item order, so the caller decides whether a failure stops
-    the run (``result()``) or only its item (``exception()``).
+    the run (``result()``) or only its item (``failure_of``).
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         return [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
@@ -70,7 +70,14 @@ def run_together(spark: SparkSession, *jobs: Callable) -> list:
     return [future.result() for future in run_each(spark, lambda job: job(), jobs)]
 
 
-def brief(error: BaseException) -> str:
-    """An error's message without the stack trace, for a run report."""
-    cause = error.java_exception if isinstance(error, Py4JJavaError) else error
-    return str(cause).strip().partition("\n")[0]
+def failure_of(job: Future) -> str | None:
+    """Why a finished job failed, in one line for a run report; None if it didn't.
+
+    Only trouble with data or storage counts. Any other error is a defect, and is raised.
+    """
+    try:
+        job.result()
+    except (*JOB_ERRORS, OSError, ValueError) as error:
+        cause = error.java_exception if isinstance(error, Py4JJavaError) else error
+        return str(cause).strip().partition("\n")[0] or type(error).__name__
+    return None

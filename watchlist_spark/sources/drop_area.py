@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlist_spark.functions.sql import ddl, literal
 from watchlist_spark.operators.drops import DATED_FOLDER
 from watchlist_spark.operators.frames import local_frame
-from watchlist_spark.session import brief, run_each
+from watchlist_spark.session import failure_of, run_each
 from watchlist_spark.sources.csv_files import read_csv
 from watchlist_spark.storage import Files, scratch_path
 
@@ -51,11 +51,10 @@ def read_drops(spark: SparkSession, root: str, folders: Sequence[str], file_name
         return path, rows.columns
 
     layout = {"folder": "string", "file_name": "string", "row_no": "bigint"}
-    paths, errors = [], dict.fromkeys(found)
+    paths, errors = [], {}
     for file, attempt in zip(found, run_each(spark, read, found), strict=True):
-        if attempt.exception():
-            errors[file] = brief(attempt.exception())
-        else:
+        errors[file] = failure_of(attempt)
+        if not errors[file]:
             path, columns = attempt.result()
             paths.append(path)
             layout |= dict.fromkeys(columns, "string")
