@@ -7,7 +7,14 @@ from datetime import datetime
 import pytest
 
 from tests.support import LOADED_AT, drop_rows, loaded, rows, save, write
-from watchlist_spark.plans.load_drops import LoadOptions, commit_files, load_files, load_newest_drop, stage_files
+from watchlist_spark.plans.load_drops import (
+    LoadOptions,
+    commit_files,
+    load_files,
+    load_missed_drops,
+    load_newest_drop,
+    stage_files,
+)
 from watchlist_spark.plans.maintenance import compact_tables
 from watchlist_spark.plans.upsert_drop import upsert_drop
 from watchlist_spark.sinks.warehouse import Warehouse
@@ -131,6 +138,16 @@ def test_backfill_goes_by_folder_order_and_a_rerun_adds_nothing(spark, warehouse
     assert rows(warehouse.read("watch_pep"), "name") == [("added later",), ("no id",), ("second",)]
 
 
+def test_catching_up_reads_only_the_missed_nights(warehouse, tmp_path):
+    root = tmp_path / "drops"
+    write(root / "20250602/pep.csv", "name\nNo id\n")
+    assert [report.folder for report in load_missed_drops(str(root), ROUTES, warehouse)] == ["20250602"]
+    write(root / "20250601/pep.csv", "name\nLate\n")
+    assert [report.folder for report in load_missed_drops(str(root), ROUTES, warehouse)] == ["20250601"]
+    assert load_missed_drops(str(root), ROUTES, warehouse) == []
+    assert warehouse.row_count("watch_pep") == 2
+
+
 def test_first_only_and_dense_keys(spark, warehouse):
     records = [{"row_no": no * 10**17, "entity_id": key} for no, key in enumerate(["a", "a", None, "b", None, "b"], 1)]
     load_files(drop_rows(spark, *records), ROUTES, warehouse, LoadOptions(first_only=True, dense_keys=True))

@@ -20,7 +20,7 @@ from watchlist_spark.plans import from_files
 from watchlist_spark.plans.drop_files import read_routes
 from watchlist_spark.plans.extract import extract_downloads
 from watchlist_spark.plans.from_files import Publisher
-from watchlist_spark.plans.load_drops import LoadOptions, load_folders, load_newest_drop
+from watchlist_spark.plans.load_drops import LoadOptions, load_missed_drops, load_newest_drop
 from watchlist_spark.plans.maintenance import compact_tables, export_tables
 from watchlist_spark.plans.upsert_drop import upsert_newest_drop
 from watchlist_spark.plans.workflows import run_nightly
@@ -28,7 +28,6 @@ from watchlist_spark.session import start_session
 from watchlist_spark.sinks.database import DEFAULT_BATCH_SIZE, Database
 from watchlist_spark.sinks.warehouse import Warehouse
 from watchlist_spark.sources.catalog import read_categories
-from watchlist_spark.sources.drop_area import dated_folders
 from watchlist_spark.sources.files import read_archives
 from watchlist_spark.sources.tables import SCHEMAS
 from watchlist_spark.storage import write_table
@@ -87,8 +86,7 @@ def load_drop(spark: SparkSession, args: Args) -> bool:
 def backfill(spark: SparkSession, args: Args) -> bool:
     """Load every drop that isn't loaded yet, oldest first."""
     routes, warehouse = read_routes(read_categories(spark, args.categories)), Warehouse(spark, args.warehouse)
-    folders = dated_folders(spark, args.drop_root)
-    return _none_failed(load_folders(args.drop_root, folders, routes, warehouse, LoadOptions(once=True)))
+    return _none_failed(load_missed_drops(args.drop_root, routes, warehouse))
 
 
 def nightly(spark: SparkSession, args: Args) -> bool:

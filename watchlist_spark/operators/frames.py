@@ -17,9 +17,6 @@ MAX_METADATA_ROWS = 200_000
 WORTH_A_TASK_BYTES = 384 * 1024
 ENOUGH_PER_CORE_BYTES = 2 * 1024 * 1024
 
-# Rows on their way into tables are shared out in runs, so that each task writes to few tables.
-ROWS_KEPT_TOGETHER = 2048
-
 
 def metadata_rows(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch settings, table names or column names. Too many are an error, never cut short."""

@@ -12,8 +12,8 @@ from watchlist_spark.functions.sql import choose, exprs, one_of
 from watchlist_spark.functions.text import cleaned, each_trimmed
 from watchlist_spark.functions.values import NUMBER_TYPES, STORAGE_TYPES, is_unfit, load_type, stored
 from watchlist_spark.model import SYSTEM_COLUMNS
-from watchlist_spark.operators.frames import ROWS_KEPT_TOGETHER, on_all_cores
-from watchlist_spark.operators.joins import broadcast_if_small
+from watchlist_spark.operators.frames import on_all_cores
+from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.operators.type_votes import vote_types
 
@@ -21,14 +21,16 @@ from watchlist_spark.operators.type_votes import vote_types
 SAMPLE_VALUES = 500
 SAMPLE_RECORDS = 2000
 
+# A small input is shared out in runs of records, so that each task writes to few tables.
+RECORDS_KEPT_TOGETHER = 2048
+
 
 class Uploads:
     """Uploaded records, read in the light of their files' headers.
 
     ``files`` has one row per readable file: ``path``, ``header_no``, ``separator``, ``headers``,
     ``column_names``, ``table_name``, ``key_column`` and ``key_is_fallback``. ``unreadable`` has the
-    files whose header is empty or malformed. ``records`` has the non-empty records of readable
-    files with their file's columns, ``is_header``, ``is_well_formed`` and ``cells``.
+    files whose header is empty or malformed.
 
     ``named_after`` is the expression over ``path`` that gives the file name for the table.
     """
@@ -52,16 +54,19 @@ class Uploads:
         )
         self.files = described.where("headers IS NOT NULL")
         self.unreadable = described.where("headers IS NULL").select("path", "table_name")
-        self.records = (
-            on_all_cores(raw_records, F.expr(f"record_no div {ROWS_KEPT_TOGETHER}"))
-            .where("raw_record != ''")
-            .join(self.files, "path")
-            .selectExpr(
-                "*",
-                "record_no = header_no AS is_header",
-                f"{_by_separator(csv.is_well_formed, 'raw_record')} AS is_well_formed",
-                f"{_by_separator(csv.cells, 'raw_record')} AS cells",
-            )
+        self._records = on_all_cores(raw_records, F.expr(f"record_no div {RECORDS_KEPT_TOGETHER}"))
+
+    def records(self, files: DataFrame | None = None) -> DataFrame:
+        """The non-empty records with their file's columns, ``is_header``, ``is_well_formed`` and ``cells``.
+
+        ``files`` may be a part of ``self.files`` with further columns, so that the records are joined once.
+        """
+        records = join_lookup(self._records.where("raw_record != ''"), self.files if files is None else files, ["path"])
+        return records.selectExpr(
+            "*",
+            "record_no = header_no AS is_header",
+            f"{_by_separator(csv.is_well_formed, 'raw_record')} AS is_well_formed",
+            f"{_by_separator(csv.cells, 'raw_record')} AS cells",
         )
 
 
@@ -69,7 +74,7 @@ def file_plan(uploads: Uploads, table_columns: DataFrame) -> DataFrame:
     """What loading each file would involve: its table, its key and the state of its records."""
     file = ("path", "separator", "table_name", "key_column", "key_is_fallback")
     counts = (
-        uploads.records.selectExpr(*file, "size(headers) AS column_count", "array_size(cells) AS cell_count")
+        uploads.records().selectExpr(*file, "size(headers) AS column_count", "array_size(cells) AS cell_count")
         .groupBy(*file, "column_count")
         .agg(
             *exprs(
@@ -127,7 +132,7 @@ def schema_diff(uploads: Uploads, table_columns: DataFrame) -> DataFrame:
 def sampled_types(uploads: Uploads, records: int = SAMPLE_RECORDS, values: int = SAMPLE_VALUES) -> DataFrame:
     """The type of each file's columns, guessed from the first values of its first records."""
     column = ["path", "header_pos", "column_name"]
-    readable = uploads.records.where("is_well_formed").select("path", "record_no", "raw_record")
+    readable = uploads.records().where("is_well_formed").select("path", "record_no", "raw_record")
     # The header comes along as a record without values, so that an unfilled column is listed too.
     sample = (
         top_rows(readable, ["path"], ["record_no"], records + 1)
@@ -150,8 +155,8 @@ def type_conflicts(uploads: Uploads, types: DataFrame) -> DataFrame:
         .agg(F.expr("collect_list(struct(header_pos, column_name, column_type)) AS checks"))
     )
     cells = (
-        uploads.records.where("NOT is_header")
-        .join(broadcast_if_small(checks), "path")
+        uploads.records(broadcast_if_small(checks.join(uploads.files, "path")))
+        .where("NOT is_header")
         .selectExpr("record_no", "path", "cells", "inline(checks)")
         .selectExpr("*", "get(cells, header_pos - 1) AS cell")
     )
@@ -167,7 +172,7 @@ def table_types(uploads: Uploads, keep_leading_zeros: bool = False) -> DataFrame
     Also gives the table's ``record_count``, and each column's ``value_count`` and ``unfit_count``.
     """
     cells = (
-        uploads.records.where("is_well_formed")
+        uploads.records().where("is_well_formed")
         .selectExpr("table_name", "column_names", "has_clash", "is_header", f"{each_trimmed('cells')} AS cells")
         .selectExpr("*", "posexplode(column_names)")
         .where(f"NOT has_clash OR pos = {position_of('col')}")

@@ -9,7 +9,6 @@ import time
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +18,10 @@ from watchlist_spark.model import LOAD_MODES, MAX_ERRORS, Layout
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import ranked
 from watchlist_spark.plans import drop_files
-from watchlist_spark.plans.drop_files import DropFile, FileLoad, Routes
+from watchlist_spark.plans.drop_files import DropFile, FileLoad, Routes, grouped
 from watchlist_spark.session import failure_of, run_each
 from watchlist_spark.sinks.warehouse import Change, Warehouse, Written, utc_now
-from watchlist_spark.sources.drop_area import dated_folders, read_drops
+from watchlist_spark.sources.drop_area import dated_folders, read_drops, routed_files
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +75,13 @@ def load_newest_drop(
     return load_folders(drop_root, dated_folders(warehouse.spark, drop_root)[-1:], routes, warehouse, options)
 
 
+def load_missed_drops(drop_root: str, routes: Routes, warehouse: Warehouse) -> list[FileLoad]:
+    """Load, oldest first, every dated folder with a routed file that was never loaded. Others aren't read."""
+    files = routed_files(warehouse.spark, drop_root, dated_folders(warehouse.spark, drop_root), routes)
+    folders = sorted({folder for folder, name in files if warehouse.receipt(f"{folder}/{name}") is None})
+    return load_folders(drop_root, folders, routes, warehouse, LoadOptions(once=True)) if folders else []
+
+
 def load_folders(
     drop_root: str, folders: list[str], routes: Routes, warehouse: Warehouse, options: LoadOptions
 ) -> list[FileLoad]:
@@ -94,21 +100,21 @@ def load_files(
     """Load every routed file of a dated folder among ``rows``, and leave a summary of the run.
 
     Each file goes in whole or not at all, and a failed one doesn't stop the others. Files that
-    replace one table succeed or fail together. ``expected`` has the reports
-    to give for files of which there are no rows.
+    replace one table succeed or fail together. ``expected`` has the reports to give for files of
+    which there are no rows.
     """
-    started, replace = time.monotonic(), options.mode == "replace"
+    started = time.monotonic()
     by_path = {f.report.path: f for f in [*map(StagedFile, expected), *stage_files(rows, routes, warehouse, options)]}
     staged = [by_path[path] for path in sorted(by_path)]
-    for _, in_turn in groupby(staged, lambda file: replace or file.report.folder):
-        units = {}
-        for file in (files := list(in_turn)):
-            units.setdefault(file.report.table_name if replace else file.report.path, []).append(file)
-        for unit in units.values():
-            commit_files(warehouse, unit, replace=replace)
-        for file in files:
-            file.report.table_rows = warehouse.row_count(file.report.table_name)
-            log.info("%s", file.report)
+    if options.mode == "replace":
+        for of_table in grouped(staged, lambda file: file.report.table_name):
+            commit_files(warehouse, of_table, replace=True)
+            _note_sizes(of_table, warehouse)
+    else:
+        for of_folder in grouped(staged, lambda file: file.report.folder):
+            for file in of_folder:
+                commit_files(warehouse, [file])
+            _note_sizes(of_folder, warehouse)
 
     reports = [file.report for file in staged]
     summary = {
@@ -166,6 +172,12 @@ def commit_files(
         warehouse.commit(changes, receipts)
 
 
+def _note_sizes(files: list[StagedFile], warehouse: Warehouse) -> None:
+    for file in files:
+        file.report.table_rows = warehouse.row_count(file.report.table_name)
+        log.info("%s", file.report)
+
+
 def _outcomes(
     rows: DataFrame, files: list[DropFile], loaded: list[DropFile], warehouse: Warehouse, options: LoadOptions
 ) -> DataFrame:

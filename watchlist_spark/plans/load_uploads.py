@@ -167,7 +167,7 @@ def _file_targets(uploads: Uploads, tables: list[TableLoad]) -> DataFrame:
     settings = local_frame(uploads.files.sparkSession, starmap(target, enumerate(tables)), schema)
     return broadcast_if_small(
         uploads.files.join(settings, "table_name").selectExpr(
-            *("path", "_part", "kinds", "table_key"),
+            *("path", "table_name", "header_no", "separator", "_part", "kinds", "table_key"),
             f"transform(names, name -> {upload_ops.position_of('name')}) AS positions",
             "int(array_position(names, table_key)) - 1 AS key_at",
             "array_except(column_names, names) AS ignored_columns",
@@ -182,8 +182,9 @@ def _aligned_records(uploads: Uploads, targets: DataFrame) -> DataFrame:
     typed_keys = {kind: f"string({stored(key_cell, kind)})" for kind in (*NUMBER_TYPES, "boolean")}
     key = choose("get(kinds, key_at)", {"string": cleaned(key_cell)} | typed_keys)
     unfit = choose("kind", {kind: is_unfit("raw", kind) for kind in NUMBER_TYPES})
+    # Without a column of their own, the cells would be split anew for every position.
     return (
-        with_costly_column(uploads.records.join(targets, "path"), "own_cells", F.col("cells"))
+        with_costly_column(uploads.records(targets), "own_cells", F.col("cells"))
         .selectExpr("*", "transform(positions, at -> get(own_cells, at)) AS raw_values")
         .selectExpr(
             *("table_name", "_part", "path", "header_no", "record_no", "is_header", "is_well_formed"),
@@ -271,7 +272,7 @@ def _file_report(outcomes: DataFrame, targets: DataFrame, tables: list[TableLoad
             "count_if(outcome IN ('malformed', 'unfit')) AS error_count",
         )
     )
-    return counts.join(targets, "path").selectExpr(
+    return counts.join(targets, ["path", "table_name"]).selectExpr(
         *("path", "table_name", "table_key AS key_column", *counts.columns[2:], "ignored_columns", "missing_columns"),
         f"IF({one_of('table_name', [t.table_name for t in tables if t.error])}, 'failed', 'loaded') AS status",
     )

@@ -32,14 +32,21 @@ def dated_folders(spark: SparkSession, root: str) -> list[str]:
     return folders
 
 
+def routed_files(
+    spark: SparkSession, root: str, folders: Sequence[str], file_names: Collection[str]
+) -> list[tuple[str, str]]:
+    """The folder and name of each of the named files that the folders hold."""
+    files = Files(spark, root)
+    return [(folder, name) for folder in folders for name in files.names(f"{root}/{folder}") if name in file_names]
+
+
 def read_drops(spark: SparkSession, root: str, folders: Sequence[str], file_names: Collection[str]) -> Drops:
     """The named files in the given folders. There must be one.
 
     Each file is parsed into a scratch table of its own. A damaged one then fails alone, and row
     numbers stay the same however often a load reads them.
     """
-    files = Files(spark, root)
-    found = [(folder, name) for folder in folders for name in files.names(f"{root}/{folder}") if name in file_names]
+    found = routed_files(spark, root, folders, file_names)
     if not found:
         raise FileNotFoundError(f"there is no routed file in {root}/{folders[-1]}")
 
