@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from watchlist_spark.storage import Files, checkpoint
+from watchlist_spark.storage import checkpoint, total_size
 
 MAX_METADATA_ROWS = 200_000
 
@@ -63,8 +62,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows out among all shuffle partitions before a step that multiplies them.
 
     Adaptive execution sizes partitions by what goes into a step, and would leave it to few tasks.
+    It would also drop a shuffle on keys that the rows were just grouped by, hence their hash.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))
 
 
 def on_all_cores(rows: DataFrame, key: Column | str) -> DataFrame:
@@ -72,10 +72,9 @@ def on_all_cores(rows: DataFrame, key: Column | str) -> DataFrame:
 
     Spark itself splits an input with a few megabytes for every core, so any large one is left as it is.
     """
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
+    paths, cores = rows.inputFiles(), rows.sparkSession.sparkContext.defaultParallelism
     if len(paths) >= cores:
         return rows
-    size = sum(Files(spark, path).size(path) for path in map(unquote, paths))
+    size = total_size(rows.sparkSession, paths)
     tasks = min(cores, size // WORTH_A_TASK_BYTES)
     return rows.repartition(tasks, key) if len(paths) < tasks and size < cores * ENOUGH_PER_CORE_BYTES else rows

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,11 @@ class Files:
         return folder
 
 
+def total_size(spark: SparkSession, input_files: list[str]) -> int:
+    """The bytes in a few files, named as ``DataFrame.inputFiles`` names them."""
+    return sum(Files(spark, path).size(path) for path in map(unquote, input_files))
+
+
 def exact_path(path: str) -> str:
     """A path that Spark's readers won't take for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,15 +1,15 @@
 """Feeding a stored table to a streaming job, to build up its tables from history."""
 
 from collections.abc import Callable
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from watchlist_spark.storage import Files, scratch_path
+from watchlist_spark.storage import Files, scratch_path, total_size
 from watchlist_spark.streaming.feed import Feed
 
 BATCHES = 3
+MIN_FILE_BYTES = 512 * 1024
 
 Job = Callable[[Feed], StreamingQuery]
 
@@ -20,11 +20,13 @@ def replay(spark: SparkSession, table_path: str, job: Job, batches: int = BATCHE
     A table of many files is read where it lies. One of too few is first split into scratch files.
     """
     rows, folder = spark.read.parquet(table_path), table_path
-    file_count = len(rows.inputFiles())
+    file_count = len(paths := rows.inputFiles())
     if file_count < batches:
-        folder, file_count = scratch_path(spark, "landing"), batches
-        rows.repartition(batches).write.parquet(folder)
-    job(Feed(folder, scratch_path(spark, "checkpoint"), files_per_batch=ceil(file_count / batches))).awaitTermination()
+        folder = scratch_path(spark, "landing")
+        worthwhile = total_size(spark, paths) // (batches * MIN_FILE_BYTES)
+        file_count = batches * max(min(worthwhile, spark.sparkContext.defaultParallelism), 1)
+        rows.repartition(file_count).write.parquet(folder)
+    job(Feed(folder, scratch_path(spark, "checkpoint"), files_per_batch=file_count // batches)).awaitTermination()
 
 
 def replay_in_order(rows: DataFrame, order: str, job: Job, batches: int = BATCHES) -> None:
