@@ -54,11 +54,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
-def csv_parts(folder: Path | str) -> tuple[list[str], list[list[str]]]:
-    """The header and the sorted records of a folder of CSV parts, as another tool reads them."""
+def csv_parts(path: Path | str) -> tuple[list[str], list[list[str]]]:
+    """The header and the sorted records of a CSV file or a folder of parts, as another tool reads them."""
     csv.field_size_limit(2**31 - 1)
     headers, records = set(), []
-    for part in Path(folder).glob("part-*"):
+    for part in Path(path).glob("part-*") if Path(path).is_dir() else [Path(path)]:
         with part.open(newline="", encoding="utf-8") as file:
             header, *body = csv.reader(file, strict=True)
         headers.add(tuple(header))

@@ -98,6 +98,7 @@ def test_consolidated_mode_reads_statement_files_in_order(publisher, tmp_path):
 
 def test_lists_unite_under_one_header_and_bad_ones_stop_nothing(spark, publisher, tmp_path, caplog):
     result = extract(publisher, "all", str(tmp_path / "out"), single_file=True)
+    assert (tmp_path / "out").is_file()
     assert csv_parts(result.path) == (
         [*CORE_COLUMNS, "last_updated", "zone", "note", "flag"],
         [

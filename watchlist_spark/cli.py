@@ -178,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--categories": {"required": True, "help": "the JSON file of category settings"},
         "--tables": {"nargs": "+", "help": "by default all that suit the command"},
         "--encoding": {"default": "utf-8", "choices": ("utf-8", "iso-8859-1")},
-        "--single-file": {"action": "store_true", "help": "write one CSV part; for small outputs"},
+        "--single-file": {"action": "store_true", "help": "write one file instead of parts; for small outputs"},
     }
     result = {"help": "write all rows here as Parquet, instead of showing the first"}
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from watchlist_spark.storage import replacing
+from watchlist_spark.storage import Files, replacing
 
 # Spark would escape quotes with a backslash, trim cells and write "" for empty ones.
 WRITE_OPTIONS = {
@@ -13,21 +13,29 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
-    # A part is read by one task, as its cells may hold line breaks.
-    "maxRecordsPerFile": 1_000_000,
 }
 
+# A part is read by one task, as its cells may hold line breaks.
+ROWS_PER_PART = 1_000_000
+
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False, partition_by: tuple[str, ...] = ()) -> int:
     """Make ``path`` a folder of CSV parts, all or nothing, with a subfolder per partition value.
 
-    ``single_file`` gives one part per folder, for tools that want no more. One task writes that
-    part, so it suits small outputs only. Returns the number of rows written.
+    With ``single_file``, ``path`` is one plain file, or each subfolder has one part. One task
+    writes such a file, so that suits small outputs only. Returns the number of rows written.
     """
+    spark, written = rows.sparkSession, Observation()
     if single_file:
         rows = rows.repartition(*partition_by) if partition_by else rows.repartition(1)
-    written = Observation()
-    rows = rows.observe(written, F.expr("count(*) AS rows"))
-    with replacing(rows.sparkSession, path) as draft:
-        rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(draft)
+    writer = rows.observe(written, F.expr("count(*) AS rows")).write.partitionBy(*partition_by)
+    writer = writer.options(**WRITE_OPTIONS, maxRecordsPerFile=0 if single_file else ROWS_PER_PART)
+    with replacing(spark, path) as draft:
+        if single_file and not partition_by:
+            files, parts = Files(spark, draft), f"{draft}-parts"
+            writer.csv(parts)
+            (part,) = (name for name in files.names(parts) if name.startswith("part-"))
+            files.rename(f"{parts}/{part}", draft)
+        else:
+            writer.csv(draft)
     return written.get.get("rows", 0)
