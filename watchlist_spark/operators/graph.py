@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     In each pass, every task merges the nodes that its share of the edges connects under a root.
     The roots, linked where they share a node, are the smaller graph of the next pass. Roots are
     picked by a fresh hash each time, so even a long chain shrinks by a third or more per pass
-    (randomised contraction; Bögeholz et al., 2020). Edges are shared out by both their ends, which
-    spreads a hub over all tasks.
+    (randomised contraction; Bögeholz et al., 2020). Edges are dealt out in turn, which spreads a hub
+    over all tasks and gives each the same load.
     """
     edges, edge_count = checkpoint_with_total(edges.where("a != b").select("a", "b"))
     merges = []
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         seed = len(merges)
         # A written table has a true size. Across checkpoints, Spark's estimate would square with every pass.
         roots = materialize(
-            edges.repartition(ceil(edge_count / edges_per_task), "a", "b")
+            edges.repartition(ceil(edge_count / edges_per_task))
             .selectExpr("a", "b", f"xxhash64({seed}, a)", f"xxhash64({seed}, b)")
             .mapInArrow(_local_roots, edges.toDF("node", "root").schema)
         )
@@ -82,6 +82,16 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
     return reached
 
 
+def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each node of a graph that one task holds, numbered from 0, the least node that it is connected to."""
+    root = np.arange(node_count)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For one task's edges, each node with the node of least hash that it is connected to."""
     if not (batches := list(batches)):
@@ -93,11 +103,5 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes[codes] = np.concatenate([hash_a.to_numpy(), hash_b.to_numpy()])
     by_hash = np.argsort(hashes)
     left, right = np.argsort(by_hash)[codes].reshape(2, -1)
-
-    root = np.arange(len(hashes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
     nodes = ends.dictionary.take(by_hash)
-    yield pa.record_batch([nodes, nodes.take(root)], ["node", "root"])
+    yield pa.record_batch([nodes, nodes.take(least_connected(len(nodes), left, right))], ["node", "root"])

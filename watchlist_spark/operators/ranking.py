@@ -43,13 +43,19 @@ def ranked(rows: DataFrame, by: list[str], order: list[Column | str], rank: str
     """All rows, numbered from 1 within each group as a bigint. The groups' keys must not be null.
 
     A window would send each group through one task, so it is used only if the rows prove few.
-    Otherwise a sort spreads even a huge group over many partitions, and a row's number is its
-    place in its partition plus the group's rows in earlier partitions.
     """
     rows, row_count = checkpoint_with_total(rows)
     if row_count <= int(rows.sparkSession.conf.get(WINDOW_LIMIT, str(DEFAULT_WINDOW_ROWS))):
         return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
+    return ranked_by_sort(rows, by, order, rank)
 
+
+def ranked_by_sort(rows: DataFrame, by: list[str], order: list[Column | str], rank: str = "rank") -> DataFrame:
+    """As ``ranked``, for stored rows of any number.
+
+    A sort spreads even a huge group over many partitions, and a row's number is its place in its
+    partition plus the group's rows in earlier partitions.
+    """
     slices = [*by, "_slice_no"]
     placed = checkpoint(
         rows.orderBy(*by, *order).selectExpr(
