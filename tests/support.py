@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -67,10 +68,10 @@ def csv_parts(path: Path | str) -> tuple[list[str], list[list[str]]]:
     return list(header), sorted(records)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str, tables: Iterable[str] = SCHEMAS) -> None:
     """The DataFrame has the columns and, in any order, the rows that DuckDB finds."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = database.execute(sql)
         assert frame.columns == [column[0] for column in result.description]
