@@ -14,29 +14,29 @@ import numpy as np
 # Pairs of a length and its number of pieces, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-PRICINGS = 30
+PRICINGS = 24
 UPDATES_PER_PRICING = 60
-LEARNING_RATE = 0.1
+FINAL_UPDATES = 240
+LEARNING_RATE = 0.03
 
 # A new configuration starts by covering this share of its scarcest length, and is dropped far below that.
-FIRST_SHARE = 0.02
+FIRST_SHARE = 0.05
 LEAST_SHARE = 1e-5
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, int]:
     """How many sequences to make of each configuration, so that each piece has exactly one place.
 
-    The fractional solution is rounded down. The few pieces that this leaves go, longest first, into
-    the fullest sequence with room for them.
+    The fractional amounts are rounded, greatest first, as far as pieces last. The few pieces that this
+    leaves go, longest first, into the fullest sequence with room for them.
     """
     left, plan = Counter(histogram), {}
     for configuration, amount in sorted(solve_relaxation(histogram, capacity).items(), key=lambda item: -item[1]):
-        if count := min(int(amount + ROUNDING), *(left[length] // copies for length, copies in configuration)):
+        if count := min(round(amount), *(left[length] // copies for length, copies in configuration)):
             plan[configuration] = count
             left.subtract({length: copies * count for length, copies in configuration})
     return best_fit(plan, left, capacity)
 
-ROUNDING = 0.1
 
 def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
     """A nearly optimal fractional use of configurations, by multiplicative weights.
@@ -45,14 +45,14 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
     is covered too little and down while too much, and a configuration's amount is multiplied by what its
     pieces are worth. At rest, every configuration in use is worth 1 and no other is worth more, which
     is optimality. Between such updates a knapsack finds the configurations that are worth the most.
+    As usual in column generation, the first configurations are those of a greedy packing.
     """
     if not histogram:
         return {}
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
-    alone = {length: min(capacity // length, count) for length, count in sorted(histogram.items())}
-    amounts = {((length, copies),): histogram[length] / copies for length, copies in alone.items()}
+    amounts = best_fit({}, histogram, capacity)
     for _ in range(PRICINGS):
         offers = [offer for offer in best_configurations(prices, histogram) if offer not in amounts]
         claims = Counter()
@@ -60,8 +60,8 @@ def solve_relaxation(histogram: Mapping[int, int], capacity: int) -> dict[Config
             claims.update(dict(offer))
         for offer in offers:
             amounts[offer] = FIRST_SHARE * min(histogram[length] / claims[length] for length, _ in offer)
-        amounts, prices = _reweighted(amounts, prices, demand)
-    return amounts
+        amounts, prices = _reweighted(amounts, prices, demand, UPDATES_PER_PRICING)
+    return _reweighted(amounts, prices, demand, FINAL_UPDATES)[0]
 
 
 def best_configurations(prices: np.ndarray, histogram: Mapping[int, int]) -> list[Configuration]:
@@ -113,13 +113,13 @@ def best_fit(plan: Mapping[Configuration, int], pieces: Mapping[int, int], capac
 
 
 def _reweighted(
-    amounts: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray
+    amounts: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray, updates: int
 ) -> tuple[dict[Configuration, float], np.ndarray]:
     sizes = np.fromiter(map(len, amounts), np.int64)
     starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
     lengths, copies = np.fromiter(chain.from_iterable(chain.from_iterable(amounts)), np.int64).reshape(-1, 2).T.copy()
     use = np.fromiter(amounts.values(), float)
-    for _ in range(UPDATES_PER_PRICING):
+    for _ in range(updates):
         shortage = demand / np.bincount(lengths, copies * use[owners], len(demand)).clip(min=1e-12)
         use *= np.bincount(owners, copies * (prices * shortage)[lengths])
         prices = prices * shortage**LEARNING_RATE
