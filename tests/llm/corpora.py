@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.operators.frames import local_frame
@@ -72,3 +73,7 @@ ODD_TEXTS = {
     2**63 - 1: " ".join(_PASSAGE.split()[:13]),
     20: " ".join(_PASSAGE.split()[5:17]),
 }
+
+# Texts made of what tokenizers split differently: kinds of white space, apostrophes, digits, marks and runs.
+_FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0  　'sa1é́漢🙂!—\0", "'ll", "the", "aaaa", "<|endoftext|>"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=14).map("".join)
