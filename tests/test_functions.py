@@ -51,7 +51,8 @@ def test_items(apply):
 @pytest.mark.parametrize("separator", csv.SEPARATORS)
 def test_every_short_record_splits_as_a_plain_scan_does(apply, separator):
     records = ["".join(chars) for size in range(7) for chars in product(['"', separator, "a", "\n"], repeat=size)]
-    found = apply(f"struct({csv.cells('x', separator)}, {csv.ends_in_quotes('x', separator)})", records)
+    dialect = csv.Dialect(separator)
+    found = apply(f"struct({csv.cells('x', dialect)}, {csv.ends_in_quotes('x', dialect)})", records)
     for record, (cells, is_open) in found.items():
         assert cells == plain.cells(record, separator), record
         assert is_open == (plain.scan_record(record, separator)[0] == "open"), record

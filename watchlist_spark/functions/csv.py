@@ -6,39 +6,93 @@ All quantifiers are possessive: matching takes linear time and no stack, however
 
 A cell that starts with a quote is quoted, and two quotes in it stand for one. Other quotes and
 backslashes are plain text. A record is malformed if a quoted cell doesn't close right before a
-separator or the record's end.
+separator or the record's end. A ``Dialect`` varies these rules.
 """
 
 import re
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+
+from pyspark import cloudpickle
 
 from watchlist_spark.functions.sql import choose, literal, strings
 
-# The separators that uploads may use; the earlier one wins a tie.
+# Tasks receive this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The separators and quotes that files may use; the earlier one wins a tie.
 SEPARATORS = (",", ";", "|", "\t")
+QUOTES = ('"', "'")
+
+
+class Dialect(NamedTuple):
+    """How a file writes its cells."""
+
+    separator: str = ","
+    quote: str = '"'
+    is_spaced: bool = False
+    """Spaces before a cell aren't part of it."""
+    has_escapes: bool = False
+    """In a quoted cell, a backslash stands before each quote and backslash, and quotes aren't doubled."""
+
+    @property
+    def key(self) -> str:
+        """The dialect's name in a column. A standard one goes by its separator."""
+        return self.separator + self.quote.strip('"') + " " * self.is_spaced + "\\" * self.has_escapes
+
+    @classmethod
+    def named(cls, key: str) -> "Dialect":
+        return cls(key[0], "'" if "'" in key else '"', " " in key, "\\" in key)
 
-_OPEN_CELL = '"(?:[^"]++|"")*+'
+    @property
+    def between(self) -> str:
+        """A pattern for what parts two cells."""
+        return re.escape(self.separator) + self.padding
 
+    @property
+    def padding(self) -> str:
+        return " *+" * self.is_spaced
 
-def is_well_formed(record: str, separator: str = ",") -> str:
-    cell, between = _cell(separator), re.escape(separator)
-    pattern = rf"\A{cell}(?:{between}{cell})*+\z"
-    return f"""(NOT contains({record}, '"') OR {record} RLIKE {literal(pattern)})"""
+    @property
+    def open_cell(self) -> str:
+        """A pattern for a quoted cell up to its closing quote."""
+        quote = self.quote
+        if self.has_escapes:
+            return rf"{quote}(?:[^{quote}\\]++|\\(?s:.)?+)*+"
+        return f"{quote}(?:[^{quote}]++|{quote}{quote})*+"
 
+    @property
+    def cell(self) -> str:
+        return f"(?:{self.open_cell}{self.quote}|(?!{self.quote})[^{re.escape(self.separator)}]*+)"
 
-def ends_in_quotes(line: str, separator: str = ",") -> str:
+
+STANDARD_DIALECTS = tuple(map(Dialect, SEPARATORS))
+
+
+def is_well_formed(record: str, dialect: Dialect = Dialect()) -> str:
+    pattern = rf"\A{dialect.padding}{dialect.cell}(?:{dialect.between}{dialect.cell})*+\z"
+    return f"(NOT contains({record}, {literal(dialect.quote)}) OR {record} RLIKE {literal(pattern)})"
+
+
+def ends_in_quotes(line: str, dialect: Dialect = Dialect()) -> str:
     """Whether a line is the sound start of a record whose last cell goes on in the next line."""
-    pattern = rf"\A(?:{_cell(separator)}{re.escape(separator)})*+{_OPEN_CELL}\z"
-    return f"""(contains({line}, '"') AND {line} RLIKE {literal(pattern)})"""
+    pattern = rf"\A{dialect.padding}(?:{dialect.cell}{dialect.between})*+{dialect.open_cell}\z"
+    return f"(contains({line}, {literal(dialect.quote)}) AND {line} RLIKE {literal(pattern)})"
 
 
-def cells(record: str, separator: str = ",") -> str:
+def cells(record: str, dialect: Dialect = Dialect()) -> str:
     """The record's cells, unquoted but not trimmed; null if it is malformed."""
-    between = re.escape(separator)
-    written = f"regexp_extract_all(concat({literal(separator)}, {record}), {literal(f'{between}({_cell(separator)})')})"
-    unquoted = """IF(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, {literal(between)})
-                    WHEN {is_well_formed(record, separator)} THEN transform({written}, cell -> {unquoted}) END"""
+    quote, each_cell = literal(dialect.quote), literal(f"{dialect.between}({dialect.cell})")
+    written = f"regexp_extract_all(concat({literal(dialect.separator)}, {record}), {each_cell})"
+    inside = "substr(cell, 2, length(cell) - 2)"
+    if dialect.has_escapes:
+        content = f"regexp_replace({inside}, {literal(rf'\\([\\{dialect.quote}])')}, '$1')"
+    else:
+        content = f"replace({inside}, {literal(2 * dialect.quote)}, {quote})"
+    return f"""CASE WHEN NOT contains({record}, {quote}) THEN split({record}, {literal(dialect.between)})
+                    WHEN {is_well_formed(record, dialect)}
+                    THEN transform({written}, cell -> IF(startswith(cell, {quote}), {content}, cell)) END"""
 
 
 def commonest_separator(header: str) -> str:
@@ -46,10 +100,6 @@ def commonest_separator(header: str) -> str:
     return f"element_at({strings(SEPARATORS)}, int(array_position(array({counts}), greatest({counts}))))"
 
 
-def with_separator(rule: Callable[[str, str], str], record: str, separator: str) -> str:
-    """One of the rules above, for records whose separator stands in the column ``separator``."""
-    return choose(separator, {mark: rule(record, mark) for mark in SEPARATORS})
-
-
-def _cell(separator: str) -> str:
-    return f'(?:{_OPEN_CELL}"|(?!")[^{re.escape(separator)}]*+)'
+def by_dialect(rule: Callable[[str, Dialect], str], record: str, dialects: Iterable[Dialect]) -> str:
+    """One of the rules above, for records that have the key of one of ``dialects`` in the column ``dialect``."""
+    return choose("dialect", {dialect.key: rule(record, dialect) for dialect in dialects})

@@ -85,17 +85,20 @@ SYSTEM_COLUMNS = ("object_key", "created_at", "updated_at")
 # A published file can say which catalog entry and record each row came from. Loads keep that.
 ORIGIN_COLUMNS = ("_catalog_pos", "_record_no")
 
-_RESERVED = (*SYSTEM_COLUMNS, "table_name", "folder", "file_name", "row_no")
+# Among the rows of a drop, this column has the text of a record that can't be split into cells.
+MALFORMED = "_malformed"
+
+RESERVED = (*SYSTEM_COLUMNS, "table_name", "folder", "file_name", "row_no")
 
 
 def unreserved(column: str) -> str:
     """A file's column name, with ``_`` added if the loader uses that name for a column of its own."""
-    return column + "_" if column in _RESERVED else column
+    return column + "_" if column in RESERVED else column
 
 
 def as_in_file(column: str) -> str:
     """The reverse of ``unreserved``."""
-    return column[:-1] if column.endswith("_") and column[:-1] in _RESERVED else column
+    return column[:-1] if column.endswith("_") and column[:-1] in RESERVED else column
 
 
 def with_system_columns(data: Layout) -> Layout:

@@ -1,95 +1,132 @@
-"""Working out how an uploaded CSV file is written."""
+"""Working out how a CSV file is written, from its first characters.
+
+Each file is tried in every dialect that its characters allow. That takes some patterns per file
+and not per record, so tasks do it in Python.
+"""
 
 import re
+import sys
+from collections.abc import Iterator
 from itertools import product
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from watchlist_spark.functions.csv import SEPARATORS
-from watchlist_spark.functions.sql import exprs, literal
+from watchlist_spark.functions.csv import QUOTES, SEPARATORS, Dialect
+from watchlist_spark.functions.sql import exprs
+from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.operators.ranking import top_rows
 
+# Tasks receive this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SNIFFED_CHARACTERS = 8192
-QUOTES = ('"', "'")
 
-_CHOICES = tuple(product(SEPARATORS, QUOTES))
+# To find where a file's first characters end, lengths are added up over runs of record numbers.
+FIRST_RUN = 64
+
+_SNIFFED = """path string, separator string, quote_char string, double_quote boolean, escape_char string,
+    skip_initial_space boolean, line_end string, column_count int, quoted_cells bigint, sampled_records bigint,
+    agreement double"""
 
 
 def sniff_dialects(records: DataFrame, characters: int = SNIFFED_CHARACTERS) -> DataFrame:
-    """Each file's dialect, from its header and the other records within its first characters.
+    """``sniff_heads`` for files given as rows of ``record_no``, ``path`` and ``raw_record``.
 
-    Every separator is tried with every quote. The winner is the pair that splits the header, and
-    gives the largest share of records (``agreement``) as many cells as the header has. Without
-    evidence to the contrary a file is taken to use commas and doubled double quotes.
+    Lengths alone tell which records hold a file's first characters, and only their text is shuffled.
+    Each run of record numbers is twice as long as the one before, so even a huge file has few.
     """
-    heads = records.selectExpr("path", "record_no", f"left(raw_record, {characters:d}) AS text")
-    in_order = "OVER (PARTITION BY path ORDER BY rank)"
-    sample = (
-        top_rows(heads, ["path"], ["record_no"], characters)
-        .selectExpr("*", f"sum(length(text) + 1) {in_order} - 1 AS ends_at", f"first(text) {in_order} AS header")
-        .where(f"rank = 1 OR text != '' AND ends_at <= {characters:d}")
+    starts = broadcast_if_small(records.groupBy("path").agg(F.expr("min(record_no) AS header_no")))
+    runs = (
+        records.join(starts, "path")
+        .groupBy("path", F.expr(f"floor(log2(double(record_no) - header_no + {FIRST_RUN})) AS run"))
+        .agg(*exprs("sum(length(raw_record) + 1) AS size", "max(record_no) AS last_no"))
+        .selectExpr("*", "sum(size) OVER (PARTITION BY path ORDER BY run) - size AS starts_at")
     )
-    tallies = (
-        _readings(sample)
-        .groupBy("path", "choice", "separator", "quote_char")
-        .agg(
-            *exprs(
-                "sum(escaped) <= sum(doubled) AS double_quote",
-                "IF(sum(escaped) > sum(doubled), chr(92), NULL) AS escape_char",
-                "2 * sum(spaced) > sum(separators) AS skip_initial_space",
-                "max(expected) + 1 AS column_count",
-                "sum(quoted) AS quoted_cells",
-                "count(*) AS sampled_records",
-                "avg(int(separators = expected)) AS agreement",
-            )
-        )
-    )
-    best_first = [
-        F.expr("column_count = 1"),
-        F.desc("agreement"),
-        F.desc("quoted_cells"),
-        F.desc("column_count"),
-        "choice",
-    ]
-    return top_rows(tallies, ["path"], best_first, 1).drop("choice", "rank")
-
-
-def _readings(sample: DataFrame) -> DataFrame:
-    """What each record looks like under each dialect that its header allows."""
-    choices = ", ".join(f"struct({no}, {literal(mark)}, {literal(quote)})" for no, (mark, quote) in enumerate(_CHOICES))
-
-    def by_choice(call: str, without_quotes: str) -> str:
-        calls = (f"WHEN choice = {no} THEN {call.format(_quoted_cell(*marks))}" for no, marks in enumerate(_CHOICES))
-        return f"CASE WHEN NOT contains(text, quote_char) THEN {without_quotes} {' '.join(calls)} END"
-
-    return (
-        sample.selectExpr("*", f"inline(array({choices})) AS (choice, separator, quote_char)")
-        .where("separator = ',' OR contains(header, separator)")
-        .selectExpr(
-            "*",
-            by_choice("regexp_replace(text, {}, '$1x')", "text") + " AS outside",
-            by_choice("regexp_extract_all(text, {}, 2)", "array()") + " AS contents",
-        )
-        .selectExpr("*", "array_join(contents, ' ') AS inside")
-        .selectExpr(
-            *("path", "rank", "choice", "separator", "quote_char"),
-            "size(contents) AS quoted",
-            f"{_occurrences('outside', 'separator')} AS separators",
-            f"{_occurrences('outside', "concat(separator, ' ')")} AS spaced",
-            f"{_occurrences('inside', 'repeat(quote_char, 2)')} AS doubled",
-            f"{_occurrences('replace(inside, repeat(quote_char, 2))', 'concat(chr(92), quote_char)')} AS escaped",
-        )
-        .selectExpr("*", "first(separators) OVER (PARTITION BY path, choice ORDER BY rank) AS expected")
+    ends = runs.where(f"starts_at < {characters:d}").groupBy("path").agg(F.expr("max(last_no) AS last_no"))
+    early = records.join(broadcast_if_small(ends), "path").where("record_no <= last_no")
+    early = early.selectExpr("path", "record_no", f"left(raw_record, {characters:d}) AS text")
+    lines = "sort_array(collect_list(struct(record_no, text))).text"
+    heads = (
+        top_rows(early, ["path"], ["record_no"], characters)
+        .groupBy("path")
+        .agg(F.expr(f"array_join({lines}, '\\n') || '\\n' AS head"))
     )
+    return sniff_heads(heads, characters).drop("line_end")
 
 
-def _quoted_cell(separator: str, quote: str) -> str:
-    """A pattern for a cell in quotes. Its groups are the spaces before the cell and its content."""
-    between = re.escape(separator)
-    content = rf"(?:[^{quote}\\]++|{quote}{quote}|\\{quote}(?!{between}|{quote}[^{between}]|\z)|\\)*+"
-    return literal(rf"(?<![^{between}])( *+){quote}({content}){quote}(?={between}|\z)")
+def sniff_heads(heads: DataFrame, characters: int = SNIFFED_CHARACTERS) -> DataFrame:
+    """The dialect of each ``path``, from the header in its ``head`` and the other records within the first characters.
 
+    The winner reads the header without stray quotes, splits it, and gives the largest share of records
+    (``agreement``) as many cells. Without evidence to the contrary a file is taken to use commas, doubled
+    double quotes and LF.
+    """
+    struct = DataType.fromDDL(_SNIFFED)
+    schema = to_arrow_schema(struct)
 
-def _occurrences(text: str, part: str) -> str:
-    return f"int((length({text}) - length(replace({text}, {part}))) div length({part}))"
+    def sniff_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = [file | _sniffed(file.pop("head"), characters) for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(files, schema)
+
+    return heads.select("path", "head").mapInArrow(sniff_all, struct)
+
+
+def _sniffed(head: str, characters: int) -> dict:
+    head = head.removeprefix("\ufeff")
+    separators, quotes = ([usual, *(mark for mark in rest if mark in head)] for usual, *rest in (SEPARATORS, QUOTES))
+    readings = (
+        _reading(head, characters, Dialect(separator, quote, True, has_escapes))
+        for separator, quote, has_escapes in product(separators, quotes, (False, True))
+        if not has_escapes or f"\\{quote}" in head
+    )
+    founded = (reading for reading in readings if reading["quoted_cells"] or reading["quote_char"] == QUOTES[0])
+    return max(founded, key=lambda reading: reading["merit"])
+
+
+def _reading(head: str, characters: int, dialect: Dialect) -> dict:
+    """How the head reads in a dialect that allows spaces before cells."""
+    records = list(_records(head, characters, dialect)) or [[]]
+    header, cells = records[0], [cell for record in records for cell in record]
+    later_cells = [cell for record in records for cell in record[1:]]
+    quoted_cells = sum(cell["plain"] is None for cell in cells)
+    agreement = sum(0 < len(record) == len(header) for record in records) / len(records)
+    is_clean = bool(header) and not any((cell["plain"] or "").startswith(QUOTES) for cell in header)
+    # Short and long records are common, so a quote that works is better evidence than their number.
+    soundness = quoted_cells - records.count([]) - sum((cell["plain"] or "").startswith(QUOTES) for cell in cells)
+    return {
+        "separator": dialect.separator,
+        "quote_char": dialect.quote,
+        "double_quote": not dialect.has_escapes,
+        "escape_char": "\\" if dialect.has_escapes else None,
+        "skip_initial_space": 2 * sum(cell[0].startswith(" ") for cell in later_cells) > len(later_cells),
+        "line_end": header[-1]["end"] or "\n" if header else "\n",
+        "column_count": max(len(header), 1),
+        "quoted_cells": quoted_cells,
+        "sampled_records": len(records),
+        "agreement": agreement,
+        "merit": (is_clean, len(header) > 1, soundness, agreement, len(header)),
+    }
+
+
+def _records(head: str, characters: int, dialect: Dialect) -> Iterator[list[re.Match]]:
+    """The cells of the first record, and of the other non-empty ones that end early enough. None if malformed."""
+    between, quote = re.escape(dialect.separator), dialect.quote
+    plain, line_end = rf"(?!{quote})(?P<plain>[^{between}\r\n]*+)", r"\r\n?|\n|\Z"
+    cell_at = re.compile(rf" *+(?:{dialect.open_cell}{quote}|{plain})(?:{between}|(?P<end>{line_end}))").match
+    start = 0
+    while start < len(head):
+        cells = [cell_at(head, start)]
+        while cells[-1] and cells[-1]["end"] is None:
+            cells.append(cell_at(head, cells[-1].end()))
+        end = (cells[-1] or re.compile(line_end).search(head, start)).end()
+        if start and end > characters + 1:
+            return
+        if not start or head[start] not in "\r\n":
+            yield cells if cells[-1] else []
+        start = end

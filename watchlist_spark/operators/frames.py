@@ -1,6 +1,6 @@
 """Small DataFrame idioms that the other operators share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -11,20 +11,43 @@ from pyspark.sql.types import DataType
 
 from watchlist_spark.storage import checkpoint, total_size
 
-MAX_METADATA_ROWS = 200_000
+METADATA_LIMIT = "spark.watchlist.metadataRows"
+DEFAULT_METADATA_ROWS = 200_000
 
 WORTH_A_TASK_BYTES = 384 * 1024
 ENOUGH_PER_CORE_BYTES = 2 * 1024 * 1024
 
 
-def metadata_rows(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
+def metadata_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(METADATA_LIMIT, str(DEFAULT_METADATA_ROWS)))
+
+
+def metadata_rows(rows: DataFrame, what: str) -> list[Row]:
     """Fetch settings, table names or column names. Too many are an error, never cut short."""
+    limit = metadata_limit(rows.sparkSession)
     fetched = rows.coalesce(1).take(limit + 1)
     if len(fetched) > limit:
         raise ValueError(f"more than {limit:,} {what}")
     return fetched
 
 
+def in_portions(rows: DataFrame, key: str) -> Iterator[list[Row]]:
+    """Fetch any number of metadata rows, in rising ranges of ``key`` that each keep within the limit.
+
+    Rows with one key stay together. Nothing more is computed unless there is more than one portion.
+    """
+    limit = metadata_limit(rows.sparkSession)
+    fetched = rows.coalesce(1).take(limit + 1)
+    if len(fetched) > limit:
+        rows = checkpoint(rows)
+        while len(fetched := rows.orderBy(key).take(limit + 1)) > limit:
+            if fetched[0][key] == fetched[-1][key]:
+                raise ValueError(f"more than {limit:,} rows for the {key} {fetched[0][key]!r}")
+            yield [row for row in fetched if row[key] != fetched[-1][key]]
+            rows = rows.where(F.col(key) >= fetched[-1][key])
+    yield fetched
+
+
 def local_frame(spark: SparkSession, records: Iterable[Mapping | tuple], schema: str) -> DataFrame:
     """Settings or run figures as a DataFrame. Going through Arrow spares it a Python stage."""
     struct = DataType.fromDDL(schema)

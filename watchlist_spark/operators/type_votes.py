@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from watchlist_spark.functions.sql import exprs
-from watchlist_spark.functions.values import SHAPES, shape
+from watchlist_spark.functions.sql import exprs, strings
+from watchlist_spark.functions.values import SHAPES, STORAGE_TYPES, shape, stored
 
 # The share of a column's values, in percent, that settles its type; decimals need less.
 MAJORITY = 95
 DECIMAL_MAJORITY = 80
 
+# A number column that can't hold a value moves on along these. A double holds integers of so many digits.
+WIDENING_ORDER = ("INTEGER", "BIGINT", "NUMERIC", "TEXT")
+EXACT_DIGITS = 15
+
 VOTE_COLUMNS = ("value_count", *(f"{name}_count" for name in SHAPES), "column_type")
 
 
@@ -47,3 +51,28 @@ def vote_types(
                  WHEN 100 * boolean_count >= {MAJORITY} * value_count THEN 'BOOLEAN'
                  ELSE 'TEXT' END AS column_type""",
     )
+
+
+def widening_types(values: DataFrame, column: list[str], turn: str, keep_leading_zeros: bool = False) -> DataFrame:
+    """For each ``turn`` of each column, the ``first_type`` that its first turn votes for.
+
+    ``fitting`` lists the types in ``WIDENING_ORDER`` that can hold every value up to and including the turn.
+    """
+    numbers = WIDENING_ORDER[:-1]
+    misfits = {name: f"shape = 'wordy' OR {stored('value', STORAGE_TYPES[name])} IS NULL" for name in numbers}
+    misfits["NUMERIC"] += f" OR length(value) > {EXACT_DIGITS} AND value RLIKE '^[+-]?[0-9]{{{EXACT_DIGITS + 1},}}$'"
+    counts = [f"count_if(value IS NOT NULL AND ({test})) AS misfits_{name}" for name, test in misfits.items()]
+    so_far = f"OVER (PARTITION BY {', '.join(column)} ORDER BY {turn})"
+    fitting = ", ".join(f"IF(sum(misfits_{name}) {so_far} = 0, '{name}', NULL)" for name in numbers)
+    return vote_types(values, [*column, turn], counts, keep_leading_zeros).selectExpr(
+        *(*column, turn),
+        f"first(column_type) {so_far} AS first_type",
+        f"array_compact(array({fitting}, 'TEXT')) AS fitting",
+    )
+
+
+def widened(column_type: str, fitting: str) -> str:
+    """The narrowest of the ``fitting`` types that is no narrower than a number type. Other types stay."""
+    order = strings(WIDENING_ORDER)
+    wide_enough = f"filter({fitting}, kind -> array_position({order}, kind) >= array_position({order}, {column_type}))"
+    return f"IF(array_contains({order}, {column_type}), {wide_enough}[0], {column_type})"

@@ -4,18 +4,21 @@ All files are handled together as rows of ``record_no``, ``path`` and ``raw_reco
 of Spark jobs doesn't depend on the number of files.
 """
 
+from collections.abc import Sequence
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions import csv, naming
-from watchlist_spark.functions.sql import choose, exprs, one_of
+from watchlist_spark.functions.sql import choose, exprs, one_of, strings
 from watchlist_spark.functions.text import cleaned, each_trimmed
 from watchlist_spark.functions.values import NUMBER_TYPES, STORAGE_TYPES, is_unfit, load_type, stored
 from watchlist_spark.model import SYSTEM_COLUMNS
 from watchlist_spark.operators.frames import on_all_cores
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import top_rows
-from watchlist_spark.operators.type_votes import vote_types
+from watchlist_spark.operators.type_votes import WIDENING_ORDER, vote_types, widened, widening_types
 
 # Types are guessed from this many values per column, within this many records.
 SAMPLE_VALUES = 500
@@ -32,16 +35,33 @@ class Uploads:
     ``column_names``, ``table_name``, ``key_column`` and ``key_is_fallback``. ``unreadable`` has the
     files whose header is empty or malformed.
 
-    ``named_after`` is the expression over ``path`` that gives the file name for the table.
+    ``named_after`` is the expression over ``path`` that gives the file name for the table. Paths that
+    agree in it are parts of one file, and share its ``turn``: the number of its first header.
+
+    A file is standard CSV with its header's commonest separator, unless ``detected`` has its ``path`` with
+    the key of another ``dialect``, one of ``dialects``. Further columns of that are added to ``files``.
     """
 
-    def __init__(self, raw_records: DataFrame, named_after: str = "path"):
+    def __init__(
+        self,
+        raw_records: DataFrame,
+        named_after: str = "path",
+        detected: DataFrame | None = None,
+        dialects: Sequence[csv.Dialect] = csv.STANDARD_DIALECTS,
+    ):
+        self.dialects, self.detected_columns = dialects, detected.columns[1:] if detected else []
         key = naming.named_key("column_names")
+        firsts = raw_records.groupBy("path").agg(
+            *exprs("min(record_no) AS header_no", "min_by(raw_record, record_no) AS raw_header")
+        )
+        if detected:
+            firsts = firsts.join(detected, "path", "left")
+        else:
+            firsts = firsts.selectExpr("*", f"{csv.commonest_separator('raw_header')} AS dialect")
+        turn = "header_no" if named_after == "path" else f"min(header_no) OVER (PARTITION BY {named_after})"
         described = broadcast_if_small(
-            raw_records.groupBy("path")
-            .agg(*exprs("min(record_no) AS header_no", "min_by(raw_record, record_no) AS raw_header"))
-            .selectExpr("*", f"{csv.commonest_separator('raw_header')} AS separator")
-            .selectExpr("*", f"IF(raw_header = '', NULL, {_by_separator(csv.cells, 'raw_header')}) AS headers")
+            firsts.selectExpr("*", "left(dialect, 1) AS separator", f"{turn} AS turn")
+            .selectExpr("*", f"IF(raw_header = '', NULL, {self.cells('raw_header')}) AS headers")
             .selectExpr("*", f"transform(headers, header -> {naming.column_name('header')}) AS plain_names")
             .selectExpr("*", f"{naming.numbered_repeats('plain_names')} AS column_names")
             .selectExpr(
@@ -65,10 +85,19 @@ class Uploads:
         return records.selectExpr(
             "*",
             "record_no = header_no AS is_header",
-            f"{_by_separator(csv.is_well_formed, 'raw_record')} AS is_well_formed",
-            f"{_by_separator(csv.cells, 'raw_record')} AS cells",
+            f"{csv.by_dialect(csv.is_well_formed, 'raw_record', self.dialects)} AS is_well_formed",
+            f"{self.cells('raw_record')} AS cells",
         )
 
+    def cells(self, record: str) -> str:
+        return csv.by_dialect(csv.cells, record, self.dialects)
+
+    def of_tables(self, first: str, last: str) -> "Uploads":
+        """Only the files for a range of table names."""
+        some = copy(self)
+        some.files = self.files.where(F.col("table_name").between(first, last))
+        return some
+
 
 def file_plan(uploads: Uploads, table_columns: DataFrame) -> DataFrame:
     """What loading each file would involve: its table, its key and the state of its records."""
@@ -137,7 +166,7 @@ def sampled_types(uploads: Uploads, records: int = SAMPLE_RECORDS, values: int =
     sample = (
         top_rows(readable, ["path"], ["record_no"], records + 1)
         .join(uploads.files, "path")
-        .selectExpr("*", f"IF(rank > 1, {_by_separator(csv.cells, 'raw_record')}, NULL) AS cells")
+        .selectExpr("*", f"IF(rank > 1, {uploads.cells('raw_record')}, NULL) AS cells")
         .selectExpr("*", "posexplode(column_names) AS (pos, column_name)")
         .selectExpr("path", "pos + 1 AS header_pos", "column_name", "rank", f"{cleaned('get(cells, pos)')} AS value")
         .selectExpr("*", "count(value) OVER (PARTITION BY path, header_pos ORDER BY rank) AS values_so_far")
@@ -171,25 +200,13 @@ def table_types(uploads: Uploads, keep_leading_zeros: bool = False) -> DataFrame
 
     Also gives the table's ``record_count``, and each column's ``value_count`` and ``unfit_count``.
     """
-    cells = (
-        uploads.records().where("is_well_formed")
-        .selectExpr("table_name", "column_names", "has_clash", "is_header", f"{each_trimmed('cells')} AS cells")
-        .selectExpr("*", "posexplode(column_names)")
-        .where(f"NOT has_clash OR pos = {position_of('col')}")
-        .selectExpr(
-            "table_name",
-            "col AS column_name",
-            "NOT is_header AND pos = size(column_names) - 1 AS ends_record",
-            "IF(is_header, NULL, get(cells, pos)) AS value",
-        )
-    )
     # The type isn't known until all votes are in, so the values that fit are counted for each number type.
     fitting = {name: f"fit_as_{kind}" for name, kind in STORAGE_TYPES.items() if kind in NUMBER_TYPES}
     extras = [
         "count_if(ends_record) AS records_ended",
         *(f"count(IF(shape = 'wordy', NULL, {stored('value', kind)})) AS fit_as_{kind}" for kind in NUMBER_TYPES),
     ]
-    return vote_types(cells, ["table_name", "column_name"], extras, keep_leading_zeros).selectExpr(
+    return vote_types(_cleaned_cells(uploads), ["table_name", "column_name"], extras, keep_leading_zeros).selectExpr(
         *("table_name", "column_name", "column_type"),
         "sum(records_ended) OVER (PARTITION BY table_name) AS record_count",
         "value_count",
@@ -197,11 +214,51 @@ def table_types(uploads: Uploads, keep_leading_zeros: bool = False) -> DataFrame
     )
 
 
+def evolving_types(uploads: Uploads, columns: DataFrame, keep_leading_zeros: bool = False) -> DataFrame:
+    """For each file and each of its table's ``columns``: the ``column_type`` after the file, and the ``previous_type``.
+
+    ``columns`` has ``table_name``, ``column_name``, and for an existing table ``stored_type`` and whether its
+    stored values are ``too_long`` for a double. A new column starts with the type that its first file votes
+    for. Before each file, number types widen just until all records so far fit.
+    """
+    column = ["table_name", "column_name"]
+    so_far = "OVER (PARTITION BY table_name, column_name ORDER BY turn)"
+    fitting = f"coalesce(last(fitting, true) {so_far}, {strings(WIDENING_ORDER)})"
+    return (
+        uploads.files.select("path", "table_name", "turn")
+        .join(columns, "table_name")
+        .join(widening_types(_cleaned_cells(uploads), column, "turn", keep_leading_zeros), [*column, "turn"], "left")
+        .selectExpr(
+            *("path", "turn", *column, "stored_type"),
+            f"coalesce(stored_type, first(first_type) {so_far}) AS first_type",
+            f"array_remove({fitting}, IF(too_long, 'NUMERIC', '')) AS fitting",
+        )
+        .selectExpr("*", f"{widened('first_type', 'fitting')} AS column_type")
+        .selectExpr(
+            *("path", "column_name", "table_name", "column_type"),
+            f"coalesce(lag(column_type) {so_far}, stored_type) AS previous_type",
+            "turn",
+        )
+    )
+
+
 def position_of(name: str) -> str:
     """Where the named column stands in a file, from 0; of clashing names the last. Else null."""
     from_end = f"array_position(reverse(column_names), {name})"
     return f"IF(array_contains(column_names, {name}), int(size(column_names) - {from_end}), NULL)"
 
 
-def _by_separator(rule, record: str) -> str:
-    return csv.with_separator(rule, record, "separator")
+def _cleaned_cells(uploads: Uploads) -> DataFrame:
+    """Every ``value`` with its table, turn and column. A header comes along as a record without values."""
+    return (
+        uploads.records()
+        .where("is_well_formed")
+        .selectExpr("table_name", "turn", "column_names", "has_clash", "is_header", f"{each_trimmed('cells')} AS cells")
+        .selectExpr("*", "posexplode(column_names)")
+        .where(f"NOT has_clash OR pos = {position_of('col')}")
+        .selectExpr(
+            *("table_name", "turn", "col AS column_name"),
+            "NOT is_header AND pos = size(column_names) - 1 AS ends_record",
+            "IF(is_header, NULL, get(cells, pos)) AS value",
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.functions import naming
 from watchlist_spark.functions.sql import ddl, one_of, strings
-from watchlist_spark.model import ORIGIN_COLUMNS, unreserved
+from watchlist_spark.model import ORIGIN_COLUMNS, RESERVED
 from watchlist_spark.operators.frames import evaluate
 from watchlist_spark.storage import exact_path
 
@@ -31,9 +31,12 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
 
 
 def column_names(spark: SparkSession, header: Sequence[str]) -> list[str]:
-    """Valid and distinct column names for the cells of a header."""
+    return evaluate(spark, as_column_names(strings(header)))
+
+
+def as_column_names(header: str) -> str:
+    """Valid and distinct column names for an array of header cells."""
     name = f"IF({one_of('cell', ORIGIN_COLUMNS)}, cell, {naming.column_name('cell')})"
-    names = evaluate(spark, f"transform({strings(header)}, cell -> {name})")
-    if len(set(names)) < len(names):
-        names = evaluate(spark, naming.numbered_repeats(strings(names)))
-    return [unreserved(name) for name in names]
+    # As the only element of an array, the names are worked out once and not for each mention.
+    distinct = f"transform(array(transform({header}, cell -> {name})), names -> {naming.numbered_repeats('names')})[0]"
+    return f"transform({distinct}, name -> IF({one_of('name', RESERVED)}, name || '_', name))"

@@ -1,17 +1,25 @@
 """Reading the drop area: ``<root>/<YYYYMMDD>/<file name>``, each file a CSV or a folder of CSV parts."""
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import ddl, literal
-from watchlist_spark.operators.drops import DATED_FOLDER
-from watchlist_spark.operators.frames import local_frame
+from watchlist_spark.functions import csv
+from watchlist_spark.functions.sql import exprs, identifier, literal, strings
+from watchlist_spark.model import MALFORMED
+from watchlist_spark.operators.drops import DATED_FOLDER, FILE
+from watchlist_spark.operators.frames import local_frame, metadata_rows, union_all, with_costly_column
+from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.session import failure_of, run_each
-from watchlist_spark.sources.csv_files import read_csv
-from watchlist_spark.storage import Files, scratch_path
+from watchlist_spark.sources.csv_files import as_column_names, column_names, read_csv
+from watchlist_spark.sources.detected_csv import read_detected_csv
+from watchlist_spark.storage import Files, exact_path, materialize
+
+File = tuple[str, str]
+"""A folder and a file name."""
 
 
 @dataclass(frozen=True)
@@ -19,9 +27,10 @@ class Drops:
     """The files of some dated folders."""
 
     rows: DataFrame
-    """Text cells under the columns of all files, with folder, file_name and a row_no within the file."""
-    errors: dict[tuple[str, str], str | None]
-    """For every folder and file name, why it couldn't be read; None if it could."""
+    """Text cells under the columns of all files, with folder, file_name and a row_no that rises within the
+    file. A malformed record has no cells, and its text in the column ``MALFORMED``."""
+    errors: dict[File, str | None]
+    """For every file, why it couldn't be read; None if it could."""
 
 
 def dated_folders(spark: SparkSession, root: str) -> list[str]:
@@ -32,38 +41,83 @@ def dated_folders(spark: SparkSession, root: str) -> list[str]:
     return folders
 
 
-def routed_files(
-    spark: SparkSession, root: str, folders: Sequence[str], file_names: Collection[str]
-) -> list[tuple[str, str]]:
-    """The folder and name of each of the named files that the folders hold."""
+def routed_files(spark: SparkSession, root: str, folders: Sequence[str], file_names: Collection[str]) -> list[File]:
+    """Each of the named files that the folders hold."""
     files = Files(spark, root)
     return [(folder, name) for folder in folders for name in files.names(f"{root}/{folder}") if name in file_names]
 
 
 def read_drops(spark: SparkSession, root: str, folders: Sequence[str], file_names: Collection[str]) -> Drops:
-    """The named files in the given folders. There must be one.
+    """The named files in the given folders, each in its detected dialect. There must be one.
 
-    Each file is parsed into a scratch table of its own. A damaged one then fails alone, and row
-    numbers stay the same however often a load reads them.
+    All files are read in one plan, and a large one by many tasks. If that fails they are read one
+    by one, so that a damaged file fails alone.
     """
     found = routed_files(spark, root, folders, file_names)
     if not found:
         raise FileNotFoundError(f"there is no routed file in {root}/{folders[-1]}")
+    root = Files(spark, root).qualified(root).rstrip("/")
+    for groups in ([found], [[file] for file in found]):
+        attempts = run_each(spark, lambda files: _read_together(spark, root, files), groups)
+        if len(groups) == len(found) or not failure_of(attempts[0]):
+            break
+    frames, errors = [_no_rows(spark)], {}
+    for files, attempt in zip(groups, attempts, strict=True):
+        errors |= dict.fromkeys(files, failure_of(attempt))
+        if not failure_of(attempt):
+            frames.append(attempt.result().rows)
+            errors |= attempt.result().errors
+    return Drops(union_all(frames), errors)
+
+
+def read_published(spark: SparkSession, root: str, headers: Mapping[File, Sequence[str]]) -> Drops:
+    """Files that this library has just written, whose headers and dialect are known and whose parts are small."""
 
-    def read(file: tuple[str, str]) -> tuple[str, list[str]]:
-        folder, name = file
-        rows, path = read_csv(spark, f"{root}/{folder}/{name}"), scratch_path(spark, "file")
+    def rows_of(folder: str, name: str) -> DataFrame:
+        header = headers[folder, name]
+        rows = read_csv(spark, f"{root}/{folder}/{name}", header).toDF(*column_names(spark, header))
         place = (f"{literal(folder)} AS folder", f"{literal(name)} AS file_name")
-        rows.selectExpr(*place, "monotonically_increasing_id() AS row_no", "*").write.parquet(path)
-        return path, rows.columns
-
-    layout = {"folder": "string", "file_name": "string", "row_no": "bigint"}
-    paths, errors = [], {}
-    for file, attempt in zip(found, run_each(spark, read, found), strict=True):
-        errors[file] = failure_of(attempt)
-        if not errors[file]:
-            path, columns = attempt.result()
-            paths.append(path)
-            layout |= dict.fromkeys(columns, "string")
-    rows = spark.read.schema(ddl(layout)).parquet(*paths) if paths else local_frame(spark, [], ddl(layout))
-    return Drops(rows, errors)
+        return rows.selectExpr(*place, "monotonically_increasing_id() AS row_no", "*")
+
+    frames = [attempt.result() for attempt in run_each(spark, lambda file: rows_of(*file), headers)]
+    return Drops(materialize(union_all([_no_rows(spark), *frames])), dict.fromkeys(headers))
+
+
+def _read_together(spark: SparkSession, root: str, files: list[File]) -> Drops:
+    """Parse files into one scratch table, so that row numbers stay the same however often a load reads them."""
+    detected = read_detected_csv(spark, [exact_path(f"{root}/{folder}/{name}") for folder, name in files])
+    within_root = f"substr(path, length({literal(root)}) + 2)"
+    parts = broadcast_if_small(
+        detected.records.where("raw_record != ''")
+        .groupBy("path")
+        .agg(*exprs("min(record_no) AS header_no", "min_by(raw_record, record_no) AS raw_header"))
+        .join(detected.files, "path")
+        .selectExpr("*", f"{csv.by_dialect(csv.cells, 'raw_header', detected.dialects)} AS header")
+        .selectExpr(
+            *("path", "header_no", "dialect", f"{as_column_names('header')} AS names"),
+            *(f"split_part({within_root}, '/', {depth}) AS {name}" for depth, name in enumerate(FILE, 1)),
+        )
+        .selectExpr("*", "min(header_no) OVER (PARTITION BY folder, file_name) AS first_no")
+    )
+    headers = metadata_rows(parts.select(*FILE, "names").distinct(), "headers in one load")
+    errors = dict.fromkeys(files, "it has no header") | {(folder, name): None for folder, name, _ in headers}
+    errors |= {(folder, name): "its header is malformed" for folder, name, names in headers if names is None}
+    columns = sorted({column for _, _, names in headers for column in names or ()})
+
+    readable = local_frame(spark, [file for file in files if not errors[file]], "folder string, file_name string")
+    positions = f"transform({strings(columns)}, name -> int(nullif(array_position(names, name), 0)) - 1) AS positions"
+    records = detected.records.join(broadcast_if_small(parts.join(readable, FILE).selectExpr("*", positions)), "path")
+    split = F.expr(csv.by_dialect(csv.cells, "raw_record", detected.dialects))
+    rows = with_costly_column(records.where("record_no > header_no AND raw_record != ''"), "own_cells", split)
+    cells = "transform(positions, at -> IF(at IS NULL OR own_cells IS NULL, NULL, coalesce(get(own_cells, at), '')))"
+    rows = with_costly_column(rows, "cells", F.expr(cells)).selectExpr(
+        *FILE,
+        "record_no - first_no AS row_no",
+        f"IF(own_cells IS NULL, raw_record, NULL) AS {MALFORMED}",
+        *(f"cells[{at}] AS {identifier(column)}" for at, column in enumerate(columns)),
+    )
+    return Drops(materialize(rows), errors)
+
+
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return local_frame(spark, [], "folder string, file_name string, row_no bigint")

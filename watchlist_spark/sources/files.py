@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.functions import csv
 from watchlist_spark.functions.sql import exprs
+from watchlist_spark.model import MALFORMED
 from watchlist_spark.operators.archives import PACKINGS, unpack_records
 from watchlist_spark.operators.catalog import with_resource
 from watchlist_spark.operators.frames import local_frame, metadata_rows, union_all
 from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.operators.records import RawLists
+from watchlist_spark.operators.uploads import Uploads
+from watchlist_spark.sources.detected_csv import read_detected_csv
 from watchlist_spark.sources.tables import SCHEMAS
 from watchlist_spark.sources.text_files import read_csv_records, read_lines
 from watchlist_spark.storage import Files, exact_path
@@ -32,25 +35,35 @@ def read_archives(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def read_uploads(spark: SparkSession, paths: list[str], encoding: str = "utf-8") -> DataFrame:
-    """CSV files of any layout, in path order. An empty file shows as one empty record."""
+def read_uploads(spark: SparkSession, paths: list[str], encoding: str = "utf-8") -> Uploads:
+    """CSV files of any layout and dialect, in path order. An empty file shows as one empty record.
+
+    The parts in a folder that Spark wrote, such as a unified file, are one file by the name of that folder.
+    """
     empty = _without_content(spark.read.format("binaryFile").load(paths, recursiveFileLookup=True))
-    return read_csv_records(spark, paths, None, encoding).union(empty.selectExpr("0L", "path", "''"))
+    detected = read_detected_csv(spark, paths, encoding)
+    records = detected.records.union(empty.selectExpr("0L", "path", "''"))
+    return Uploads(records, "regexp_replace(path, '/part-[0-9]{5}[^/]*$', '')", detected.files, detected.dialects)
 
 
 def read_statements(spark: SparkSession, paths: list[str], encoding: str = "utf-8") -> DataFrame:
-    """Statement CSV files with a header. Columns go by name; a malformed record has none."""
+    """Statement CSV files with a header. Columns go by name.
+
+    A malformed record has none of them, and its file and text in the column ``MALFORMED``.
+    """
     records = _under_headers(read_csv_records(spark, paths, ",", encoding)).selectExpr(
-        "record_no", "header", f"{csv.cells('raw_record')} AS cells"
+        "*", f"{csv.cells('raw_record')} AS cells"
     )
 
     def cell(name: str) -> str:
         return f"get(cells, int(array_position(header, '{name}')) - 1)"
 
+    is_sound = f"header IS NOT NULL AND {csv.is_well_formed('raw_record')}"
     return records.selectExpr(
         "record_no AS line_no",
         *(f"{cell(name)} AS {name}" for name in STATEMENT_TEXT_COLUMNS),
         *(f"try_cast({cell(name)} AS timestamp_ntz) AS {name}" for name in STATEMENT_TIME_COLUMNS),
+        f"IF({is_sound}, NULL, struct(path AS url, record_no, raw_record AS raw)) AS {MALFORMED}",
     )
 
 
@@ -85,12 +98,12 @@ def read_lists(entries: DataFrame, root: str, encoding: str = "utf-8") -> tuple[
         records = _under_headers(read_csv_records(spark, paths("csv"), ",", encoding))
         csv_records.append(with_url(records, "csv").select(*csv_records[0].columns))
     if found["packed"]:
-        records, unreadable = (
+        records, packed_files = (
             with_url(rows.withColumnsRenamed({"file_name": "path", "record_pos": "record_no"}), "packed")
-            for rows in unpack_records(read_archives(spark, *paths("packed")))
+            for rows in unpack_records(read_archives(spark, *paths("packed")), encoding)
         )
         csv_records.append(records.select(*csv_records[0].columns))
-        failures.update(metadata_rows(unreadable.select("url", "reason"), "lists"))
+        failures.update(metadata_rows(packed_files.select("url", "reason").dropna(), "lists"))
     if found["json"]:
         lines = with_url(read_lines(spark, paths("json"), encoding), "json")
         json_lines.append(lines.selectExpr("record_no", "url", "raw_record AS raw_line"))

@@ -5,23 +5,31 @@ quoted cells, and it gives neither record numbers nor the raw text. This reader
 blocks of lines, and afterwards rejoins the few lines that belong to one record.
 """
 
-from collections.abc import Callable
+import codecs
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions import csv
+from watchlist_spark.functions.csv import Dialect
 from watchlist_spark.functions.sql import exprs, literal
 from watchlist_spark.operators.frames import checkpoint_with_total
-from watchlist_spark.operators.joins import broadcast_if_small
-from watchlist_spark.storage import checkpoint, materialize
+from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
+from watchlist_spark.storage import FILE_PATH, checkpoint, materialize
+
+# Two quotes this far apart are taken for strays, and the lines between them stay records of their own.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 _BLOCK = ["path", "block"]
 
+# The bytes that are control codes in Latin-1. Windows-1252 has letters and signs for all but five.
+_CONTROL_BYTES = bytes(range(0x80, 0xA0))
+
 
 def read_lines(spark: SparkSession, paths: list[str], encoding: str = "utf-8") -> DataFrame:
-    """``record_no``, ``path`` and ``raw_record`` for each line, numbered by path and then file order."""
-    lines = materialize(_scan(spark, paths, encoding))
+    """``record_no``, ``path`` and ``raw_record`` for each line, without NULs, numbered by path and then file order."""
+    lines = materialize(_without_nuls(scan_lines(spark, paths, encoding)))
     numbered = lines.join(broadcast_if_small(_blocks(lines)), _BLOCK)
     return _as_records(numbered.selectExpr("*", "place + line_shift AS record_no"))
 
@@ -29,12 +37,49 @@ def read_lines(spark: SparkSession, paths: list[str], encoding: str = "utf-8") -
 def read_csv_records(
     spark: SparkSession, paths: list[str], separator: str | None = ",", encoding: str = "utf-8"
 ) -> DataFrame:
-    """Like ``read_lines``, but a record goes on over line breaks in quoted cells.
+    """Like ``read_lines``, but with the records of standard CSV.
+
+    With ``separator`` None, each file's is taken from its first line.
+    """
+    lines = _without_nuls(scan_lines(spark, paths, encoding))
+    if separator:
+        return as_csv_records(lines.withColumn("dialect", F.lit(separator)), [Dialect(separator)])
+    firsts = lines.where("block = 0").groupBy("path").agg(F.expr("min_by(text, place) AS text"))
+    separators = firsts.selectExpr("path", f"{csv.commonest_separator('text')} AS dialect")
+    return as_csv_records(lines.join(broadcast_if_small(separators), "path"), csv.STANDARD_DIALECTS)
+
+
+def scan_lines(spark: SparkSession, paths: list[str], encoding: str, line_end: str = "\n") -> DataFrame:
+    """Lines as ``text``, each with its ``path``, ``block``, ``line_end`` and rising ``place`` in the block."""
+    return spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).selectExpr(
+        f"{FILE_PATH} AS path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        f"{literal(line_end)} AS line_end",
+        f"{decoded('value', encoding)} AS text",
+    )
+
+
+def decoded(raw: str, encoding: str) -> str:
+    """A string of raw bytes as text. Bytes that aren't UTF-8 where they should be are dropped."""
+    name = codecs.lookup(encoding).name
+    if name == "utf-8":
+        return f"IF(is_valid_utf8({raw}), {raw}, replace(make_valid_utf8({raw}), {literal(chr(0xFFFD))}))"
+    if name not in ("iso8859-1", "cp1252"):
+        raise ValueError(f"files can be read as UTF-8, Latin-1 or Windows-1252, but not as {encoding}")
+    latin = f"decode(binary({raw}), 'iso-8859-1')"
+    if name == "iso8859-1":
+        return latin
+    letters = "".join(bytes([byte]).decode(name, "ignore") or chr(byte) for byte in _CONTROL_BYTES)
+    return f"translate({latin}, {literal(_CONTROL_BYTES.decode('latin-1'))}, {literal(letters)})"
 
-    A quote that never closes properly spoils only the line it opens in. With ``separator`` None,
-    each file's is taken from its first line.
+
+def as_csv_records(lines: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
+    """Numbered records from ``scan_lines`` with a ``dialect``. A record goes on over line breaks in quoted cells.
+
+    A quote that never closes properly spoils only the line it opens in.
     """
-    lines = materialize(_in_quotes_so_far(_with_quoting(_scan(spark, paths, encoding), separator), _BLOCK, "place"))
+    lines = materialize(_in_quotes_so_far(_with_quoting(lines, dialects), _BLOCK, "place"))
     blocks = _blocks(
         lines,
         "max_by(from_outside, place) AS from_outside",
@@ -44,8 +89,7 @@ def read_csv_records(
     blocks, open_lines = checkpoint_with_total(_in_quotes_so_far(blocks, ["path"], "block"), "open_lines")
     starts = blocks.selectExpr(*_BLOCK, "line_shift", "before_from_outside AS starts_inside")
     lines = lines.join(broadcast_if_small(starts), _BLOCK).selectExpr(
-        *_BLOCK,
-        "text",
+        *(*_BLOCK, "line_end", "text"),
         "place + line_shift AS record_no",
         "fits_inside AND IF(starts_inside, before_from_inside, before_from_outside) AS continues",
         "IF(starts_inside, from_inside, from_outside) AS is_open",
@@ -56,25 +100,24 @@ def read_csv_records(
     return whole.union(checkpoint(_rejoined(lines.where("continues OR is_open"))))
 
 
-def _with_quoting(lines: DataFrame, separator: str | None) -> DataFrame:
+def _without_nuls(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", F.expr("replace(text, chr(0))"))
+
+
+def _with_quoting(lines: DataFrame, dialects: Sequence[Dialect]) -> DataFrame:
     """Add whether a line ends in quotes if it starts outside and inside them, and if it can start inside."""
-    if separator is None:
-        firsts = lines.where("block = 0").groupBy("path").agg(F.expr("min_by(text, place) AS text"))
-        separators = firsts.selectExpr("path", f"{csv.commonest_separator('text')} AS separator")
-        lines = lines.join(broadcast_if_small(separators), "path")
 
-    def test(rule: Callable[[str, str], str], text: str) -> str:
-        return rule(text, separator) if separator else csv.with_separator(rule, text, "separator")
+    def from_inside(rule: Callable[[str, Dialect], str]) -> str:
+        """Reading a line from inside a quoted cell is the same as reading it after an opening quote."""
+        return csv.by_dialect(lambda line, own: rule(f"concat({literal(own.quote)}, {line})", own), "line", dialects)
 
-    # Reading a line from inside a quoted cell is the same as reading it after an opening quote.
-    reopened = """concat('"', line)"""
     return (
         lines.selectExpr("*", f"{_without_return('text')} AS line")
         .selectExpr(
-            *(*_BLOCK, "place", "text"),
-            f"{test(csv.ends_in_quotes, 'line')} AS from_outside",
-            f"{test(csv.ends_in_quotes, reopened)} AS stays",
-            f"{test(csv.is_well_formed, reopened)} AS closes",
+            *(*_BLOCK, "place", "line_end", "text"),
+            f"{csv.by_dialect(csv.ends_in_quotes, 'line', dialects)} AS from_outside",
+            f"{from_inside(csv.ends_in_quotes)} AS stays",
+            f"{from_inside(csv.is_well_formed)} AS closes",
         )
         .selectExpr(
             "* EXCEPT (stays, closes)",
@@ -84,20 +127,6 @@ def _with_quoting(lines: DataFrame, separator: str | None) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
-    """Lines without NULs and undecodable bytes. ``place`` counts up within a block of a file."""
-    if encoding.lower() == "utf-8":
-        text = f"IF(is_valid_utf8(value), value, replace(make_valid_utf8(value), {literal(chr(0xFFFD))}))"
-    else:
-        text = f"decode(binary(value), {literal(encoding)})"
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        f"replace({text}, chr(0)) AS text",
-    )
-
-
 def _blocks(lines: DataFrame, *extras: str) -> DataFrame:
     """One row per block, with the ``line_shift`` that turns its lines' places into line numbers."""
     blocks = lines.groupBy(*_BLOCK).agg(*exprs("count(*) AS line_count", "max(place) AS last_place", *extras))
@@ -144,14 +173,15 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
             "*", f"coalesce(max({opener}) OVER (PARTITION BY path, block ORDER BY record_no), carried) AS opener"
         )
     )
-    closed = pieces.where("NOT is_open").select("opener")
+    is_record = f"any(NOT is_open) AND sum(octet_length(text) + 1) <= {MAX_RECORD_BYTES} AS is_record"
+    closed = broadcast_if_small(pieces.groupBy("opener").agg(F.expr(is_record)).where("is_record"))
     joined = (
-        pieces.join(closed, "opener", "left_semi")
-        .groupBy("path", "opener")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(record_no, text))).text, '\\n') AS text"))
+        join_lookup(pieces, closed, ["opener"], "left_semi")
+        .groupBy("path", "opener", "line_end")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(record_no, text))).text, line_end) AS text"))
         .withColumnRenamed("opener", "record_no")
     )
-    return _as_records(joined).union(_as_records(pieces.join(closed, "opener", "left_anti")))
+    return _as_records(joined).union(_as_records(join_lookup(pieces, closed, ["opener"], "left_anti")))
 
 
 def _as_records(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.session import is_local
 
+# The file that a row of a scan comes from, spelt as ``Files.qualified`` spells it.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 
 class Files:
     """The file operations that DataFrames lack, on whichever file system holds ``path``."""
@@ -20,6 +23,7 @@ class Files:
     def __init__(self, spark: SparkSession | SparkContext, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -51,6 +55,13 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def head(self, path: str, size: int) -> bytes:
+        """A file's first bytes, unpacked as Spark's readers would."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
+        codec = codecs.getCodec(self._path(path))
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
     def write_text(self, path: str, text: str) -> None:
         """Create a file, which appears whole or not at all."""
         folder, _, name = path.rpartition("/")
@@ -90,12 +101,18 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """
     files = Files(spark, path)
     path = files.qualified(path)
-    parent, _, name = path.rpartition("/")
-    draft = f"{parent}/_drafts/{unique_name()}"
+    draft = f"{path.rpartition('/')[0]}/_drafts/{unique_name()}"
     yield draft
+    retire(spark, path)
+    files.rename(draft, path)
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Take an earlier output, if there is one, out of readers' sight. It is kept in ``_replaced`` beside its place."""
+    files = Files(spark, path)
+    parent, _, name = files.qualified(path).rpartition("/")
     if files.exists(path):
         files.rename(path, f"{parent}/_replaced/{name}.{unique_name()}")
-    files.rename(draft, path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
