@@ -3,21 +3,19 @@
 import gzip
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from tests.support import LOADED_AT, drop_rows, loaded, rows, save, write
-from watchlist_spark.plans.load_drops import (
-    LoadOptions,
-    commit_files,
-    load_files,
-    load_missed_drops,
-    load_newest_drop,
-    stage_files,
-)
+from watchlist_spark.operators.frames import METADATA_LIMIT
+from watchlist_spark.plans.drop_files import LoadOptions
+from watchlist_spark.plans.load_drops import commit_files, load_files, load_missed_drops, load_newest_drop, stage_files
 from watchlist_spark.plans.maintenance import compact_tables
 from watchlist_spark.plans.upsert_drop import upsert_drop
+from watchlist_spark.session import session_settings
 from watchlist_spark.sinks.warehouse import Warehouse
+from watchlist_spark.sources.drop_area import read_drops
 
 ROUTES = {"pep.csv": "watch_pep", "mayors.csv": "watch_pep", "wanted.csv": "watch_wanted", "cut.csv.gz": "watch_cut"}
 NOON = datetime(2025, 6, 30, 12)
@@ -85,9 +83,9 @@ def test_nightly_job_loads_the_newest_folder_and_isolates_failures(warehouse, tm
         **dict.fromkeys(["wanted.csv", "mayors.csv", "cut.csv.gz"], "failed"),
     }
     assert {name: warehouse.row_count(name) for name in warehouse.tables} == {"watch_pep": 2, "watch_wanted": 0}
-    assert rows(warehouse.read("watch_pep"), "replace(name, '\\r')", "entity_id", "folder_", "note", "note_2") == [
+    assert rows(warehouse.read("watch_pep"), "name", "entity_id", "folder_", "note", "note_2") == [
         ("Bo", None, None, None, None),
-        ('Lee, "A"\nAnn', "1", "f", "x", "y"),
+        ('Lee, "A"\r\nAnn', "1", "f", "x", "y"),
     ]
     assert warehouse.quarantine().count() == reports["wanted.csv"].error_count == 101
     (summary,) = (json.loads(path.read_text()) for path in (tmp_path / "warehouse/runs").glob("[0-9]*.json"))
@@ -96,6 +94,35 @@ def test_nightly_job_loads_the_newest_folder_and_isolates_failures(warehouse, tm
     ] == [["20250630"], 1, 3, 2]
 
 
+def test_an_unclosed_quote_costs_one_record_and_a_large_file_takes_many_tasks(spark, warehouse, tmp_path):
+    sound = "".join(f"id-{no},Person {no}\n" for no in range(500))
+    write(tmp_path / "drops/20250630/pep.csv", f'entity_id,name\na,"Ann\n{sound}')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.adaptive.enabled": False}):
+        assert len(read_drops(spark, str(tmp_path / "drops"), ["20250630"], ROUTES).rows.inputFiles()) > 3
+    assert counts(load_newest_drop(str(tmp_path / "drops"), ROUTES, warehouse)) == [("success", 500, 0, 1)]
+    assert rows(warehouse.quarantine(), "row_no", "reason", "raw") == [(1, "malformed", 'a,"Ann')]
+
+
+def test_drops_are_read_in_their_own_dialects_and_new_columns_may_be_typed(warehouse, tmp_path):
+    write(tmp_path / "drops/20250630/pep.csv", "name; votes; code\r'Lee; A''s'; 3; 1\rBo; 4000000000; x\r")
+    load_newest_drop(str(tmp_path / "drops"), ROUTES, warehouse, LoadOptions(infer_types=True))
+    assert rows(warehouse.read("watch_pep"), "name", "votes", "code") == [("Bo", 4 * 10**9, "x"), ("Lee; A's", 3, "1")]
+
+
+def test_a_correction_of_repeated_rows_is_noticed(spark, warehouse):
+    for ids, expected in (("kaa", ("success", 3, 0, 0)), ("kbb", ("success", 2, 1, 0))):
+        drop = drop_rows(spark, *({"entity_id": entity_id} for entity_id in ids))
+        assert counts(load_files(drop, ROUTES, warehouse, LoadOptions(once=True))) == [expected]
+
+
+def test_more_files_than_may_be_fetched_load_in_portions(spark, warehouse):
+    records = [{"folder": f"2025060{day}", "entity_id": key} for day in range(1, 6) for key in ("always", str(day))]
+    with session_settings(spark, {METADATA_LIMIT: 2}):
+        reports = load_files(drop_rows(spark, *records), ROUTES, warehouse, LoadOptions())
+    assert counts(reports) == [("success", 2, 0, 0), *[("success", 1, 1, 0)] * 4]
+    assert rows(warehouse.read("watch_pep"), "count(DISTINCT object_key)") == [(6,)]
+
+
 def test_nightly_job_needs_a_dated_folder_with_a_routed_file(warehouse, tmp_path):
     write(tmp_path / "drops/tmp/pep.csv", "name\nAnn\n")
     with pytest.raises(FileNotFoundError, match="no dated folder"):
@@ -181,6 +208,20 @@ def test_upsert_updates_inserts_and_can_be_repeated(spark, warehouse, tmp_path):
     assert rows(warehouse.quarantine(), "reason") == [("no_id",), ("unfit",)]
 
 
+def test_upsert_writes_only_the_segments_that_change(spark, warehouse):
+    for file_name, entity_id in (("pep.csv", "a"), ("pep.csv", "b"), ("wanted.csv", "c")):
+        load_files(drop_rows(spark, {"file_name": file_name, "entity_id": entity_id}), ROUTES, warehouse, LoadOptions())
+    (untouched, _), other_table = warehouse.segments("watch_pep"), warehouse.segments("watch_wanted")
+    before = set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet"))
+
+    drop = [{"entity_id": "a"}, {"entity_id": "b", "name": "New"}, {"file_name": "wanted.csv", "entity_id": "c"}]
+    upsert_drop(drop_rows(spark, *drop), ROUTES, warehouse)
+    assert (warehouse.segments("watch_pep")[0], warehouse.segments("watch_wanted")) == (untouched, other_table)
+    written = set(Path(warehouse.root.removeprefix("file:")).rglob("*.parquet")) - before
+    assert rows(spark.read.parquet(*map(str, written)), "entity_id") == [("b",)]
+    assert rows(warehouse.stacked(), "entity_id", "name") == [("a", None), ("b", "New"), ("c", None)]
+
+
 def test_compacting_twice_removes_nothing_more(spark, warehouse, tmp_path):
     copies = [
         {"entity_id": "a", "name": "1"},

@@ -1,13 +1,15 @@
 """What changes between editions: the full snapshots of one file in successive dated folders."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import exprs, names_where
+from watchlist_spark.functions.sql import exprs, identifier, names_where
 from watchlist_spark.functions.text import cleaned, each_trimmed
-from watchlist_spark.functions.values import stored_text
-from watchlist_spark.model import COMPARED_COLUMNS
-from watchlist_spark.operators.drops import FILE, IS_DATED
+from watchlist_spark.model import COMPARED_COLUMNS, ENTITY_LAYOUT, Layout
+from watchlist_spark.operators.conversion import has_unfit_cell, in_stored_form
+from watchlist_spark.operators.drops import FILE, IS_DATED, newest_drop
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import top_rows
 
@@ -83,39 +85,50 @@ def delisted(tables: DataFrame, rows: DataFrame, categories: DataFrame) -> DataF
     )
 
 
+def standing_rows(rows: DataFrame, categories: DataFrame, layout: Layout = ENTITY_LAYOUT) -> DataFrame:
+    """For each table and id in the newest drop, the row that an upsert goes by: the last fit one, in stored form.
+
+    An id that has only unfit rows, which an upsert quarantines, shows its last with ``is_unfit``.
+    """
+    routed = newest_drop(rows).join(categories.select("file_name", "table_name"), "file_name")
+    is_unfit = f"{has_unfit_cell(ENTITY_LAYOUT, rows.columns)} AS is_unfit"
+    stored = in_stored_form(routed, layout | {"entity_id": "string"}, "row_no", "table_name", is_unfit)
+    order = ["is_unfit", F.desc("row_no")]
+    return top_rows(stored.where("entity_id IS NOT NULL"), ["table_name", "entity_id"], order, 1).drop("rank")
+
+
+def content_checksum(columns: Iterable[str]) -> str:
+    """A 64-bit checksum of a stored row, which tells nulls from empty text and leaves out ``last_updated``."""
+    # Hashing passes over nulls, so each value goes with a flag for that.
+    compared = (identifier(name) for name in columns if name != "last_updated")
+    return f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in compared)})"
+
+
 def reconciliation(tables: DataFrame, rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per table, how far its ids and their content agree with the last editions of its files.
+    """For each table with ids in the newest drop, what an upsert of that drop would find.
 
-    An id is ``current`` if its newest loaded row holds what its last listed row would store,
-    ``outdated`` if not, and ``unloaded`` or ``delisted`` if only one side has it. Rows are compared
-    by a 64-bit checksum of their standard columns, so no text but the id is shuffled.
+    An id is ``current`` if all its loaded rows agree with its last fit row in the standard and typed
+    columns, and else ``outdated``. It is ``unloaded`` or ``delisted`` if only one side has it, and
+    ``unfit`` if none of its listed rows can be stored. After the upsert, none is outdated or unloaded.
     """
-    columns = f"array({', '.join(COMPARED_COLUMNS)})"
-    last_editions = editions(rows, categories).where("next_folder IS NULL")
-    listed = rows.join(last_editions, FILE).selectExpr(
-        "table_name", "row_no AS listed_as", f"{each_trimmed(columns, stored_text)} AS cells"
-    )
-    loaded = tables.join(last_editions, "table_name", "left_semi").selectExpr(
-        "table_name", "object_key AS loaded_as", f"{columns} AS cells"
+    entity, checksum = ["table_name", "entity_id"], content_checksum(ENTITY_LAYOUT)
+    listed = standing_rows(rows, categories).selectExpr(*entity, "is_unfit", f"{checksum} AS listed")
+    loaded = (
+        tables.where("entity_id IS NOT NULL")
+        .selectExpr(*entity, f"{checksum} AS loaded")
+        .groupBy(*entity)
+        .agg(*exprs("min(loaded) AS loaded", "min(loaded) = max(loaded) AS agree"))
     )
-    per_id = (
-        listed.unionByName(loaded, allowMissingColumns=True)
-        .selectExpr(
-            "* EXCEPT (cells)",
-            f"cells[{COMPARED_COLUMNS.index('entity_id')}] AS entity_id",
-            "xxhash64(to_json(cells)) AS checksum",
-        )
-        .groupBy("table_name", "entity_id")
-        .agg(*exprs("max_by(checksum, listed_as) AS listed", "max_by(checksum, loaded_as) AS loaded"))
+    state = """CASE WHEN is_unfit THEN 'unfit' WHEN listed IS NULL THEN 'delisted' WHEN loaded IS NULL THEN 'unloaded'
+                    WHEN agree AND loaded = listed THEN 'current' ELSE 'outdated' END AS state"""
+    states = ("current", "outdated", "unloaded", "delisted", "unfit")
+    return (
+        listed.join(loaded, entity, "full")
+        .selectExpr("table_name", state)
+        .groupBy("table_name")
+        .agg(*exprs(*(f"count_if(state = '{name}') AS {name}_ids" for name in states)))
+        .where("current_ids + outdated_ids + unloaded_ids + unfit_ids > 0")
     )
-    states = {
-        "current": "listed = loaded",
-        "outdated": "listed != loaded",
-        "unloaded": "loaded IS NULL",
-        "delisted": "listed IS NULL",
-    }
-    counts = (f"count_if(entity_id IS NOT NULL AND {test}) AS {state}_ids" for state, test in states.items())
-    return per_id.groupBy("table_name").agg(*exprs(*counts))
 
 
 def _listed(rows: DataFrame, chosen_editions: DataFrame, columns: tuple[str, ...] = ("name",)) -> DataFrame:

@@ -7,21 +7,22 @@ are, and then committed one by one.
 import logging
 import time
 from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from dataclasses import asdict, dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import one_of
-from watchlist_spark.model import LOAD_MODES, MAX_ERRORS, Layout
+from watchlist_spark.model import MAX_ERRORS
+from watchlist_spark.operators.frames import metadata_limit
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import ranked
 from watchlist_spark.plans import drop_files
-from watchlist_spark.plans.drop_files import DropFile, FileLoad, Routes, grouped
+from watchlist_spark.plans.drop_files import DropFile, FileLoad, LoadOptions, Routes, grouped
 from watchlist_spark.session import failure_of, run_each
-from watchlist_spark.sinks.warehouse import Change, Warehouse, Written, utc_now
-from watchlist_spark.sources.drop_area import dated_folders, read_drops, routed_files
+from watchlist_spark.sinks.warehouse import Change, Warehouse, Written
+from watchlist_spark.sources.drop_area import Drops, dated_folders, read_drops, routed_files
 
 log = logging.getLogger(__name__)
 
@@ -32,31 +33,6 @@ _ID = ["_table", "_id"]
 _BEFORE_ALL = -(2**63) + 1
 
 
-@dataclass(frozen=True)
-class LoadOptions:
-    """How files go into tables."""
-
-    mode: str = "incremental"
-    """``replace`` the table, ``append`` every row, or add only rows whose id is new (``incremental``)."""
-    run_time: datetime = field(default_factory=utc_now)
-    max_errors: int | None = None
-    """A file with more unfit rows than this is not loaded. Needs one folder at a time."""
-    new_table: Layout | None = None
-    """The data columns of tables that are created; by default they follow the file."""
-    once: bool = False
-    """Pass over files that were loaded before with the same content."""
-    first_only: bool = False
-    """Of the fit rows with one new id, insert only the first."""
-    keep_unfit: bool = False
-    """Load a row with an unfit cell, leaving that cell null, instead of quarantining it."""
-    dense_keys: bool = False
-    """Number each file's rows without gaps, at the price of a sort."""
-
-    def __post_init__(self):
-        if self.mode not in LOAD_MODES:
-            raise ValueError(f"unknown mode {self.mode!r}")
-
-
 @dataclass
 class StagedFile:
     """A file whose rows are written, and become visible when it is committed."""
@@ -85,13 +61,15 @@ def load_missed_drops(drop_root: str, routes: Routes, warehouse: Warehouse) -> l
 def load_folders(
     drop_root: str, folders: list[str], routes: Routes, warehouse: Warehouse, options: LoadOptions
 ) -> list[FileLoad]:
-    """Load the routed CSV files of the given dated folders, oldest first."""
-    drops = read_drops(warehouse.spark, drop_root, folders, routes)
-    expected = [
-        FileLoad(folder, name, routes[name], "failed" if error else "empty", error)
-        for (folder, name), error in drops.errors.items()
-    ]
-    return load_files(drops.rows, routes, warehouse, options, expected)
+    """Load the routed CSV files of the given dated folders, oldest first, as many at a time as may be fetched."""
+    reports = []
+    for some in batched(folders, max(metadata_limit(warehouse.spark) // max(len(routes), 1), 1)):
+        reports += load_read_drops(read_drops(warehouse.spark, drop_root, some, routes), routes, warehouse, options)
+    return reports
+
+
+def load_read_drops(drops: Drops, routes: Routes, warehouse: Warehouse, options: LoadOptions) -> list[FileLoad]:
+    return load_files(drops.rows, routes, warehouse, options, drop_files.expected_reports(drops, routes))
 
 
 def load_files(
@@ -104,19 +82,22 @@ def load_files(
     which there are no rows.
     """
     started = time.monotonic()
-    by_path = {f.report.path: f for f in [*map(StagedFile, expected), *stage_files(rows, routes, warehouse, options)]}
-    staged = [by_path[path] for path in sorted(by_path)]
-    if options.mode == "replace":
-        for of_table in grouped(staged, lambda file: file.report.table_name):
-            commit_files(warehouse, of_table, replace=True)
-            _note_sizes(of_table, warehouse)
-    else:
-        for of_folder in grouped(staged, lambda file: file.report.folder):
-            for file in of_folder:
-                commit_files(warehouse, [file])
-            _note_sizes(of_folder, warehouse)
+    unseen, reports, replaced = {report.path: StagedFile(report) for report in expected}, [], set()
+    for files in drop_files.inventories(rows, routes, warehouse.layout, options):
+        by_path = unseen | {file.report.path: file for file in _staged(rows, files, warehouse, options)}
+        staged, unseen = [by_path[path] for path in sorted(by_path)], {}
+        if options.mode == "replace":
+            for of_table in grouped(staged, lambda file: file.report.table_name):
+                commit_files(warehouse, of_table, replace=of_table[0].report.table_name not in replaced)
+                _note_sizes(of_table, warehouse)
+            replaced.update(file.report.table_name for file in files)
+        else:
+            for of_folder in grouped(staged, lambda file: file.report.folder):
+                for file in of_folder:
+                    commit_files(warehouse, [file])
+                _note_sizes(of_folder, warehouse)
+        reports += [file.report for file in staged]
 
-    reports = [file.report for file in staged]
     summary = {
         "folders": sorted({report.folder for report in reports}),
         "mode": options.mode,
@@ -132,25 +113,7 @@ def load_files(
 
 def stage_files(rows: DataFrame, routes: Routes, warehouse: Warehouse, options: LoadOptions) -> list[StagedFile]:
     """Write what each file would add to its table and to the quarantine. Nothing shows yet."""
-    files = drop_files.take_inventory(rows, routes, warehouse, options.new_table, options.mode == "replace")
-    loaded = [file for file in files if options.once and warehouse.receipt(file.report.path) == file.checksum]
-    for file in loaded:
-        file.report.status, file.report.skipped_count = "already_loaded", file.report.row_count
-    pending = [file for file in files if file.report.status == "success"]
-    if options.max_errors is not None and len({file.report.folder for file in pending}) > 1:
-        raise ValueError("with an error limit, load one folder at a time: a failed file changes what is new after it")
-    drop_files.reserve_keys(pending, warehouse.last_key, options.dense_keys)
-
-    def stage(group: list[DropFile]) -> None:
-        staging.write(_outcomes(rows, group, loaded, warehouse, options))
-
-    staging, groups = warehouse.staging(), drop_files.by_layout(pending)
-    for group, attempt in zip(groups, run_each(rows.sparkSession, stage, groups), strict=True):
-        if error := failure_of(attempt):
-            for file in group:
-                file.report.fail(error)
-    written = staging.finish()
-    return [_tallied(file, written, options.max_errors) for file in files]
+    return _staged(rows, drop_files.take_inventory(rows, routes, warehouse.layout, options), warehouse, options)
 
 
 def commit_files(
@@ -172,6 +135,27 @@ def commit_files(
         warehouse.commit(changes, receipts)
 
 
+def _staged(rows: DataFrame, files: list[DropFile], warehouse: Warehouse, options: LoadOptions) -> list[StagedFile]:
+    loaded = [file for file in files if options.once and warehouse.receipt(file.report.path) == file.checksum]
+    for file in loaded:
+        file.report.status, file.report.skipped_count = "already_loaded", file.report.row_count
+    pending = [file for file in files if file.report.status == "success"]
+    if options.max_errors is not None and len({file.report.folder for file in pending}) > 1:
+        raise ValueError("with an error limit, load one folder at a time: a failed file changes what is new after it")
+    drop_files.reserve_keys(pending, warehouse.last_key, options.dense_keys)
+
+    def stage(group: list[DropFile]) -> None:
+        staging.write(_outcomes(rows, group, loaded, warehouse, options))
+
+    staging, groups = warehouse.staging(), drop_files.by_layout(pending)
+    for group, attempt in zip(groups, run_each(rows.sparkSession, stage, groups), strict=True):
+        if error := failure_of(attempt):
+            for file in group:
+                file.report.fail(error)
+    written = staging.finish()
+    return [_tallied(file, written, options.max_errors) for file in files]
+
+
 def _note_sizes(files: list[StagedFile], warehouse: Warehouse) -> None:
     for file in files:
         file.report.table_rows = warehouse.row_count(file.report.table_name)
@@ -181,11 +165,11 @@ def _note_sizes(files: list[StagedFile], warehouse: Warehouse) -> None:
 def _outcomes(
     rows: DataFrame, files: list[DropFile], loaded: list[DropFile], warehouse: Warehouse, options: LoadOptions
 ) -> DataFrame:
-    """The rows of files of one layout that are ``inserted`` or an ``error``, ready for staging."""
+    """The rows of files of one layout that are ``inserted`` or an ``error``, and a copy for each ``nulled`` cell."""
     layout = files[0].layout
     incoming = drop_files.rows_of(rows, files)
     if options.keep_unfit:
-        incoming = incoming.withColumn("_unfit", F.lit(False))
+        incoming = drop_files.with_unfit_cells_apart(incoming, layout)
     if options.mode == "incremental":
         known = _known_ids(incoming, files, loaded, warehouse, options)
         is_wanted = f"_since IS NULL OR _since >= {_turn(options)}" + (" OR _unfit" if options.first_only else "")
@@ -194,14 +178,13 @@ def _outcomes(
     if options.dense_keys:
         incoming = ranked(incoming, ["_part", "_unfit"], ["row_no"], "_rank")
         incoming = incoming.withColumn("_key", F.expr("_keys_after + _rank"))
-    return drop_files.as_table_rows(
-        incoming,
-        layout,
-        options.run_time,
-        "IF(_unfit, 'unfit', NULL) AS _reason",
-        f"IF(_unfit, {drop_files.raw_row(rows.columns)}, NULL) AS _raw",
-        "IF(_unfit, 'error', 'inserted') AS _outcome",
-    )
+    verdict = [*drop_files.rejection(rows.columns), "IF(_unfit, 'error', 'inserted') AS _outcome"]
+    if not options.keep_unfit:
+        return drop_files.as_table_rows(incoming, layout, options.run_time, *verdict)
+    notes = "transform(_nulled, cell -> struct('unfit_cell' AS _reason, cell AS _raw, 'nulled' AS _outcome))"
+    copies = f"array_prepend({notes}, struct({', '.join(verdict)})) AS _copies"
+    stored = drop_files.as_table_rows(incoming, layout, options.run_time, copies)
+    return stored.selectExpr("* EXCEPT (_copies)", "inline(_copies)")
 
 
 def _turn(options: LoadOptions) -> str:
@@ -241,9 +224,7 @@ def _tallied(file: DropFile, written: Written, max_errors: int | None) -> Staged
     report = file.report
     if report.status != "success":
         return StagedFile(report)
-    report.inserted_count, report.error_count = written.count(file.part, "inserted"), written.count(file.part, "error")
-    report.skipped_count = report.row_count - report.inserted_count - report.error_count
-    if max_errors is not None and report.error_count > max_errors:
-        report.fail(f"more than {max_errors} unfit rows")
+    report.tally(written.count(file.part, "inserted"), written.count(file.part, "error"), max_errors)
+    report.nulled_count = written.count(file.part, "nulled")
     rows = Change(report.table_name, file.layout, written.segments(file.part, "inserted", load=report.path))
     return StagedFile(report, file.checksum, rows, written.quarantined(file.part))

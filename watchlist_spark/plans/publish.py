@@ -15,6 +15,7 @@ from watchlist_spark.operators.records import RawLists, entities_among
 from watchlist_spark.plans.extract import column_orders, quarantine_malformed, stored_records
 from watchlist_spark.session import failure_of, run_each, run_together
 from watchlist_spark.sinks.csv_files import write_csv
+from watchlist_spark.storage import retire
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,7 @@ class CategoryFile:
     file_path: str | None = None
     entity_count: int = 0
     field_names: list[str] = field(default_factory=list, repr=False)
+    header: list[str] = field(default_factory=list, repr=False)
     error: str | None = None
 
 
@@ -46,7 +48,8 @@ def publish_drop(
     """Extract every category to ``<drop_root>/<YYYYMMDD>/<file_name>``, by default for today.
 
     Each list is parsed once, however many categories it serves. A category that fails or has no
-    entities gets no file and doesn't stop the others. A rerun replaces that date's files only.
+    entities gets no file and doesn't stop the others. A rerun replaces that date's files only, and
+    retires the file of a category that has become empty.
     ``with_origin`` adds columns that name each row's catalog entry and record.
     """
     spark, folder = categories.sparkSession, f"{run_date or date.today():%Y%m%d}"
@@ -63,15 +66,17 @@ def publish_drop(
     )
 
     def publish(file: CategoryFile) -> None:
+        if "/" in file.file_name or not file.file_name.strip("."):
+            raise ValueError(f"{file.file_name!r} is not a file name")
         columns = headers.get((file.category,))
         if not columns:
+            retire(spark, f"{drop_root}/{folder}/{file.file_name}")
             raise ValueError(NO_ENTITIES)
-        if "/" in file.file_name or not file.file_name.strip("."):
-            raise ValueError(f"{file.file_name!r} is not a file name")
         origin = [f"{name.lstrip('_')} AS {name}" for name in ORIGIN_COLUMNS] if with_origin else []
         rows = entities.where(F.col("category") == file.category).selectExpr(*entity_columns(columns), *origin)
         file.entity_count = write_csv(rows, f"{drop_root}/{folder}/{file.file_name}")
-        file.status, file.file_path, file.field_names = "success", f"{folder}/{file.file_name}", sorted(columns)
+        file.status, file.file_path = "success", f"{folder}/{file.file_name}"
+        file.field_names, file.header = sorted(columns), rows.columns
 
     files = [CategoryFile(*row) for row in sorted(configured)]
     for file, attempt in zip(files, run_each(spark, publish, files), strict=True):

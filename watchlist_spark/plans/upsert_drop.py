@@ -6,14 +6,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import choose, identifier, timestamp
+from watchlist_spark.functions.sql import choose, exprs, identifier, timestamp
 from watchlist_spark.model import CATEGORY_LAYOUT, ENTITY_LAYOUT
+from watchlist_spark.operators.editions import content_checksum
 from watchlist_spark.operators.frames import union_all
-from watchlist_spark.operators.joins import join_lookup
+from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.plans import drop_files
-from watchlist_spark.plans.drop_files import DropFile, Routes
-from watchlist_spark.sinks.warehouse import Change, Warehouse, utc_now
+from watchlist_spark.plans.drop_files import DropFile, LoadOptions, Routes
+from watchlist_spark.sinks.warehouse import ORIGIN, Change, Segment, Warehouse, utc_now
 from watchlist_spark.sources.drop_area import dated_folders, read_drops
 from watchlist_spark.storage import checkpoint
 
@@ -37,19 +38,22 @@ def upsert_drop(
 ) -> dict[str, dict[str, int]]:
     """Merge the routed files among ``rows``; return the rows per table and outcome.
 
-    The last fit row of each id counts. Unfit rows and rows without an id are quarantined. Each
-    stored row tells its outcome in the lineage column ``_change``. All tables change in one commit,
-    and one that the drop doesn't change is left as it is.
+    The last fit row of each id counts. Unfit rows and rows without an id are quarantined. What has
+    changed is found from ids and checksums alone, and only the segments that hold an outdated row are
+    written again. Each written row tells its outcome in the lineage column ``_change``. All tables
+    change in one commit.
     """
-    files = drop_files.take_inventory(rows, routes, warehouse, CATEGORY_LAYOUT)
+    files = drop_files.take_inventory(rows, routes, warehouse.layout, LoadOptions(new_table=CATEGORY_LAYOUT))
     tables = {file.report.table_name: file.layout for file in files}
     for file in files:
         file.part = list(tables).index(file.report.table_name)
     drop_files.reserve_keys(files, warehouse.last_key)
 
-    staging, run_time = warehouse.staging(), run_time or utc_now()
+    staging, run_time, rewritten = warehouse.staging(), run_time or utc_now(), {}
     for group in drop_files.by_layout(files):
-        staging.write(_merged(rows, group, warehouse, run_time))
+        merged, segments = _merged(rows, group, warehouse, run_time)
+        staging.write(merged)
+        rewritten |= segments
     written = staging.finish()
 
     receipts = {f"upsert {file.report.path}": file.checksum for file in files}
@@ -57,41 +61,56 @@ def upsert_drop(
     changes, counts = [written.quarantined(part) for part in sorted(unseen)], {}
     for part, (table, layout) in enumerate(tables.items()):
         counts[table] = {outcome: written.count(part, outcome) for outcome in (*OUTCOMES, "error")}
-        if counts[table]["updated"] or counts[table]["inserted"]:
-            changes.append(Change(table, layout, written.segments(part, *OUTCOMES), replace=True))
+        counts[table]["kept"] = warehouse.row_count(table) - counts[table]["updated"]
+        if segments := written.segments(part, *OUTCOMES):
+            changes.append(Change(table, layout, segments, superseded={old.path for old in rewritten[table]}))
     warehouse.commit(changes, receipts)
     log.info("merged %s", counts)
     return counts
 
 
-def _merged(rows: DataFrame, files: list[DropFile], warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """The new content of the tables of files with one layout, and the rejected rows."""
-    layout = files[0].layout
+def _merged(
+    rows: DataFrame, files: list[DropFile], warehouse: Warehouse, run_time: datetime
+) -> tuple[DataFrame, dict[str, list[Segment]]]:
+    """For the tables of files with one layout: the rows to write, and the segments that they take the place of."""
+    layout, parts = files[0].layout, {file.report.table_name: file.part for file in files}
+    taken = [name for name in ENTITY_LAYOUT if name in layout]
     incoming = drop_files.rows_of(rows, files)
     rejected = incoming.where("_unfit OR _id IS NULL").selectExpr(
-        *drop_files.LINEAGE_COLUMNS,
-        "IF(_unfit, 'unfit', 'no_id') AS _reason",
-        f"{drop_files.raw_row(rows.columns)} AS _raw",
-        "'error' AS _change",
+        *drop_files.LINEAGE_COLUMNS, *drop_files.rejection(rows.columns, "'no_id'"), "'error' AS _change"
     )
     last_rows = top_rows(incoming.where("NOT _unfit AND _id IS NOT NULL"), _ID, [F.desc("row_no")], 1, "_rank")
     latest = checkpoint(drop_files.as_table_rows(last_rows, layout, run_time, "_id"))
 
-    parts = {file.report.table_name: file.part for file in files}
-    old = warehouse.stacked(parts, layout | {"_source": "string", "_row": "bigint"}).selectExpr(
-        "* EXCEPT (table_name)", "table_name AS _table", "entity_id AS _id", f"{choose('table_name', parts)} AS _part"
+    segments = {table: warehouse.segments(table) for table in parts}
+    checksum = content_checksum(taken)
+    held = (
+        warehouse.scan(segments, layout, with_segment=True)
+        .where("entity_id IS NOT NULL")
+        .groupBy(*exprs("entity_id AS _id", "_table"))
+        .agg(F.expr(f"collect_set(struct({checksum} AS checksum, _segment AS path)) AS _versions"))
+    )
+    outdated_in = f"filter(_versions, version -> version.checksum != {checksum}).path AS _outdated_in"
+    news = broadcast_if_small(
+        latest.join(held, _ID, "left")
+        .selectExpr("* EXCEPT (_versions)", outdated_in)
+        .where("_outdated_in IS NULL OR size(_outdated_in) > 0")
     )
-    inserted = latest.join(old.select(*_ID).distinct(), _ID, "left_anti").selectExpr("*", "'inserted' AS _change")
+    places = set(news.selectExpr("_table", "explode(_outdated_in)").distinct().collect())
+    rewritten = {table: [old for old in segments[table] if (table, old.path) in places] for table in parts}
 
-    taken = [name for name in ENTITY_LAYOUT if name in layout]
+    inserted = news.where("_outdated_in IS NULL").selectExpr("* EXCEPT (_outdated_in)", "'inserted' AS _change")
+    old = warehouse.scan(rewritten, layout | ORIGIN).selectExpr(
+        "*", "entity_id AS _id", f"{choose('_table', parts)} AS _part"
+    )
     same = " AND ".join(f"{name} <=> _new.{name}" for name in taken if name != "last_updated")
-    updates = {name: f"_new.{name}" for name in (*taken, "_source", "_row")} | {"updated_at": timestamp(run_time)}
+    updates = {name: f"_new.{name}" for name in (*taken, *ORIGIN)} | {"updated_at": timestamp(run_time)}
     revised = (
-        join_lookup(old, latest.selectExpr(*_ID, "struct(*) AS _new"), _ID, "left")
+        old.join(news.where("_outdated_in IS NOT NULL").selectExpr(*_ID, "struct(*) AS _new"), _ID, "left")
         .selectExpr("*", f"_new IS NOT NULL AND NOT ({same}) AS _differs")
         .selectExpr(
             *(f"IF(_differs, {updates[c]}, {c}) AS {c}" if c in updates else identifier(c) for c in old.columns),
             "IF(_differs, 'updated', 'kept') AS _change",
         )
     )
-    return union_all([revised, inserted, rejected]).selectExpr("* EXCEPT (_id)", "_change AS _outcome")
+    return union_all([revised, inserted, rejected]).selectExpr("* EXCEPT (_id)", "_change AS _outcome"), rewritten

@@ -11,12 +11,13 @@ from watchlist_spark.model import with_system_columns
 from watchlist_spark.operators.conversion import in_stored_form
 from watchlist_spark.operators.frames import evaluate
 from watchlist_spark.operators.records import RawLists
-from watchlist_spark.plans.drop_files import FileLoad, read_routes
+from watchlist_spark.plans.drop_files import FileLoad, LoadOptions, read_routes
 from watchlist_spark.plans.extract import Extraction
-from watchlist_spark.plans.load_drops import LoadOptions, load_newest_drop
+from watchlist_spark.plans.load_drops import load_read_drops
 from watchlist_spark.plans.publish import CategoryFile, publish_drop
 from watchlist_spark.sinks.warehouse import Change, Warehouse, audit_columns, utc_now
 from watchlist_spark.sources.csv_files import column_names, read_csv
+from watchlist_spark.sources.drop_area import read_published
 
 
 def load_extraction(extraction: Extraction, warehouse: Warehouse, run_time: datetime | None = None) -> str:
@@ -49,13 +50,15 @@ def run_nightly(
     warehouse: Warehouse,
     options: LoadOptions | None = None,
 ) -> tuple[list[CategoryFile], list[FileLoad]]:
-    """Publish tonight's drop, then load the new entities of the newest drop into the category tables.
+    """Publish tonight's drop, then load the new entities of just the files written into the category tables.
 
     A publisher's free-text field may share its name with a typed column. That must not keep an
-    entity off the list, so such a cell is left null and its row is loaded.
+    entity off the list, so its row is loaded with that cell null. The cell is counted and quarantined.
     """
     options = replace(options or LoadOptions(once=True), keep_unfit=True)
     published = publish_drop(categories, catalog, lists, drop_root, options.run_time.date(), with_origin=True)
-    if all(file.status == "failed" for file in published):
+    written = {tuple(file.file_path.split("/")): file.header for file in published if file.file_path}
+    if not written:
         return published, []
-    return published, load_newest_drop(drop_root, read_routes(categories), warehouse, options)
+    drops = read_published(warehouse.spark, drop_root, written)
+    return published, load_read_drops(drops, read_routes(categories), warehouse, options)

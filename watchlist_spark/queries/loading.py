@@ -7,8 +7,8 @@ from watchlist_spark.model import CATEGORY_LAYOUT, DROP_LAYOUT, MAX_ERRORS, Layo
 from watchlist_spark.operators.drops import newest_drop
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.operators.reports import id_counts
-from watchlist_spark.plans.drop_files import Routes, read_routes
-from watchlist_spark.plans.load_drops import LoadOptions, commit_files, load_files, stage_files
+from watchlist_spark.plans.drop_files import LoadOptions, Routes, read_routes
+from watchlist_spark.plans.load_drops import commit_files, load_files, stage_files
 from watchlist_spark.plans.upsert_drop import upsert_drop
 from watchlist_spark.queries.inputs import RUN_TIME, all_succeeded, empty_warehouse, loaded_warehouse, report_frame
 from watchlist_spark.session import run_together

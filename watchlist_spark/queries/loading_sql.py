@@ -9,7 +9,7 @@ def stored_columns(layout: dict[str, str]) -> str:
 
 
 # The newest drop's routed rows. key_no is a row's place in the range of keys that the load takes.
-_TONIGHT = f"""
+TONIGHT = f"""
 newest AS (SELECT * FROM ({ROUTED_ROWS}) WHERE folder = (SELECT max(folder) FROM drop_rows WHERE {IS_DATED})),
 tonight AS (
     SELECT n.*, row_no + shift AS key_no,
@@ -19,9 +19,9 @@ tonight AS (
         FROM newest GROUP BY file_name) USING (file_name))"""
 
 _NEW_KEY = "key_no + (SELECT coalesce(max(object_key), 0) FROM loaded_entities)"
-_AUDIT = f"{RUN_TIME} AS created_at, {RUN_TIME} AS updated_at"
+AUDIT = f"{RUN_TIME} AS created_at, {RUN_TIME} AS updated_at"
 
-LOAD_LATEST_DROP = f"""WITH {_TONIGHT}
+LOAD_LATEST_DROP = f"""WITH {TONIGHT}
 SELECT file_name, folder, table_name, CASE WHEN errors > 100 THEN 'failed' ELSE 'success' END AS status,
     table_name NOT IN (SELECT table_name FROM loaded_entities) AS table_created, total AS row_count,
     CASE WHEN errors > 100 THEN 0 ELSE total - skipped - errors END AS inserted_count,
@@ -29,15 +29,15 @@ SELECT file_name, folder, table_name, CASE WHEN errors > 100 THEN 'failed' ELSE
 FROM (SELECT file_name, folder, table_name, count(*) AS total, count(*) FILTER (known) AS skipped,
         count(*) FILTER (unfit AND NOT known) AS errors FROM tonight GROUP BY ALL)"""
 
-LOAD_FULL_REPLACE = f"""WITH {_TONIGHT}
-SELECT row_no, table_name, key_no AS object_key, {stored_columns(DROP_LAYOUT)}, {_AUDIT}
+LOAD_FULL_REPLACE = f"""WITH {TONIGHT}
+SELECT row_no, table_name, key_no AS object_key, {stored_columns(DROP_LAYOUT)}, {AUDIT}
 FROM tonight r WHERE NOT unfit"""
 
-LOAD_INCREMENTAL = f"""WITH {_TONIGHT}
-SELECT row_no, table_name, {_NEW_KEY} AS object_key, {stored_columns(ENTITY_LAYOUT)}, NULL::INT AS review_tier, {_AUDIT}
+LOAD_INCREMENTAL = f"""WITH {TONIGHT}
+SELECT row_no, table_name, {_NEW_KEY} AS object_key, {stored_columns(ENTITY_LAYOUT)}, NULL::INT AS review_tier, {AUDIT}
 FROM tonight r WHERE NOT unfit AND NOT known"""
 
-LOAD_APPEND = f"""WITH {_TONIGHT},
+LOAD_APPEND = f"""WITH {TONIGHT},
 everything AS (
     SELECT table_name, entity_id, 'old' AS kind FROM loaded_entities
     UNION ALL SELECT table_name, CASE WHEN NOT unfit THEN id END, CASE WHEN unfit THEN 'error' ELSE 'new' END
@@ -48,7 +48,7 @@ SELECT table_name, count(*) FILTER (kind = 'old') AS rows_before, count(*) FILTE
     count(*) FILTER (kind != 'error' AND entity_id IS NULL) AS null_id_rows
 FROM (SELECT *, count(*) OVER (PARTITION BY table_name, entity_id) AS copies FROM everything) GROUP BY table_name"""
 
-LOAD_RESTART_AFTER_STOP = f"""WITH {_TONIGHT}
+LOAD_RESTART_AFTER_STOP = f"""WITH {TONIGHT}
 SELECT table_name, count(*) AS row_count, count(*) FILTER (is_new) AS new_rows,
     count(DISTINCT entity_id) AS distinct_ids, count(*) - count(entity_id) AS null_id_rows, count(*) AS distinct_keys
 FROM (SELECT table_name, entity_id, false AS is_new FROM loaded_entities
@@ -69,7 +69,7 @@ SELECT *, sum(inserted_count) OVER (PARTITION BY table_name ORDER BY folder)::BI
     + (SELECT count(*) FROM loaded_entities l WHERE l.table_name = files.table_name) AS table_rows
 FROM files"""
 
-UPSERT_LATEST_DROP = f"""WITH {_TONIGHT},
+UPSERT_LATEST_DROP = f"""WITH {TONIGHT},
 incoming AS (
     SELECT row_no, table_name, {_NEW_KEY} AS object_key, {stored_columns(ENTITY_LAYOUT)}
     FROM tonight r WHERE NOT unfit AND id IS NOT NULL QUALIFY row_no = max(row_no) OVER (PARTITION BY table_name, id)),
@@ -82,5 +82,5 @@ SELECT outcome, coalesce(row_no, object_key) AS ref_no, table_name, object_key,
 FROM (
     SELECT 'updated' AS outcome, * FROM updated
     UNION ALL BY NAME SELECT 'kept' AS outcome, * FROM loaded_entities ANTI JOIN updated USING (object_key)
-    UNION ALL BY NAME SELECT 'inserted' AS outcome, *, {_AUDIT}
+    UNION ALL BY NAME SELECT 'inserted' AS outcome, *, {AUDIT}
         FROM incoming ANTI JOIN loaded_entities USING (table_name, entity_id))"""

@@ -1,16 +1,22 @@
 """Compacting the loaded tables, and copying them to files, a lookup store and a database."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlist_spark.model import CATEGORY_LAYOUT, MAX_ERRORS
+from watchlist_spark.operators.drops import newest_drop
 from watchlist_spark.operators.frames import union_all
+from watchlist_spark.plans.drop_files import LoadOptions, read_routes
+from watchlist_spark.plans.load_database import load_files_into
 from watchlist_spark.plans.maintenance import compact_tables, export_tables
-from watchlist_spark.queries.inputs import loaded_warehouse
+from watchlist_spark.queries.inputs import RUN_TIME, all_succeeded, loaded_warehouse
 from watchlist_spark.session import run_together
 from watchlist_spark.sinks.database import DEFAULT_BATCH_SIZE, Database
 from watchlist_spark.sinks.lookup_store import INDEXED_COLUMNS, look_up, write_lookup_store
 from watchlist_spark.sources.tables import read_table
-from watchlist_spark.storage import checkpoint, scratch_folder, scratch_path
+from watchlist_spark.storage import checkpoint, scratch_path
 
 DATABASE_URL = "spark.watchlist.jdbcUrl"
 
@@ -44,11 +50,35 @@ def load_database_batches(spark: SparkSession, data_dir: str, batch_size: int =
     The database is the one at the JDBC url in the setting ``spark.watchlist.jdbcUrl``. A local
     session may do without, and then uses an embedded one.
     """
+    database, tables = _database(spark, batch_size), read_table(spark, data_dir, "loaded_entities")
+    return _read_back(database, database.load_tables(tables), tables)
+
+
+def load_database_incremental(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Add the newest drop's rows with a new id to a database that holds the loaded tables, and return its tables.
+
+    The database is chosen as for ``load_database_batches``.
+    """
+    database, tables = _database(spark, batch_size), read_table(spark, data_dir, "loaded_entities")
+    held, rows, routes = run_together(
+        spark,
+        lambda: database.load_tables(tables),
+        lambda: newest_drop(read_table(spark, data_dir, "drop_rows")),
+        lambda: read_routes(read_table(spark, data_dir, "list_categories")),
+    )
+    options = LoadOptions("incremental", RUN_TIME, MAX_ERRORS, CATEGORY_LAYOUT)
+    reports = load_files_into(database, rows, routes, scratch_path(spark, "quarantine"), options)
+    all_succeeded([report for report in reports if report.error_count <= MAX_ERRORS])
+    return _read_back(database, {*held, *(report.table_name for report in reports if not report.error)}, tables)
+
+
+def _database(spark: SparkSession, batch_size: int) -> Database:
     if url := spark.conf.get(DATABASE_URL, None):
-        database = Database(spark, url, batch_size=batch_size)
-    else:
-        database = Database.embedded(spark, f"{scratch_folder(spark)}/database", batch_size)
-    tables = read_table(spark, data_dir, "loaded_entities")
-    stored = (database.read(name).withColumn("table_name", F.lit(name)) for name in database.load_tables(tables))
-    # A later load replaces these tables, so the rows are taken out of the database now.
-    return checkpoint(union_all([tables.where("false"), *stored]))
+        return Database(spark, url, batch_size=batch_size)
+    return Database.embedded(spark, scratch_path(spark, "database"), batch_size)
+
+
+def _read_back(database: Database, names: Iterable[str], like: DataFrame) -> DataFrame:
+    stored = (database.read(name).withColumn("table_name", F.lit(name)) for name in sorted(names))
+    # A later load may change these tables, so the rows are taken out of the database now.
+    return checkpoint(union_all([like.where("false"), *stored]))

@@ -1,6 +1,7 @@
 """What compacting and copying the loaded tables must give, in DuckDB SQL."""
 
-from watchlist_spark.model import COMPARED_COLUMNS, STANDARD_COLUMNS
+from watchlist_spark.model import COMPARED_COLUMNS, ENTITY_LAYOUT, STANDARD_COLUMNS
+from watchlist_spark.queries.loading_sql import AUDIT, TONIGHT, stored_columns
 from watchlist_spark.queries.sql_terms import each
 
 COMPACT_LOADED_TABLES = f"""
@@ -21,3 +22,12 @@ LOOKUP_LAYOUT = each(
 )
 
 LOAD_DATABASE_BATCHES = "SELECT * FROM loaded_entities"
+
+LOAD_DATABASE_INCREMENTAL = f"""WITH {TONIGHT},
+sound AS (FROM tonight WHERE NOT known QUALIFY count_if(unfit) OVER (PARTITION BY file_name) <= 100)
+SELECT * FROM loaded_entities
+UNION ALL BY NAME
+SELECT table_name, {stored_columns(ENTITY_LAYOUT)}, {AUDIT},
+    row_number() OVER (PARTITION BY table_name ORDER BY row_no)
+        + (SELECT coalesce(max(object_key), 0) FROM loaded_entities l WHERE l.table_name = r.table_name) AS object_key
+FROM sound r WHERE NOT unfit"""

@@ -7,8 +7,8 @@ from watchlist_spark.model import ORIGIN_COLUMNS, STANDARD_COLUMNS, STANDARD_LAY
 from watchlist_spark.operators.catalog import category_entries
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.operators.reports import type_and_country_counts
+from watchlist_spark.plans.drop_files import LoadOptions
 from watchlist_spark.plans.extract import Extraction, extract_lists, extract_statements
-from watchlist_spark.plans.load_drops import LoadOptions
 from watchlist_spark.plans.publish import NO_ENTITIES
 from watchlist_spark.plans.workflows import load_extraction, run_nightly
 from watchlist_spark.queries.inputs import (

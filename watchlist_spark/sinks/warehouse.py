@@ -18,16 +18,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import ddl, exprs, timestamp
+from watchlist_spark.functions.sql import ddl, exprs, literal, timestamp
 from watchlist_spark.model import STANDARD_COLUMNS, Layout
 from watchlist_spark.operators.frames import local_frame, metadata_rows, union_all
-from watchlist_spark.storage import Files, unique_name
+from watchlist_spark.storage import FILE_PATH, Files, unique_name
 
 QUARANTINE = "_quarantine"
 
+_FOLDER_OF_FILE = f"regexp_replace({FILE_PATH}, '/[^/]*$', '')"
+
 # Beside its table's columns, a stored row says which table it is for and where it came from.
-LINEAGE: Layout = {"_table": "string", "_source": "string", "_row": "bigint"}
+ORIGIN: Layout = {"_source": "string", "_row": "bigint"}
+LINEAGE: Layout = {"_table": "string"} | ORIGIN
 QUARANTINE_LAYOUT: Layout = LINEAGE | {"_reason": "string", "_raw": "string"}
+QUARANTINE_COLUMNS = ("table_name", "source", "row_no", "reason", "raw")
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,8 @@ class Change:
     layout: Layout
     segments: list[Segment] = field(default_factory=list)
     replace: bool = False
+    superseded: Collection[str] = ()
+    """The paths of segments that these take the place of, where the rest of the table stays."""
 
 
 def utc_now() -> datetime:
@@ -106,7 +112,7 @@ class Warehouse:
         columns = columns or self.layout(table)
         if columns is None:
             raise LookupError(f"there is no table {table!r} in {self.root}")
-        return self._scan({table: self.segments(table)}, columns).drop("_table")
+        return self.scan({table: self.segments(table)}, columns).drop("_table")
 
     def stacked(
         self, tables: Iterable[str] | None = None, columns: Layout | None = None, without_loads: Collection[str] = ()
@@ -119,12 +125,31 @@ class Warehouse:
         if columns is None:
             columns = {name: kind for table in tables for name, kind in (self.layout(table) or {}).items()}
         segments = {table: [s for s in self.segments(table) if s.load not in without_loads] for table in tables}
-        return self._scan(segments, columns).withColumnRenamed("_table", "table_name")
+        return self.scan(segments, columns).withColumnRenamed("_table", "table_name")
+
+    def scan(self, segments: dict[str, list[Segment]], columns: Layout, with_segment: bool = False) -> DataFrame:
+        """The rows of chosen segments, each with its ``_table``, and on request the path of its ``_segment``."""
+        schema = ddl({"_table": "string"} | columns)
+        own, shared = [], {}
+        for table, table_segments in segments.items():
+            for segment in table_segments:
+                if segment.is_shared:
+                    shared.setdefault(segment.path, []).append(table)
+                else:
+                    own.append(segment.path)
+        scans = {_FOLDER_OF_FILE: self.spark.read.schema(schema).parquet(*own)} if own else {}
+        for path, owners in shared.items():
+            rows = self.spark.read.schema(ddl({"table_name": "string"} | columns)).parquet(path)
+            scans[literal(path)] = rows.where(F.col("table_name").isin(owners)).toDF("_table", *rows.columns[1:])
+        scans = scans or {"''": local_frame(self.spark, [], schema)}
+        if with_segment:
+            return union_all(rows.selectExpr("*", f"{path} AS _segment") for path, rows in scans.items())
+        return union_all(scans.values())
 
     def quarantine(self) -> DataFrame:
         """The rows that loads have set aside, as they came."""
-        rows = self._scan({QUARANTINE: self.segments(QUARANTINE)}, QUARANTINE_LAYOUT)
-        return rows.toDF("table_name", "source", "row_no", "reason", "raw")
+        rows = self.scan({QUARANTINE: self.segments(QUARANTINE)}, QUARANTINE_LAYOUT)
+        return rows.toDF(*QUARANTINE_COLUMNS)
 
     def staging(self) -> "Staging":
         return Staging(self.spark, f"{self.root}/data/{unique_name()}")
@@ -135,7 +160,8 @@ class Warehouse:
         for change in changes:
             fresh = {"layout": change.layout, "segments": []}
             before = fresh if change.replace else tables.get(change.table, fresh)
-            tables[change.table] = before | {"segments": before["segments"] + list(map(asdict, change.segments))}
+            staying = [segment for segment in before["segments"] if segment["path"] not in change.superseded]
+            tables[change.table] = before | {"segments": staying + list(map(asdict, change.segments))}
             last_key = max([last_key, *(segment.last_key for segment in change.segments)])
         manifest = {"tables": tables, "receipts": self._manifest["receipts"] | (receipts or {}), "last_key": last_key}
         try:
@@ -165,21 +191,6 @@ class Warehouse:
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
-    def _scan(self, segments: dict[str, list[Segment]], columns: Layout) -> DataFrame:
-        schema = ddl({"_table": "string"} | columns)
-        own, shared = [], {}
-        for table, table_segments in segments.items():
-            for segment in table_segments:
-                if segment.is_shared:
-                    shared.setdefault(segment.path, []).append(table)
-                else:
-                    own.append(segment.path)
-        scans = [self.spark.read.schema(schema).parquet(*own)] if own else []
-        for path, owners in shared.items():
-            rows = self.spark.read.schema(ddl({"table_name": "string"} | columns)).parquet(path)
-            scans.append(rows.where(F.col("table_name").isin(owners)).withColumnRenamed("table_name", "_table"))
-        return union_all(scans) if scans else local_frame(self.spark, [], schema)
-
 
 class Staging:
     """Rows written for a load but not yet committed.
@@ -200,14 +211,14 @@ class Staging:
         self._writes.append(path)
 
     def finish(self) -> "Written":
-        """What has been written, counted from the files."""
+        """What has been written, counted from the files: a few rows for each part."""
         if not self._writes:
             return Written({})
         reader = self._spark.read.option("basePath", self._folder)
         rows = reader.schema("object_key bigint, _write string, _part int, _outcome string").parquet(*self._writes)
         sizes = rows.groupBy("_write", "_part", "_outcome").agg(*exprs("count(*)", "coalesce(max(object_key), 0)"))
         segments = {}
-        for write, part, outcome, row_count, last_key in metadata_rows(sizes, "files or tables in one load"):
+        for write, part, outcome, row_count, last_key in sizes.collect():
             path = f"{self._folder}/_write={write}/_part={part}/_outcome={outcome}"
             segments[part, outcome] = Segment(path, row_count, last_key)
         return Written(segments)
@@ -227,5 +238,5 @@ class Written:
         return sum(segment.row_count for segment in self.segments(part, outcome))
 
     def quarantined(self, part: int) -> Change:
-        """The change that adds a part's rows with the outcome ``error`` to the quarantine."""
-        return Change(QUARANTINE, QUARANTINE_LAYOUT, self.segments(part, "error"))
+        """The change that adds a part's rows with the outcome ``error`` or ``nulled`` to the quarantine."""
+        return Change(QUARANTINE, QUARANTINE_LAYOUT, self.segments(part, "error", "nulled"))

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from watchlist_spark.functions.sql import literal, one_of
 from watchlist_spark.model import CATEGORY_LAYOUT
 from watchlist_spark.operators.frames import metadata_rows
-from watchlist_spark.plans.drop_files import Routes
-from watchlist_spark.plans.load_drops import LoadOptions, commit_files, load_folders, stage_files
+from watchlist_spark.plans.drop_files import LoadOptions, Routes
+from watchlist_spark.plans.load_drops import commit_files, load_folders, stage_files
 from watchlist_spark.sinks.warehouse import Warehouse, utc_now
 from watchlist_spark.streaming.feed import Feed
 
@@ -26,7 +26,8 @@ def ingest_drop_rows(
     """
 
     def handle(rows: DataFrame, receipts: dict) -> None:
-        options = LoadOptions(run_time=run_time or utc_now(), new_table=CATEGORY_LAYOUT, first_only=True)
+        now = run_time or utc_now()
+        options = LoadOptions(run_time=now, new_table=CATEGORY_LAYOUT, first_only=True, checksums=False)
         staged = stage_files(rows, routes, warehouse, options)
         for file in staged:
             if file.report.status == "failed":
