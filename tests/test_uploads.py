@@ -1,13 +1,16 @@
 """The general loader, type votes and dialects."""
 
+import pytest
+
 from tests.support import rows, table, write
 from watchlist_spark.model import data_columns
 from watchlist_spark.operators import uploads
 from watchlist_spark.operators.dialects import sniff_dialects
-from watchlist_spark.operators.frames import local_frame
+from watchlist_spark.operators.frames import METADATA_LIMIT, local_frame
 from watchlist_spark.operators.type_votes import vote_types
 from watchlist_spark.plans.from_files import load_csv_files
 from watchlist_spark.plans.load_uploads import load_uploads
+from watchlist_spark.session import session_settings
 
 
 def records(spark, files: dict[str, list[str]]):
@@ -94,6 +97,84 @@ def test_first_column_serves_as_key_with_a_warning_and_clashing_names_take_the_l
     assert "first column, a, serves as key" in caplog.text
 
 
+def test_files_load_in_their_own_dialects(warehouse, tmp_path, caplog):
+    files = {
+        "spaced": 'id, name, country\n1, "Lee, Ann", xa\n',
+        "single": "id,name,country\r\n1,'O''Neil,\r\n\"Al\"',xa\r\n",
+        "escaped": 'id;name;country\n1;"say \\"hi\\"; C:\\\\";xa\n',
+        "returns": 'id|name|country\r1|"two\rlines"|xa\r',
+        "late": "id,name,country\n" + "0,,xa\n" * 2000 + "1,'Lee, Ann',xa\n",
+        "windows": "id,name,country\n1,José €,xa\n",
+        "bare": "id\n0\n",
+    }
+    for name, content in files.items():
+        write(tmp_path / f"in/{name}/list.csv", content.encode("cp1252"))
+    load = load_csv_files([str(tmp_path / "in")], warehouse, "replace", "cp1252")
+
+    stored = warehouse.read("list", {"_source": "string", "id": "int", "name": "string", "country": "string"})
+    assert dict(rows(stored.where("id = 1 AND country = 'xa'"), "split_part(_source, '/', -2)", "name")) == {
+        "spaced": "Lee, Ann",
+        "single": 'O\'Neil,\r\n"Al"',
+        "escaped": 'say "hi"; C:\\',
+        "returns": "two\rlines",
+        "late": "Lee, Ann",
+        "windows": "José €",
+    }
+    assert rows(load.files, "split_part(path, '/', -2)", "dialect", "line_end", "is_fallback", "error_count") == [
+        ("bare", ",", "\n", True, 0),
+        ("escaped", ";\\", "\n", False, 0),
+        ("late", ",'", "\n", False, 0),
+        ("returns", "|", "\r", False, 0),
+        ("single", ",'", "\r\n", False, 0),
+        ("spaced", ", ", "\n", False, 0),
+        ("windows", ",", "\n", False, 0),
+    ]
+    assert "found no dialect in 1 files" in caplog.text
+
+
+def test_the_parts_of_a_folder_are_one_edition(warehouse, tmp_path):
+    write(tmp_path / "in/whole.csv", "id,dataset\n1,a\n1,b\n")
+    for number, dataset in enumerate("ab"):
+        write(tmp_path / f"in/parts.csv/part-0000{number}.csv", f"id,dataset\n1,{dataset}\n")
+    load_csv_files([str(tmp_path / "in")], warehouse, "incremental")
+    assert rows(warehouse.read("parts"), "dataset") == rows(warehouse.read("whole"), "dataset") == [("a",), ("b",)]
+
+
+@pytest.mark.parametrize(("mode", "limit"), [("replace", 9), ("append", 9), ("incremental", 9), ("replace", 3)])
+def test_keys_are_unique_across_tables_in_one_group_or_several(spark, warehouse, mode, limit):
+    files = uploaded(spark, {f"{name}.csv": ["id,name", f"1,{name}"] for name in "abc"})
+    with session_settings(spark, {METADATA_LIMIT: limit}):
+        load = load_uploads(files, warehouse, mode)
+    assert rows(load.files, "table_name", "inserted_count") == [("a", 1), ("b", 1), ("c", 1)]
+    assert rows(warehouse.stacked("abc"), "count(DISTINCT object_key)", "count_if(name = table_name)") == [(3, 3)]
+
+
+def test_columns_widen_and_stored_rows_keep_their_keys(spark, warehouse):
+    def load(files: dict[str, list[str]]) -> list[tuple]:
+        types = load_uploads(uploaded(spark, files), warehouse, "incremental", infer_types=True).votes
+        return rows(types.where("column_name != 'id'"), "path", "column_name", "previous_type", "column_type")
+
+    assert load({"1/t.csv": ["id,fine,code,paid", "1,2,1234567890123456,yes"]}) == [
+        ("1/t.csv", "code", None, "BIGINT"),
+        ("1/t.csv", "fine", None, "INTEGER"),
+        ("1/t.csv", "paid", None, "BOOLEAN"),
+    ]
+    ((first_key,),) = rows(warehouse.read("t"), "object_key")
+    assert load({"2/t.csv": ["id,fine", "1,3000000000"], "3/t.csv": ["id,fine,code,paid,extra", "2,2.5,0.5,?,x"]}) == [
+        ("2/t.csv", "code", "BIGINT", "BIGINT"),
+        ("2/t.csv", "fine", "INTEGER", "BIGINT"),
+        ("2/t.csv", "paid", "BOOLEAN", "BOOLEAN"),
+        ("3/t.csv", "code", "BIGINT", "TEXT"),
+        ("3/t.csv", "fine", "BIGINT", "NUMERIC"),
+        ("3/t.csv", "paid", "BOOLEAN", "BOOLEAN"),
+    ]
+    assert rows(warehouse.read("t"), "id", f"object_key = {first_key}", "fine", "code", "paid") == [
+        (1, True, 2.0, "1234567890123456", True),
+        (2, False, 2.5, "0.5", False),
+    ]
+    assert warehouse.quarantine().isEmpty()
+
+
 def test_dialects(spark):
     files = {
         "plain": ["name", "O'Neil"],

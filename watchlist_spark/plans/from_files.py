@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.operators.catalog import category_entries, requested_categories, select_datasets
 from watchlist_spark.operators.records import RawLists
-from watchlist_spark.operators.uploads import Uploads
 from watchlist_spark.plans.extract import Extraction, extract_lists, extract_statements
 from watchlist_spark.plans.load_uploads import UploadLoad, load_uploads
 from watchlist_spark.plans.publish import CategoryFile, publish_drop
@@ -95,12 +94,17 @@ def publish(
 
 
 def load_csv_files(
-    paths: list[str], warehouse: Warehouse, mode: str, encoding: str = "utf-8", keep_leading_zeros: bool = False
+    paths: list[str],
+    warehouse: Warehouse,
+    mode: str,
+    encoding: str = "utf-8",
+    keep_leading_zeros: bool = False,
+    infer_types: bool | None = None,
 ) -> UploadLoad:
-    """Load CSV files of any layout, in path order, each into the table of its name.
+    """Load CSV files of any layout and dialect, in path order, each into the table of its name.
 
-    The parts in a folder that Spark wrote, such as a unified file, go by the name of that folder.
+    The parts in a folder that Spark wrote, such as a unified file, are one file by the name of that folder.
+    The report also has each file's detected ``dialect`` and ``line_end``, and whether they are a fallback.
     """
-    records = read_uploads(warehouse.spark, paths, encoding)
-    uploads = Uploads(records, named_after="regexp_replace(path, '/part-[0-9]{5}[^/]*$', '')")
-    return load_uploads(uploads, warehouse, mode, keep_leading_zeros=keep_leading_zeros)
+    uploads = read_uploads(warehouse.spark, paths, encoding)
+    return load_uploads(uploads, warehouse, mode, keep_leading_zeros=keep_leading_zeros, infer_types=infer_types)

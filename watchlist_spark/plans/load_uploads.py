@@ -5,6 +5,7 @@ which spreads a record's values over typed columns, needs a job per table.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import starmap
@@ -12,7 +13,7 @@ from itertools import starmap
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import choose, ddl, exprs, identifier, literal, one_of
+from watchlist_spark.functions.sql import choose, ddl, exprs, identifier, literal, names_where, one_of
 from watchlist_spark.functions.text import cleaned
 from watchlist_spark.functions.values import NUMBER_TYPES, STORAGE_TYPES, comparable_key, is_unfit, stored
 from watchlist_spark.model import (
@@ -27,11 +28,14 @@ from watchlist_spark.model import (
 )
 from watchlist_spark.operators import uploads as upload_ops
 from watchlist_spark.operators.conversion import in_stored_form
-from watchlist_spark.operators.frames import local_frame, metadata_rows, union_all, with_costly_column
+from watchlist_spark.operators.frames import in_portions, local_frame, metadata_rows, union_all, with_costly_column
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
+from watchlist_spark.operators.ranking import ranked
+from watchlist_spark.operators.type_votes import EXACT_DIGITS
 from watchlist_spark.operators.uploads import Uploads
+from watchlist_spark.plans.drop_files import grouped
 from watchlist_spark.session import failure_of, run_each, run_together
-from watchlist_spark.sinks.warehouse import LINEAGE, Change, Warehouse, audit_columns, utc_now
+from watchlist_spark.sinks.warehouse import LINEAGE, ORIGIN, Change, Warehouse, audit_columns, utc_now
 from watchlist_spark.storage import checkpoint, materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -61,7 +65,8 @@ class UploadLoad:
     """Per file: its table, key column, counts, ignored and missing columns, and ``status``. That is
     loaded, failed (with its table) or refused (it has no usable header). Kept in the warehouse's runs."""
     votes: DataFrame | None
-    """How the column types came about, if any were inferred."""
+    """How the column types came about, if any were inferred: ``table_types``, or for an incremental load
+    ``evolving_types``."""
 
 
 def declare_tables(table_columns: DataFrame, warehouse: Warehouse) -> None:
@@ -80,30 +85,37 @@ def load_uploads(
     run_time: datetime | None = None,
     create_tables: bool = True,
     keep_leading_zeros: bool = False,
+    infer_types: bool | None = None,
 ) -> UploadLoad:
     """Load each file into the table of its name. A table gets all its new rows or none.
 
     ``replace`` makes each table afresh from the columns of all its files, with types voted by all
-    values. ``append`` does so for missing tables; an existing table's columns and types win.
-    ``incremental`` skips records whose key the table or an earlier file has. It creates a missing
-    table from its first file, as text, because later editions may hold anything.
+    values. ``append`` does so for missing tables; an existing table's columns and types win. Without
+    ``infer_types`` new columns are text.
 
-    Malformed records, and records with a cell that its column can't hold, are quarantined.
+    ``incremental`` skips records whose key the table or an earlier file has, and creates a missing table
+    from its first file. Its columns are text, because later editions may hold anything. With ``infer_types``
+    they are typed, and number columns, of existing tables too, widen so that no cell is rejected.
+
+    Malformed records, and records with a cell that its column can't hold, are quarantined. If the tables
+    have more columns than may be fetched at once, they are loaded in several groups.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown mode {mode!r}")
-    tables, votes = _plan_tables(uploads, warehouse, mode, create_tables, keep_leading_zeros)
-    targets = _file_targets(uploads, tables)
-    aligned = _aligned_records(uploads, targets)
-    if mode == "incremental":
-        aligned = _with_known_keys(aligned, tables, warehouse)
-    else:
-        aligned = aligned.withColumn("is_known", F.lit(False))
-    outcomes = materialize(_with_outcomes(aligned), "_part")
-    _store(outcomes, tables, warehouse, run_time or utc_now(), replace=mode == "replace")
-    refused = uploads.unreadable.selectExpr("path", "table_name", "'refused' AS status")
-    report = union_all([_file_report(outcomes, targets, tables), refused])
-    return UploadLoad(tables, write_table(report, warehouse.run_path("load-csv")), votes)
+    infer_types = mode != "incremental" if infer_types is None else infer_types
+    run_time, loaded, votes = run_time or utc_now(), [], []
+    reports = [uploads.unreadable.selectExpr("path", "table_name", "'refused' AS status")]
+    for tables in _planned_tables(uploads, warehouse, mode, create_tables):
+        names = [table.table_name for table in tables]
+        own = uploads.of_tables(min(names, default=""), max(names, default=""))
+        if infer_types and mode == "incremental":
+            votes.append(_evolve_types(own, tables, warehouse, keep_leading_zeros))
+        elif infer_types and (mode == "replace" or any(table.table_created for table in tables)):
+            votes.append(_vote_types(own, tables, keep_leading_zeros))
+        reports.insert(-1, _load_tables(own, tables, warehouse, mode, run_time))
+        loaded += tables
+    report = write_table(union_all(reports), warehouse.run_path("load-csv"))
+    return UploadLoad(loaded, report, union_all(votes) if votes else None)
 
 
 def stored_cells(warehouse: Warehouse, tables: list[TableLoad]) -> DataFrame:
@@ -128,32 +140,94 @@ def stored_cells(warehouse: Warehouse, tables: list[TableLoad]) -> DataFrame:
     return union_all([nothing, *frames])
 
 
-def _plan_tables(
-    uploads: Uploads, warehouse: Warehouse, mode: str, create_tables: bool, keep_leading_zeros: bool
-) -> tuple[list[TableLoad], DataFrame | None]:
-    """The tables to load, with their data columns, and the type votes if any were needed."""
+def stored_records(warehouse: Warehouse, tables: list[TableLoad]) -> DataFrame:
+    """The tables' rows with their file's ``path``, their ``record_pos`` in it, and ``cells`` like ``name=Ann``."""
+    frames = [local_frame(warehouse.spark, [], "path string, _row bigint, table_name string, cells array<string>")]
+    for alike in grouped(tables, lambda table: tuple(table.columns.items())):
+        columns = alike[0].columns
+        cells = ", ".join(f"{literal(as_in_file(name) + '=')} || {identifier(name)}" for name in columns)
+        rows = warehouse.stacked((table.table_name for table in alike), columns | ORIGIN)
+        frames.append(rows.selectExpr("_source AS path", "_row", "table_name", f"array({cells}) AS cells"))
+    return ranked(union_all(frames), ["path"], ["_row"], "record_pos").selectExpr(
+        "path", "record_pos", "table_name", "sort_array(array_compact(cells)) AS cells"
+    )
+
+
+def _planned_tables(
+    uploads: Uploads, warehouse: Warehouse, mode: str, create_tables: bool
+) -> Iterator[list[TableLoad]]:
+    """The tables to load, in groups, with their data columns. New columns are text for now."""
     first_mentions = (
-        uploads.files.selectExpr("table_name", "header_no", "posexplode(column_names)")
+        uploads.files.selectExpr("table_name", "turn", "header_no", "posexplode(column_names)")
         .groupBy("table_name", "col")
-        .agg(F.expr("min(struct(header_no, pos)) AS mention"))
+        .agg(F.expr("min(struct(turn, header_no, pos)) AS mention"))
         .select("mention.*", "table_name", "col")
     )
-    tables: dict[str, TableLoad] = {}
-    for header_no, _, name, column in sorted(metadata_rows(first_mentions, "columns in one load")):
-        if name not in tables:
-            existing = None if mode == "replace" else warehouse.layout(name)
-            tables[name] = TableLoad(name, data_columns(existing or {}), header_no, table_created=existing is None)
-        if tables[name].table_created and (mode != "incremental" or header_no == tables[name].first_record):
-            tables[name].columns[unreserved(column)] = "string"
-    chosen = [table for table in tables.values() if create_tables or not table.table_created]
-
-    if mode == "incremental" or (mode == "append" and not any(table.table_created for table in chosen)):
-        return chosen, None
+    for mentions in in_portions(first_mentions, "table_name"):
+        tables: dict[str, TableLoad] = {}
+        for turn, _, _, name, column in sorted(mentions):
+            if name not in tables:
+                existing = None if mode == "replace" else warehouse.layout(name)
+                tables[name] = TableLoad(name, data_columns(existing or {}), turn, table_created=existing is None)
+            if tables[name].table_created and (mode != "incremental" or turn == tables[name].first_record):
+                tables[name].columns[unreserved(column)] = "string"
+        yield [table for table in tables.values() if create_tables or not table.table_created]
+
+
+def _vote_types(uploads: Uploads, tables: list[TableLoad], keep_leading_zeros: bool) -> DataFrame:
+    """Give the columns of new tables their voted types, and return the votes."""
     votes = checkpoint(upload_ops.table_types(uploads, keep_leading_zeros))
-    for vote in metadata_rows(votes, "columns in one load"):
-        if tables[vote.table_name].table_created:
-            tables[vote.table_name].columns[unreserved(vote.column_name)] = STORAGE_TYPES[vote.column_type]
-    return chosen, votes
+    _retype([table for table in tables if table.table_created], votes)
+    return votes
+
+
+def _evolve_types(
+    uploads: Uploads, tables: list[TableLoad], warehouse: Warehouse, keep_leading_zeros: bool
+) -> DataFrame:
+    """Give all columns the types that they have after the last file, and return their types file by file."""
+    type_names = {kind: name for name, kind in STORAGE_TYPES.items()}
+    too_long = run_each(warehouse.spark, lambda table: _too_long_for_doubles(table, warehouse), tables)
+    columns = [
+        (table.table_name, as_in_file(name), None if table.table_created else type_names[kind], name in long.result())
+        for table, long in zip(tables, too_long, strict=True)
+        for name, kind in table.columns.items()
+        if kind in type_names
+    ]
+    schema = "table_name string, column_name string, stored_type string, too_long boolean"
+    known = local_frame(warehouse.spark, columns, schema)
+    types = checkpoint(upload_ops.evolving_types(uploads, known, keep_leading_zeros))
+    _retype(tables, types.groupBy("table_name", "column_name").agg(F.expr("max_by(column_type, turn) AS column_type")))
+    return types.drop("turn")
+
+
+def _too_long_for_doubles(table: TableLoad, warehouse: Warehouse) -> list[str]:
+    """The columns that store an integer which a double would round."""
+    limit = 10**EXACT_DIGITS - 1
+    names = [name for name, kind in table.columns.items() if kind == "bigint"]
+    tests = {name: f"any({identifier(name)} NOT BETWEEN -{limit} AND {limit})" for name in names}
+    return warehouse.read(table.table_name).selectExpr(names_where(tests)).first()[0] if tests else []
+
+
+def _retype(tables: list[TableLoad], types: DataFrame) -> None:
+    by_name = {table.table_name: table for table in tables}
+    for table, column, kind in types.select("table_name", "column_name", "column_type").collect():
+        if table in by_name:
+            by_name[table].columns[unreserved(column)] = STORAGE_TYPES[kind]
+
+
+def _load_tables(
+    uploads: Uploads, tables: list[TableLoad], warehouse: Warehouse, mode: str, now: datetime
+) -> DataFrame:
+    """Load one group of tables, and return the report on their files."""
+    targets = _file_targets(uploads, tables)
+    aligned = _aligned_records(uploads, targets)
+    if mode == "incremental":
+        aligned = _with_known_keys(aligned, tables, warehouse)
+    else:
+        aligned = aligned.withColumn("is_known", F.lit(False))
+    outcomes = materialize(_with_outcomes(aligned), "_part")
+    _store(outcomes, tables, warehouse, now, replace=mode == "replace")
+    return _file_report(outcomes, targets, tables, uploads.detected_columns)
 
 
 def _file_targets(uploads: Uploads, tables: list[TableLoad]) -> DataFrame:
@@ -167,7 +241,8 @@ def _file_targets(uploads: Uploads, tables: list[TableLoad]) -> DataFrame:
     settings = local_frame(uploads.files.sparkSession, starmap(target, enumerate(tables)), schema)
     return broadcast_if_small(
         uploads.files.join(settings, "table_name").selectExpr(
-            *("path", "table_name", "header_no", "separator", "_part", "kinds", "table_key"),
+            *("path", "table_name", "header_no", "turn", "_part", "kinds", "table_key"),
+            *(uploads.detected_columns or ["dialect"]),
             f"transform(names, name -> {upload_ops.position_of('name')}) AS positions",
             "int(array_position(names, table_key)) - 1 AS key_at",
             "array_except(column_names, names) AS ignored_columns",
@@ -187,7 +262,7 @@ def _aligned_records(uploads: Uploads, targets: DataFrame) -> DataFrame:
         with_costly_column(uploads.records(targets), "own_cells", F.col("cells"))
         .selectExpr("*", "transform(positions, at -> get(own_cells, at)) AS raw_values")
         .selectExpr(
-            *("table_name", "_part", "path", "header_no", "record_no", "is_header", "is_well_formed"),
+            *("table_name", "_part", "path", "turn", "record_no", "is_header", "is_well_formed"),
             *("raw_record", "raw_values"),
             f"IF(is_header, NULL, {comparable_key(key)}) AS key",
             f"array_contains(zip_with(kinds, raw_values, (kind, raw) -> {unfit}), true) IS TRUE AS is_unfit",
@@ -197,8 +272,13 @@ def _aligned_records(uploads: Uploads, targets: DataFrame) -> DataFrame:
 
 def _with_known_keys(aligned: DataFrame, tables: list[TableLoad], warehouse: Warehouse) -> DataFrame:
     """Add ``is_known``: whether the record's key is stored, or comes on a fit record of an earlier file."""
-    aligned = checkpoint(aligned)
-    sightings = [aligned.where("NOT is_unfit").select("table_name", "key", "header_no")]
+    # A record keeps its text only if it will be quarantined, and its cells only if not.
+    aligned = checkpoint(
+        aligned.withColumn("raw_record", F.expr("IF(is_unfit OR NOT is_well_formed, raw_record, NULL)")).withColumn(
+            "raw_values", F.expr("IF(is_unfit, NULL, raw_values)")
+        )
+    )
+    sightings = [aligned.where("NOT is_unfit").select("table_name", "key", "turn")]
     for table in tables:
         key = key_column(table.columns)
         if key not in KEY_CANDIDATES:
@@ -208,13 +288,13 @@ def _with_known_keys(aligned: DataFrame, tables: list[TableLoad], warehouse: War
             rows = warehouse.read(table.table_name)
             sightings.append(rows.selectExpr(literal(table.table_name), as_compared, f"{table.first_record - 1}L"))
     first_seen = (
-        union_all(frame.toDF("table_name", "key", "header_no") for frame in sightings)
+        union_all(frame.toDF("table_name", "key", "turn") for frame in sightings)
         .where("key IS NOT NULL")
         .groupBy("table_name", "key")
-        .agg(F.expr("min(header_no) AS first_seen"))
+        .agg(F.expr("min(turn) AS first_seen"))
     )
     return join_lookup(aligned, first_seen, ["table_name", "key"], "left").selectExpr(
-        "*", "first_seen < header_no AS is_known"
+        "*", "first_seen < turn AS is_known"
     )
 
 
@@ -242,13 +322,23 @@ def _store(
         *_LINEAGE, "outcome AS _reason", "raw_record AS _raw", "'error' AS _outcome"
     )
 
+    # Record numbers are unique across files, and so one shift gives all tables distinct keys.
+    key = f"_row + {warehouse.last_key + 1 - min((table.first_record for table in tables), default=0)}L AS object_key"
+
+    def has_widened(table: TableLoad) -> bool:
+        return not table.table_created and table.columns != data_columns(warehouse.layout(table.table_name))
+
     def stage(part: int) -> None:
         table = tables[part]
         cells = (f"raw_values[{at}] AS {identifier(name)}" for at, name in enumerate(table.columns))
         raw = outcomes.where(f"_part = {part} AND outcome = 'inserted'").selectExpr(*_LINEAGE, *cells)
-        key = f"_row + {warehouse.last_key + 1 - table.first_record}L AS object_key"
         system = (key, *audit_columns(run_time), *LINEAGE, "_part", "'inserted' AS _outcome")
         staging.write(in_stored_form(raw, table.columns, *system))
+        if has_widened(table):
+            old = warehouse.stacked([table.table_name], warehouse.layout(table.table_name) | ORIGIN)
+            casts = {name: F.col(identifier(name)).cast(kind) for name, kind in table.columns.items()}
+            kept = old.withColumnRenamed("table_name", "_table").withColumns(casts)
+            staging.write(kept.selectExpr("*", f"{part} AS _part", "'kept' AS _outcome"))
 
     parts = range(len(tables))
     attempts, _ = run_together(spark, lambda: run_each(spark, stage, parts), lambda: staging.write(rejected))
@@ -257,13 +347,14 @@ def _store(
         table.error = failure_of(attempt)
         if not table.error:
             table.inserted_count, table.error_count = written.count(part, "inserted"), written.count(part, "error")
-            layout, inserted = with_system_columns(table.columns), written.segments(part, "inserted")
-            changes += [Change(table.table_name, layout, inserted, replace), written.quarantined(part)]
+            layout, segments = with_system_columns(table.columns), written.segments(part, "kept", "inserted")
+            changes.append(Change(table.table_name, layout, segments, replace or has_widened(table)))
+            changes.append(written.quarantined(part))
         log.log(logging.ERROR if table.error else logging.INFO, "%s", table)
     warehouse.commit(changes)
 
 
-def _file_report(outcomes: DataFrame, targets: DataFrame, tables: list[TableLoad]) -> DataFrame:
+def _file_report(outcomes: DataFrame, targets: DataFrame, tables: list[TableLoad], more: list[str]) -> DataFrame:
     counts = outcomes.groupBy("path", "table_name").agg(
         *exprs(
             "count_if(outcome = 'inserted') AS inserted_count",
@@ -275,4 +366,5 @@ def _file_report(outcomes: DataFrame, targets: DataFrame, tables: list[TableLoad
     return counts.join(targets, ["path", "table_name"]).selectExpr(
         *("path", "table_name", "table_key AS key_column", *counts.columns[2:], "ignored_columns", "missing_columns"),
         f"IF({one_of('table_name', [t.table_name for t in tables if t.error])}, 'failed', 'loaded') AS status",
+        *more,
     )

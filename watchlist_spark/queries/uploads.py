@@ -61,8 +61,13 @@ def load_uploads_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.files.where("status != 'refused'").drop("ignored_columns", "missing_columns", "status")
 
 
-def _loaded(data_dir: str, warehouse: Warehouse, mode: str, create_tables: bool = True) -> UploadLoad:
-    load = load_uploads(_uploads(warehouse.spark, data_dir), warehouse, mode, RUN_TIME, create_tables)
+def evolve_upload_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load successive editions into typed tables that widen as needed; give each column's type file by file."""
+    return _loaded(data_dir, empty_warehouse(spark), "incremental", infer_types=True).votes
+
+
+def _loaded(data_dir: str, warehouse: Warehouse, mode: str, **options: bool) -> UploadLoad:
+    load = load_uploads(_uploads(warehouse.spark, data_dir), warehouse, mode, RUN_TIME, **options)
     all_succeeded(load.tables)
     return load
 

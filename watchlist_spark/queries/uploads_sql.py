@@ -13,8 +13,8 @@ _STEM = r"regexp_replace(string_split(path, '/')[-1], '\.[^.]*$', '')"
 _IS_UNFIT = f"""CASE column_type WHEN 'INTEGER' THEN {is_unfit("value", "int")}
     WHEN 'BIGINT' THEN {is_unfit("value", "bigint")} WHEN 'NUMERIC' THEN {is_unfit("value", "double")} ELSE false END"""
 
-# The readable files, their columns, their records and their cells.
-_UPLOADS = f"""
+# Common table expressions: the readable files, their columns, their records and their cells.
+UPLOAD_TERMS = f"""
 firsts AS (
     SELECT *, [length(header) - length(replace(header, mark, '')) FOR mark IN [',', ';', '|', chr(9)]] AS counts,
         [',', ';', '|', chr(9)][list_position(counts, list_max(counts))] AS separator
@@ -63,7 +63,7 @@ sampled AS (
         QUALIFY row_number() OVER (PARTITION BY path, header_pos ORDER BY place) <= 500) USING (path, header_pos)
     GROUP BY path, header_pos, c.column_name)"""
 
-UPLOAD_FILE_PLAN = f"""WITH {_UPLOADS}
+UPLOAD_FILE_PLAN = f"""WITH {UPLOAD_TERMS}
 SELECT path, separator, table_name, table_name IN (SELECT table_name FROM table_columns) AS table_exists,
     key_column, key_is_fallback, len(headers)::INT AS column_count, count(cells) AS record_count,
     count(*) FILTER (len(cells) < width) AS short_count, count(*) FILTER (len(cells) > width) AS long_count,
@@ -71,10 +71,10 @@ SELECT path, separator, table_name, table_name IN (SELECT table_name FROM table_
 FROM files JOIN file_keys USING (path) LEFT JOIN later_records USING (path, table_name)
 GROUP BY path, separator, table_name, key_column, key_is_fallback, headers"""
 
-UPLOAD_COLUMN_NAMES = f"""WITH {_UPLOADS}
+UPLOAD_COLUMN_NAMES = f"""WITH {UPLOAD_TERMS}
 SELECT path, header_pos, header_text, column_name, nth > 1 AS is_repeat FROM file_columns"""
 
-UPLOAD_SCHEMA_DIFF = f"""WITH {_UPLOADS}
+UPLOAD_SCHEMA_DIFF = f"""WITH {UPLOAD_TERMS}
 SELECT path, column_name, table_name,
     CASE WHEN column_type IS NULL THEN 'extra' WHEN holds_data THEN 'common' ELSE 'missing' END AS status,
     column_type AS load_type
@@ -82,13 +82,13 @@ FROM (FROM file_columns WHERE holds_data) FULL JOIN (FROM files JOIN declared US
     USING (path, table_name, column_name)
 WHERE table_name IN (SELECT table_name FROM table_columns)"""
 
-UPLOAD_TYPES_SAMPLED = f"WITH {_UPLOADS} SELECT * FROM sampled"
+UPLOAD_TYPES_SAMPLED = f"WITH {UPLOAD_TERMS} SELECT * FROM sampled"
 
-UPLOAD_TYPE_CONFLICTS = f"""WITH {_UPLOADS}
+UPLOAD_TYPE_CONFLICTS = f"""WITH {UPLOAD_TERMS}
 SELECT record_no, header_pos, path, column_name, column_type, value
 FROM data_cells JOIN sampled USING (path, header_pos, column_name) WHERE {_IS_UNFIT}"""
 
-LOAD_UPLOADS_REPLACE = f"""WITH {_UPLOADS},
+LOAD_UPLOADS_REPLACE = f"""WITH {UPLOAD_TERMS},
 all_values AS (
     SELECT table_name, column_name, value, shape FROM data_cells WHERE holds_data
     UNION ALL SELECT table_name, column_name, NULL, NULL FROM file_columns),
@@ -99,7 +99,7 @@ FROM all_values JOIN types USING (table_name, column_name)
 LEFT JOIN (SELECT table_name, count(*) AS n FROM data_records GROUP BY ALL) USING (table_name)
 GROUP BY table_name, column_name, column_type, n"""
 
-LOAD_UPLOADS_APPEND = f"""WITH {_UPLOADS}
+LOAD_UPLOADS_APPEND = f"""WITH {UPLOAD_TERMS}
 SELECT record_no, column_name, table_name,
     CASE WHEN column_type IN ('INTEGER', 'BIGINT') THEN {stored("value", "bigint")} END AS long_value,
     CASE WHEN column_type = 'NUMERIC' THEN {stored("value", "double")} END AS double_value,
@@ -109,7 +109,7 @@ FROM data_records JOIN declared USING (table_name)
 LEFT JOIN (SELECT record_no, column_name, value FROM data_cells WHERE holds_data) USING (record_no, column_name)
 QUALIFY NOT bool_or({_IS_UNFIT}) OVER (PARTITION BY record_no)"""
 
-LOAD_UPLOADS_INCREMENTAL = f"""WITH {_UPLOADS},
+LOAD_UPLOADS_INCREMENTAL = f"""WITH {UPLOAD_TERMS},
 table_keys AS (SELECT table_name, arg_min(key_column, header_no) AS key_column
     FROM files JOIN file_keys USING (path) GROUP BY ALL),
 keyed AS (
@@ -124,3 +124,25 @@ SELECT path, table_name, key_column, count(cells) FILTER (NOT skipped) AS insert
     count(record_no) - count(cells) AS error_count
 FROM files JOIN table_keys USING (table_name) LEFT JOIN keyed USING (path, table_name)
 GROUP BY path, table_name, key_column"""
+
+EVOLVE_UPLOAD_TABLES = f"""WITH {UPLOAD_TERMS},
+first_files AS (SELECT table_name, arg_min(path, header_no) AS path FROM files GROUP BY table_name),
+voted AS (
+    SELECT c.table_name, c.column_name, {COLUMN_TYPE} AS first_type
+    FROM first_files JOIN file_columns c USING (path) LEFT JOIN data_cells USING (path, header_pos)
+    WHERE c.holds_data GROUP BY c.table_name, c.column_name),
+misfits AS (
+    SELECT path, column_name, bool_or({is_unfit("value", "int")}) AS no_int,
+        bool_or({is_unfit("value", "bigint")}) AS no_bigint,
+        bool_or({is_unfit("value", "double")} OR regexp_full_match(value, '[+-]?[0-9]{{16,}}')) AS no_double
+    FROM data_cells WHERE holds_data GROUP BY path, column_name),
+typed AS (
+    SELECT path, column_name, table_name, header_no, CASE WHEN first_type IN ('TEXT', 'BOOLEAN') THEN first_type
+        WHEN first_type = 'INTEGER' AND (bool_or(no_int) OVER so_far) IS NOT TRUE THEN 'INTEGER'
+        WHEN first_type != 'NUMERIC' AND (bool_or(no_bigint) OVER so_far) IS NOT TRUE THEN 'BIGINT'
+        WHEN (bool_or(no_double) OVER so_far) IS NOT TRUE THEN 'NUMERIC' ELSE 'TEXT' END AS column_type
+    FROM files JOIN voted USING (table_name) LEFT JOIN misfits USING (path, column_name)
+    WINDOW so_far AS (PARTITION BY table_name, column_name ORDER BY header_no))
+SELECT * EXCLUDE (header_no),
+    lag(column_type) OVER (PARTITION BY table_name, column_name ORDER BY header_no) AS previous_type
+FROM typed"""
