@@ -10,9 +10,9 @@ import zlib
 import pytest
 
 from tests import plain
-from tests.support import rows, table, write
+from tests.support import csv_parts, rows, table, write
 from watchlist_spark.operators import archives
-from watchlist_spark.plans.extract import extract_downloads
+from watchlist_spark.plans.extract import extract_downloads, unify_downloads
 from watchlist_spark.sources.files import read_archives
 from watchlist_spark.sources.tables import read_table
 
@@ -64,8 +64,18 @@ def payload_of(name: str, content: bytes) -> tuple[str, str | None, bytes]:
         return "corrupt", None, b""
 
 
-def entities_of(payload: bytes) -> list[tuple]:
-    text = (payload.replace(b"\0", b"") if b"\0" in payload[:100] else payload).decode(errors="ignore")
+def without_padding(payload: bytes) -> bytes:
+    return payload.replace(b"\0", b"") if b"\0" in payload[:100] else payload
+
+
+def encoding_of(payload: bytes) -> str:
+    data = without_padding(payload)
+    names = ["utf-8", *(["cp1252", "iso-8859-1"] if re.search(rb"[\x80-\x9f]", data) else ["latin-1"])]
+    return next(name for name in names if data.decode(name, "ignore").encode(name) == data)
+
+
+def entities_of(payload: bytes, encoding: str = "utf-8") -> list[tuple]:
+    text = without_padding(payload).decode(encoding, "ignore")
     records = [""]
     for piece in re.split("([\r\n])", text):
         if piece in ("\r", "\n") and plain.scan_record(records[-1])[0] != "open":
@@ -106,6 +116,41 @@ def test_entities_match_a_plain_reading(spark, files, tmp_path):
     }
 
 
+def test_detected_encodings_match_a_plain_reading(files, tmp_path):
+    payloads = {file.file_id: payload_of(file.file_name, file.content)[2] for file in files.collect()}
+    expected = [
+        (file_id, position, encoding_of(payload), *fields)
+        for file_id, payload in payloads.items()
+        for position, *fields in entities_of(payload, encoding_of(payload))
+    ]
+    assert rows(unify_downloads(files, str(tmp_path / "out"))) == sorted(expected)
+
+
+def test_downloads_in_any_encoding_become_one_utf8_file(spark, tmp_path):
+    contents = {
+        "a.csv": "name,zone\nŁódź,z\n".encode(),
+        "b.csv.gz": gzip.compress("id,name\n1,José\n".encode("latin-1")),
+        "c.csv": "name\nŠárka\n".encode("cp1252"),
+        "d.csv": b"name\nA\x8a\x81B\n",
+        "e.gz": LIST,
+    }
+    unify_downloads(downloads(spark, contents), str(tmp_path / "out"))
+    assert csv_parts(tmp_path / "out") == (
+        ["name", "entity_id", "zone"],
+        [["A\x8a\x81B", "", ""], ["José", "1", ""], ["Łódź", "", "z"], ["Šárka", "", ""]],
+    )
+    report = spark.read.parquet(str(tmp_path / "out.report"))
+    assert rows(report, "file_name", "encoding", "entity_count", "reason") == [
+        ("a.csv", "utf-8", 1, None),
+        ("b.csv.gz", "latin-1", 1, None),
+        ("c.csv", "cp1252", 1, None),
+        ("d.csv", "iso-8859-1", 1, None),
+        ("e.gz", None, 0, "corrupt"),
+    ]
+    unify_downloads(downloads(spark, {"e.gz": LIST}), str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()
+
+
 def test_inspection_matches_a_plain_reading(files):
     expected = []
     for file in files.collect():

@@ -3,7 +3,7 @@
 import gzip
 import json
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -12,11 +12,14 @@ from tests.support import csv_parts, rows, statements, table, write
 from watchlist_spark.model import CORE_COLUMNS
 from watchlist_spark.operators import statement_reports
 from watchlist_spark.operators.catalog import select_datasets, with_resource
-from watchlist_spark.operators.records import parse_csv
+from watchlist_spark.operators.records import RawLists, parse_csv
 from watchlist_spark.operators.statements import consolidate
+from watchlist_spark.plans.drop_files import LoadOptions
 from watchlist_spark.plans.extract import extract_statements
 from watchlist_spark.plans.from_files import Publisher, extract, publish
+from watchlist_spark.plans.publish import publish_drop
 from watchlist_spark.plans.refresh import ConsolidatedTable, visible_changes
+from watchlist_spark.plans.workflows import run_nightly
 from watchlist_spark.sources.catalog import read_catalog
 from watchlist_spark.sources.tables import read_table
 
@@ -163,6 +166,43 @@ def test_publishing_replaces_only_its_own_date(spark, publisher, tmp_path):
     assert spark.read.text(earlier).count() == 2
 
 
+def test_a_nightly_rerun_retires_an_emptied_file_and_keeps_unfit_cells(spark, warehouse, tmp_path):
+    catalog = table(spark, "dataset_catalog", [entry(name, "targets.simple.csv", catalog_pos=1) for name in "ab"])
+    categories = table(spark, "list_categories", [(name, [name], f"{name}.csv", name) for name in "ab"])
+
+    def lists(**texts: str) -> RawLists:
+        url, header = "https://lists.example/{}/targets.simple.csv".format, "name,tax_number,list_number"
+        records = [(1, url(name), header, text) for name, text in texts.items()]
+        return RawLists(table(spark, "list_records", records), table(spark, "entity_lines", []))
+
+    options = LoadOptions(run_time=datetime(2025, 6, 30))
+    publish_drop(categories, catalog, lists(a="Stale", b="Bo"), str(tmp_path), options.run_time.date())
+    _, (report,) = run_nightly(categories, catalog, lists(b="Bo,DE-123,1.5"), str(tmp_path), warehouse, options)
+    assert not (tmp_path / "20250630/a.csv").exists()
+    assert rows(warehouse.stacked(), "table_name", "name", "tax_number") == [("b", "Bo", None)]
+    assert (report.inserted_count, report.error_count, report.nulled_count) == (1, 0, 2)
+    assert rows(warehouse.quarantine(), "reason", "raw") == [
+        ("unfit_cell", '{"list_number":"1.5"}'),
+        ("unfit_cell", '{"tax_number":"DE-123"}'),
+    ]
+
+
+@pytest.mark.parametrize(("encoding", "name"), [("iso-8859-1", "José"), ("cp1252", "Šárka")])
+def test_plain_and_packed_lists_are_read_in_the_given_encoding(spark, tmp_path, encoding, name):
+    write(tmp_path / "index.json", json.dumps({"datasets": [entry(each, "targets.simple.csv") for each in "ab"]}))
+    write(tmp_path / "a/targets.simple.csv", f"name\n{name}\n".encode(encoding))
+    write(tmp_path / "b/targets.simple.csv.gz", gzip.compress(f"name\n{name}\n".encode(encoding)))
+    result = extract(Publisher(spark, str(tmp_path), encoding), "all", str(tmp_path / "out"))
+    assert rows(result.entities, "fields['name']") == [(name,), (name,)]
+
+
+def test_a_malformed_statement_is_counted_and_quarantined(spark, tmp_path):
+    write(tmp_path / "statements.csv", 'entity_id,prop,value\ne1,name,"Ann"x\ne2,name,Bo\n')
+    result = extract(Publisher(spark, str(tmp_path)), "consolidated", str(tmp_path / "out"))
+    assert (result.entity_count, result.malformed_count) == (1, 1)
+    assert rows(spark.read.parquet(str(tmp_path / "out.quarantine")), "record_no", "raw") == [(2, 'e1,name,"Ann"x')]
+
+
 def test_random_records_give_the_fields_of_a_plain_reading(spark):
     rng = random.Random(3)
     headings = ["id", "UID", " Name", "name", '"a,b"', "***", "", '"broken', "birthDate"]

@@ -41,6 +41,8 @@ BATCH_ROWS = 10_000
 # What the unpackers raise on damaged, encrypted or mislabelled content.
 _DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAError, zipfile.BadZipFile)
 
+_CONTROL_BYTES = frozenset(range(0x80, 0xA0))
+
 # Decoding with "surrogateescape" leaves byte b as U+DC00 + b. This reads those as Windows-1252,
 # whose five unassigned bytes keep their Latin-1 meaning.
 _STRAY_BYTES = {0xDC00 + byte: bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in range(0x80, 0x100)}
@@ -68,25 +70,31 @@ def decode_files(archives: DataFrame) -> DataFrame:
     return _per_file(archives, _decode, f"file_id bigint, part_no int, file_name string, status string, {text}")
 
 
-def unpack_records(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The raw CSV records of the readable files, and the other files with a ``reason``.
+def unpack_records(archives: DataFrame, encoding: str | None = "utf-8") -> tuple[DataFrame, DataFrame]:
+    """The raw CSV records of the readable files, and every file with the ``reason`` why it is unreadable, if it is.
+
+    Bytes that the ``encoding`` lacks are dropped. With None, each file is read in the first that fits all
+    of it: utf-8, latin-1 (no control codes), cp1252 (no unassigned byte) or iso-8859-1.
 
-    Records have ``record_pos``, ``raw_header`` and ``raw_record``. They pass through a scratch
+    Records have ``encoding``, ``record_pos``, ``raw_header`` and ``raw_record``. They pass through a scratch
     table, so files are unpacked once and the records of a huge file are then read by many tasks.
     """
-    file = "file_id bigint, dataset string, file_name string"
+    file = "file_id bigint, dataset string, file_name string, encoding string, reason string"
     record = "record_pos bigint, raw_header string, raw_record string"
-    unpacked = materialize(_per_file(archives, _unpack, f"{file}, reason string, {record}"))
-    records = unpacked.where("reason IS NULL").drop("reason")
-    return records, unpacked.where("reason IS NOT NULL").select("file_id", "dataset", "file_name", "reason")
+    unpacked = materialize(_per_file(archives, partial(_unpack, encoding), f"{file}, {record}"))
+    records = unpacked.where("record_pos IS NOT NULL").drop("reason")
+    return records, unpacked.where("record_pos IS NULL").select(DataType.fromDDL(file).names)
 
 
 def archive_entities(records: DataFrame) -> DataFrame:
     """The named records of ``unpack_records``, with their fields."""
+    return entities_among(parse_csv(records)).select("file_id", "record_pos", "dataset", "encoding", "fields")
+
+
+def listed_fields(entities: DataFrame, *more: str) -> DataFrame:
+    """``archive_entities`` with the name and id as columns, and the other fields as a list."""
     shown = ("name", "entity_id")
-    return entities_among(parse_csv(records)).selectExpr(
-        "file_id", "record_pos", "dataset", *field_columns(*shown), other_fields(*shown)
-    )
+    return entities.selectExpr("file_id", "record_pos", *more, *field_columns(*shown), other_fields(*shown))
 
 
 def _per_file(archives: DataFrame, rows_of: Callable[[str, bytes], Iterator[dict]], schema: str) -> DataFrame:
@@ -143,7 +151,7 @@ def _measure(file_name: str, content: bytes) -> dict:
             nuls += chunk.count(0)
             valid_bytes += len(text.encode())
             valid_chars += len(text)
-            control_bytes += len(chunk) - len(chunk.translate(None, bytes(range(0x80, 0xA0))))
+            control_bytes += len(chunk) - len(chunk.translate(None, bytes(_CONTROL_BYTES)))
     except UnreadableFile as refusal:
         return {"status": str(refusal)}
     except _DAMAGE:
@@ -182,10 +190,11 @@ def _decode(file_name: str, content: bytes) -> Iterator[dict]:
         part_no += 1
 
 
-def _unpack(file_name: str, content: bytes) -> Iterator[dict]:
+def _unpack(encoding: str | None, file_name: str, content: bytes) -> Iterator[dict]:
     """A file gives all its records or none, so it is read to its end before any is passed on."""
     try:
-        for _ in _raw_records(file_name, content):
+        encoding = encoding or _fitting_encoding(file_name, content)
+        for _ in _raw_records(file_name, content, encoding):
             pass
     except UnreadableFile as refusal:
         yield {"reason": str(refusal)}
@@ -194,22 +203,39 @@ def _unpack(file_name: str, content: bytes) -> Iterator[dict]:
     except _DAMAGE:
         yield {"reason": "corrupt"}
     else:
-        records = _raw_records(file_name, content)
+        yield {"encoding": encoding}
+        records = _raw_records(file_name, content, encoding)
         header = next(records, None)
         for position, record in enumerate(records, 1):
-            yield {"record_pos": position, "raw_header": header, "raw_record": record}
+            yield {"encoding": encoding, "record_pos": position, "raw_header": header, "raw_record": record}
 
 
-def _raw_records(file_name: str, content: bytes) -> Iterator[str]:
-    """The payload's non-empty records as written, without NUL padding and invalid UTF-8."""
+def _raw_lines(file_name: str, content: bytes) -> Iterator[bytes]:
+    """The payload's lines with their ends, without NUL padding."""
     is_padded = 0 in _open(file_name, content)[1].read(NUL_PROBE_BYTES)
+    # Latin-1 maps bytes to characters one to one. It only serves to find the line ends.
+    for line in io.TextIOWrapper(_open(file_name, content)[1], "latin-1", newline=""):
+        yield (line.replace("\0", "") if is_padded else line).encode("latin-1")
+
+
+def _fitting_encoding(file_name: str, content: bytes) -> str:
+    is_utf8, control_bytes = True, set()
+    for line in _raw_lines(file_name, content):
+        if not line.isascii():
+            is_utf8 = is_utf8 and line.decode("utf-8", "ignore").encode() == line
+            control_bytes |= _CONTROL_BYTES.intersection(line)
+    if is_utf8 or not control_bytes:
+        return "utf-8" if is_utf8 else "latin-1"
+    return "cp1252" if len(bytes(control_bytes).decode("cp1252", "ignore")) == len(control_bytes) else "iso-8859-1"
+
+
+def _raw_records(file_name: str, content: bytes, encoding: str) -> Iterator[str]:
+    """The payload's non-empty records as written."""
     taken = []
 
     def lines() -> Iterator[str]:
-        # Latin-1 maps bytes to characters one to one. It only serves to find the line ends.
-        for line in io.TextIOWrapper(_open(file_name, content)[1], "latin-1", newline=""):
-            raw = (line.replace("\0", "") if is_padded else line).encode("latin-1")
-            taken.append(raw.decode("utf-8", "ignore"))
+        for line in _raw_lines(file_name, content):
+            taken.append(line.decode(encoding, "ignore"))
             yield taken[-1]
 
     csv.field_size_limit(sys.maxsize)

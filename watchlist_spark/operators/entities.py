@@ -1,5 +1,7 @@
 """The entities of chosen datasets, the schema they add up to, and what extraction leaves out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from watchlist_spark.functions.text import is_blank
 from watchlist_spark.model import CATALOG_COLUMNS, CORE_COLUMNS, SOURCE
 from watchlist_spark.operators import statements as statement_ops
 from watchlist_spark.operators.catalog import with_resource
-from watchlist_spark.operators.frames import checkpoint_with_total
-from watchlist_spark.operators.joins import broadcast_if_small
+from watchlist_spark.operators.frames import checkpoint_with_total, union_all
+from watchlist_spark.operators.joins import broadcast_if_small, measured, sized_for_join
 from watchlist_spark.operators.ranking import ranked, top_rows
-from watchlist_spark.operators.records import INPUT_TABLE, RawLists, entities_among, field_columns
+from watchlist_spark.operators.records import INPUT_TABLE, RawLists, entities_among, field_columns, parse_json
+from watchlist_spark.session import run_together
 from watchlist_spark.storage import checkpoint
 
 # Standard columns, and the fields that stand in for them in lists that name things otherwise.
@@ -119,9 +122,10 @@ def preview(lists: RawLists, count: int = 5) -> DataFrame:
     first_records = top_rows(
         lists.csv_records.where(f"{readable} AND NOT {is_blank('raw_record')}"), ["url"], ["record_no"], count
     )
+    first_lines = partial(_first_readable_lines, lists.json_lines, count)
     shown = ("name", "entity_id", "entity_type", "country", "topics")
     records = (
-        RawLists(checkpoint(first_records), lists.json_lines)
+        RawLists(*run_together(lists.json_lines.sparkSession, lambda: checkpoint(first_records), first_lines))
         .parsed()
         .where("fields IS NOT NULL")
         .selectExpr(f"{INPUT_TABLE} AS input_table", "url", "record_no", *field_columns(*shown, "schema"))
@@ -165,3 +169,16 @@ def rejects(lists: RawLists, statements: DataFrame) -> DataFrame:
         "'entity_statements' AS input_table", "line_no AS record_no", "reason", "raw"
     )
     return records.unionByName(lines, allowMissingColumns=True)
+
+
+def _first_readable_lines(lines: DataFrame, count: int) -> DataFrame:
+    """Enough of each list's first lines to hold ``count`` well-formed ones. Only a list that falls short is read on."""
+    found, taken = [], 4 * count
+    while True:
+        heads = checkpoint(top_rows(lines.where(f"NOT {is_blank('raw_line')}"), ["url"], ["record_no"], taken))
+        tallies = parse_json(heads).groupBy("url").agg(*exprs("count(*) AS lines", "count(fields) AS readable"))
+        short, size = measured(tallies.where(f"lines = {taken} AND readable < {count:d}").select("url"))
+        if not size:
+            return union_all([*found, heads]).drop("rank")
+        found.append(heads.join(sized_for_join(short, size), "url", "left_anti"))
+        lines, taken = lines.join(sized_for_join(short, size), "url", "left_semi"), 32 * taken

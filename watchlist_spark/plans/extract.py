@@ -5,15 +5,15 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from watchlist_spark.model import CATALOG_COLUMNS, CORE_COLUMNS, STANDARD_COLUMNS
+from watchlist_spark.model import CATALOG_COLUMNS, CORE_COLUMNS, MALFORMED, STANDARD_COLUMNS
 from watchlist_spark.operators import entities as entity_ops
 from watchlist_spark.operators import statements as statement_ops
-from watchlist_spark.operators.archives import archive_entities, unpack_records
+from watchlist_spark.operators.archives import archive_entities, listed_fields, unpack_records
 from watchlist_spark.operators.frames import metadata_rows
-from watchlist_spark.operators.records import RawLists, entities_among, field_values, parse_json
+from watchlist_spark.operators.records import RawLists, entities_among, field_columns, field_values, parse_json
 from watchlist_spark.session import run_together
 from watchlist_spark.sinks.csv_files import write_csv
 from watchlist_spark.sources.csv_files import read_csv
@@ -35,6 +35,7 @@ class Extraction:
     dataset_count: int
     commonest_types: dict[str, int]
     seconds: float
+    malformed_count: int = 0
 
 
 def extract_lists(entries: DataFrame, lists: RawLists, output: str, single_file: bool = False) -> Extraction:
@@ -52,15 +53,15 @@ def extract_lists(entries: DataFrame, lists: RawLists, output: str, single_file:
             return columns, 0
         return columns, write_csv(entities.selectExpr(*entity_ops.entity_columns(columns)), output, single_file)
 
-    (columns, entity_count), types, dataset_count, _ = run_together(
+    (columns, entity_count), types, dataset_count, malformed = run_together(
         spark,
         write_entities,
         lambda: commonest_types(entities, "fields['entity_type']"),
         entries.count,
         lambda: quarantine_malformed(records, f"{output}.quarantine"),
     )
-    path = output if entity_count else None
-    result = Extraction(entities, path, columns, entity_count, dataset_count, types, time.monotonic() - started)
+    path, seconds = output if entity_count else None, time.monotonic() - started
+    result = Extraction(entities, path, columns, entity_count, dataset_count, types, seconds, malformed)
     log.info("%s", result)
     return result
 
@@ -68,7 +69,10 @@ def extract_lists(entries: DataFrame, lists: RawLists, output: str, single_file:
 def extract_statements(
     statements: DataFrame, output: str, single_file: bool = False, with_first_line: bool = False
 ) -> Extraction:
-    """Write one row per named entity of the statements. The result's entities are read from that file."""
+    """Write one row per named entity of the statements. The result's entities are read from that file.
+
+    The malformed records of statement files go to the Parquet table ``<output>.quarantine``.
+    """
     spark, started = statements.sparkSession, time.monotonic()
     columns = list(dict.fromkeys([*CORE_COLUMNS, *STANDARD_COLUMNS, *(["first_line"] if with_first_line else [])]))
     entities = statement_ops.as_standard_columns(statement_ops.gather(statements)).selectExpr(*columns)
@@ -79,17 +83,41 @@ def extract_statements(
         written = read_csv(spark, output, columns)
         types = commonest_types(written, "nullif(entity_type, '')")
         result = Extraction(written, output, columns, entity_count, 1, types, time.monotonic() - started)
+    if MALFORMED in statements.columns:
+        malformed = statements.where(f"{MALFORMED} IS NOT NULL").select(f"{MALFORMED}.*")
+        result.malformed_count = _quarantine(malformed, f"{output}.quarantine")
     log.info("%s", result)
     return result
 
 
 def extract_downloads(archives: DataFrame, unreadable_path: str) -> DataFrame:
-    """The entities of downloaded files. Unreadable files are listed, with why, at the given path."""
-    records, unreadable = unpack_records(archives)
+    """The entities of downloaded UTF-8 files. Unreadable files are listed, with why, at the given path."""
+    records, files = unpack_records(archives)
+    unreadable = files.where("reason IS NOT NULL").drop("encoding")
     entities, _ = run_together(
         archives.sparkSession, lambda: archive_entities(records), lambda: write_table(unreadable, unreadable_path)
     )
-    return entities
+    return listed_fields(entities, "dataset")
+
+
+def unify_downloads(archives: DataFrame, output: str, single_file: bool = False) -> DataFrame:
+    """Write the entities of downloads in any encoding as one unified file, unless there are none, and return them.
+
+    The Parquet table ``<output>.report`` gives each file's encoding and entity count, or why it is unreadable.
+    """
+    records, files = unpack_records(archives, encoding=None)
+    entities = materialize(archive_entities(records))
+
+    def write_entities() -> None:
+        usage = metadata_rows(entities.selectExpr("explode(fields)").groupBy("key").count(), "distinct fields")
+        by_use = [name for name, _ in sorted(usage, key=lambda used: (-used[1], used[0]))]
+        if columns := dict.fromkeys([*(name for name in CORE_COLUMNS if name in by_use), *by_use]):
+            write_csv(entities.selectExpr(*field_columns(*columns)), output, single_file)
+
+    counts = entities.groupBy("file_id").agg(F.expr("count(*) AS entity_count"))
+    report = files.join(counts, "file_id", "left").fillna({"entity_count": 0})
+    run_together(archives.sparkSession, write_entities, lambda: write_table(report, f"{output}.report"))
+    return listed_fields(entities, "encoding")
 
 
 def flatten_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -106,12 +134,10 @@ def stored_records(entries: DataFrame, lists: RawLists, *partition_by: str) -> D
 
 
 def column_orders(entities: DataFrame, *by: str) -> dict[tuple, list[str]]:
-    """For each group of entities, the header of its file."""
-    headers = {}
-    usage = metadata_rows(entity_ops.field_usage(entities, list(by)), "distinct fields")
-    for row in sorted(usage, key=lambda row: row.precedence):
-        headers.setdefault(row[: len(by)], []).append(row.field)
-    return headers
+    """For each group of entities, the header of its file. Only the names are fetched, in one row per file."""
+    in_order = F.expr("sort_array(collect_list(struct(precedence, field))).field AS header")
+    headers = entity_ops.field_usage(entities, list(by)).groupBy(*by).agg(in_order)
+    return {row[:-1]: row.header for row in metadata_rows(headers, "files to write")}
 
 
 def commonest_types(entities: DataFrame, entity_type: str) -> dict[str, int]:
@@ -119,8 +145,15 @@ def commonest_types(entities: DataFrame, entity_type: str) -> dict[str, int]:
     return dict(counts.orderBy(F.desc("count"), "type").take(REPORTED_TYPES))
 
 
-def quarantine_malformed(records: DataFrame, path: str) -> None:
-    write_table(records.where("status = 'malformed'").select("url", "record_no", "raw"), path)
+def quarantine_malformed(records: DataFrame, path: str) -> int:
+    """Store the malformed ones among parsed records, and count them."""
+    return _quarantine(records.where("status = 'malformed'").select("url", "record_no", "raw"), path)
+
+
+def _quarantine(malformed: DataFrame, path: str) -> int:
+    written = Observation()
+    write_table(malformed.observe(written, F.expr("count(*) AS records")), path)
+    return written.get.get("records", 0)
 
 
 def _without_sound_text(records: DataFrame, kept: Sequence[str]) -> DataFrame:

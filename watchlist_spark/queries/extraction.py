@@ -91,6 +91,12 @@ def extract_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.extract_downloads(read_table(spark, data_dir, "list_archives"), scratch_path(spark, "unreadable"))
 
 
+def extract_detected_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the entities of downloads in UTF-8, Latin-1 or Windows-1252 as one UTF-8 file, and return them."""
+    output = f"{scratch_path(spark, 'out')}/entities.csv"
+    return extract.unify_downloads(read_table(spark, data_dir, "list_archives"), output)
+
+
 def inspect_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each download's packing, soundness, size, NUL bytes and broken UTF-8."""
     return archives.inspect_files(read_table(spark, data_dir, "list_archives"))
