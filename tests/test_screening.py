@@ -10,7 +10,7 @@ from tests import plain
 from tests.support import loaded, rows, table
 from watchlist_spark.operators.candidates import rank_candidates
 from watchlist_spark.operators.frames import local_frame
-from watchlist_spark.operators.screening import screen_exact
+from watchlist_spark.operators.screening import alerts, hits_per_table, screen_exact
 from watchlist_spark.operators.similarity import similar_by_trigrams, within_two_edits
 from watchlist_spark.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def test_exact_screening_counts_a_row_once(spark):
 
 
 def test_candidates_are_found_across_scripts_sounds_and_initials(spark):
-    names = ["Михаил Петров", "José Müller", "Kor Trading Company", "A. Lindqvist", "Mohammed Yusuf"]
+    names = ["Михаил Петров", "José Müller", "Kor Trading Company", "A. Lindqvist", "Mohammed Yusuf", "Li Wang"]
     asked = {
         "Петров, Михаил": (1, "exact"),
         "Mihail Petrov": (1, "romanised"),
@@ -83,9 +83,10 @@ def test_candidates_are_found_across_scripts_sounds_and_initials(spark):
         "K. T. Company": (3, "initials"),
         "Astrid Lindqvist": (4, "initials"),
         "Muhamad Youssef": (5, "sound"),
+        "Li Wamg": (6, "typo"),
     }
-    unknown = ["Ivan Petrov", "B. Petrov", "", None]
-    found = rank_candidates(
+    unknown = ["Ivan Petrov", "B. Petrov", "Bi Wamg", "", None]
+    found, _ = rank_candidates(
         requests(spark, *zip([*asked, *unknown])), loaded(spark, *({"name": name} for name in names))
     )
     assert rows(found, "request_id", "object_key", "match_kind") == [
@@ -99,13 +100,27 @@ def test_details_lift_the_right_rows_out_of_a_crowd_of_namesakes(spark):
         {"name": "Ann Lee", "nationality": "XA"},
         {"name": "Анн Лее", "birth_date": "1950; 1970-01-02", "country": "xa"},
     ]
-    found = rank_candidates(requests(spark, ("Ann Lee", "1970", "xa")), loaded(spark, *crowd, *better), count=4)
-    assert rows(found, "candidate_rank", "object_key", "score") == [(1, 502, 95), (2, 501, 80), (3, 1, 70), (4, 2, 70)]
+    ranking, members = rank_candidates(requests(spark, ("Ann Lee", "1970", "xa")), loaded(spark, *crowd, *better))
+    assert rows(ranking, "candidate_rank", "object_key", "row_count", "score") == [
+        (1, 502, 1, 95),
+        (2, 501, 1, 80),
+        (3, 501, 2, 75),
+        (4, 1, 501, 70),
+        (5, 1, 502, 65),
+    ]
+    scores = ranking.select("group_key", "score").join(members, "group_key").groupBy("object_key").max("score")
+    assert rows(scores) == [*((key, 70) for key in range(1, 501)), (501, 80), (502, 95)]
 
 
-def test_most_matches_that_analysts_confirmed_are_among_the_candidates(spark, data_root):
+def test_all_exact_hits_and_most_confirmed_matches_are_among_the_candidates(spark, data_root):
     reviews, tables = (read_table(spark, str(data_root / "sf0.1"), n) for n in ("match_reviews", "loaded_entities"))
-    confirmed = reviews.where("is_match").withColumnRenamed("review_id", "request_id")
-    expected = set(rows(confirmed.join(tables.where("name IS NOT NULL"), "object_key"), "request_id", "name"))
-    found = set(rows(rank_candidates(confirmed, tables), "request_id", "listed_name"))
+    confirmed = reviews.where("is_match").selectExpr("-review_id - 1 AS request_id", "*")
+    asked = read_table(spark, str(data_root / "sf0.1"), "screening_requests").unionByName(confirmed, True)
+    ranking, members = rank_candidates(asked, tables)
+    hits = ranking.select("request_id", "group_key").join(members, "group_key")
+
+    expected = set(rows(confirmed.join(tables.where("name IS NOT NULL"), "object_key"), "request_id", "object_key"))
+    found = set(rows(hits.select("request_id", "object_key").distinct()))
     assert len(expected & found) / len(expected) >= 0.9
+    each_row_apart = hits_per_table(tables.withColumn("table_name", tables.object_key))
+    assert set(rows(alerts(asked, each_row_apart), "request_id", "first_object_key")) <= found

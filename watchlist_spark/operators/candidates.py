@@ -1,14 +1,15 @@
 """Ranked screening candidates across scripts, accents, sound-alike spellings, initials and typos."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.entity_names import in_any_order, name_key, romanised, sounds, words
-from watchlist_spark.functions.sql import choose
+from watchlist_spark.functions.sql import choose, exprs
 from watchlist_spark.functions.text import items
 from watchlist_spark.operators.frames import spread
 from watchlist_spark.operators.joins import broadcast_if_small
-from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.operators.screening import LISTED_NAMES, MIN_FUZZY_LENGTH, once_each
 from watchlist_spark.operators.similarity import within_two_edits
 from watchlist_spark.session import run_together
@@ -31,36 +32,45 @@ _ASKED_FORMS = """stack(6,
     'sound', short_2, 'initials')"""
 
 
-def rank_candidates(requests: DataFrame, tables: DataFrame, count: int = 5) -> DataFrame:
-    """Each request's best candidates by score, then by object key, with the evidence for them.
+class Candidates(NamedTuple):
+    ranking: DataFrame
+    """One row per request and group of namesakes: its rank and score, the evidence, the ``group_key``, the
+    group's ``row_count``, and its first row."""
+    members: DataFrame
+    """The ``object_key`` of every row in each ``group_key``."""
+
+
+def rank_candidates(requests: DataFrame, tables: DataFrame) -> Candidates:
+    """All of each request's candidates, in groups of rows that the same evidence fits, best first.
 
     Rows are indexed under every combination of a name form with or without a birth year and a
-    country. All rows under one such entry earn the same points from it, so its first ``count``
-    rows are all that any ranking can need. The result is exact, and a request never meets more
-    rows per entry than that, however common its name.
+    country. All rows under one such entry earn the same points from it, so they make one group, and a
+    request meets a group once however common its name. Entries with the same rows are the same group.
+    A row may also be in a wider group further down; its own score is that of its best one.
     """
     listed, asked = _forms(requests, tables)
     shared = broadcast_if_small(
         listed.select("form").distinct().join(asked.select("form").distinct().hint("merge"), "form")
     )
-    entries = _entries(listed, shared).select("entry", "object_key").distinct()
-    index = broadcast_if_small(top_rows(entries, ["entry"], ["object_key"], count).drop("rank"))
+    entries = checkpoint(_entries(listed, shared).select("entry", "object_key").distinct())
+    group_key = "xxhash64(sum(CAST(xxhash64(object_key) AS decimal(28)))) AS group_key"
+    groups = entries.groupBy("entry").agg(*exprs(group_key, "count(*) AS row_count", "min(object_key) AS object_key"))
+    details = tables.selectExpr("object_key", "table_name", "entity_id", "name AS listed_name")
+    index = broadcast_if_small(groups.join(details, "object_key"))
 
     detail_points = f"IF(year != '', {BIRTH_YEAR_POINTS}, 0) + IF(place != '', {COUNTRY_POINTS}, 0)"
     evidence = f"""struct({choose("match_kind", NAME_POINTS)} + {detail_points} AS score, match_kind,
                           year != '' AS same_birth_year, place != '' AS same_country)"""
-    scored = (
+    group = ["group_key", "row_count", *details.columns]
+    best_first = "PARTITION BY request_id ORDER BY evidence.score DESC, object_key, group_key"
+    ranking = (
         _entries(asked, shared)
         .join(index, "entry")
-        .groupBy("request_id", "object_key")
+        .groupBy("request_id", *group)
         .agg(F.expr(f"max({evidence}) AS evidence"))
-        .select("request_id", "object_key", "evidence.*")
-    )
-    best = top_rows(scored, ["request_id"], [F.desc("score"), "object_key"], count, "candidate_rank")
-    details = tables.selectExpr("object_key", "table_name", "entity_id", "name AS listed_name")
-    return best.join(details, "object_key").select(
-        "request_id", "candidate_rank", *details.columns, "score", "match_kind", "same_birth_year", "same_country"
+        .selectExpr("request_id", f"row_number() OVER ({best_first}) AS candidate_rank", *group, "evidence.*")
     )
+    return Candidates(ranking, entries.join(index, "entry").select("group_key", "object_key").distinct())
 
 
 def _forms(requests: DataFrame, tables: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,9 +87,9 @@ def _forms(requests: DataFrame, tables: DataFrame) -> tuple[DataFrame, DataFrame
 
     # Typos are sought in the written word order, as one in a first letter would change the sorted order.
     def spellings(names: DataFrame) -> DataFrame:
-        return names.where(f"length(written) >= {MIN_FUZZY_LENGTH}").selectExpr("written AS form").distinct()
+        return names.where("written != ''").selectExpr("written AS form").distinct()
 
-    typos = within_two_edits(spellings(subjects), spellings(rows)).where("distance > 0")
+    typos = within_two_edits(spellings(subjects), spellings(rows), short=MIN_FUZZY_LENGTH).where("distance > 0")
     corrections = typos.selectExpr("wanted AS written", f"{name_key('listed')} AS text")
     corrected = subjects.join(broadcast_if_small(corrections), "written")
     asked = subjects.selectExpr("*", f"{_ASKED_FORMS} AS (kind, text, match_kind)").unionByName(

@@ -29,20 +29,25 @@ MAX_KEY_TRIGRAMS = 4
 Keys = Callable[[DataFrame], DataFrame]
 
 
-def within_two_edits(wanted: DataFrame, listed: DataFrame, crowded: int = CROWDED) -> DataFrame:
+def within_two_edits(wanted: DataFrame, listed: DataFrame, crowded: int = CROWDED, short: int = 0) -> DataFrame:
     """All pairs of distinct ``form`` values at most two edits apart: wanted, listed, distance.
 
+    If either has fewer than ``short`` characters, only one edit is allowed, and it must leave two of them.
+
     Cut a listed name into four pieces. Two edits spoil two of them at most, so the other two
     stand unchanged in the wanted name, shifted by what the edits added or removed. Those two
     are the key. If it is crowded, the same holds again for the text in the two gaps.
     """
     gaps = _gap_choices()
     start = ("form", "0L AS key", "form AS rest")
-    distance = f"levenshtein(wanted.form, listed.form, {MAX_EDITS})"
+    # Beyond its threshold, levenshtein gives -1. This turns that into one more than the threshold.
+    distance = f"pmod(levenshtein(wanted.form, listed.form, {MAX_EDITS}), {MAX_EDITS + 2})"
+    lengths = "length(wanted.form), length(listed.form)"
+    allowed = f"IF(least({lengths}) >= {short:d}, {MAX_EDITS}, int(greatest({lengths}) > 2))"
     pairs = _pairs_sharing_a_key(
         (wanted.selectExpr(*start), lambda rows: _keys_around_gaps(rows, gaps)),
         (listed.selectExpr(*start), lambda rows: _keys_around_gaps(rows, [g for g in gaps if g[4:] == (0, 0)])),
-        f"{distance} >= 0",
+        f"{distance} <= {allowed}",
         crowded,
     )
     return pairs.selectExpr("*", f"levenshtein(wanted, listed, {MAX_EDITS}) AS distance")
@@ -100,26 +105,38 @@ def _pairs_sharing_a_key(
     """The distinct pairs of forms, ``wanted`` and ``listed``, that share a key and meet a condition.
 
     Each side comes with a function that replaces its rows' ``key`` by more specific ones, and
-    says in ``can_refine`` whether that could be done once more.
+    says in ``can_refine`` whether that could be done once more. The names under a crowded key that
+    can't be refined are dealt into tiles, so that their comparisons are spread over many tasks.
     """
     (wanted, wanted_keys), (listed, listed_keys) = wanted_side, listed_side
     found = []
     while True:
         wanted = wanted_keys(spread(wanted, "form"))
         listed = listed_keys(spread(listed, "form"))
-        crowds = listed.where("can_refine").groupBy("key", "can_refine").count().where(f"count > {crowded:d}")
-        crowds, crowds_size = measured(crowds.drop("count"))
-        settled = listed.join(sized_for_join(crowds, crowds_size), ["key", "can_refine"], "left_anti")
-
-        # A crowded key stands in the index as one row without a form.
-        index = broadcast_if_small(union_all([settled.drop("rest"), crowds]).drop("can_refine"))
-        met = wanted.alias("wanted").join(index.alias("listed"), "key").where(f"listed.form IS NULL OR {condition}")
+        crowds = listed.groupBy("key", "can_refine").count().where(f"count > {crowded:d}")
+        crowds, crowds_size = measured(crowds.selectExpr("key", "can_refine", f"int(count div {crowded:d}) AS tiles"))
+        crowds = sized_for_join(crowds, crowds_size)
+        settled, asking = listed.withColumn("tile", F.lit(0)), wanted.withColumn("tile", F.lit(0))
+        if crowds_size:
+            listed = listed.join(crowds, ["key", "can_refine"], "left")
+            settled = listed.where("tiles IS NULL OR NOT can_refine").selectExpr(
+                "* EXCEPT (tiles)", "int(pmod(xxhash64(form), coalesce(tiles, 1))) AS tile"
+            )
+            asking = wanted.join(crowds.where("NOT can_refine").drop("can_refine"), "key", "left").selectExpr(
+                "* EXCEPT (tiles)", "explode(sequence(0, coalesce(tiles, 1) - 1)) AS tile"
+            )
+
+        # A key that will be refined stands in the index as one row without a form.
+        refined = crowds.where("can_refine").selectExpr("key", "0 AS tile")
+        index = broadcast_if_small(union_all([settled.drop("rest", "can_refine"), refined]))
+        met = asking.alias("wanted").join(index.alias("listed"), ["key", "tile"])
+        met = met.where(f"listed.form IS NULL OR {condition}")
         met = checkpoint(met.selectExpr("wanted.*", "listed.form AS listed"))
         found.append(met.where("listed IS NOT NULL").selectExpr("form AS wanted", "listed"))
         if not crowds_size:
             return union_all(found).distinct()
-        wanted = met.where("listed IS NULL").drop("listed")
-        listed = checkpoint(listed.join(sized_for_join(crowds, crowds_size), ["key", "can_refine"], "left_semi"))
+        wanted = met.where("listed IS NULL").drop("listed", "tile")
+        listed = checkpoint(listed.where("tiles IS NOT NULL AND can_refine").drop("tiles"))
 
 
 def _gap_choices() -> list[tuple[int, ...]]:

@@ -1,10 +1,11 @@
 """The checks on the drop area in DuckDB SQL."""
 
-from watchlist_spark.model import CATEGORY_LAYOUT, COMPARED_COLUMNS, DROP_LAYOUT
+from watchlist_spark.model import CATEGORY_LAYOUT, COMPARED_COLUMNS, DROP_LAYOUT, ENTITY_LAYOUT
 from watchlist_spark.queries.sql_terms import (
     COLUMN_TYPE,
     IS_DATED,
     ROUTED_ROWS,
+    STANDING_ROWS,
     cleaned,
     each,
     is_unfit,
@@ -110,16 +111,19 @@ FROM loaded_entities l LEFT JOIN sightings s ON l.table_name = s.table_name AND
 WHERE entity_id IS NOT NULL AND l.table_name IN (SELECT table_name FROM sightings)
 GROUP BY ALL HAVING count(folder) = count(next_folder)"""
 
-RECONCILE_LOADED_TABLES = f"""WITH {_EDITIONS},
-last_rows AS (FROM routed JOIN editions USING (file_name, folder) WHERE next_folder IS NULL),
-listed AS (
-    SELECT table_name, {stored("entity_id")} AS id,
-        arg_max([{each(stored('"@"'), COMPARED_COLUMNS)}], row_no) AS as_listed
-    FROM last_rows GROUP BY 1, 2),
-loaded AS (
-    SELECT table_name, entity_id AS id, arg_max([{each('"@"', COMPARED_COLUMNS)}], object_key) AS as_loaded
-    FROM loaded_entities SEMI JOIN last_rows USING (table_name) GROUP BY 1, 2)
-SELECT table_name, count(id) FILTER (as_listed = as_loaded) AS current_ids,
-    count(id) FILTER (as_listed != as_loaded) AS outdated_ids, count(id) FILTER (as_loaded IS NULL) AS unloaded_ids,
-    count(id) FILTER (as_listed IS NULL) AS delisted_ids
-FROM listed FULL JOIN loaded USING (table_name, id) GROUP BY table_name"""
+_AS_LISTED = " AND ".join(
+    f'l."{name}" IS NOT DISTINCT FROM ({stored(f"r.{name}", kind)})'
+    for name, kind in ENTITY_LAYOUT.items()
+    if name != "last_updated"
+)
+
+RECONCILE_LOADED_TABLES = f"""
+WITH states AS (
+    SELECT coalesce(r.table_name, l.table_name) AS table_name, coalesce(id, l.entity_id) AS entity,
+        CASE WHEN bool_or(unfit) THEN 'unfit' WHEN count(id) = 0 THEN 'delisted' WHEN count(object_key) = 0
+            THEN 'unloaded' WHEN bool_and({_AS_LISTED}) THEN 'current' ELSE 'outdated' END AS state
+    FROM ({STANDING_ROWS}) r FULL JOIN loaded_entities l ON l.table_name = r.table_name AND l.entity_id = id
+    GROUP BY 1, 2 HAVING entity IS NOT NULL)
+SELECT table_name,
+    {each("count(*) FILTER (state = '@') AS @_ids", ("current", "outdated", "unloaded", "delisted", "unfit"))}
+FROM states GROUP BY table_name HAVING bool_or(state != 'delisted')"""

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlist_spark.operators import screening
 from watchlist_spark.operators.candidates import rank_candidates
-from watchlist_spark.operators.conversion import in_stored_form
-from watchlist_spark.operators.drops import newest_drop
+from watchlist_spark.operators.editions import standing_rows
 from watchlist_spark.sources.tables import read_table
+from watchlist_spark.storage import scratch_path, write_table
 
 
 def screen_names_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,15 +20,19 @@ def screen_names_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_across_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's five best candidates across scripts, accents, initials, sound-alikes and typos."""
-    return rank_candidates(*_requests_and_tables(spark, data_dir))
+    """All of each request's candidates across scripts, accents, initials, sound-alikes and typos, in ranked groups.
+
+    The rows of each group are written as a table beside the result.
+    """
+    ranking, members = rank_candidates(*_requests_and_tables(spark, data_dir))
+    write_table(members, scratch_path(spark, "members"))
+    return ranking
 
 
 def rescreen_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ongoing monitoring: the past requests that hit a name or alias which the newest drop adds."""
-    routes = read_table(spark, data_dir, "list_categories").select("file_name", "table_name")
-    rows = newest_drop(read_table(spark, data_dir, "drop_rows")).join(routes, "file_name")
-    arriving = in_stored_form(rows, {"name": "string", "alias": "string"}, "row_no", "table_name")
+    """Ongoing monitoring: the past requests that hit a name or alias which an upsert of the newest drop adds."""
+    rows, categories = (read_table(spark, data_dir, name) for name in ("drop_rows", "list_categories"))
+    arriving = standing_rows(rows, categories, {"name": "string", "alias": "string"}).where("NOT is_unfit")
     return screening.new_name_hits(*_requests_and_tables(spark, data_dir), arriving)
 
 

@@ -1,15 +1,6 @@
 """The screening queries in DuckDB SQL. They compare all pairs, which only small tables allow."""
 
-from watchlist_spark.queries.sql_terms import (
-    IS_DATED,
-    LISTED_KEYS,
-    ROUTED_ROWS,
-    items,
-    name_key,
-    stored,
-    trimmed,
-    words,
-)
+from watchlist_spark.queries.sql_terms import LISTED_KEYS, STANDING_ROWS, items, name_key, stored, trimmed, words
 
 _LISTED_FORMS = f"SELECT object_key, name, array_to_string({words('name')}, ' ') AS form FROM loaded_entities"
 
@@ -42,7 +33,7 @@ RESCREEN_AFTER_DROP = f"""
 WITH arriving AS (
     SELECT row_no, table_name, {name_key("spelling")} AS name_key
     FROM (SELECT *, unnest(list_append({items(stored("alias"))}, {stored("name")})) AS spelling
-          FROM ({ROUTED_ROWS}) WHERE folder = (SELECT max(folder) FROM drop_rows WHERE {IS_DATED})))
+          FROM ({STANDING_ROWS}) WHERE NOT unfit))
 SELECT request_id, table_name, requested_at, count(DISTINCT row_no) AS hit_count, min(row_no) AS first_row_no
 FROM arriving ANTI JOIN ({LISTED_KEYS}) USING (table_name, name_key)
 JOIN screening_requests ON name_key = {name_key("subject_name")} GROUP BY ALL"""

@@ -119,6 +119,11 @@ ROUTED_ROWS = f"""SELECT drop_rows.*, table_name, {cleaned("entity_id")} AS id,
             OR {is_unfit("penalty_amount", "double")} AS unfit
     FROM drop_rows JOIN list_categories USING (file_name) WHERE {IS_DATED}"""
 
+# For each table and id in the newest drop, its last fit row; failing that, its last.
+STANDING_ROWS = f"""SELECT * FROM ({ROUTED_ROWS})
+    WHERE id IS NOT NULL AND folder = (SELECT max(folder) FROM drop_rows WHERE {IS_DATED})
+    QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY unfit, row_no DESC) = 1"""
+
 # Each loaded row once per distinct key of its name and aliases.
 LISTED_KEYS = f"""SELECT DISTINCT object_key, table_name, birth_date, {name_key("spelling")} AS name_key
     FROM (SELECT *, unnest(list_append({items("alias")}, name)) AS spelling FROM loaded_entities)"""
