@@ -5,9 +5,10 @@ import random
 import pytest
 
 from tests.support import loaded, rows, statements
+from watchlist_spark.operators import graph
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.operators.graph import connected_components
-from watchlist_spark.operators.networks import entity_clusters, owned_by_topic
+from watchlist_spark.operators.networks import blocked_by_ownership, entity_clusters, owned_by_topic
 from watchlist_spark.operators.risk import risk_profiles
 
 
@@ -70,6 +71,42 @@ def test_ownership_matches_a_plain_search(spark):
     )
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds, measure = [], graph.measured
+    monkeypatch.setattr(graph, "measured", lambda frontier: rounds.append(1) or measure(frontier))
+    chain = [fact for no in range(1000) for fact in link(f"link{no}", [f"n{no}"], [f"n{no + 1}"])]
+    unreached = [fact for no in range(3) for fact in link(f"ring{no}", [f"r{no}"], [f"r{(no + 1) % 3}"])]
+    facts = chain + unreached + link("shortcut", ["n300"], ["n600", "leaf"]) + sanctioned("n0")
+    assert dict(rows(owned_by_topic(statements(spark, *facts)), "entity_id", "hops")) == {
+        "leaf": 301,
+        **{f"n{no}": no if no < 600 else no - 299 for no in range(1001)},
+    }
+    assert len(rounds) < 25
+
+
+def test_shares_of_blocked_owners_add_up_exactly(spark):
+    holdings = [
+        (["s1"], ["joint"], ["33.3", "5"]),
+        (["s2", "s1"], ["joint"], ["16.7", "101", "60%"]),
+        (["joint"], ["child", "s2"], ["50"]),
+        (["child"], ["deep"], ["49.9"]),
+        (["s1"], ["deep"], [" 0.1 "]),
+        (["deep"], ["deep"], ["20"]),
+        (["s1", "s2"], ["counted once"], ["25"]),
+        (["s1"], ["no share"], []),
+        (["ring1"], ["ring2"], ["100"]),
+        (["ring2"], ["ring1"], ["100"]),
+    ]
+    facts = sanctioned("s1", "s2") + [("joint", None, "name", name) for name in (" ", " Joint ", "Later")]
+    for no, (owners, assets, shares) in enumerate(holdings):
+        facts += link(f"link{no}", owners, assets * 2) + [(f"link{no}", None, "percentage", share) for share in shares]
+    assert rows(blocked_by_ownership(statements(spark, *facts))) == [
+        ("child", None, 50.0, 0.0),
+        ("deep", None, 50.0, 0.1),
+        ("joint", "Joint", 50.0, 50.0),
+    ]
+
+
 def test_risk_scores_follow_from_their_factors(spark):
     tables = loaded(
         spark,

@@ -10,15 +10,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlist_spark.functions.sql import exprs
 from watchlist_spark.operators.frames import checkpoint_with_total
 from watchlist_spark.operators.joins import join_lookup, measured, sized_for_join
+from watchlist_spark.session import run_together
 from watchlist_spark.storage import checkpoint, materialize
 
 # Tasks receive this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_TASK = 1_000_000
-LEVELS_PER_CHECKPOINT = 16
+ROUNDS_PER_CHECKPOINT = 16
+
+# Shortening the steps costs more than a round, and most searches end within so many.
+PLAIN_ROUNDS = 8
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -56,30 +61,33 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
     """Every ``node`` that can be reached from an origin, with its ``hops`` and nearest ``origin``.
 
     A link leads in one hop from each of its sources to each of its targets; both come as rows of
-    ``link`` and ``node``. Of several origins at one distance the least is named. The search goes
-    level by level until nothing new is found.
+    ``link`` and ``node``, which are strings. Of several origins at one distance the least is named.
+
+    Each round goes on from the nodes whose distance has just improved. Once a search proves deep,
+    the steps are also shortened in every round, so a chain of n links takes about log n rounds.
     """
-    # A link with one target is an edge from each source. Others stay a stop on the way, so that
-    # their sources are never multiplied by their targets.
-    only_targets = targets.groupBy("link").agg(F.expr("IF(min(node) = max(node), min(node), NULL) AS target"))
-    steps, branching = checkpoint_with_total(join_lookup(sources, only_targets, ["link"]), "int(target IS NULL)")
-
-    least_origin = F.expr("min(origin) AS origin")
-    frontier, frontier_size = measured(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct())
-    reached, reached_size, hops = frontier, frontier_size, 0
+    starts = origins.selectExpr("'n' || node AS node", "0 AS hops", "node AS origin").distinct()
+    (frontier, frontier_size), (steps, step_count) = run_together(
+        origins.sparkSession, lambda: measured(starts), lambda: checkpoint_with_total(_steps(sources, targets))
+    )
+    reached, reached_size, rounds = frontier, frontier_size, 0
+    nearest = F.expr("min(struct(hops, origin)) AS best")
     while frontier_size:
-        hops += 1
+        rounds += 1
+        if rounds > PLAIN_ROUNDS:
+            # A step that is longer than all links together only runs round a ring.
+            shorter = _shortened(steps, sized_for_join(reached, reached_size))
+            steps = materialize(shorter.where(f"length <= {step_count}"))
         leaving = steps.join(sized_for_join(frontier, frontier_size), "node")
-        arrivals = leaving.where("target IS NOT NULL").selectExpr("target AS node", "origin")
-        if branching:
-            stops = leaving.where("target IS NULL").groupBy("link").agg(least_origin)
-            arrivals = arrivals.union(join_lookup(targets, stops, ["link"]).select("node", "origin"))
-        nearest = arrivals.groupBy("node").agg(F.expr(f"{hops} AS hops"), least_origin)
-        frontier, frontier_size = measured(nearest.join(sized_for_join(reached, reached_size), "node", "left_anti"))
+        arrivals = leaving.selectExpr("target AS node", "hops + length AS hops", "origin").groupBy("node").agg(nearest)
+        known = sized_for_join(reached, reached_size).selectExpr("node AS known", "struct(hops, origin) AS before")
+        improved = arrivals.join(known, F.expr("node = known AND before <= best"), "left_anti")
+        frontier, frontier_size = measured(improved.select("node", "best.*"))
         reached, reached_size = reached.union(frontier), reached_size + frontier_size
-        if hops % LEVELS_PER_CHECKPOINT == 0:
+        if rounds % ROUNDS_PER_CHECKPOINT == 0:
             reached = checkpoint(reached.repartition("node"))
-    return reached
+    nodes = reached.where("startswith(node, 'n')").groupBy("node").agg(nearest)
+    return nodes.selectExpr("substr(node, 2) AS node", "best.*")
 
 
 def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -92,6 +100,28 @@ def least_connected(node_count: int, left: np.ndarray, right: np.ndarray) -> np.
     return root
 
 
+def _steps(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Links as steps of some ``length`` from a ``node`` to a ``target``. Nodes get an n in front, and links an l.
+
+    A link with one target is a step from each source. Others stay a stop on the way, so that their
+    sources are never multiplied by their targets.
+    """
+    ends = targets.groupBy("link").agg(F.expr("IF(min(node) = max(node), 'n' || min(node), 'l' || link) AS target"))
+    onward = join_lookup(targets, ends.where("startswith(target, 'l')"), ["link"])
+    first = join_lookup(sources, ends, ["link"]).selectExpr("'n' || node AS node", "target", "1 AS length")
+    return first.union(onward.selectExpr("target", "'n' || node", "0")).where("node != target")
+
+
+def _shortened(steps: DataFrame, reached: DataFrame) -> DataFrame:
+    """Pointer jumping: a step from an unreached node that has just one way in starts where that way does."""
+    ways_in = steps.groupBy("target").agg(*exprs("min(node) AS start", "max(node) AS other", "min(length) AS lead"))
+    only_ways = ways_in.where("start = other").withColumnRenamed("target", "node").join(reached, "node", "left_anti")
+    jumped = join_lookup(steps, only_ways, ["node"], "left")
+    return jumped.selectExpr("coalesce(start, node) AS node", "target", "length + coalesce(lead, 0) AS length").where(
+        "node != target"
+    )
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For one task's edges, each node with the node of least hash that it is connected to."""
     if not (batches := list(batches)):

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import exprs, literal, one_of
 from watchlist_spark.functions.text import cleaned, trimmed
+from watchlist_spark.operators.frames import checkpoint_with_total
 from watchlist_spark.operators.graph import connected_components, nearest_origins
-from watchlist_spark.operators.joins import join_lookup
-from watchlist_spark.operators.statements import HAS_ID
-from watchlist_spark.storage import checkpoint
+from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
+from watchlist_spark.operators.statements import GIVES_NAME, HAS_ID
+from watchlist_spark.storage import checkpoint, materialize
 
 IDENTIFIER_PROPS = ("registrationNumber", "email", "phone")
 
@@ -41,14 +42,70 @@ def entity_clusters(statements: DataFrame, props: tuple[str, ...] = IDENTIFIER_P
 
 def owned_by_topic(statements: DataFrame, topic: str = "sanction") -> DataFrame:
     """The entities listed for a topic and all they own, through any number of intermediaries."""
-    facts = checkpoint(
-        statements.where(f"{HAS_ID} AND prop IN ('owner', 'asset', 'topics')")
+    facts = _ownership_facts(statements, topic)
+    reached = nearest_origins(_listed(facts), _values(facts, "owner"), _values(facts, "asset"))
+    return reached.toDF("entity_id", "hops", "origin_id")
+
+
+def blocked_by_ownership(statements: DataFrame, topic: str = "sanction", threshold: int = 50) -> DataFrame:
+    """The unlisted entities of which listed ones, and others blocked like this, together own ``threshold`` percent.
+
+    A link's share is its greatest plain percentage up to 100, and it counts once towards each of its
+    assets if any other of its owners is blocked. ``blocked_share`` is that total, and ``listed_share``
+    the total for listed owners alone. Shares are added up as decimals, so they are exact.
+
+    Links that suffice alone are followed to any depth in one search. Only holdings that have to be
+    added up take a further pass.
+    """
+    facts = _ownership_facts(statements, topic, "percentage")
+    listed, owners = _listed(facts).distinct(), _values(facts, "owner")
+    percent = "try_cast(IF(node RLIKE '\\\\A[0-9]+([.][0-9]+)?\\\\z', node, NULL) AS decimal(28, 24)) AS percent"
+    percents = _values(facts, "percentage").selectExpr("link", percent).where("percent <= 100")
+    shares = percents.groupBy("link").agg(F.expr("max(percent) AS share"))
+    holdings = materialize(join_lookup(_values(facts, "asset").distinct(), shares, ["link"]))
+    decisive = holdings.where(f"share >= {threshold:d}").drop("share")
+
+    def stakes(holders: DataFrame, name: str) -> DataFrame:
+        held = join_lookup(owners, holders, ["node"], "left_semi").groupBy("link")
+        through = held.agg(*exprs("min(node) AS first_owner", "max(node) AS last_owner"))
+        by_others = join_lookup(holdings, through, ["link"]).where("first_owner != node OR last_owner != node")
+        return by_others.groupBy("node").agg(F.sum("share").alias(name))
+
+    blocked, newly_blocked, count = listed, listed, None
+    while count != 0:
+        blocked = materialize(blocked.union(nearest_origins(newly_blocked, owners, decisive).select("node")).distinct())
+        majorities = checkpoint(stakes(blocked, "blocked_share").where(f"blocked_share >= {threshold:d}"))
+        newly_blocked, count = checkpoint_with_total(majorities.select("node").join(blocked, "node", "left_anti"))
+
+    unlisted = broadcast_if_small(
+        majorities.join(listed, "node", "left_anti").join(stakes(listed, "listed_share"), "node", "left")
+    ).withColumnRenamed("node", "entity_id")
+    names = (
+        statements.where(GIVES_NAME)
+        .join(unlisted, "entity_id", "left_semi")
+        .groupBy("entity_id")
+        .agg(F.expr(f"min_by({trimmed('value')}, line_no) AS name"))
+    )
+    return names.join(unlisted, "entity_id", "right").selectExpr(
+        "entity_id",
+        "name",
+        "double(blocked_share) AS blocked_share",
+        "double(coalesce(listed_share, 0)) AS listed_share",
+    )
+
+
+def _ownership_facts(statements: DataFrame, topic: str, *more_props: str) -> DataFrame:
+    """The statements about listing and ownership, with the entity id as ``link`` and the value as ``node``."""
+    return checkpoint(
+        statements.where(f"{HAS_ID} AND {one_of('prop', ('owner', 'asset', 'topics', *more_props))}")
         .select(F.col("entity_id").alias("link"), "prop", F.expr(f"{trimmed('value')} AS node"))
         .where(f"IF(prop = 'topics', node = {literal(topic)}, node != '')")
     )
-    reached = nearest_origins(
-        origins=facts.where("prop = 'topics'").selectExpr("link AS node"),
-        sources=facts.where("prop = 'owner'").drop("prop"),
-        targets=facts.where("prop = 'asset'").drop("prop"),
-    )
-    return reached.toDF("entity_id", "hops", "origin_id")
+
+
+def _listed(facts: DataFrame) -> DataFrame:
+    return facts.where("prop = 'topics'").selectExpr("link AS node")
+
+
+def _values(facts: DataFrame, prop: str) -> DataFrame:
+    return facts.where(F.col("prop") == prop).drop("prop")

@@ -25,6 +25,11 @@ def ownership_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.owned_by_topic(read_table(spark, data_dir, "entity_statements"))
 
 
+def sanctioned_by_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted entities of which sanctioned owners together hold 50% or more, directly or through others like them."""
+    return networks.blocked_by_ownership(read_table(spark, data_dir, "entity_statements"))
+
+
 def entity_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk score for each listed entity, with the factors behind it."""
     tables, statements = (read_table(spark, data_dir, name) for name in ("loaded_entities", "entity_statements"))

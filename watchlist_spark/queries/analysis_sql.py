@@ -23,3 +23,28 @@ reached (entity_id, hops, origin_id) USING KEY (entity_id) AS (
     SELECT asset, min(hops) + 1, min(origin_id) FROM reached JOIN holdings ON holder = entity_id
     WHERE asset NOT IN (SELECT entity_id FROM recurring.reached) GROUP BY asset)
 SELECT * FROM reached"""
+
+SANCTIONED_BY_OWNERSHIP = f"""
+WITH RECURSIVE facts AS (FROM ({STATEMENTS}) WHERE value IS NOT NULL),
+listed AS (SELECT DISTINCT entity_id FROM facts WHERE prop = 'topics' AND value = 'sanction'),
+shares AS (
+    SELECT entity_id, max(try_cast(value AS DECIMAL(28, 18))) AS share FROM facts
+    WHERE prop = 'percentage' AND regexp_full_match(value, '[0-9]+([.][0-9]+)?') AND try_cast(value AS DOUBLE) <= 100
+    GROUP BY entity_id),
+holdings AS (
+    SELECT a.value AS asset, share, list(o.value) AS holders
+    FROM facts o JOIN facts a USING (entity_id) JOIN shares USING (entity_id)
+    WHERE o.prop = 'owner' AND a.prop = 'asset' AND o.value != a.value GROUP BY entity_id, asset, share),
+passes (ids) AS (
+    SELECT list_sort(list(entity_id)) FROM listed
+    UNION
+    SELECT list_sort(list_distinct(ids || list(asset)))
+    FROM (SELECT ids, asset FROM passes, holdings WHERE list_has_any(holders, ids) GROUP BY ALL HAVING sum(share) >= 50)
+    GROUP BY ids),
+sets AS (SELECT arg_max(ids, len(ids)) AS blocked_ids, arg_min(ids, len(ids)) AS listed_ids FROM passes)
+SELECT asset AS entity_id,
+    (SELECT arg_min(value, line_no) FROM facts WHERE prop = 'name' AND facts.entity_id = asset) AS name,
+    sum(share)::DOUBLE AS blocked_share,
+    coalesce(sum(share) FILTER (list_has_any(holders, listed_ids)), 0)::DOUBLE AS listed_share
+FROM holdings, sets WHERE list_has_any(holders, blocked_ids) AND NOT list_contains(listed_ids, asset)
+GROUP BY asset HAVING sum(share) >= 50"""
