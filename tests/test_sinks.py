@@ -2,11 +2,14 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from tests.support import csv_parts, loaded, rows, write
 from watchlist_spark.operators.frames import local_frame
+from watchlist_spark.plans.drop_files import LoadOptions
+from watchlist_spark.plans.load_database import load_newest_drop_into
 from watchlist_spark.plans.maintenance import export_tables
 from watchlist_spark.session import JOB_ERRORS
 from watchlist_spark.sinks import keyed_table
@@ -69,13 +72,26 @@ def test_a_commit_based_on_an_outdated_view_is_refused(spark, warehouse):
 
 def test_keyed_table_keeps_the_last_row_per_key_through_rewrites(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
-    table = KeyedTable(warehouse, "t", ["k"], {"k": "int", "v": "int"})
+    table = KeyedTable(warehouse, "t", ["k"], {"k": "int", "v": "int"}, bucket="0")
     for batch in ([(1, 1), (2, 1)], [(2, 2)], [(3, 3)], [(1, 4)]):
         table.upsert(local_frame(spark, batch, "k int, v int"))
     assert rows(table.read()) == [(1, 4), (2, 2), (3, 3)]
     assert len(warehouse.segments("t")) == 2
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 1)
+    table, batch = KeyedTable(warehouse, "t", ["k"], {"k": "bigint", "v": "int"}), spark.sql("SELECT 7L AS k, 2 AS v")
+    table.upsert(spark.range(200).selectExpr("id AS k", "1 AS v"))
+    others = [old for old in warehouse.segments("t") if spark.read.parquet(old.path).where("k = 7").isEmpty()]
+    # The other buckets are ruined on purpose, so that reading one would fail.
+    for part in (part for old in others for part in Path(old.path.removeprefix("file:")).glob("*.parquet")):
+        write(part, "not parquet")
+    table.upsert(batch)
+    assert rows(table.read(only=batch)) == [(7, 2)]
+    assert len(others) == 7 and warehouse.segments("t")[:-1] == others
+
+
 @pytest.mark.parametrize("wanted", [{"name": "O'Name 7"}, {"entity_id": "id-7"}])
 def test_a_lookup_reads_one_bucket_only(spark, tmp_path, wanted):
     store = tmp_path / "store"
@@ -124,6 +140,35 @@ def test_database_appends_and_loads_incrementally(spark, database):
     ]
 
 
+def test_a_drop_adds_its_new_rows_to_database_tables(spark, database, tmp_path):
+    database.load(spark.sql("SELECT 40L AS object_key, 'old' AS entity_id, 1 AS list_number, 'x' AS note"), "pep")
+    write(tmp_path / "20250630/pep.csv", "entity_id,list_number,extra\nb,1,x\nold,?,x\nc,1.5,x\nN/A,2,x\nb,3,x\n")
+    write(tmp_path / "20250630/bans.csv", "entity_id,list_number\nfit,1\nd,x\ne,x\n")
+    write(tmp_path / "20250630/wanted.csv", "entity_id\nf\n")
+
+    def load() -> list:
+        routes, options = {f"{name}.csv": name for name in ("bans", "pep", "wanted")}, LoadOptions(max_errors=1)
+        return load_newest_drop_into(database, str(tmp_path), routes, str(tmp_path / "rejects"), options)
+
+    reports = load()
+    assert [(file.status, file.inserted_count, file.skipped_count, file.error_count) for file in reports] == [
+        ("failed", 0, 0, 2),
+        ("success", 3, 1, 1),
+        ("success", 1, 0, 0),
+    ]
+    assert (reports[1].ignored_columns, reports[1].missing_columns) == (["extra"], ["note"])
+    assert rows(database.read("pep")) == [
+        (40, "old", 1, "x"),
+        (41, "b", 1, None),
+        (42, None, 2, None),
+        (43, "b", 3, None),
+    ]
+    assert rows(database.read("wanted"), "object_key", "entity_id") == [(1, "f")]
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).where("table_name = 'pep'")
+    assert rows(rejects, "raw") == [('{"entity_id":"c","extra":"x","list_number":"1.5"}',)]
+    assert [file.inserted_count for file in load()] == [0, 1, 0]
+
+
 @pytest.mark.parametrize(
     "key", ["IF(id < 99, id, raise_error('stop'))", "least(id, 98)"], ids=["task fails", "key repeats"]
 )

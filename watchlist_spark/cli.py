@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
@@ -17,10 +17,11 @@ from watchlist_spark.operators.candidates import rank_candidates
 from watchlist_spark.operators.catalog import category_entries
 from watchlist_spark.operators.screening import screen_exact, screen_fuzzy
 from watchlist_spark.plans import from_files
-from watchlist_spark.plans.drop_files import read_routes
-from watchlist_spark.plans.extract import extract_downloads
+from watchlist_spark.plans.drop_files import LoadOptions, read_routes
+from watchlist_spark.plans.extract import extract_downloads, unify_downloads
 from watchlist_spark.plans.from_files import Publisher
-from watchlist_spark.plans.load_drops import LoadOptions, load_missed_drops, load_newest_drop
+from watchlist_spark.plans.load_database import load_newest_drop_into
+from watchlist_spark.plans.load_drops import load_missed_drops, load_newest_drop
 from watchlist_spark.plans.maintenance import compact_tables, export_tables
 from watchlist_spark.plans.upsert_drop import upsert_newest_drop
 from watchlist_spark.plans.workflows import run_nightly
@@ -61,11 +62,16 @@ def extract(spark: SparkSession, args: Args) -> bool:
 
 
 def unpack(spark: SparkSession, args: Args) -> bool:
-    """Write the entities of a folder of plain or packed CSV downloads as Parquet."""
+    """Write the entities of a folder of plain or packed CSV downloads in UTF-8 as Parquet."""
     write_table(extract_downloads(read_archives(spark, args.source), f"{args.output}.unreadable"), args.output)
     return True
 
 
+def unify(spark: SparkSession, args: Args) -> bool:
+    """Write the entities of a folder of plain or packed CSV downloads in any encoding as one unified file."""
+    return not unify_downloads(read_archives(spark, args.source), args.output, args.single_file).isEmpty()
+
+
 def publish(spark: SparkSession, args: Args) -> bool:
     """The nightly fetch job: write one file per category into the run date's folder."""
     publisher, categories = Publisher(spark, args.source, args.encoding), read_categories(spark, args.categories)
@@ -78,11 +84,16 @@ def load_drop(spark: SparkSession, args: Args) -> bool:
     if args.mode == "upsert":
         print(json.dumps(upsert_newest_drop(args.drop_root, routes, warehouse)))
         return True
-    once = args.mode == "incremental"
-    options = LoadOptions(args.mode, max_errors=args.max_errors, once=once, dense_keys=args.dense_keys)
+    options = replace(_load_options(args), once=args.mode == "incremental", dense_keys=args.dense_keys)
     return _none_failed(load_newest_drop(args.drop_root, routes, warehouse, options))
 
 
+def load_database(spark: SparkSession, args: Args) -> bool:
+    """Load the newest drop straight into the tables of a relational database."""
+    routes, database = read_routes(read_categories(spark, args.categories)), _database(spark, args)
+    return _none_failed(load_newest_drop_into(database, args.drop_root, routes, args.quarantine, _load_options(args)))
+
+
 def backfill(spark: SparkSession, args: Args) -> bool:
     """Load every drop that isn't loaded yet, oldest first."""
     routes, warehouse = read_routes(read_categories(spark, args.categories)), Warehouse(spark, args.warehouse)
@@ -101,15 +112,15 @@ def nightly(spark: SparkSession, args: Args) -> bool:
 def load_csv(spark: SparkSession, args: Args) -> bool:
     """Load CSV files of any layout into typed tables named after them."""
     warehouse = Warehouse(spark, args.warehouse)
-    load = from_files.load_csv_files(args.paths, warehouse, args.mode, args.encoding, args.keep_leading_zeros)
+    options = args.encoding, args.keep_leading_zeros, args.infer_types
+    load = from_files.load_csv_files(args.paths, warehouse, args.mode, *options)
     load.files.show(truncate=False)
     return load.files.where("status != 'loaded'").isEmpty()
 
 
 def push(spark: SparkSession, args: Args) -> bool:
     """Load warehouse tables into a relational database."""
-    database = Database.from_settings(spark, json.loads(Path(args.database).read_text()), args.batch_size)
-    warehouse = Warehouse(spark, args.warehouse)
+    database, warehouse = _database(spark, args), Warehouse(spark, args.warehouse)
     tables = args.tables or [table for table in warehouse.tables if "object_key" in warehouse.layout(table)]
     print(json.dumps({table: database.load(warehouse.read(table), table, args.mode) for table in tables}))
     return True
@@ -135,7 +146,12 @@ def report(spark: SparkSession, args: Args) -> bool:
 def screen(spark: SparkSession, args: Args) -> bool:
     """Screen a Parquet table of requests against the entity tables."""
     requests = spark.read.schema(SCHEMAS["screening_requests"]).parquet(args.source)
-    return _deliver(SCREENS[args.match](requests, _entity_rows(spark, args)), args)
+    hits = SCREENS[args.match](requests, _entity_rows(spark, args))
+    if args.match == "ranked":
+        hits, members = hits
+        if args.output:
+            write_table(members, f"{args.output}.members")
+    return _deliver(hits, args)
 
 
 def adopt(spark: SparkSession, args: Args) -> bool:
@@ -177,7 +193,11 @@ def build_parser() -> argparse.ArgumentParser:
         "--drop-root": {"required": True, "help": "the folder of the dated drops"},
         "--categories": {"required": True, "help": "the JSON file of category settings"},
         "--tables": {"nargs": "+", "help": "by default all that suit the command"},
-        "--encoding": {"default": "utf-8", "choices": ("utf-8", "iso-8859-1")},
+        "--encoding": {"default": "utf-8", "choices": ("utf-8", "latin-1", "iso-8859-1", "cp1252", "windows-1252")},
+        "--infer-types": {"action": argparse.BooleanOptionalAction, "help": "give new columns voted types, not text"},
+        "--max-errors": {"type": int, "default": MAX_ERRORS, "help": "refuse a file with more bad rows"},
+        "--database": {"required": True, "help": "a JSON file with url, or host, port and database; user; password"},
+        "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE},
         "--single-file": {"action": "store_true", "help": "write one file instead of parts; for small outputs"},
     }
     result = {"help": "write all rows here as Parquet, instead of showing the first"}
@@ -194,23 +214,25 @@ def build_parser() -> argparse.ArgumentParser:
     add("--datasets", help="dataset names with commas between, for mode specific")
     add("--max-datasets", type=int)
     command(unpack, "--source", "--output")
+    command(unify, "--source", "--output", "--single-file")
     add = command(publish, "--source", "--categories", "--drop-root", "--encoding")
     add("--run-date", type=date.fromisoformat, help="by default today")
     add("--only", nargs="+", help="categories, or single datasets, to publish")
-    add = command(load_drop, "--drop-root", "--categories", "--warehouse")
+    add = command(load_drop, "--drop-root", "--categories", "--warehouse", "--max-errors", "--infer-types")
     add("--mode", default="incremental", choices=(*LOAD_MODES, "upsert"))
-    add("--max-errors", type=int, default=MAX_ERRORS)
     add("--dense-keys", action="store_true", help="number each file's rows without gaps")
+    into_database = ("--database", "--batch-size")
+    add = command(load_database, "--drop-root", "--categories", *into_database, "--max-errors", "--infer-types")
+    add("--mode", default="incremental", choices=("incremental", "append"))
+    add("--quarantine", required=True, help="where to write the rejected rows, as Parquet")
     command(backfill, "--drop-root", "--categories", "--warehouse")
     command(nightly, "--source", "--categories", "--drop-root", "--warehouse", "--encoding")
-    add = command(load_csv, "--warehouse", "--encoding")
+    add = command(load_csv, "--warehouse", "--encoding", "--infer-types")
     add("paths", nargs="+")
     add("--mode", default="append", choices=LOAD_MODES)
     add("--keep-leading-zeros", action="store_true", help="keep columns with values like 007 as text")
-    add = command(push, "--warehouse", "--tables")
-    add("--database", required=True, help="a JSON file with url, or host, port and database; and user and password")
+    add = command(push, "--warehouse", "--tables", *into_database)
     add("--mode", default="replace", choices=LOAD_MODES)
-    add("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     command(compact, "--warehouse", "--tables")
     command(export, "--warehouse", "--tables", "--output", "--single-file")
     add = command(report, "--warehouse", "--tables")
@@ -245,6 +267,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
 
+def _load_options(args: Args) -> LoadOptions:
+    return LoadOptions(args.mode, max_errors=args.max_errors, infer_types=bool(args.infer_types))
+
+
+def _database(spark: SparkSession, args: Args) -> Database:
+    return Database.from_settings(spark, json.loads(Path(args.database).read_text()), args.batch_size)
+
+
 def _entity_rows(spark: SparkSession, args: Args) -> DataFrame:
     return Warehouse(spark, args.warehouse).stacked(args.tables, with_system_columns(STANDARD_LAYOUT))
 

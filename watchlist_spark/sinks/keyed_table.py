@@ -1,6 +1,7 @@
 """A warehouse table with one current row per key, kept by upserts."""
 
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,19 +10,31 @@ from watchlist_spark.functions.sql import literal
 from watchlist_spark.model import Layout
 from watchlist_spark.operators.joins import broadcast_if_small
 from watchlist_spark.operators.ranking import top_rows
-from watchlist_spark.sinks.warehouse import Change, Warehouse
+from watchlist_spark.sinks.warehouse import Change, Segment, Warehouse
 
-# After this many upserts the table is rewritten without its outdated rows.
+# A table keeps the number of buckets that it started with.
+BUCKETS = "spark.watchlist.keyBuckets"
+DEFAULT_BUCKETS = 8
+
+# After this many upserts into it, a bucket is rewritten without its outdated rows.
 MAX_SEGMENTS = 32
 
 _VERSION = {"_version": "bigint"}
+_REJECTS = -(2**31)
 
 
 class KeyedTable:
-    """An upsert writes only the changed rows, under a higher version; readers take each key's highest."""
+    """An upsert writes only the changed rows, under a higher version; readers take each key's highest.
+
+    Rows are stored by bucket, so a batch reads and compacts only the buckets that it touches. ``bucket``
+    is an integer expression that never differs for one key; by default it is a hash of the keys.
+    """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Iterable[str], layout: Layout):
+    def __init__(self, warehouse: Warehouse, name: str, keys: Iterable[str], layout: Layout, bucket: str | None = None):
         self._warehouse, self._name, self._keys, self._layout = warehouse, name, list(keys), layout
+        buckets = int(warehouse.spark.conf.get(BUCKETS, str(DEFAULT_BUCKETS)))
+        by_hash = f"int(pmod(xxhash64({', '.join(self._keys)}), {buckets}))"
+        self._bucket = warehouse.receipt(f"bucket {name}") or bucket or by_hash
 
     @property
     def is_empty(self) -> bool:
@@ -29,28 +42,48 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those for the keys in ``only``."""
-        rows = self._warehouse.read(self._name, self._layout | _VERSION)
-        if only is not None:
-            rows = rows.join(broadcast_if_small(only.select(*self._keys)), self._keys, "left_semi")
-        if len(self._warehouse.segments(self._name)) > 1:
-            rows = top_rows(rows, self._keys, [F.desc("_version")], 1, "_rank")
-        return rows.selectExpr(*self._layout)
+        if only is None:
+            return self._current(self._warehouse.segments(self._name))
+        wanted = broadcast_if_small(only.selectExpr(*self._keys, f"string({self._bucket}) AS _bucket"))
+        return self._current(self._segments_of(wanted.agg(F.collect_set("_bucket")).first()[0]), wanted)
 
     def upsert(self, rows: DataFrame, receipts: dict | None = None, rejects: DataFrame | None = None) -> None:
         """Make ``rows``, one per key, current. Receipts and rejects go into the same commit.
 
         ``rejects`` has the quarantine's columns ``_source``, ``_row``, ``_reason`` and ``_raw``.
         """
-        self._warehouse.commit(self._staged(rows, rejects), receipts)
-        if len(self._warehouse.segments(self._name)) > MAX_SEGMENTS:
-            self._warehouse.commit(self._staged(self.read(), replace=True))
+        self._warehouse.commit(self._staged(rows, rejects), (receipts or {}) | {f"bucket {self._name}": self._bucket})
+        counts = Counter(segment.load for segment in self._warehouse.segments(self._name))
+        if crowded := [bucket for bucket, count in counts.items() if count > MAX_SEGMENTS]:
+            segments = self._segments_of(counts if None in counts else crowded)
+            self._warehouse.commit(self._staged(self._current(segments), superseded=segments))
+
+    def _segments_of(self, buckets: Collection[str]) -> list[Segment]:
+        """A segment is labelled with its bucket. One without a label may hold any key."""
+        return [each for each in self._warehouse.segments(self._name) if each.load is None or each.load in buckets]
+
+    def _current(self, segments: list[Segment], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._warehouse.scan({self._name: segments}, self._layout | _VERSION)
+        if wanted is not None:
+            rows = rows.join(wanted, self._keys, "left_semi")
+        buckets = [segment.load for segment in segments]
+        if None in buckets or len(set(buckets)) < len(buckets):
+            rows = top_rows(rows, self._keys, [F.desc("_version")], 1, "_rank")
+        return rows.selectExpr(*self._layout)
 
-    def _staged(self, rows: DataFrame, rejects: DataFrame | None = None, replace: bool = False) -> list[Change]:
-        rows = rows.selectExpr(*self._layout, f"{self._warehouse.version + 1}L AS _version", "'current' AS _outcome")
+    def _staged(
+        self, rows: DataFrame, rejects: DataFrame | None = None, superseded: Iterable[Segment] = ()
+    ) -> list[Change]:
+        version = f"{self._warehouse.version + 1}L AS _version"
+        rows = rows.selectExpr(*self._layout, version, f"{self._bucket} AS _part", "'current' AS _outcome")
         if rejects is not None:
-            rows = rows.unionByName(rejects.selectExpr("*", "'error' AS _outcome"), allowMissingColumns=True)
+            rejects = rejects.selectExpr("*", f"int({_REJECTS}) AS _part", "'error' AS _outcome")
+            rows = rows.unionByName(rejects, allowMissingColumns=True)
         staging = self._warehouse.staging()
-        staging.write(rows.selectExpr("*", f"{literal(self._name)} AS _table", "0 AS _part"))
+        # Without regrouping, every task would write a file to every bucket.
+        staging.write(rows.selectExpr("*", f"{literal(self._name)} AS _table").hint("rebalance", "_part"))
         written = staging.finish()
-        current = Change(self._name, self._layout | _VERSION, written.segments(0, "current"), replace)
-        return [current, written.quarantined(0)]
+        buckets = sorted(part for part, outcome in written.folders if outcome == "current")
+        segments = [segment for part in buckets for segment in written.segments(part, "current", load=str(part))]
+        current = Change(self._name, self._layout | _VERSION, segments, superseded={old.path for old in superseded})
+        return [current, written.quarantined(_REJECTS)]

@@ -39,4 +39,5 @@ def alert_table(warehouse: Warehouse) -> KeyedTable:
         "hit_count": "bigint",
         "first_object_key": "bigint",
     }
-    return KeyedTable(warehouse, "screening_alerts", KEYS, layout)
+    # A request is always delivered with the same time, so a batch needs only the alerts of its own days.
+    return KeyedTable(warehouse, "screening_alerts", KEYS, layout, "coalesce(unix_date(date(requested_at)), 0)")
