@@ -28,24 +28,23 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "extraction_rejects",
-        "field_usage_ranking",
-        "backfill_drops",
-        "drop_delta",
-        "upload_type_conflicts",
-        "report_by_entity_type",
-        "screen_names_fuzzy",
-        "ownership_reach",
-    ],
-)
+# The queries whose plans differ the most run on more rows.
+ON_MORE_ROWS = """
+    extraction_rejects field_usage_ranking backfill_drops drop_delta upload_type_conflicts report_by_entity_type
+    screen_names_fuzzy ownership_reach
+""".split()
+
+
+@pytest.mark.parametrize("name", queries.by_name())
 def test_results_are_the_same_when_nothing_is_small(spark, data_root, name):
-    query, data_dir = queries.by_name()[name], str(data_root / "sf0.01")
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    with session_settings(spark, AS_IF_HUGE):
-        assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    query, data_dir = queries.by_name()[name], str(data_root / ("sf0.01" if name in ON_MORE_ROWS else "sf0.001"))
+    if sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
+        with session_settings(spark, AS_IF_HUGE):
+            assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    else:
+        usual_count = query(spark, data_dir).count()
+        with session_settings(spark, AS_IF_HUGE):
+            assert len(query(spark, data_dir).collect()) == usual_count
 
 
 def test_only_a_lookup_that_measures_small_is_broadcast(spark, capsys):
