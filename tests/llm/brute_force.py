@@ -57,8 +57,9 @@ def rank_encoding(name: str = RANKS) -> tiktoken.Encoding:
 
 
 def secret_scan(texts: Texts) -> list[tuple]:
+    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = {
-        "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "assign": (assignment, 2, 6),
         "access": ("AKIA[A-Z0-9]+", 0, 20),
         "hex": ("[0-9a-f]+", 0, 24),
     }
@@ -161,7 +162,8 @@ def bpe_round_trip(texts: Texts) -> list[tuple]:
 
 
 def licence_scan(texts: Texts) -> list[tuple]:
-    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    written = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
+    phrases = {label: phrase.split() for label, phrase in written.items()}
     result = []
     for doc_id, text in texts.items():
         own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))

@@ -60,7 +60,8 @@ ODD_TEXTS = {
     7: prose(3, 200),
     8: prose(3, 200).upper(),
     9: f"{prose(3, 200)} tail",
-    10: "İstanbul ÉCOLE straße ſecret=abcdefgh toKen=abcdefgh 漢字　かな    x \x85 \x1c y\x00z 🙂🙂 é",
+    10: "İstanbul ÉCOLE straße ſecret=abcdefgh to\u212aen=abcdefgh "
+    "漢字\u3000かな \u00a0 \u2003x \x85 \x1c y\x00z 🙂🙂 e\u0301",
     11: "it's they'll   we've\n\n\n 'd 123 4.5e6 <|endoftext|> \r\n !!! ",
     12: "same line\nsame line\nsame line\r\n \n \nsame line\n" + "a b c d e f g h " * 3,
     13: "é🙂 PassWord = 'hunter22' api_key:12345 apikey\":\"" + "0123456789abcdef" * 2 + '" token=token = abcdefgh',
@@ -75,5 +76,5 @@ ODD_TEXTS = {
 }
 
 # Texts made of what tokenizers split differently: kinds of white space, apostrophes, digits, marks and runs.
-_FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0  　'sa1é́漢🙂!—\0", "'ll", "the", "aaaa", "<|endoftext|>"]
+_FRAGMENTS = [*"   \n\t\r\x1c\x85\xa0\u1680\u2003\u3000'sa1é\u0301漢🙂!—\0", "'ll", "the", "aaaa", "<|endoftext|>"]
 AWKWARD_TEXTS = st.lists(st.sampled_from(_FRAGMENTS), max_size=14).map("".join)

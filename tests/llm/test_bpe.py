@@ -59,11 +59,11 @@ def test_an_edit_gives_the_encoding_of_the_new_text(before, old, new, after):
 
 def test_edits_and_appends_compute_only_what_is_near(spark):
     ranks, text = vocabulary_file(RANKS), prose(1, 2000)
-    edits = [(1, 700, 705, "changed"), (2, None, None, "unused"), (3, 5, None, "é"), (4, -9, 10**9, None), (5, 3, 4, "x")]
+    edits = [(1, 700, 705, "new"), (2, None, None, "none"), (3, 5, None, "é"), (4, -9, 10**9, None), (5, 3, 4, "x")]
     editable = bpe.encode_editable(documents(spark, {1: text, 2: text, 3: text, 4: text, 5: None}), ranks)
     schema = "doc_id bigint, edit_start int, edit_end int, replacement string"
     edited = bpe.edit(editable.join(local_frame(spark, edits, schema), "doc_id"), ranks)
-    expected = [text[:700] + "changed" + text[705:], text, text[:5] + "é" + text[5:], "", "x"]
+    expected = [text[:700] + "new" + text[705:], text, text[:5] + "é" + text[5:], "", "x"]
     for result, ending in ((edited, ""), (bpe.append(edited.selectExpr("*", "'ly so' AS addition"), ranks), "ly so")):
         _, texts, ids, recomputed = zip(*rows(result, "doc_id", "text", "ids", "n_recomputed"))
         assert list(texts) == [own + ending for own in expected]

@@ -16,7 +16,7 @@ def matches(spark, texts, *arguments) -> list[list[tuple]]:
 
 
 def test_every_template_is_found_in_a_comment_and_mistaken_for_no_other(spark):
-    texts = [f"{prose(no, 30)}\n# {template.text.upper().replace(', ', ',\n# ')}" for no, template in enumerate(TEMPLATES)]
+    texts = [f"{prose(no, 30)}\n# {text.upper().replace(', ', ',\n# ')}" for no, (_, text) in enumerate(TEMPLATES)]
     families = {template.label for template in BASE_TEMPLATES}
     for template, found in zip(TEMPLATES, matches(spark, texts), strict=True):
         assert {(label, score) for label, _, score in found if label not in families - {template.label}} == {
@@ -37,7 +37,8 @@ def test_a_notice_does_not_run_on_into_the_next_text(spark):
 
 def test_own_templates_match_at_every_place(spark):
     templates = [Template("twice", "{{no no}}"), Template("word", "{{Vertraulich}}")]
-    assert matches(spark, ["no no no vertraulich"], templates) == [[("twice", 0, 1.0), ("twice", 1, 1.0), ("word", 3, 1.0)]]
+    (found,) = matches(spark, ["no no no vertraulich"], templates)
+    assert found == [("twice", 0, 1.0), ("twice", 1, 1.0), ("word", 3, 1.0)]
     with pytest.raises(ValueError, match="lacks a key phrase"):
         matches(spark, ["text"], [Template("loose", "any words")])
 

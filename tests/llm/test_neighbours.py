@@ -58,7 +58,8 @@ def test_probes_chosen_on_some_queries_serve_held_out_ones(spark):
     vectors = units(3000, 32, 5)
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(table)
-    probes = next(probes for probes, recall in index.recall_by_probes(table.where("vec_id >= 200"), 5) if recall >= 0.97)
+    measured = index.recall_by_probes(table.where("vec_id >= 200"), 5)
+    probes = next(probes for probes, recall in measured if recall >= 0.97)
     assert probes < index.hashing.bucket_count / 8
     truth = np.argsort(-vectors[:200] @ vectors.T)[:, 1:6]
     found = rows(index.search(table.where("vec_id < 200"), 5, probes), "query_id", "vec_id")
@@ -75,7 +76,7 @@ def test_a_third_of_all_rows_may_be_one_vector(spark):
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
-    unusable = [(2, None), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [np.nan, 1.0]), (6, [-np.inf]), (7, []), (None, [1.0])]
+    unusable = [(2, None), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [np.nan]), (6, [-np.inf]), (7, []), (None, [1.0])]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0]), (8, [0.0, 1e300]), (9, [3e-300, 4e-300]), (9, [3.0, 4.0])]
     table = with_clashing_columns(embeddings(spark, unusable + usable))
     found = rows(nearest_neighbours(table, table.where("vec_id IN (0, 2, 3)"), k=5))

@@ -47,5 +47,6 @@ def test_rows_that_share_an_id_are_judged_apart(spark):
 def test_verdicts_agree_with_the_labels_of_the_sample_data(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labelled = queries.quality_rules(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
-    kept = dict(rows(labelled.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
+    verdicts = labelled.where("NOT base_failed").selectExpr("quality", "int(kept) AS kept")
+    kept = dict(rows(verdicts.groupBy("quality").avg("kept")))
     assert kept[1] > 0.995 and kept[0] < 0.02

@@ -53,6 +53,6 @@ def test_a_larger_corpus_gets_longer_segments():
 
 
 def test_one_row_of_each_group_stays(spark):
-    text = prose(1, 2000)
-    docs = documents(spark, [(7, text), (3, f"{text} more"), (3, f"{text} more"), (5, prose(2, 50)), (9, ""), (8, None)])
-    assert rows(drop_near_duplicates(docs), "doc_id", "text") == [(3, f"{text} more"), (5, prose(2, 50)), (8, None)]
+    text, longer = prose(1, 2000), prose(1, 2001)
+    docs = documents(spark, [(7, text), (3, longer), (3, longer), (5, prose(2, 50)), (9, ""), (8, None)])
+    assert rows(drop_near_duplicates(docs), "doc_id", "text") == [(3, longer), (5, prose(2, 50)), (8, None)]

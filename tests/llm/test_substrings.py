@@ -75,4 +75,5 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
 
 def test_sample_documents_match_sql(spark, data_root):
     data_dir = data_root / "sf0.001"
-    assert_matches_sql(queries.substring_dedup(spark, str(data_dir)), queries_sql.SUBSTRING_DEDUP, data_dir, ["documents"])
+    found = queries.substring_dedup(spark, str(data_dir))
+    assert_matches_sql(found, queries_sql.SUBSTRING_DEDUP, data_dir, ["documents"])

@@ -11,7 +11,13 @@ from tests.llm.brute_force import id_bytes, library_ids
 from tests.llm.corpora import AWKWARD_TEXTS, documents, prose
 from tests.support import rows
 from watchlist_spark.llm.queries import TOKENIZER
-from watchlist_spark.llm.token_store import from_planes, read_chunk_index, read_token_store, to_planes, write_token_store
+from watchlist_spark.llm.token_store import (
+    from_planes,
+    read_chunk_index,
+    read_token_store,
+    to_planes,
+    write_token_store,
+)
 from watchlist_spark.llm.tokens import ID, library_encoder, vocabulary_file
 from watchlist_spark.session import JOB_ERRORS, session_settings
 

@@ -54,7 +54,8 @@ def test_reputation_passes_from_domain_to_host_and_needs_evidence(spark):
     labelled = {f"{sub}.site{no}.com": (no % 3, 18) for no in range(12) for sub in ("www", "m")}
     labelled |= {f"{sub}.spam.co.uk": (19, 1) for sub in "abc"} | {"once.com": (1, 0), "bad.site1.com": (60, 0)}
     asked = ("a.spam.co.uk", "user@new.spam.co.uk.:8080", "other.co.uk", "once.com", "bad.site1.com", "m.site1.com")
-    judged = judge_urls(pages(spark, *(f"http://{host}/" for host in asked)), outcomes(spark, labelled), url_rules(spark))
+    urls = pages(spark, *(f"http://{host}/" for host in asked))
+    judged = judge_urls(urls, outcomes(spark, labelled), url_rules(spark))
     _, verdicts, rates = zip(*rows(judged, "page_id", "verdict", "bad_rate"))
     assert [verdicts[at] for at in (0, 3, 4, 5)] == ["block", "allow", "block", "allow"]
     assert rates[0] > rates[1] > 0.85 and rates[1] > rates[2] and rates[3] < 0.6
@@ -73,7 +74,8 @@ def test_hosts_fall_under_their_registered_domain_and_suffix(spark):
 def test_the_strength_of_the_prior_is_recovered(spark):
     chance, schema = np.random.default_rng(1), "trials bigint, failures bigint, prior_rate double"
     failures = chance.binomial(50, chance.beta(4, 16, 5000)).tolist()
-    assert prior_strength(local_frame(spark, [(50, count, 0.2) for count in failures], schema)) == pytest.approx(20, 0.1)
+    groups = local_frame(spark, [(50, count, 0.2) for count in failures], schema)
+    assert prior_strength(groups) == pytest.approx(20, 0.1)
     assert prior_strength(local_frame(spark, [(50, 10, 0.2)] * 9, schema)) == MAX_STRENGTH
 
 

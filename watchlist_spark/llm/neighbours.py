@@ -7,7 +7,6 @@ zeros. Rows that share an id are one candidate with their best score, and likewi
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +126,8 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 def _nearest(scored: DataFrame, k: int) -> DataFrame:
     distinct = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return top_rows(distinct, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    best = top_rows(distinct, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _bucket_column(spark: SparkSession, hashing: CrossPolytopeHash, probes: int) -> Column:
@@ -140,7 +140,7 @@ def _bucket_column(spark: SparkSession, hashing: CrossPolytopeHash, probes: int)
 
 def _buckets(hashing: CrossPolytopeHash, vectors: np.ndarray, probes: int) -> np.ndarray:
     units, step = vectors / _norms(vectors)[:, None], PROBES_AT_ONCE // (probes + 8) + 1
-    return np.concatenate([hashing.buckets(units[first : first + step], probes) for first in range(0, len(units), step)])
+    return np.concatenate([hashing.buckets(some, probes) for some in np.split(units, range(step, len(units), step))])
 
 
 def _unpacked(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +159,9 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=1))
 
 
-def _best_pairs(k: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+def _best_pairs(
+    k: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray
+) -> pa.RecordBatch:
     """For each query of a block, its ``k`` nearest ids in a block of rows, with their exact cosines."""
     order = np.argsort(ids)
     ids, rows = ids[order], rows[order]

@@ -18,7 +18,8 @@ from watchlist_spark.storage import checkpoint, materialize
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_stutters")
+_MEASURES = """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
+    n_capitals bigint, n_stutters bigint, n_lines bigint"""
 
 # The rules that any usable text passes, whatever its kind.
 BASE_RULES = ("too_short", "repeated_passages")
@@ -82,7 +83,7 @@ def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def _judged(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
-    measure = batch_function(docs.sparkSession, _measure, ", ".join(f"{name} bigint" for name in (*MEASURES, "n_lines")))
+    measure = batch_function(docs.sparkSession, _measure, _MEASURES)
     outcomes = materialize(
         texts_of(docs, f"string({identifier(host)}) AS host", _content_hash(host))
         .select("doc_id", "host", "content_hash", measure("text").alias("measures"))

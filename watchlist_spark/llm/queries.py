@@ -102,8 +102,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels and best score. The ``base`` columns cover the three family phrases."""
     is_base = one_of("match.label", (template.label for template in BASE_TEMPLATES))
-    found = find_licences(read_documents(spark, data_dir)).selectExpr("*", f"filter(matches, match -> {is_base}) AS base")
-    return found.selectExpr(
+    found = find_licences(read_documents(spark, data_dir))
+    return found.selectExpr("*", f"filter(matches, match -> {is_base}) AS base").selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(base)) AS n_base",

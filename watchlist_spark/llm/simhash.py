@@ -50,8 +50,8 @@ class Segment(NamedTuple):
 
     def probes(self) -> str:
         """The buckets in the ball. Of two buckets, only the greater probes the other."""
-        places = range(self.shift, self.shift + self.width)
-        flips = (sum(1 << bit for bit in bits) for size in range(self.radius + 1) for bits in combinations(places, size))
+        bits = [1 << place for place in range(self.shift, self.shift + self.width)]
+        flips = (sum(some) for size in range(self.radius + 1) for some in combinations(bits, size))
         ball = f"transform(array({', '.join(map(_long, flips))}), flip -> {self.bucket()} ^ flip)"
         return f"filter({ball}, near -> near <= {self.bucket()})"
 

@@ -8,7 +8,9 @@ from watchlist_spark.operators.joins import broadcast_if_small
 TILE = ["bucket", "entry_share", "probe_share"]
 
 
-def tiled(entries: DataFrame, entry_id: str, probes: DataFrame, probe_id: str, side: int) -> tuple[DataFrame, DataFrame]:
+def tiled(
+    entries: DataFrame, entry_id: str, probes: DataFrame, probe_id: str, side: int
+) -> tuple[DataFrame, DataFrame]:
     """Add the rest of the key ``TILE`` to two sides that have a ``bucket``.
 
     An entry and a probe of one bucket meet in exactly one tile, and a tile holds about ``side`` rows

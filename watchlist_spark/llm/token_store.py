@@ -107,7 +107,8 @@ def read_token_store(spark: SparkSession, path: str, doc_range: tuple[int, int]
         for are_whole in (True, False)
     )
     # Only the documents that cross a chunk's edge are shuffled.
-    joined = "aggregate(array_sort(collect_list(struct(position, ids))).ids, X'', (all, ids) -> concat(all, ids)) AS ids"
+    parts = "array_sort(collect_list(struct(position, ids))).ids"
+    joined = f"aggregate({parts}, X'', (so_far, part) -> concat(so_far, part)) AS ids"
     documents = whole.drop("position").union(cut.groupBy("doc_id", "start", "n_tokens").agg(F.expr(joined)))
     return documents.where(F.col("doc_id").between(*doc_range)) if doc_range else documents
 
@@ -172,7 +173,9 @@ def _blocks(encoded: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[tu
         yield ids, doc_ids, bounds
 
 
-def _read_parts(shard_starts: list[int], are_whole: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_parts(
+    shard_starts: list[int], are_whole: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Of each chunk, either the documents that lie wholly in it or its parts of the others."""
     for batch in batches:
         for chunk in batch.to_pylist():
