@@ -84,8 +84,9 @@ def train(samples: DataFrame) -> RandomnessModel:
 def labelled_samples(docs: DataFrame, max_documents: int = 2000, samples_per_kind: int = 20_000) -> DataFrame:
     """Samples for ``train`` where nobody has labelled any, from the ``max_documents`` with the least id hashes.
 
-    Ordinary samples are identifiers and numbers, built in the usual styles from those documents' words
-    and from ``PROGRAM_WORDS``. Random ones are drawn from ``KEY_ALPHABETS``. Draws are seeded by doc_id.
+    Ordinary samples are identifiers and numbers, built in the usual styles from those documents' words,
+    ``PROGRAM_WORDS`` and abbreviations. Random ones are drawn from ``KEY_ALPHABETS``. Draws are seeded
+    by doc_id.
     """
     texts = texts_of(docs)
     chosen = texts.selectExpr("xxhash64(doc_id) AS lot").orderBy("lot").limit(max_documents)
@@ -117,9 +118,14 @@ def _identifier(chance: random.Random, words: list[str]) -> str:
     if chance.random() < 0.05:
         return chance.choice("-/_").join(str(chance.getrandbits(chance.randint(4, 64))) for _ in range(2))
     parts = [word.lower() for word in chance.choices(words, k=chance.randint(2, 5))]
+    if chance.random() < 0.3:
+        abbreviation = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 4)))
+        parts.insert(chance.randint(0, len(parts)), abbreviation)
     if chance.random() < 0.25:
         number = chance.choice(["", "", "v"]) + str(chance.getrandbits(chance.randint(2, 12)))
         parts.insert(chance.randint(1, len(parts)), number)
     case = chance.choice([str.lower, str.lower, str.upper, str.capitalize, str.capitalize])
     name = chance.choice(["", "", "_", "_", "-", "/"]).join(map(case, parts))
-    return name[0].lower() + name[1:] if case is str.capitalize and chance.random() < 0.5 else name
+    if case is str.capitalize and chance.random() < 0.5:
+        name = name[0].lower() + name[1:]
+    return chance.choices(["{}", "_{}", "__{}__", "--{}", "/{}/"], [16, 1, 1, 1, 1])[0].format(name)
