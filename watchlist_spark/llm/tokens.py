@@ -2,15 +2,16 @@
 
 import os
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from watchlist_spark.llm.arrays import binaries, flat_bytes, python_values
+from watchlist_spark.llm.arrays import binaries, bounds_of, flat_bytes, python_values
 from watchlist_spark.llm.corpus import per_worker
 
 ID = np.dtype("<u4")
@@ -19,6 +20,8 @@ ID = np.dtype("<u4")
 CACHED_WORDS = 690_000
 CACHED_WORD_BYTES = 32
 
+WORDS_PER_CALL = 32
+
 # The bytes that may begin a white-space or control character in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -40,7 +43,8 @@ def word_starts(data: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes texts through ``encode_all``, which gives the ids of byte strings as bytes of ``ID``.
 
-    With ``by_word``, texts are first cut at their ``word_starts``, and only unknown words are passed on.
+    With ``by_word``, texts are first cut at their ``word_starts`` and wherever ASCII letters give way to another
+    ASCII character, as the byte-level split pattern does too. Only unknown words are then passed on.
     """
 
     def __init__(self, encode_all: Callable[[list[bytes]], Iterable[bytes]], by_word: bool):
@@ -53,6 +57,8 @@ class TextEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[byte_bounds] = True
         if self._by_word:
+            is_letter = (data | 0x20) - ord("a") < 26
+            is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
             is_cut[word_starts(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
@@ -68,7 +74,7 @@ class TextEncoder:
         for place, ids in zip(unknown, self._encode_all([words[place] for place in unknown]), strict=True):
             found[place] = ids
         newcomers = unknown[: CACHED_WORDS - len(self._known)]
-        self._known.update((words[place], found[place]) for place in newcomers if len(words[place]) <= CACHED_WORD_BYTES)
+        self._known.update((words[at], found[at]) for at in newcomers if len(words[at]) <= CACHED_WORD_BYTES)
         return pa.array(found, pa.large_binary())
 
 
@@ -88,12 +94,37 @@ def _library_encoder(definition: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_all(texts: list[bytes]) -> Iterable[bytes]:
-        for first in range(0, len(texts), 1024):
-            some = [text.decode() for text in texts[first : first + 1024]]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def ids_of(texts: list[bytes]) -> Iterator[list[int]]:
+        return (tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids for text in texts)
+
+    if not _is_plain_byte_level(tokenizer):
+        return TextEncoder(lambda texts: (array("I", ids).tobytes() for ids in ids_of(texts)), by_word=False)
+    vocabulary = tokenizer.get_vocab()
+    token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_words(words: list[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words go in runs, and the tokens' sizes tell where each ends."""
+        joined, bounds = b"".join(words), bounds_of(list(map(len, words)))
+        may_join = np.isin(bounds, word_starts(np.frombuffer(joined, np.uint8)), kind="table")
+        may_join[:-1] &= np.diff(bounds) > 1
+        may_join[::WORDS_PER_CALL] = False
+        runs = [joined[start:end] for start, end in pairwise(bounds[~may_join].tolist())]
+        ids = np.fromiter(chain.from_iterable(ids_of(runs)), ID)
+        return python_values(binaries(ids, np.searchsorted(bounds_of(token_sizes[ids]), bounds)))
+
+    return TextEncoder(encode_words, by_word=True)
+
 
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the byte-level pattern alone, and spells each byte of a text as one character of a token."""
     splitter = tokenizer.pre_tokenizer
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    return TextEncoder(encode_all, by_word=is_byte_level and tokenizer.normalizer is None)
+    return (
+        isinstance(splitter, pre_tokenizers.ByteLevel)
+        and isinstance(tokenizer.model, models.BPE)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or tokenizer.normalizer is not None)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and all(tokenizer.token_to_id(letter) is not None for letter in splitter.alphabet())
+    )
