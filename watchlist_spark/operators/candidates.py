@@ -70,7 +70,8 @@ def rank_candidates(requests: DataFrame, tables: DataFrame) -> Candidates:
         .agg(F.expr(f"max({evidence}) AS evidence"))
         .selectExpr("request_id", f"row_number() OVER ({best_first}) AS candidate_rank", *group, "evidence.*")
     )
-    return Candidates(ranking, entries.join(index, "entry").select("group_key", "object_key").distinct())
+    members = entries.join(index.select("entry", "group_key"), "entry").select("group_key", "object_key")
+    return Candidates(ranking, members.distinct())
 
 
 def _forms(requests: DataFrame, tables: DataFrame) -> tuple[DataFrame, DataFrame]:
