@@ -71,9 +71,9 @@ def test_ownership_matches_a_plain_search(spark):
     )
 
 
-def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
-    rounds, measure = [], graph.measured
-    monkeypatch.setattr(graph, "measured", lambda frontier: rounds.append(1) or measure(frontier))
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    passes, measure = [], graph.measured
+    monkeypatch.setattr(graph, "measured", lambda frontier: passes.append(1) or measure(frontier))
     chain = [fact for no in range(1000) for fact in link(f"link{no}", [f"n{no}"], [f"n{no + 1}"])]
     unreached = [fact for no in range(3) for fact in link(f"ring{no}", [f"r{no}"], [f"r{(no + 1) % 3}"])]
     facts = chain + unreached + link("shortcut", ["n300"], ["n600", "leaf"]) + sanctioned("n0")
@@ -81,7 +81,7 @@ def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
         "leaf": 301,
         **{f"n{no}": no if no < 600 else no - 299 for no in range(1001)},
     }
-    assert len(rounds) < 25
+    assert len(passes) < 25
 
 
 def test_shares_of_blocked_owners_add_up_exactly(spark):

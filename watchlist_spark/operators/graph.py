@@ -20,10 +20,10 @@ from watchlist_spark.storage import checkpoint, materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EDGES_PER_TASK = 1_000_000
-ROUNDS_PER_CHECKPOINT = 16
+PASSES_PER_CHECKPOINT = 16
 
-# Shortening the steps costs more than a round, and most searches end within so many.
-PLAIN_ROUNDS = 8
+# Shortening the steps costs more than a pass, and most searches end within so many.
+PLAIN_PASSES = 8
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -63,19 +63,19 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
     A link leads in one hop from each of its sources to each of its targets; both come as rows of
     ``link`` and ``node``, which are strings. Of several origins at one distance the least is named.
 
-    Each round goes on from the nodes whose distance has just improved. Once a search proves deep,
-    the steps are also shortened in every round, so a chain of n links takes about log n rounds.
+    Each pass goes on from the nodes whose distance has just improved. Once a search proves deep,
+    the steps are also shortened in every pass, so a chain of n links takes about log n passes.
     """
     starts = origins.selectExpr("'n' || node AS node", "0 AS hops", "node AS origin").distinct()
     (frontier, frontier_size), (steps, step_count) = run_together(
         origins.sparkSession, lambda: measured(starts), lambda: checkpoint_with_total(_steps(sources, targets))
     )
-    reached, reached_size, rounds = frontier, frontier_size, 0
+    reached, reached_size, passes = frontier, frontier_size, 0
     nearest = F.expr("min(struct(hops, origin)) AS best")
     while frontier_size:
-        rounds += 1
-        if rounds > PLAIN_ROUNDS:
-            # A step that is longer than all links together only runs round a ring.
+        passes += 1
+        if passes > PLAIN_PASSES:
+            # A step that is longer than all links together only runs in a ring.
             shorter = _shortened(steps, sized_for_join(reached, reached_size))
             steps = materialize(shorter.where(f"length <= {step_count}"))
         leaving = steps.join(sized_for_join(frontier, frontier_size), "node")
@@ -84,7 +84,7 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
         improved = arrivals.join(known, F.expr("node = known AND before <= best"), "left_anti")
         frontier, frontier_size = measured(improved.select("node", "best.*"))
         reached, reached_size = reached.union(frontier), reached_size + frontier_size
-        if rounds % ROUNDS_PER_CHECKPOINT == 0:
+        if passes % PASSES_PER_CHECKPOINT == 0:
             reached = checkpoint(reached.repartition("node"))
     nodes = reached.where("startswith(node, 'n')").groupBy("node").agg(nearest)
     return nodes.selectExpr("substr(node, 2) AS node", "best.*")

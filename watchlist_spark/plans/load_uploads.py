@@ -271,13 +271,10 @@ def _aligned_records(uploads: Uploads, targets: DataFrame) -> DataFrame:
 
 
 def _with_known_keys(aligned: DataFrame, tables: list[TableLoad], warehouse: Warehouse) -> DataFrame:
-    """Add ``is_known``: whether the record's key is stored, or comes on a fit record of an earlier file."""
-    # A record keeps its text only if it will be quarantined, and its cells only if not.
-    aligned = checkpoint(
-        aligned.withColumn("raw_record", F.expr("IF(is_unfit OR NOT is_well_formed, raw_record, NULL)")).withColumn(
-            "raw_values", F.expr("IF(is_unfit, NULL, raw_values)")
-        )
-    )
+    """Add ``is_known``: whether the record's key is stored, or comes on a fit record of an earlier file.
+
+    First sightings are found from the keys alone, and a record's text is shuffled only if it may be quarantined.
+    """
     sightings = [aligned.where("NOT is_unfit").select("table_name", "key", "turn")]
     for table in tables:
         key = key_column(table.columns)
@@ -293,7 +290,8 @@ def _with_known_keys(aligned: DataFrame, tables: list[TableLoad], warehouse: War
         .groupBy("table_name", "key")
         .agg(F.expr("min(turn) AS first_seen"))
     )
-    return join_lookup(aligned, first_seen, ["table_name", "key"], "left").selectExpr(
+    slim = aligned.withColumn("raw_record", F.expr("IF(is_unfit OR NOT is_well_formed, raw_record, NULL)"))
+    return join_lookup(slim, first_seen, ["table_name", "key"], "left").selectExpr(
         "*", "first_seen < turn AS is_known"
     )
 

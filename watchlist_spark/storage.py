@@ -155,12 +155,18 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="watchlist-")
+        folder = _local_folder().name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A new folder for a local session without the setting. It goes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="watchlist-", ignore_cleanup_errors=True)
+
+
 @cache
 def _own_folder(context: SparkContext, shared_folder: str) -> str:
     return Files(context, shared_folder).temporary_folder(shared_folder)
