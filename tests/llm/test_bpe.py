@@ -21,40 +21,45 @@ VOCABULARIES = [RANKS, "byte_bpe_multi_50k.tiktoken"]
 
 
 @cache
-def codec(name: str = RANKS) -> bpe.Codec:
-    return bpe.Codec(Path(vocabulary_file(name)).read_bytes())
+def encoder(name: str = RANKS) -> bpe.Encoder:
+    return bpe.Encoder(Path(vocabulary_file(name)).read_bytes())
+
+
+@cache
+def decoder(name: str = RANKS) -> bpe.Decoder:
+    return bpe.Decoder(Path(vocabulary_file(name)).read_bytes())
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(max_examples=300, deadline=None)
 @given(st.lists(AWKWARD_TEXTS | st.text(st.characters(max_codepoint=0x4FF)), max_size=3))
 def test_texts_encode_as_tiktoken_does_and_decode_again(name, texts):
-    ids = codec(name).encode(pa.array(texts, pa.string()))
+    ids = encoder(name).encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(rank_encoding(name).encode_ordinary, texts))
-    assert codec(name).decode(ids).to_pylist() == [text.encode() for text in texts]
+    assert decoder(name).decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_every_token_encodes_as_itself(name):
-    prefixes = codec(name).prefixes
+    prefixes = encoder(name).prefixes
     assert [token for token, rank in prefixes.ranks.items() if token and prefixes.table(token)[-1] != rank] == []
 
 
 def test_one_table_holds_the_encodings_of_all_prefixes():
     word = prose(1, 60).replace(" ", "")
-    table = codec().prefixes.table(word.encode())
+    table = encoder().prefixes.table(word.encode())
     for size in range(len(word) + 1):
-        assert codec().prefixes.ids(table[:size]) == rank_encoding().encode_ordinary(word[:size])
-        assert codec().prefixes.table(word.encode(), table[:size]) == table
+        assert encoder().prefixes.ids(table[:size]) == rank_encoding().encode_ordinary(word[:size])
+        assert encoder().prefixes.table(word.encode(), table[:size]) == table
 
 
 @settings(max_examples=500, deadline=None)
 @given(AWKWARD_TEXTS, AWKWARD_TEXTS, AWKWARD_TEXTS, AWKWARD_TEXTS)
 def test_an_edit_gives_the_encoding_of_the_new_text(before, old, new, after):
-    text, table, _ = codec().edited("", np.array([]), 0, 0, before + old + after)
-    text, table, _ = codec().edited(text, np.array(table), len(before), len(before + old), new)
+    text, table, _ = encoder().edited("", np.array([]), 0, 0, before + old + after)
+    text, table, _ = encoder().edited(text, np.array(table), len(before), len(before + old), new)
     assert text == before + new + after
-    assert codec().prefixes.ids(table) == rank_encoding().encode_ordinary(text)
+    assert encoder().prefixes.ids(table) == rank_encoding().encode_ordinary(text)
 
 
 def test_edits_and_appends_compute_only_what_is_near(spark):
@@ -72,6 +77,6 @@ def test_edits_and_appends_compute_only_what_is_near(spark):
 
 
 def test_null_ids_decode_to_nothing_and_unknown_ones_are_refused():
-    assert codec().decode(pa.array([None, [], [64, None]], pa.list_(pa.int32()))).to_pylist() == [b"", b"", b"a"]
+    assert decoder().decode(pa.array([None, [], [64, None]], pa.list_(pa.int32()))).to_pylist() == [b"", b"", b"a"]
     with pytest.raises(IndexError):
-        codec().decode(pa.array([[50_256]]))
+        decoder().decode(pa.array([[50_256]]))

@@ -6,14 +6,14 @@ The vocabulary is a rank file, with a base64 token and its rank on each line. Te
 
 import base64
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from os.path import commonprefix
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlist_spark.llm.arrays import binaries, bounds_of, flat_bytes, lists, python_values, structs
@@ -28,15 +28,15 @@ _EDITED = "text string, last_tokens array<int>, ids array<int>, n_recomputed big
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     """Each document's ``doc_id`` and token ``ids``. A null or empty text has none; repeated rows are each encoded."""
-    codec = _shared_codec(docs.sparkSession, rank_file)
-    to_ids = batch_function(docs.sparkSession, lambda texts: codec().encode(texts), "array<int>")
+    encoder = per_worker(docs.sparkSession, Encoder, Path(rank_file).read_bytes())
+    to_ids = batch_function(docs.sparkSession, lambda texts: encoder().encode(texts), "array<int>")
     return texts_of(docs).select("doc_id", to_ids("text").alias("ids"))
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for. Null ids stand for none; an unknown id is an error."""
-    codec = _shared_codec(encoded.sparkSession, rank_file)
-    to_bytes = batch_function(encoded.sparkSession, lambda ids: codec().decode(ids), "binary")
+    decoder = per_worker(encoded.sparkSession, Decoder, Path(rank_file).read_bytes())
+    to_bytes = batch_function(encoded.sparkSession, lambda ids: decoder().decode(ids), "binary")
     return encoded.withColumn("decoded", to_bytes("ids"))
 
 
@@ -59,15 +59,15 @@ def edit(editable: DataFrame, rank_file: str) -> DataFrame:
     looked at, and ``n_recomputed`` counts the table entries that took. A row with a null start stays as
     it is; a null end means an insertion, and a null replacement a deletion. Places are kept within the text.
     """
-    codec = _shared_codec(editable.sparkSession, rank_file)
+    encoder = per_worker(editable.sparkSession, Encoder, Path(rank_file).read_bytes())
 
     def edit_all(texts: pa.Array, tables: pa.Array, starts: pa.Array, ends: pa.Array, news: pa.Array) -> pa.Array:
         rows = zip(*map(python_values, (texts, tables, starts, ends, news)), strict=True)
-        edited = [codec().edited(*row) for row in rows]
+        edited = [encoder().edited(*row) for row in rows]
         return structs(
             text=[text for text, _, _ in edited],
             last_tokens=[table for _, table, _ in edited],
-            ids=[codec().prefixes.ids(table) for _, table, _ in edited],
+            ids=[encoder().prefixes.ids(table) for _, table, _ in edited],
             n_recomputed=[recomputed for _, _, recomputed in edited],
         )
 
@@ -84,21 +84,12 @@ def edit(editable: DataFrame, rank_file: str) -> DataFrame:
     return edits.select("doc_id", edited.alias("edited")).select("doc_id", "edited.*")
 
 
-class Codec:
-    """One worker's view of a rank file."""
+class Decoder:
+    """Spells out ids by the lines of a rank file."""
 
     def __init__(self, rank_lines: bytes):
-        entries = (line.rpartition(b" ") for line in rank_lines.splitlines() if line)
-        ranks = {base64.b64decode(token): int(rank) for token, _, rank in entries}
-        if not all(bytes([byte]) in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self.prefixes = PrefixEncoder(ranks)
-        self._spellings = pa.array(map(self.prefixes.tokens.get, range(max(ranks.values()) + 1)), pa.large_binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self._texts = TextEncoder(self._encode_words, by_word=True)
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        return lists(*self._texts.encode(texts))
+        tokens = {rank: token for token, rank in _ranks(rank_lines).items()}
+        self._spellings = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         spellings = self._spellings.take(ids.flatten())
@@ -107,6 +98,25 @@ class Codec:
         data, token_bounds = flat_bytes(spellings.fill_null(b""))
         return binaries(data, token_bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
 
+
+class Encoder:
+    """Encodes and edits texts by the lines of a rank file."""
+
+    def __init__(self, rank_lines: bytes):
+        ranks = _ranks(rank_lines)
+        if not all(bytes([byte]) in ranks for byte in range(256)):
+            raise ValueError("a byte-level vocabulary needs a token for every byte")
+        self.prefixes = PrefixEncoder(ranks)
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._texts = TextEncoder(self._encode_words, by_word=True)
+        self._last_texts = self._last_ids = pa.nulls(0)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        # Where the ids feed another Python function too, Spark asks for the same batch twice.
+        if not texts.equals(self._last_texts):
+            self._last_texts, self._last_ids = texts, lists(*self._texts.encode(texts))
+        return self._last_ids
+
     def edited(self, text: str, table: np.ndarray, start: int, end: int, new: str) -> tuple[str, list[int], int]:
         """The text with ``new`` for ``text[start:end]``, its table, and how many entries had to be computed."""
         data, table = text.encode(), table.tolist()
@@ -128,12 +138,15 @@ class Codec:
             place += len(piece)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        table_of, ids_of = self.prefixes.table, self.prefixes.ids
         for word in words:
-            table = []
-            for piece in self._split(word.decode()):
-                table += self.prefixes.table(piece.encode())
-            yield array("I", self.prefixes.ids(table)).tobytes()
+            if word.removeprefix(b" ").isalpha():
+                table = table_of(word)
+            else:
+                table = [token for piece in self._split(word.decode()) for token in table_of(piece.encode())]
+            yield array("I", ids_of(table)).tobytes()
 
 
-def _shared_codec(spark: SparkSession, rank_file: str) -> Callable[[], Codec]:
-    return per_worker(spark, Codec, Path(rank_file).read_bytes())
+def _ranks(rank_lines: bytes) -> dict[bytes, int]:
+    entries = (line.rpartition(b" ") for line in rank_lines.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, _, rank in entries}

@@ -38,6 +38,7 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()} | {START: b""}
+        self._sizes = [len(self.tokens.get(rank, b"")) for rank in range(max(self.tokens) + 1)]
         self._beginnings = {token[:size] for token in ranks for size in range(len(token) + 1)}
         self._longest_token = max(map(len, ranks))
         self._states = _Memo(self._state)
@@ -58,10 +59,10 @@ class PrefixEncoder:
 
     def ids(self, table: Sequence[int]) -> list[int]:
         """Read an encoding off a table, or off the tables of several pieces in a row, from the end backwards."""
-        ids, end = [], len(table)
+        ids, end, sizes = [], len(table), self._sizes
         while end:
-            ids.append(table[end - 1])
-            end -= len(self.tokens[ids[-1]])
+            ids.append(token := table[end - 1])
+            end -= sizes[token]
         return ids[::-1]
 
     def _state(self, beginning: bytes) -> tuple[_Memo, list[tuple]]:
