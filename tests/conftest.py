@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -30,3 +31,27 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def finished_checks() -> dict[pytest.Item, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, spark, finished_checks):
+    """Give the outcome of ``check(session, **parameters)`` for a parametrized test.
+
+    Small queries keep only one core busy. So the first test runs the check for all its selected
+    siblings too, a few at a time and each in a session of its own.
+    """
+
+    def outcome(check) -> None:
+        if request.node not in finished_checks:
+            with ThreadPoolExecutor(4) as pool:
+                for item in request.session.items:
+                    if item.function is request.function:
+                        finished_checks[item] = pool.submit(check, spark.newSession(), **item.callspec.params)
+        finished_checks[request.node].result()
+
+    return outcome

@@ -18,5 +18,8 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", queries.by_name())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert len(queries.by_name()[name](spark, empty_dir).collect()) == (name in ONE_ROW_OF_TOTALS)
+def test_empty_tables_give_an_empty_result(side_by_side, empty_dir, name):
+    def check(spark, name):
+        assert len(queries.by_name()[name](spark, empty_dir).collect()) == (name in ONE_ROW_OF_TOTALS)
+
+    side_by_side(check)

@@ -20,18 +20,24 @@ def queries_with_sql():
             yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.fixture(params=DATA_FOLDERS)
-def data_dir(request, data_root) -> str:
-    is_missing = request.param == "odd" and not (data_root / "odd").exists()
-    return str(data_root / ("sf0.01" if is_missing else request.param))
+def sample_dir(data_root, folder: str) -> str:
+    is_missing = folder == "odd" and not (data_root / "odd").exists()
+    return str(data_root / ("sf0.01" if is_missing else folder))
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("folder", DATA_FOLDERS)
+def test_query_matches_sql(side_by_side, data_root, folder, query, sql):
+    def check(spark, folder, query, sql):
+        data_dir = sample_dir(data_root, folder)
+        assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
+    side_by_side(check)
 
-def test_consolidated_table_matches_sql_and_has_unique_keys(spark, data_dir):
+
+@pytest.mark.parametrize("folder", DATA_FOLDERS)
+def test_consolidated_table_matches_sql_and_has_unique_keys(spark, data_root, folder):
+    data_dir = sample_dir(data_root, folder)
     table = workflows.consolidated_extract_and_load(spark, data_dir)
     assert_matches_sql(table.drop("object_key"), workflows_sql.CONSOLIDATED_TABLE_WITHOUT_KEYS, data_dir)
     assert table.where("object_key > 0").select("object_key").distinct().count() == table.count()

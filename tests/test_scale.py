@@ -36,15 +36,18 @@ ON_MORE_ROWS = """
 
 
 @pytest.mark.parametrize("name", queries.by_name())
-def test_results_are_the_same_when_nothing_is_small(spark, data_root, name):
-    query, data_dir = queries.by_name()[name], str(data_root / ("sf0.01" if name in ON_MORE_ROWS else "sf0.001"))
-    if sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
-        with session_settings(spark, AS_IF_HUGE):
-            assert_matches_sql(query(spark, data_dir), sql, data_dir)
-    else:
-        usual_count = query(spark, data_dir).count()
-        with session_settings(spark, AS_IF_HUGE):
-            assert len(query(spark, data_dir).collect()) == usual_count
+def test_results_are_the_same_when_nothing_is_small(side_by_side, data_root, name):
+    def check(spark, name):
+        query, data_dir = queries.by_name()[name], str(data_root / ("sf0.01" if name in ON_MORE_ROWS else "sf0.001"))
+        if sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None):
+            with session_settings(spark, AS_IF_HUGE):
+                assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        else:
+            usual_count = query(spark, data_dir).count()
+            with session_settings(spark, AS_IF_HUGE):
+                assert len(query(spark, data_dir).collect()) == usual_count
+
+    side_by_side(check)
 
 
 def test_only_a_lookup_that_measures_small_is_broadcast(spark, capsys):
