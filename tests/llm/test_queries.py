@@ -1,5 +1,7 @@
 """The ready-made document queries against brute force: on sample data, on odd rows, and on no rows."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -34,26 +36,35 @@ def assert_as_brute_force(spark, name: str, data_dir, texts: dict) -> None:
 
 
 @pytest.mark.parametrize("name", COLUMNS)
-def test_sample_documents(spark, data_root, name):
+def test_sample_documents(side_by_side, data_root, name):
     table = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pydict()
-    assert_as_brute_force(spark, name, data_root / "sf0.01", dict(zip(table["doc_id"], table["text"])))
+    texts = dict(zip(table["doc_id"], table["text"]))
+    side_by_side(partial(assert_as_brute_force, data_dir=data_root / "sf0.01", texts=texts))
 
 
 @pytest.mark.parametrize("name", COLUMNS)
-def test_odd_texts_clashing_columns_and_a_row_without_an_id(spark, tmp_path, name):
+def test_odd_texts_clashing_columns_and_a_row_without_an_id(spark, side_by_side, tmp_path, name):
     docs = documents(spark, [*ODD_TEXTS.items(), (None, ODD_TEXTS[6])], source=None)
     save(with_clashing_columns(docs), tmp_path / "documents.parquet")
-    assert_as_brute_force(spark, name, tmp_path, ODD_TEXTS)
+    side_by_side(partial(assert_as_brute_force, data_dir=tmp_path, texts=ODD_TEXTS))
 
 
 @pytest.mark.parametrize("name", COLUMNS)
-@pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}], ids=["no rows", "no words"])
-def test_nothing_to_work_on(spark, tmp_path, name, texts):
-    save(documents(spark, texts), tmp_path / "documents.parquet")
-    assert_as_brute_force(spark, name, tmp_path, texts)
+def test_no_rows(spark, side_by_side, tmp_path, name):
+    save(documents(spark, {}), tmp_path / "documents.parquet")
+    side_by_side(partial(assert_as_brute_force, data_dir=tmp_path, texts={}))
 
 
 @pytest.mark.parametrize("name", COLUMNS)
-def test_a_repeated_row_is_reported_each_time(spark, tmp_path, name):
+def test_no_words(spark, side_by_side, tmp_path, name):
+    save(documents(spark, {1: None, 2: ""}), tmp_path / "documents.parquet")
+    side_by_side(partial(assert_as_brute_force, data_dir=tmp_path, texts={1: None, 2: ""}))
+
+
+@pytest.mark.parametrize("name", COLUMNS)
+def test_a_repeated_row_is_reported_each_time(spark, side_by_side, tmp_path, name):
+    def check(session, name):
+        assert rows(getattr(queries, name)(session, str(tmp_path)), "doc_id") == [(1,), (1,), (1,), (2,)]
+
     save(documents(spark, [(1, ODD_TEXTS[6])] * 3 + [(2, "other")]), tmp_path / "documents.parquet")
-    assert rows(getattr(queries, name)(spark, str(tmp_path)), "doc_id") == [(1,), (1,), (1,), (2,)]
+    side_by_side(check)
