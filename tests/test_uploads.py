@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support import rows, table, write
+from watchlist_spark.functions.csv import Dialect
 from watchlist_spark.model import data_columns
 from watchlist_spark.operators import uploads
 from watchlist_spark.operators.dialects import sniff_dialects
@@ -11,6 +12,7 @@ from watchlist_spark.operators.type_votes import vote_types
 from watchlist_spark.plans.from_files import load_csv_files
 from watchlist_spark.plans.load_uploads import load_uploads
 from watchlist_spark.session import session_settings
+from watchlist_spark.sources.detected_csv import read_detected_csv
 
 
 def records(spark, files: dict[str, list[str]]):
@@ -132,6 +134,14 @@ def test_files_load_in_their_own_dialects(warehouse, tmp_path, caplog):
     assert "found no dialect in 1 files" in caplog.text
 
 
+def test_apostrophes_at_the_edges_of_names_are_not_taken_for_quotes(spark, tmp_path):
+    names, filler = "1,'t Hart\n2,Bo\n3,James'\n", "0,Ann\n" * 2000
+    files = {"early": names, "late": filler + names, "nickname": filler + "4,'Al'\n" + '5,"Lee, Ann"\n' * 5}
+    for name, content in files.items():
+        write(tmp_path / f"{name}.csv", f"id,name\n{content}")
+    assert read_detected_csv(spark, [str(tmp_path)]).dialects == [Dialect()]
+
+
 def test_the_parts_of_a_folder_are_one_edition(warehouse, tmp_path):
     write(tmp_path / "in/whole.csv", "id,dataset\n1,a\n1,b\n")
     for number, dataset in enumerate("ab"):

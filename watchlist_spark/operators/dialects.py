@@ -98,7 +98,10 @@ def _reading(head: str, characters: int, dialect: Dialect) -> dict:
     agreement = sum(0 < len(record) == len(header) for record in records) / len(records)
     is_clean = bool(header) and not any((cell["plain"] or "").startswith(QUOTES) for cell in header)
     # Short and long records are common, so a quote that works is better evidence than their number.
-    soundness = quoted_cells - records.count([]) - sum((cell["plain"] or "").startswith(QUOTES) for cell in cells)
+    # Apostrophes in different lines are no evidence, as names may start and end with one.
+    strays = sum((cell["plain"] or "").startswith('"') for cell in cells)
+    spanning = sum(bool(re.match(r" *'[^\r\n]*[\r\n](?s:.*)'", cell[0])) for cell in cells)
+    soundness = quoted_cells - spanning - records.count([]) - strays
     return {
         "separator": dialect.separator,
         "quote_char": dialect.quote,

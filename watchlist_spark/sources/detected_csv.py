@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from watchlist_spark.functions import csv
 from watchlist_spark.functions.csv import Dialect
-from watchlist_spark.functions.sql import exprs, literal
+from watchlist_spark.functions.sql import exprs, literal, strings
 from watchlist_spark.operators.dialects import sniff_heads
 from watchlist_spark.operators.frames import local_frame, union_all
 from watchlist_spark.operators.joins import broadcast_if_small
@@ -23,6 +23,9 @@ HEAD_BYTES = 128 * 1024
 # Tasks can only fetch a file whole. Larger files, and packed ones, are opened from here for their heads alone.
 FETCHED_FILE_BYTES = 64 * 1024 * 1024
 
+# A quote that is so many times rarer than the other isn't a file's own, even if it comes first.
+FAR_RARER = 4
+
 
 @dataclass(frozen=True)
 class DetectedCsv:
@@ -76,18 +79,31 @@ def _lines_by_line_end(sniffed: DataFrame, encoding: str) -> DataFrame:
 
 
 def _with_late_quotes(sniffed: DataFrame, lines: DataFrame) -> DataFrame:
-    """For files whose head has no quoted cell, take the first quote to open a cell among those that also close one."""
-    unsettled = broadcast_if_small(sniffed.where("quoted_cells = 0").select("path", "separator"))
-    opens = "contains(framed, separator || quote) OR contains(framed, separator || ' ' || quote)"
-    closes = "any(contains(framed, quote || separator)) AS closes"
+    """For files whose head has no quoted cell, take the first plausible quote to open a cell.
+
+    Names may start and end with an apostrophe. So a quote must also enclose a cell within a line, or stand
+    in a line of the wrong width, and must not be far rarer than the other.
+    """
+    unsettled = broadcast_if_small(sniffed.where("quoted_cells = 0").select("path", "separator", "column_count"))
+    openings = ", ".join(f"nullif(instr(framed, separator || '{space}' || quote), 0)" for space in ("", " "))
+    encloses = "locate(quote || separator, framed, opens_at + 2) > 0"
+    is_ragged = "column_count = 1 OR length(framed) - length(replace(framed, separator)) != column_count + 1"
     late_quotes = (
         lines.where(" OR ".join(f"contains(text, {literal(quote)})" for quote in csv.QUOTES))
         .join(unsettled, "path")
-        .select("*", F.expr("separator || trim(TRAILING '\\r' FROM text) || separator AS framed"))
-        .select("*", F.explode(F.lit(list(csv.QUOTES))).alias("quote"))
+        .selectExpr("*", "separator || trim(TRAILING '\\r' FROM text) || separator AS framed")
+        .selectExpr("*", f"explode({strings(csv.QUOTES)}) AS quote")
+        .selectExpr("*", f"least({openings}) AS opens_at", "contains(framed, quote || separator) AS closes")
+        .where("opens_at IS NOT NULL OR closes")
         .groupBy("path", "quote")
-        .agg(*exprs(f"min(IF({opens}, array(block, place, instr(text, quote)), NULL)) AS opening", closes))
-        .where("closes AND opening IS NOT NULL")
+        .agg(
+            *exprs(
+                "min(IF(opens_at IS NULL, NULL, array(block, place, opens_at))) AS opening",
+                f"IF(any({encloses} OR {is_ragged}), least(count(opens_at), count_if(closes)), 0) AS uses",
+            )
+        )
+        .selectExpr("*", "max(uses) OVER (PARTITION BY path) AS most_uses")
+        .where(f"uses > 0 AND {FAR_RARER} * uses >= most_uses")
         .groupBy("path")
         .agg(F.expr("min_by(quote, opening) AS late_quote"))
     )
