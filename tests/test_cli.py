@@ -52,6 +52,17 @@ def test_extract_then_load_then_push_to_a_database(spark, run, tmp_path):
     assert rows(database.read("all_entities"), "entity_id", "name") == [("ann", "Ann"), ("bo", "Bo")]
 
 
+def test_unify_downloads_then_load_them_into_a_database(spark, run, tmp_path):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    write(tmp_path / "database.json", json.dumps({"url": database.url}))
+    write(tmp_path / "categories.json", json.dumps([{"category": "pep", "datasets": []}]))
+    write(tmp_path / "downloads/mayors/list.csv", "name,votes\nJosé,7\n".encode("latin-1"))
+    assert run("unify --source @/downloads --output @/drops/20250630/pep_entities.csv") == 0
+    target = "--database @/database.json --quarantine @/rejects --infer-types"
+    assert run(f"load-database --drop-root @/drops --categories @/categories.json {target}") == 0
+    assert rows(database.read("watch_pep"), "object_key", "name", "votes") == [(1, "José", 7)]
+
+
 def test_a_file_without_a_header_fails_the_command(run, tmp_path):
     write(tmp_path / "empty.csv", "")
     assert run("load-csv @/empty.csv --warehouse @/w") == 1
