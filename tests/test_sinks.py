@@ -1,5 +1,6 @@
 """CSV export, the warehouse, the lookup store, the database and shared storage."""
 
+import json
 import random
 from datetime import datetime
 from pathlib import Path
@@ -17,7 +18,7 @@ from watchlist_spark.sinks.csv_files import write_csv
 from watchlist_spark.sinks.database import Database
 from watchlist_spark.sinks.keyed_table import KeyedTable
 from watchlist_spark.sinks.lookup_store import look_up, write_lookup_store
-from watchlist_spark.sinks.warehouse import Change, Warehouse
+from watchlist_spark.sinks.warehouse import FULL_MANIFEST_EVERY, Change, Segment, Warehouse
 from watchlist_spark.sources.csv_files import read_csv
 from watchlist_spark.storage import scratch_path
 
@@ -70,6 +71,52 @@ def test_a_commit_based_on_an_outdated_view_is_refused(spark, warehouse):
     assert Warehouse(spark, warehouse.root).tables == ["first"]
 
 
+def test_a_commit_writes_only_its_changes_and_a_reader_needs_only_recent_ones(spark, warehouse, tmp_path):
+    commits = FULL_MANIFEST_EVERY + 3
+    for no in range(commits):
+        change = Change("t", {"a": "int"}, [Segment(f"folder{no}", 1, no)], superseded={f"folder{no - 60}"})
+        warehouse.commit([change], {f"load{no}": no})
+    manifests = sorted((tmp_path / "warehouse/manifests").glob("[0-9]*.json"))
+    assert manifests[-1].stat().st_size < manifests[1].stat().st_size + 10
+    # The earlier manifests are ruined on purpose, so that reading one would fail.
+    for manifest in manifests[:FULL_MANIFEST_EVERY]:
+        write(manifest, "not json")
+    for view in (warehouse, Warehouse(spark, warehouse.root)):
+        assert [segment.path for segment in view.segments("t")] == [f"folder{no}" for no in range(commits)][-60:]
+        assert [view.receipt(f"load{no}") for no in range(commits)] == list(range(commits))
+        assert (view.version, view.last_key) == (commits, commits - 1)
+
+
+def test_a_warehouse_whose_manifests_are_all_full_can_be_continued(spark, tmp_path):
+    tables = {"t": {"layout": {"a": "int"}, "segments": [{"path": "old", "row_count": 2}]}}
+    write(tmp_path / "manifests/0000000005.json", json.dumps({"tables": tables, "receipts": {"a": 1}, "last_key": 9}))
+    Warehouse(spark, str(tmp_path)).commit([Change("t", {"a": "int"}, [Segment("new", 3)])])
+    view = Warehouse(spark, str(tmp_path))
+    assert (view.version, view.row_count("t"), view.receipt("a"), view.last_key) == (6, 5, 1, 9)
+
+
+def test_staged_rows_are_counted_exactly_by_the_job_that_writes_them(spark, warehouse):
+    staging, context = warehouse.staging(), spark.sparkContext
+    numbers = spark.range(1, 1001, numPartitions=3)
+    keyed = numbers.selectExpr("id AS object_key", "int(log2(id)) - 1 AS _part", "IF(id % 4 = 0, 'a', 'b') AS _outcome")
+    context.setLocalProperty("spark.jobGroup.id", "staging")
+    try:
+        staging.write(keyed)
+        written = staging.finish()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("staging")) == 1
+    assert [written.count(part, "a") for part in range(-1, 9)] == [0, 0, 1, 2, 4, 8, 16, 32, 64, 123]
+    assert [written.count(part, "b") for part in range(-1, 9)] == [1, 2, 3, 6, 12, 24, 48, 96, 192, 366]
+    warehouse.commit([Change("t", {"object_key": "bigint"}, written.segments(8, "a", "b"))])
+    assert (warehouse.read("t").count(), warehouse.row_count("t"), warehouse.last_key) == (489, 489, 1000)
+
+    nothing = warehouse.staging()
+    nothing.write(keyed.where("false"))
+    nothing.write(keyed.where("object_key % 2 = 2"))
+    assert nothing.finish().folders == {}
+
+
 def test_keyed_table_keeps_the_last_row_per_key_through_rewrites(spark, warehouse, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
     table = KeyedTable(warehouse, "t", ["k"], {"k": "int", "v": "int"}, bucket="0")

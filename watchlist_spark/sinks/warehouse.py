@@ -1,8 +1,8 @@
 """Named Parquet tables that loads change all or nothing.
 
 A load writes its rows to a new folder, where nobody sees them. It then adds a manifest: a small
-JSON file that lists the folders of every table and the loads that are done. Readers go by the
-newest manifest, so a load that stops anywhere before that file appears has changed nothing.
+JSON file that names the folders it adds and the loads that are done. Readers go by the
+manifests, so a load that stops anywhere before its file appears has changed nothing.
 
     <root>/manifests/0000000007.json
     <root>/data/<load>/.../*.parquet
@@ -15,7 +15,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import ddl, exprs, literal, timestamp
@@ -25,6 +25,12 @@ from watchlist_spark.storage import FILE_PATH, Files, unique_name
 
 QUARANTINE = "_quarantine"
 
+# One manifest in so many also repeats all that came before it, so that no reader needs more.
+FULL_MANIFEST_EVERY = 64
+
+# Up to so many distinct values, ``approx_top_k`` has a counter for each and is exact.
+_MAX_FOLDERS = 1_000_000
+
 _FOLDER_OF_FILE = f"regexp_replace({FILE_PATH}, '/[^/]*$', '')"
 
 # Beside its table's columns, a stored row says which table it is for and where it came from.
@@ -41,6 +47,7 @@ class Segment:
     path: str
     row_count: int
     last_key: int = 0
+    """No object key in the folder is greater."""
     load: str | None = None
     is_shared: bool = False
     """The folder holds several tables, told apart by a ``table_name`` column."""
@@ -75,9 +82,14 @@ class Warehouse:
         self.root = self._files.qualified(root)
         versions = [int(name[:-5]) for name in self._files.names(f"{self.root}/manifests") if name[0].isdigit()]
         self.version = max(versions, default=0)
-        self._manifest = {"tables": {}, "receipts": {}, "last_key": 0}
-        if versions:
-            self._manifest = json.loads(self._files.read_text(self._manifest_path(self.version)))
+        self._manifest, recent = {"tables": {}, "receipts": {}, "last_key": 0}, []
+        for version in range(self.version, 0, -1):
+            recent.append(json.loads(self._files.read_text(self._manifest_path(version))))
+            if "tables" in recent[-1]:
+                self._manifest = {key: recent[-1][key] for key in self._manifest}
+                break
+        for entry in reversed(recent):
+            self._apply(entry)
 
     @property
     def tables(self) -> list[str]:
@@ -156,19 +168,14 @@ class Warehouse:
 
     def commit(self, changes: Iterable[Change], receipts: dict[str, object] | None = None) -> None:
         """Apply all the changes and note the receipts, or do neither."""
-        tables, last_key = dict(self._manifest["tables"]), self.last_key
-        for change in changes:
-            fresh = {"layout": change.layout, "segments": []}
-            before = fresh if change.replace else tables.get(change.table, fresh)
-            staying = [segment for segment in before["segments"] if segment["path"] not in change.superseded]
-            tables[change.table] = before | {"segments": staying + list(map(asdict, change.segments))}
-            last_key = max([last_key, *(segment.last_key for segment in change.segments)])
-        manifest = {"tables": tables, "receipts": self._manifest["receipts"] | (receipts or {}), "last_key": last_key}
+        entry = {"changes": list(map(asdict, changes)), "new_receipts": receipts or {}}
+        earlier = {} if self.version % FULL_MANIFEST_EVERY else self._manifest
         try:
-            self._files.write_text(self._manifest_path(self.version + 1), json.dumps(manifest))
+            self._files.write_text(self._manifest_path(self.version + 1), json.dumps(earlier | entry, default=sorted))
         except FileExistsError:
             raise RuntimeError(f"another job has changed {self.root} in the meantime") from None
-        self._manifest, self.version = manifest, self.version + 1
+        self._apply(entry)
+        self.version += 1
 
     def adopt(self, path: str) -> None:
         """Take over existing Parquet tables, stacked with a ``table_name`` column, without a copy."""
@@ -188,6 +195,16 @@ class Warehouse:
     def save_summary(self, job: str, summary: dict) -> None:
         self._files.write_text(f"{self.run_path(job)}.json", json.dumps(summary))
 
+    def _apply(self, entry: dict) -> None:
+        tables = self._manifest["tables"]
+        for change in entry.get("changes", ()):
+            fresh = {"layout": change["layout"], "segments": []}
+            before = fresh if change["replace"] else tables.get(change["table"], fresh)
+            staying = [segment for segment in before["segments"] if segment["path"] not in change["superseded"]]
+            tables[change["table"]] = before | {"segments": staying + change["segments"]}
+            self._manifest["last_key"] = max([self.last_key, *(segment["last_key"] for segment in change["segments"])])
+        self._manifest["receipts"].update(entry.get("new_receipts", {}))
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
@@ -203,25 +220,32 @@ class Staging:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._writes: list[str] = []
+        self._segments: dict[tuple[int, str], Segment] = {}
 
     def write(self, rows: DataFrame) -> None:
-        path = f"{self._folder}/_write={unique_name()}"
-        rows.write.partitionBy("_part", "_outcome").parquet(path)
-        self._writes.append(path)
+        """Write rows and count them on the way. The counting tasks are the writing ones, so a retry counts once."""
+        path, observed = f"{self._folder}/_write={unique_name()}", Observation()
+        figures = exprs(
+            f"to_json(approx_top_k(concat(_part, '/', _outcome), {_MAX_FOLDERS}, {_MAX_FOLDERS})) AS folders",
+            "count(*) AS row_count",
+            f"coalesce(max({'object_key' if 'object_key' in rows.columns else 0}), 0) AS last_key",
+        )
+        rows.observe(observed, *figures).write.partitionBy("_part", "_outcome").parquet(path)
+        # Spark reports nothing on a plan that it knows to be empty.
+        if not any(name.startswith("_part=") for name in Files(self._spark, path).names(path)):
+            return
+        seen = observed.get
+        counts = {folder["item"]: folder["count"] for folder in json.loads(seen["folders"])}
+        if sum(counts.values()) != seen["row_count"]:
+            raise ValueError(f"more than {_MAX_FOLDERS:,} folders in one write")
+        for folder, row_count in counts.items():
+            part, outcome = folder.split("/")
+            segment = Segment(f"{path}/_part={part}/_outcome={outcome}", row_count, seen["last_key"])
+            self._segments[int(part), outcome] = segment
 
     def finish(self) -> "Written":
-        """What has been written, counted from the files: a few rows for each part."""
-        if not self._writes:
-            return Written({})
-        reader = self._spark.read.option("basePath", self._folder)
-        rows = reader.schema("object_key bigint, _write string, _part int, _outcome string").parquet(*self._writes)
-        sizes = rows.groupBy("_write", "_part", "_outcome").agg(*exprs("count(*)", "coalesce(max(object_key), 0)"))
-        segments = {}
-        for write, part, outcome, row_count, last_key in sizes.collect():
-            path = f"{self._folder}/_write={write}/_part={part}/_outcome={outcome}"
-            segments[part, outcome] = Segment(path, row_count, last_key)
-        return Written(segments)
+        """What the successful writes have left."""
+        return Written(dict(self._segments))
 
 
 @dataclass(frozen=True)
