@@ -14,7 +14,8 @@ from watchlist_spark.plans.load_drops import commit_files, load_files, load_miss
 from watchlist_spark.plans.maintenance import compact_tables
 from watchlist_spark.plans.upsert_drop import upsert_drop
 from watchlist_spark.session import session_settings
-from watchlist_spark.sinks.warehouse import Warehouse
+from watchlist_spark.sinks import id_index
+from watchlist_spark.sinks.warehouse import INDEX_PREFIX, Warehouse
 from watchlist_spark.sources.drop_area import read_drops
 
 ROUTES = {"pep.csv": "watch_pep", "mayors.csv": "watch_pep", "wanted.csv": "watch_wanted", "cut.csv.gz": "watch_cut"}
@@ -175,6 +176,20 @@ def test_catching_up_reads_only_the_missed_nights(warehouse, tmp_path):
     assert warehouse.row_count("watch_pep") == 2
 
 
+def test_small_loads_see_ids_added_and_replaced_since_they_were_indexed(spark, warehouse):
+    def load(mode: str, *ids: str) -> int:
+        records = [{"entity_id": entity_id} for entity_id in ids]
+        with session_settings(spark, {id_index.BUCKETS: 4}):
+            return load_files(drop_rows(spark, *records), ROUTES, warehouse, LoadOptions(mode))[0].inserted_count
+
+    load("replace", *(f"old{no}" for no in range(40)))
+    assert load("incremental", "old1", "late", "") == 2
+    assert warehouse.row_count(INDEX_PREFIX + "watch_pep") == 40 and warehouse.tables == ["watch_pep"]
+    assert load("incremental", "old2", "late") == 0
+    load("replace", *(f"new{no}" for no in range(40)))
+    assert load("incremental", "old1", "old2", "new1") == 2
+
+
 def test_first_only_and_dense_keys(spark, warehouse):
     records = [{"row_no": no * 10**17, "entity_id": key} for no, key in enumerate(["a", "a", None, "b", None, "b"], 1)]
     load_files(drop_rows(spark, *records), ROUTES, warehouse, LoadOptions(first_only=True, dense_keys=True))

@@ -2,12 +2,16 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import drop_rows, loaded, rows, save, table, write
 from watchlist_spark.plans.refresh import ConsolidatedTable
-from watchlist_spark.sinks.warehouse import Warehouse
+from watchlist_spark.session import session_settings
+from watchlist_spark.sinks import id_index
+from watchlist_spark.sinks.warehouse import INDEX_PREFIX, Warehouse
 from watchlist_spark.streaming.alerts import alert_table, raise_alerts
 from watchlist_spark.streaming.drops import ingest_drop_rows, watch_drop_root
 from watchlist_spark.streaming.entity_lines import ingest_entity_lines, latest_entity_table
@@ -61,6 +65,25 @@ def test_drop_rows_go_in_exactly_once(spark, run):
     assert rows(result.quarantine(), "row_no") == [(1,), (6,)]
 
 
+def test_a_small_batch_of_drop_rows_reads_only_its_own_buckets_of_ids(spark, warehouse, tmp_path):
+    def land(name: str, *ids: str) -> None:
+        save(drop_rows(spark, *({"entity_id": entity_id} for entity_id in ids)), tmp_path / "landing" / name)
+        feed = Feed(str(tmp_path / "landing"), str(tmp_path / "checkpoint"))
+        with session_settings(spark, {id_index.BUCKETS: 8}):
+            ingest_drop_rows(feed, ROUTES, warehouse).awaitTermination()
+
+    warehouse.adopt(save(loaded(spark, *({"entity_id": f"id{no}"} for no in range(200))), tmp_path / "old.parquet"))
+    land("1.parquet", "id1", "new")
+    buckets = [Path(bucket.path.removeprefix("file:")) for bucket in warehouse.segments(INDEX_PREFIX + "watch_pep")]
+    parts = [part for bucket in buckets for part in bucket.glob("*.parquet")]
+    others = [part for part in parts if "id7" not in pq.ParquetFile(part).read()["entity_id"].to_pylist()]
+    # The table and the other buckets are ruined on purpose, so that reading one would fail.
+    for part in (tmp_path / "old.parquet", *others):
+        write(part, "not parquet")
+    land("2.parquet", "id7")
+    assert len(others) == 7 and warehouse.row_count("watch_pep") == 201
+
+
 def test_a_late_statement_can_replace_name_and_type(spark, run):
     def facts(*lines):
         return table(spark, "entity_statements", [(no, "e", *fact, None, None, None) for no, *fact in lines])

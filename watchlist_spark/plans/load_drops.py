@@ -6,7 +6,7 @@ are, and then committed one by one.
 
 import logging
 import time
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from itertools import batched
 
@@ -20,16 +20,18 @@ from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import ranked
 from watchlist_spark.plans import drop_files
 from watchlist_spark.plans.drop_files import DropFile, FileLoad, LoadOptions, Routes, grouped
-from watchlist_spark.session import failure_of, run_each
-from watchlist_spark.sinks.warehouse import Change, Warehouse, Written
+from watchlist_spark.session import JOB_ERRORS, failure_of, run_each
+from watchlist_spark.sinks.id_index import ids_near, index_ids, unindexed
+from watchlist_spark.sinks.warehouse import Change, Segment, Warehouse, Written
 from watchlist_spark.sources.drop_area import Drops, dated_folders, read_drops, routed_files
 
 log = logging.getLogger(__name__)
 
-# With tables this many times the size of a load, only the stored ids that the load mentions are shuffled.
+# With tables this many times the size of a load, their ids are indexed, and only the load's own are shuffled.
 SMALL_LOAD_RATIO = 10
 
 _ID = ["_table", "_id"]
+_STORED_ID = {"entity_id": "string"}
 _BEFORE_ALL = -(2**63) + 1
 
 
@@ -143,6 +145,12 @@ def _staged(rows: DataFrame, files: list[DropFile], warehouse: Warehouse, option
     if options.max_errors is not None and len({file.report.folder for file in pending}) > 1:
         raise ValueError("with an error limit, load one folder at a time: a failed file changes what is new after it")
     drop_files.reserve_keys(pending, warehouse.last_key, options.dense_keys)
+    if options.mode == "incremental" and _is_small(pending, lambda table: unindexed(warehouse, table)):
+        try:
+            index_ids(warehouse, _tables_of(pending))
+        except JOB_ERRORS:
+            # A damaged table must not stop the files of other layouts. Its own are reported below.
+            log.exception("could not index the stored ids; reading them from the tables")
 
     def stage(group: list[DropFile]) -> None:
         staging.write(_outcomes(rows, group, loaded, warehouse, options))
@@ -156,6 +164,16 @@ def _staged(rows: DataFrame, files: list[DropFile], warehouse: Warehouse, option
     return [_tallied(file, written, options.max_errors) for file in files]
 
 
+def _tables_of(files: list[DropFile]) -> list[str]:
+    return sorted({file.report.table_name for file in files})
+
+
+def _is_small(files: list[DropFile], segments_of: Callable[[str], list[Segment]]) -> bool:
+    """Whether the files have far fewer rows than these segments of their tables."""
+    stored = sum(segment.row_count for table in _tables_of(files) for segment in segments_of(table))
+    return SMALL_LOAD_RATIO * sum(file.report.row_count for file in files) < stored
+
+
 def _note_sizes(files: list[StagedFile], warehouse: Warehouse) -> None:
     for file in files:
         file.report.table_rows = warehouse.row_count(file.report.table_name)
@@ -200,20 +218,24 @@ def _known_ids(
     An id is there from the first turn that brings it on a fit row. One aggregate finds that turn,
     so any number of nights take a single join.
     """
-    tables, folders = {file.report.table_name for file in files}, sorted({file.report.folder for file in files})
+    tables, folders = _tables_of(files), sorted({file.report.folder for file in files})
 
-    def stored_ids(since: int, without_loads: Collection[str] = ()) -> DataFrame:
-        ids = warehouse.stacked(sorted(tables), {"entity_id": "string"}, without_loads)
+    def claimed(ids: DataFrame, since: int) -> DataFrame:
         return ids.selectExpr("table_name AS _table", "entity_id AS _id", f"{since}L AS _since")
 
+    is_small = _is_small(files, warehouse.segments)
+    mentioned = broadcast_if_small(incoming.select(*_ID).distinct()) if is_small else None
     # After a restart, files of this folder that are already in must count as part of its turn.
     siblings = [f.report.path for f in loaded if f.report.folder == folders[0] and f.report.table_name in tables]
     if siblings and not options.first_only:
-        claims = stored_ids(_BEFORE_ALL, siblings).union(stored_ids(int(folders[0])))
+        earlier, everything = (warehouse.stacked(tables, _STORED_ID, loads) for loads in (siblings, ()))
+        claims = claimed(earlier, _BEFORE_ALL).union(claimed(everything, int(folders[0])))
+    elif is_small:
+        claims = claimed(ids_near(warehouse, tables, mentioned.toDF("table_name", "entity_id")), _BEFORE_ALL)
     else:
-        claims = stored_ids(_BEFORE_ALL)
-    if SMALL_LOAD_RATIO * sum(file.report.row_count for file in files) < sum(map(warehouse.row_count, tables)):
-        claims = claims.join(broadcast_if_small(incoming.select(*_ID).distinct()), _ID, "left_semi")
+        claims = claimed(warehouse.stacked(tables, _STORED_ID), _BEFORE_ALL)
+    if is_small:
+        claims = claims.join(mentioned, _ID, "left_semi")
     if options.first_only or len(folders) > 1:
         claimants = incoming if options.first_only else incoming.where(one_of("folder", folders[:-1]))
         claims = claims.union(claimants.where("NOT _unfit").selectExpr(*_ID, _turn(options)))

@@ -25,6 +25,9 @@ from watchlist_spark.storage import FILE_PATH, Files, unique_name
 
 QUARANTINE = "_quarantine"
 
+# With this before its name, a table has a hidden one that holds only as long as rows are just added.
+INDEX_PREFIX = "_index/"
+
 # One manifest in so many also repeats all that came before it, so that no reader needs more.
 FULL_MANIFEST_EVERY = 64
 
@@ -93,7 +96,8 @@ class Warehouse:
 
     @property
     def tables(self) -> list[str]:
-        return sorted(self._manifest["tables"].keys() - {QUARANTINE})
+        names = self._manifest["tables"].keys() - {QUARANTINE}
+        return sorted(name for name in names if not name.startswith(INDEX_PREFIX))
 
     @property
     def entity_tables(self) -> list[str]:
@@ -202,6 +206,8 @@ class Warehouse:
             before = fresh if change["replace"] else tables.get(change["table"], fresh)
             staying = [segment for segment in before["segments"] if segment["path"] not in change["superseded"]]
             tables[change["table"]] = before | {"segments": staying + change["segments"]}
+            if change["replace"] or change["superseded"]:
+                tables.pop(INDEX_PREFIX + change["table"], None)
             self._manifest["last_key"] = max([self.last_key, *(segment["last_key"] for segment in change["segments"])])
         self._manifest["receipts"].update(entry.get("new_receipts", {}))
 
