@@ -52,11 +52,7 @@ def test_clusters_follow_shared_identifiers_of_one_kind(spark):
     assert rows(found) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
 
 
-def test_ownership_matches_a_plain_search(spark):
-    rng, nodes = random.Random(2), [f"n{no}" for no in range(90)]
-    links = [(rng.sample(nodes, rng.randint(1, 3)), rng.sample(nodes, rng.randint(1, 3))) for _ in range(40)]
-    links += [([f"chain{no}"], [f"chain{(no + 1) % 20}"]) for no in range(20)] + [(["n1"], ["n1", "chain0"])]
-    origins = ["n1", "n20", "n3"]
+def assert_reach_matches_a_plain_search(spark, links: list[tuple[list, list]], origins: list[str]) -> None:
     expected, hops = {origin: (0, origin) for origin in origins}, 0
     while frontier := {node: origin for node, (distance, origin) in expected.items() if distance == hops}:
         hops += 1
@@ -71,9 +67,30 @@ def test_ownership_matches_a_plain_search(spark):
     )
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
-    passes, measure = [], graph.measured
-    monkeypatch.setattr(graph, "measured", lambda frontier: passes.append(1) or measure(frontier))
+@pytest.fixture
+def passes(monkeypatch) -> list:
+    """Gets an item for each pass of a search."""
+    seen, measure = [], graph.measured
+    monkeypatch.setattr(graph, "measured", lambda frontier: seen.append(1) or measure(frontier))
+    return seen
+
+
+@pytest.mark.parametrize("plain_passes", [0, graph.PLAIN_PASSES])
+def test_ownership_matches_a_plain_search(spark, monkeypatch, plain_passes):
+    monkeypatch.setattr(graph, "PLAIN_PASSES", plain_passes)
+    rng, nodes = random.Random(2), [f"n{no}" for no in range(90)]
+    links = [(rng.sample(nodes, rng.randint(1, 3)), rng.sample(nodes, rng.randint(1, 3))) for _ in range(40)]
+    links += [([f"chain{no}"], [f"chain{(no + 1) % 20}"]) for no in range(20)] + [(["n1"], ["n1", "chain0"])]
+    assert_reach_matches_a_plain_search(spark, links, ["n1", "n20", "n3"])
+
+
+def test_a_long_chain_of_joint_owners_takes_few_passes(spark, passes):
+    links = [([f"{owner}{no}" for owner in "abc"], [f"{asset}{no + 1}"]) for no in range(200) for asset in "abc"]
+    assert_reach_matches_a_plain_search(spark, [*links, (["b200"], ["a0", "c0"])], ["b0", "c0"])
+    assert len(passes) < 25
+
+
+def test_a_long_chain_takes_few_passes(spark, passes):
     chain = [fact for no in range(1000) for fact in link(f"link{no}", [f"n{no}"], [f"n{no + 1}"])]
     unreached = [fact for no in range(3) for fact in link(f"ring{no}", [f"r{no}"], [f"r{(no + 1) % 3}"])]
     facts = chain + unreached + link("shortcut", ["n300"], ["n600", "leaf"]) + sanctioned("n0")

@@ -1,6 +1,6 @@
 """Small DataFrame idioms that the other operators share."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -74,10 +74,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def checkpoint_with_total(rows: DataFrame, amount: str = "1") -> tuple[DataFrame, int]:
-    """Checkpoint rows, and sum an expression over them in the same pass; by default count them."""
+def checkpoint_with_total(
+    rows: DataFrame, amount: str = "1", store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, int]:
+    """Checkpoint or otherwise ``store`` rows, and sum an expression in the same pass; by default count them."""
     observed = Observation()
-    stored = checkpoint(rows.observe(observed, F.expr(f"sum({amount}) AS total")))
+    stored = store(rows.observe(observed, F.expr(f"sum({amount}) AS total")))
     return stored, observed.get.get("total") or 0
 
 

@@ -10,9 +10,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlist_spark.functions.sql import exprs
 from watchlist_spark.operators.frames import checkpoint_with_total
 from watchlist_spark.operators.joins import join_lookup, measured, sized_for_join
+from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.session import run_together
 from watchlist_spark.storage import checkpoint, materialize
 
@@ -25,6 +25,9 @@ PASSES_PER_CHECKPOINT = 16
 # Shortening the steps costs more than a pass, and most searches end within so many.
 PLAIN_PASSES = 8
 
+# Jumping over a node copies its steps for each way in. While that has doubled them, only nodes with one way are jumped.
+MAX_WAYS_IN = 4
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """A ``component`` label for every ``node`` of the edges (``a``, ``b``).
@@ -63,21 +66,25 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
     A link leads in one hop from each of its sources to each of its targets; both come as rows of
     ``link`` and ``node``, which are strings. Of several origins at one distance the least is named.
 
-    Each pass goes on from the nodes whose distance has just improved. Once a search proves deep,
-    the steps are also shortened in every pass, so a chain of n links takes about log n passes.
+    Each pass goes on from the nodes whose distance has just improved. Once a search proves deep, every
+    pass also drops the steps into nodes that can't improve any more, and shortens the others. A chain of
+    n links then takes about log n passes, even if each of its levels has up to ``MAX_WAYS_IN`` nodes.
     """
     starts = origins.selectExpr("'n' || node AS node", "0 AS hops", "node AS origin").distinct()
-    (frontier, frontier_size), (steps, step_count) = run_together(
+    (frontier, frontier_size), (steps, first_count) = run_together(
         origins.sparkSession, lambda: measured(starts), lambda: checkpoint_with_total(_steps(sources, targets))
     )
-    reached, reached_size, passes = frontier, frontier_size, 0
+    reached, reached_size, step_count, passes = frontier, frontier_size, first_count, 0
     nearest = F.expr("min(struct(hops, origin)) AS best")
     while frontier_size:
         passes += 1
         if passes > PLAIN_PASSES:
+            so_far = sized_for_join(reached, reached_size)
+            settled = so_far.where(F.col("hops") < frontier.agg(F.min("hops")).first()[0]).selectExpr("node AS target")
+            ways_in = MAX_WAYS_IN if step_count <= 2 * first_count else 1
+            shorter = _shortened(steps.join(settled, "target", "left_anti"), so_far, ways_in)
             # A step that is longer than all links together only runs in a ring.
-            shorter = _shortened(steps, sized_for_join(reached, reached_size))
-            steps = materialize(shorter.where(f"length <= {step_count}"))
+            steps, step_count = checkpoint_with_total(shorter.where(f"length <= {first_count}"), store=materialize)
         leaving = steps.join(sized_for_join(frontier, frontier_size), "node")
         arrivals = leaving.selectExpr("target AS node", "hops + length AS hops", "origin").groupBy("node").agg(nearest)
         known = sized_for_join(reached, reached_size).selectExpr("node AS known", "struct(hops, origin) AS before")
@@ -112,13 +119,22 @@ def _steps(sources: DataFrame, targets: DataFrame) -> DataFrame:
     return first.union(onward.selectExpr("target", "'n' || node", "0")).where("node != target")
 
 
-def _shortened(steps: DataFrame, reached: DataFrame) -> DataFrame:
-    """Pointer jumping: a step from an unreached node that has just one way in starts where that way does."""
-    ways_in = steps.groupBy("target").agg(*exprs("min(node) AS start", "max(node) AS other", "min(length) AS lead"))
-    only_ways = ways_in.where("start = other").withColumnRenamed("target", "node").join(reached, "node", "left_anti")
-    jumped = join_lookup(steps, only_ways, ["node"], "left")
-    return jumped.selectExpr("coalesce(start, node) AS node", "target", "length + coalesce(lead, 0) AS length").where(
-        "node != target"
+def _shortened(steps: DataFrame, reached: DataFrame, max_ways: int) -> DataFrame:
+    """Pointer jumping: a step from an unreached node with ``max_ways`` ways in, or fewer, starts where those do."""
+    ways_in = (
+        top_rows(steps, ["target"], ["node"], max_ways + 1)
+        .groupBy("target")
+        .agg(F.expr("collect_list(struct(node AS start, length AS lead)) AS ways"))
+        .where(f"size(ways) <= {max_ways}")
+    )
+    passable = ways_in.withColumnRenamed("target", "node").join(reached, "node", "left_anti")
+    return (
+        join_lookup(steps, passable, ["node"], "left")
+        .selectExpr("*", "inline_outer(ways)")
+        .selectExpr("coalesce(start, node) AS node", "target", "length + coalesce(lead, 0) AS length")
+        .where("node != target")
+        .groupBy("node", "target")
+        .agg(F.min("length").alias("length"))
     )
 
 
