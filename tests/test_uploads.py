@@ -159,6 +159,16 @@ def test_keys_are_unique_across_tables_in_one_group_or_several(spark, warehouse,
     assert rows(warehouse.stacked("abc"), "count(DISTINCT object_key)", "count_if(name = table_name)") == [(3, 3)]
 
 
+def test_tables_with_the_same_columns_are_written_by_one_job(spark, warehouse):
+    files = {f"day{no}.csv": ["id,name", *(f"{row},Day {no}" for row in range(no))] for no in (1, 2, 3)}
+    load = load_uploads(uploaded(spark, files | {"other.csv": ["id,name", "x,Bo"]}), warehouse, "replace")
+    assert [each.inserted_count for each in load.tables] == [1, 2, 3, 1]
+    assert rows(warehouse.read("day2"), "id", "name") == [(0, "Day 2"), (1, "Day 2")]
+    assert rows(warehouse.read("other"), "id", "name") == [("x", "Bo")]
+    writes = [segment.path.partition("/_part=")[0] for name in warehouse.tables for segment in warehouse.segments(name)]
+    assert writes[0] == writes[1] == writes[2] != writes[3]
+
+
 def test_columns_widen_and_stored_rows_keep_their_keys(spark, warehouse):
     def load(files: dict[str, list[str]]) -> list[tuple]:
         types = load_uploads(uploaded(spark, files), warehouse, "incremental", infer_types=True).votes

@@ -1,7 +1,7 @@
 """The general loader: CSV files of any layout into typed tables named after them.
 
 Parsing, aligning, checking and deduplicating happen for all files in one plan. Only the last step,
-which spreads a record's values over typed columns, needs a job per table.
+which spreads a record's values over typed columns, needs a job per layout.
 """
 
 import logging
@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import starmap
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,8 +98,9 @@ def load_uploads(
     from its first file. Its columns are text, because later editions may hold anything. With ``infer_types``
     they are typed, and number columns, of existing tables too, widen so that no cell is rejected.
 
-    Malformed records, and records with a cell that its column can't hold, are quarantined. If the tables
-    have more columns than may be fetched at once, they are loaded in several groups.
+    Malformed records, and records with a cell that its column can't hold, are quarantined. Tables with the
+    same columns are written by one job. If the tables have more columns than may be fetched at once, they
+    are loaded in several groups.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown mode {mode!r}")
@@ -326,23 +328,31 @@ def _store(
     def has_widened(table: TableLoad) -> bool:
         return not table.table_created and table.columns != data_columns(warehouse.layout(table.table_name))
 
-    def stage(part: int) -> None:
-        table = tables[part]
-        cells = (f"raw_values[{at}] AS {identifier(name)}" for at, name in enumerate(table.columns))
-        raw = outcomes.where(f"_part = {part} AND outcome = 'inserted'").selectExpr(*_LINEAGE, *cells)
+    def stage_new(parts: list[int]) -> None:
+        columns = tables[parts[0]].columns
+        cells = (f"raw_values[{at}] AS {identifier(name)}" for at, name in enumerate(columns))
+        raw = outcomes.where(F.col("_part").isin(parts)).where("outcome = 'inserted'").selectExpr(*_LINEAGE, *cells)
         system = (key, *audit_columns(run_time), *LINEAGE, "_part", "'inserted' AS _outcome")
-        staging.write(in_stored_form(raw, table.columns, *system))
-        if has_widened(table):
-            old = warehouse.stacked([table.table_name], warehouse.layout(table.table_name) | ORIGIN)
-            casts = {name: F.col(identifier(name)).cast(kind) for name, kind in table.columns.items()}
-            kept = old.withColumnRenamed("table_name", "_table").withColumns(casts)
-            staging.write(kept.selectExpr("*", f"{part} AS _part", "'kept' AS _outcome"))
-
-    parts = range(len(tables))
-    attempts, _ = run_together(spark, lambda: run_each(spark, stage, parts), lambda: staging.write(rejected))
+        staging.write(in_stored_form(raw, columns, *system))
+
+    def stage_widened(parts: list[int]) -> None:
+        table = tables[parts[0]]
+        old = warehouse.stacked([table.table_name], warehouse.layout(table.table_name) | ORIGIN)
+        casts = {name: F.col(identifier(name)).cast(kind) for name, kind in table.columns.items()}
+        kept = old.withColumnRenamed("table_name", "_table").withColumns(casts)
+        staging.write(kept.selectExpr("*", f"{parts[0]} AS _part", "'kept' AS _outcome"))
+
+    alike = grouped(range(len(tables)), lambda part: tuple(tables[part].columns.items()))
+    jobs = [(stage_new, parts) for parts in alike]
+    jobs += [(stage_widened, [part]) for part, table in enumerate(tables) if has_widened(table)]
+    attempts, _ = run_together(
+        spark, lambda: run_each(spark, lambda job: call(*job), jobs), lambda: staging.write(rejected)
+    )
+    for (_, parts), attempt in zip(jobs, attempts, strict=True):
+        for part in parts:
+            tables[part].error = tables[part].error or failure_of(attempt)
     written, changes = staging.finish(), []
-    for part, table, attempt in zip(parts, tables, attempts, strict=True):
-        table.error = failure_of(attempt)
+    for part, table in enumerate(tables):
         if not table.error:
             table.inserted_count, table.error_count = written.count(part, "inserted"), written.count(part, "error")
             layout, segments = with_system_columns(table.columns), written.segments(part, "kept", "inserted")
