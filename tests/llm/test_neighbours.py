@@ -1,5 +1,7 @@
 """Cross-polytope hashing, and the search against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -66,6 +68,21 @@ def test_probes_chosen_on_some_queries_serve_held_out_ones(spark):
     assert np.mean([vec_id in truth[query] for query, vec_id in found]) >= 0.9
 
 
+@pytest.mark.parametrize("block_buckets", [1, 5, 64])
+def test_blocks_of_any_size_give_the_nearest_in_just_the_probed_buckets(spark, block_buckets):
+    vectors = units(2400, 16, 7)
+    vectors[1200:] = vectors[0] + 1e-4 * vectors[1200:]
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = replace(build_index(table, tables=2), block_buckets=block_buckets)
+    found = rows(index.search(table.where("vec_id < 1100"), 3, probes=2), "query_id", "rank", "vec_id")
+
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    probed = index.hashing.buckets(directions, 2)
+    is_candidate = (probed[:1100, None] == probed[None, :, :, :1]).any(axis=(2, 3)) & ~np.eye(1100, 2400, dtype=bool)
+    nearest = np.argsort(np.where(is_candidate, -directions[:1100] @ directions.T, np.inf))[:, :3]
+    assert found == [(query, at + 1, vec_id) for (query, at), vec_id in np.ndenumerate(nearest)]
+
+
 def test_a_third_of_all_rows_may_be_one_vector(spark):
     vectors = units(300, 8, 6)
     vectors[::3] = vectors[0]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import exprs
-from watchlist_spark.llm.arrays import enumerated, lists
+from watchlist_spark.llm.arrays import bounds_of, enumerated, lists
 from watchlist_spark.llm.corpus import batch_function
 from watchlist_spark.llm.cross_polytope import CrossPolytopeHash
 from watchlist_spark.llm.tiles import TILE, tiled
@@ -23,7 +23,11 @@ from watchlist_spark.operators.frames import checkpoint_with_total, union_all
 from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.storage import materialize
 
-TILE_SIDE = 1024
+# Neighbouring buckets form a block with about so many components in all, but a table has some blocks at least.
+BLOCK_COMPONENTS = 4 * 1024 * 1024
+MIN_BLOCKS = 4
+
+VECTORS_AT_ONCE = 1024
 PAIRS_AT_ONCE = 16_384
 PROBES_AT_ONCE = 16_384
 
@@ -35,18 +39,25 @@ _SCORED = "query_id bigint, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable row, stored with its bucket in each table."""
+    """Every usable row, stored with its bucket in each table.
+
+    A query's probes mostly share their leading vertices, and so lie close together. It is therefore sent
+    once to each block of ``block_buckets`` buckets in which it probes, and gets ``k`` rows back from there.
+    """
 
     rows: DataFrame
     hashing: CrossPolytopeHash
+    block_buckets: int
 
-    def search(self, queries: DataFrame, k: int, probes: int, tile_side: int = TILE_SIDE) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, probes: int, tile_side: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest among the rows in its ``probes`` likeliest buckets of every table.
 
         Gives ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``. Ties go to the smaller
         vec_id, and a query never finds its own id. A query with fewer than ``k`` candidates probes on,
-        through all buckets if need be.
+        through all buckets if need be. A block with more than ``tile_side`` rows or queries, by default
+        twice a full one's, is shared among tasks.
         """
+        tile_side = tile_side or 2 * BLOCK_COMPONENTS // self.hashing.dimensions + 1
         asking, results = usable(queries), []
         while True:
             found = materialize(_nearest(self._scored(asking, k, probes, tile_side), k))
@@ -81,19 +92,16 @@ class VectorIndex:
         yield probes, 1.0
 
     def _scored(self, queries: DataFrame, k: int, probes: int, tile_side: int) -> DataFrame:
-        probing = materialize(queries.withColumn("buckets", _bucket_column(queries.sparkSession, self.hashing, probes)))
+        blocks = _block_column(queries.sparkSession, self.hashing, probes, self.block_buckets)
+        homes = self.rows.withColumn("blocks", F.expr("transform(buckets, home -> array(home))"))
         entries, asking = (
-            side.selectExpr("vec_id", "embedding", f"{is_query} AS is_query", "explode(buckets) AS bucket")
-            for side, is_query in ((self.rows, False), (probing, True))
+            side.selectExpr("vec_id", "embedding", f"{is_query} AS is_query", "explode(blocks) AS buckets")
+            .withColumn("bucket", F.expr(f"buckets[0] div {self.block_buckets:d}"))
+            for side, is_query in ((homes, False), (materialize(queries.withColumn("blocks", blocks)), True))
         )
         dimensions = self.hashing.dimensions
-
-        def rerank(tile: pa.Table) -> pa.Table:
-            sides = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
-            return pa.table(_best_pairs(k, *_unpacked(sides[0], dimensions), *_unpacked(sides[1], dimensions)))
-
         tiles = union_all(tiled(entries, "vec_id", asking, "vec_id", tile_side))
-        return tiles.groupBy(*TILE).applyInArrow(rerank, _SCORED)
+        return tiles.groupBy(*TILE).applyInArrow(lambda tile: _search_tile(k, dimensions, tile), _SCORED)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
@@ -114,7 +122,9 @@ def build_index(
     rows = usable(vectors)
     count, dimensions = rows.agg(*exprs("count(*)", f"greatest(max(size(embedding)), {min_dimensions:d})")).first()
     hashing = CrossPolytopeHash(dimensions, (count // bucket_rows).bit_length(), tables, seed)
-    return VectorIndex(materialize(rows.withColumn("buckets", _bucket_column(rows.sparkSession, hashing, 1))), hashing)
+    block_buckets = max(min(BLOCK_COMPONENTS // (dimensions * bucket_rows), hashing.bucket_count // MIN_BLOCKS), 1)
+    stored = materialize(rows.withColumn("buckets", _home_column(rows.sparkSession, hashing)))
+    return VectorIndex(stored, hashing, block_buckets)
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -130,12 +140,55 @@ def _nearest(scored: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _bucket_column(spark: SparkSession, hashing: CrossPolytopeHash, probes: int) -> Column:
-    def all_buckets(embeddings: pa.Array) -> pa.Array:
-        buckets = _buckets(hashing, _matrix(embeddings, hashing.dimensions), probes)
+def _home_column(spark: SparkSession, hashing: CrossPolytopeHash) -> Column:
+    """A vector's own bucket in each table."""
+
+    def homes(embeddings: pa.Array) -> pa.Array:
+        buckets = _buckets(hashing, _matrix(embeddings, hashing.dimensions), 1)
         return lists(buckets.ravel(), np.arange(len(buckets) + 1) * buckets[0].size)
 
-    return batch_function(spark, all_buckets, "array<bigint>")("embedding")
+    return batch_function(spark, homes, "array<bigint>")("embedding")
+
+
+def _block_column(spark: SparkSession, hashing: CrossPolytopeHash, probes: int, block_buckets: int) -> Column:
+    """The buckets that a vector probes, as a list for each block."""
+
+    def by_block(embeddings: pa.Array) -> pa.Array:
+        probed = _buckets(hashing, _matrix(embeddings, hashing.dimensions), probes)
+        buckets = np.sort(probed.reshape(len(embeddings), -1))
+        opens = np.diff(buckets // block_buckets, prepend=-1) > 0
+        blocks = lists(buckets.ravel(), np.append(np.flatnonzero(opens), buckets.size))
+        return lists(blocks, bounds_of(opens.sum(axis=1)))
+
+    return batch_function(spark, by_block, "array<array<bigint>>")("embedding")
+
+
+def _search_tile(k: int, dimensions: int, tile: pa.Table) -> pa.Table:
+    """For each query of a tile, its ``k`` nearest among the tile's rows in the buckets that it probes."""
+    asking, entries = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+    (ids, rows), members = _unpacked(entries, dimensions), dict(_by_bucket(entries))
+    nothing = pa.record_batch({"query_id": ids[:0], "vec_id": ids[:0], "score": np.empty(0)})
+    best = [nothing]
+    for first in range(0, len(asking), VECTORS_AT_ONCE):
+        some = asking.slice(first, VECTORS_AT_ONCE)
+        query_ids, queries = _unpacked(some, dimensions)
+        found = [
+            _best_pairs(k, query_ids[askers], queries[askers], ids[own], rows[own])
+            for bucket, askers in _by_bucket(some)
+            if bucket in members
+            for own in np.array_split(members[bucket], len(members[bucket]) // VECTORS_AT_ONCE + 1)
+        ]
+        best.append(_first_pairs(k, *(column.to_numpy() for column in pa.concat_batches([nothing, *found]).columns)))
+    return pa.Table.from_batches(best)
+
+
+def _by_bucket(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket among the rows' ``buckets``, with the places of the rows that have it."""
+    listed = rows["buckets"].combine_chunks()
+    buckets, owners = listed.flatten().to_numpy(), enumerated(listed.value_lengths().to_numpy())[0]
+    order = np.argsort(buckets)
+    distinct, starts = np.unique(buckets[order], return_index=True)
+    return zip(distinct.tolist(), np.split(owners[order], starts[1:]))
 
 
 def _buckets(hashing: CrossPolytopeHash, vectors: np.ndarray, probes: int) -> np.ndarray:
@@ -162,13 +215,13 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 def _best_pairs(
     k: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray
 ) -> pa.RecordBatch:
-    """For each query of a block, its ``k`` nearest ids in a block of rows, with their exact cosines."""
+    """For each of some queries, its ``k`` nearest ids among some rows, with their exact cosines."""
     order = np.argsort(ids)
     ids, rows = ids[order], rows[order]
     query_norms, norms = _norms(queries), _norms(rows)
     is_other = query_ids[:, None] != ids
     rough = np.where(is_other, (queries / query_norms[:, None]) @ (rows / norms[:, None]).T, -np.inf)
-    _, id_starts, id_numbers = np.unique(ids, return_index=True, return_inverse=True)
+    _, id_starts = np.unique(ids, return_index=True)
     if len(id_starts) > k:
         kth_best = np.partition(np.maximum.reduceat(rough, id_starts, axis=1), -k)[:, [-k]]
         is_other &= rough >= kth_best - SHORTLIST_MARGIN
@@ -179,8 +232,13 @@ def _best_pairs(
         some = slice(first, first + PAIRS_AT_ONCE)
         scores[some] = (queries[asked[some]] * rows[found[some]]).sum(axis=1)
     scores /= query_norms[asked] * norms[found]
+    return _first_pairs(k, query_ids[asked], ids[found], scores)
+
 
-    order = np.lexsort((-scores, asked))
-    order = order[np.sort(np.unique((asked * len(ids) + id_numbers[found])[order], return_index=True)[1])]
+def _first_pairs(k: int, query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """Of scored pairs, each query's ``k`` best distinct ids. Ties go to the smaller id."""
+    asked, found = (np.unique(side, return_inverse=True)[1] for side in (query_ids, ids))
+    order = np.lexsort((found, -scores, asked))
+    order = order[np.sort(np.unique((asked * len(ids) + found)[order], return_index=True)[1])]
     best = order[enumerated(np.bincount(asked[order]))[1] < k]
-    return pa.record_batch({"query_id": query_ids[asked[best]], "vec_id": ids[found[best]], "score": scores[best]})
+    return pa.record_batch({"query_id": query_ids[best], "vec_id": ids[best], "score": scores[best]})
