@@ -92,6 +92,18 @@ def test_a_third_of_all_rows_may_be_one_vector(spark):
     assert [row[:3] for row in found] == [(no, at + 1, least[no][at]) for no in least for at in range(3)]
 
 
+def test_only_the_copies_that_can_win_a_tie_are_searched(spark):
+    copies = [(vec_id, [1.0, 2.0]) for vec_id in (4, 4, 4, *range(5, 40))]
+    table = embeddings(spark, [*copies, (30, [2.0, 1.0]), (50, [2.0, 1.0]), (51, [1.0, 2.5])])
+    index = build_index(table)
+    assert rows(index.contenders(k=2), "vec_id") == list(zip([4, 5, 6, 30, 50, 51]))
+
+    found = index.search(table.where("vec_id IN (4, 5, 39, 50, 51)"), 2, index.hashing.bucket_count)
+    nearest = {4: [5, 6], 5: [4, 6], 39: [4, 5], 50: [30, 4], 51: [4, 5]}
+    expected = [(query, rank, vec_id) for query in nearest for rank, vec_id in enumerate(nearest[query], 1)]
+    assert rows(found, "query_id", "rank", "vec_id") == expected
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     unusable = [(2, None), (3, [0.0, 0.0]), (4, [1.0, None]), (5, [np.nan]), (6, [-np.inf]), (7, []), (None, [1.0])]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-2.0]), (8, [0.0, 1e300]), (9, [3e-300, 4e-300]), (9, [3.0, 4.0])]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchlist_spark.functions.sql import exprs
@@ -20,6 +20,7 @@ from watchlist_spark.llm.corpus import batch_function
 from watchlist_spark.llm.cross_polytope import CrossPolytopeHash
 from watchlist_spark.llm.tiles import TILE, tiled
 from watchlist_spark.operators.frames import checkpoint_with_total, union_all
+from watchlist_spark.operators.joins import measured, sized_for_join
 from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.storage import materialize
 
@@ -58,9 +59,9 @@ class VectorIndex:
         twice a full one's, is shared among tasks.
         """
         tile_side = tile_side or 2 * BLOCK_COMPONENTS // self.hashing.dimensions + 1
-        asking, results = usable(queries), []
+        rows, asking, results = self.contenders(k), usable(queries), []
         while True:
-            found = materialize(_nearest(self._scored(asking, k, probes, tile_side), k))
+            found = materialize(_nearest(self._scored(rows, asking, k, probes, tile_side), k))
             complete = found.where(f"rank = {k:d}").selectExpr("query_id AS vec_id")
             asking, short = checkpoint_with_total(asking.join(complete, "vec_id", "left_anti"))
             if not short or probes >= self.hashing.bucket_count:
@@ -68,6 +69,22 @@ class VectorIndex:
             results.append(found.join(complete.toDF("query_id"), "query_id", "left_semi"))
             probes *= 8
 
+    def contenders(self, k: int) -> DataFrame:
+        """The rows that can be among any query's ``k`` nearest.
+
+        Copies of a vector share their buckets and their score, and ties go to the smaller id. So only
+        their ``k + 1`` least ids can ever be found, one of which may be the query's own. Copies are
+        counted by hash, and only the vectors that have more than that are shuffled and compared.
+        """
+        hashed = self.rows.withColumn("content", F.xxhash64("embedding"))
+        frequent, size = measured(hashed.groupBy("content").count().where(f"count > {k + 1:d}").select("content"))
+        if not size:
+            return self.rows
+        copies, others = (hashed.join(sized_for_join(frequent, size), "content", how) for how in ("semi", "anti"))
+        place = F.dense_rank().over(Window.partitionBy("content", "embedding").orderBy("vec_id"))
+        firsts = materialize(copies.withColumn("place", place).where(f"place <= {k + 1:d}").drop("place").distinct())
+        return others.unionByName(firsts).drop("content")
+
     def recall_by_probes(self, queries: DataFrame, k: int, sample_size: int = 256) -> Iterator[tuple[int, float]]:
         """Growing numbers of probes, each with the share of the true neighbours that ``search`` would find.
 
@@ -91,9 +108,9 @@ class VectorIndex:
             probes += probes // 4 + 1
         yield probes, 1.0
 
-    def _scored(self, queries: DataFrame, k: int, probes: int, tile_side: int) -> DataFrame:
+    def _scored(self, rows: DataFrame, queries: DataFrame, k: int, probes: int, tile_side: int) -> DataFrame:
         blocks = _block_column(queries.sparkSession, self.hashing, probes, self.block_buckets)
-        homes = self.rows.withColumn("blocks", F.expr("transform(buckets, home -> array(home))"))
+        homes = rows.withColumn("blocks", F.expr("transform(buckets, home -> array(home))"))
         entries, asking = (
             side.selectExpr("vec_id", "embedding", f"{is_query} AS is_query", "explode(blocks) AS buckets")
             .withColumn("bucket", F.expr(f"buckets[0] div {self.block_buckets:d}"))
