@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from watchlist_spark.operators.frames import checkpoint_with_total
@@ -75,12 +75,12 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
         origins.sparkSession, lambda: measured(starts), lambda: checkpoint_with_total(_steps(sources, targets))
     )
     reached, reached_size, step_count, passes = frontier, frontier_size, first_count, 0
-    nearest = F.expr("min(struct(hops, origin)) AS best")
+    nearest, least_hops = F.expr("min(struct(hops, origin)) AS best"), 0
     while frontier_size:
         passes += 1
         if passes > PLAIN_PASSES:
             so_far = sized_for_join(reached, reached_size)
-            settled = so_far.where(F.col("hops") < frontier.agg(F.min("hops")).first()[0]).selectExpr("node AS target")
+            settled = so_far.where(F.col("hops") < least_hops).selectExpr("node AS target")
             ways_in = MAX_WAYS_IN if step_count <= 2 * first_count else 1
             shorter = _shortened(steps.join(settled, "target", "left_anti"), so_far, ways_in)
             # A step that is longer than all links together only runs in a ring.
@@ -89,7 +89,10 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
         arrivals = leaving.selectExpr("target AS node", "hops + length AS hops", "origin").groupBy("node").agg(nearest)
         known = sized_for_join(reached, reached_size).selectExpr("node AS known", "struct(hops, origin) AS before")
         improved = arrivals.join(known, F.expr("node = known AND before <= best"), "left_anti")
-        frontier, frontier_size = measured(improved.select("node", "best.*"))
+        seen = Observation()
+        frontier, frontier_size = measured(improved.select("node", "best.*").observe(seen, F.expr("min(hops) AS hops")))
+        if frontier_size:
+            least_hops = seen.get["hops"]
         reached, reached_size = reached.union(frontier), reached_size + frontier_size
         if passes % PASSES_PER_CHECKPOINT == 0:
             reached = checkpoint(reached.repartition("node"))
