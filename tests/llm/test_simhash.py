@@ -1,6 +1,7 @@
 """The multi-index search against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from tests.llm.corpora import documents, prose
 from tests.support import rows
 from watchlist_spark.llm.simhash import best_segments, drop_near_duplicates, hamming_links, segments
 from watchlist_spark.operators.frames import local_frame
+from watchlist_spark.storage import materialize
 
 
 def flipped(bits: int, places) -> int:
@@ -47,6 +49,14 @@ def test_a_dense_group_is_connected_without_its_pairs(spark):
     assert len(links) < 10 * len(fingerprints)
 
 
+def test_probes_are_not_broadcast_when_the_fingerprints_look_small(spark, capsys):
+    distinct = materialize(spark.range(2000).selectExpr("xxhash64(id div 2) ^ id % 2 AS fingerprint"))
+    links = hamming_links(distinct, 4, segments(3, 4))
+    assert len(links.collect()) == 1000
+    links.explain()
+    assert not re.search(r"BroadcastHashJoin \[.*probe_share", capsys.readouterr().out)
+
+
 def test_a_larger_corpus_gets_longer_segments():
     assert [(cut.width, cut.radius) for cut in best_segments(10**6, 4)] == [(21, 0), (21, 1), (22, 1)]
     assert [(cut.width, cut.radius) for cut in best_segments(10**10, 4)] == [(32, 1), (32, 2)]

@@ -125,7 +125,8 @@ def hamming_links(distinct: DataFrame, max_distance: int, cut: list[Segment], ti
     entries, probes = tiled(entries, "fingerprint", probes, "fingerprint", tile_side)
     tables = entries.groupBy(*TILE).agg(F.collect_list("fingerprint").alias("matches"))
     any_link = f"exists(matches, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance:d})"
-    fetched = join_lookup(probes, tables, TILE).where(any_link).select("fingerprint", "matches")
+    # Spark's size estimates leave out what explode adds, so it would broadcast millions of probes as a small table.
+    fetched = join_lookup(probes, tables.hint("merge"), TILE).where(any_link).select("fingerprint", "matches")
     return fetched.mapInArrow(partial(_spanning_links, max_distance), "a bigint, b bigint").distinct()
 
 
