@@ -9,7 +9,13 @@ import pytest
 from tests.llm.brute_force import components
 from tests.llm.corpora import documents, prose
 from tests.support import rows
-from watchlist_spark.llm.simhash import best_segments, drop_near_duplicates, hamming_links, segments
+from watchlist_spark.llm.simhash import (
+    best_segments,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+    segments,
+)
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.storage import materialize
 
@@ -57,6 +63,13 @@ def test_probes_are_not_broadcast_when_the_fingerprints_look_small(spark, capsys
     assert not re.search(r"BroadcastHashJoin \[.*probe_share", capsys.readouterr().out)
 
 
+def test_documents_get_their_groups_without_a_broadcast(spark, capsys):
+    groups = near_duplicate_groups(documents(spark, [(1, prose(1, 2000)), (2, prose(1, 2001)), (3, prose(2, 50))]))
+    assert rows(groups, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+    groups.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_larger_corpus_gets_longer_segments():
     assert [(cut.width, cut.radius) for cut in best_segments(10**6, 4)] == [(21, 0), (21, 1), (22, 1)]
     assert [(cut.width, cut.radius) for cut in best_segments(10**10, 4)] == [(32, 1), (32, 2)]

@@ -81,12 +81,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
         spread(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint")
     )
     links = hamming_links(distinct, max_distance, best_segments(count, max_distance))
-    labels = connected_components(links).toDF("fingerprint", "component")
+    # Every table from here on grows with the corpus, and takes far more memory than its packed files suggest.
+    labels = connected_components(links).toDF("fingerprint", "component").hint("merge")
     members = checkpoint(
         distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     )
-    firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = join_lookup(members, firsts, ["component"]).select("fingerprint", "component_id")
+    firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id")).hint("merge")
+    groups = join_lookup(members, firsts, ["component"]).select("fingerprint", "component_id").hint("merge")
     return join_lookup(prints, groups, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
