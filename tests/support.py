@@ -2,13 +2,16 @@
 
 import csv
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.sources.tables import SCHEMAS
@@ -55,6 +58,21 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+@contextmanager
+def stored_plans() -> Iterator[list[str]]:
+    """Gets the plan of each DataFrame that is checkpointed or written as Parquet in the block."""
+    plans, checkpoint, write = [], ClassicDataFrame.checkpoint, ClassicDataFrame.write.fget
+
+    def noted(frame: DataFrame) -> DataFrame:
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return frame
+
+    with patch.multiple(
+        ClassicDataFrame, checkpoint=lambda frame: checkpoint(noted(frame)), write=property(lambda f: write(noted(f)))
+    ):
+        yield plans
+
+
 def csv_parts(path: Path | str) -> tuple[list[str], list[list[str]]]:
     """The header and the sorted records of a CSV file or a folder of parts, as another tool reads them."""
     csv.field_size_limit(2**31 - 1)

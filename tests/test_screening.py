@@ -7,7 +7,8 @@ from itertools import combinations, product
 import pytest
 
 from tests import plain
-from tests.support import loaded, rows, table
+from tests.support import loaded, rows, stored_plans, table
+from watchlist_spark.operators import similarity
 from watchlist_spark.operators.candidates import rank_candidates
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.operators.screening import alerts, hits_per_table, screen_exact
@@ -49,6 +50,23 @@ def test_no_pair_within_two_edits_is_missed(spark, crowded):
     assert rows(within_two_edits(forms(spark, wanted), forms(spark, listed), crowded)) == sorted(expected)
 
 
+def test_a_refined_key_is_sought_only_at_the_length_that_the_first_one_found(spark):
+    keys = similarity._keys_around_gaps(similarity._gap_choices())
+    name = forms(spark, ["kor trading company"]).selectExpr("*", "0L AS key", "form AS rest", "int(NULL) AS growth")
+    first = keys.taken(keys.choices(name))
+    assert first.count() == 42
+    assert set(rows(keys.choices(first).groupBy("key").count(), "count")) == {(6,), (9,), (12,)}
+
+
+def test_the_index_of_names_is_joined_in_parts_and_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "INDEX_BYTES_PER_TASK", 100, raising=False)
+    with stored_plans() as plans:
+        pairs = within_two_edits(forms(spark, ["anna lee", "kor trade"]), forms(spark, ["ann lea", "tol trade"]))
+    assert rows(pairs) == [("anna lee", "ann lea", 2), ("kor trade", "tol trade", 2)]
+    (join,) = (plan for plan in plans if "levenshtein" in plan)
+    assert "ShuffledHashJoin" in join
+
+
 @pytest.mark.parametrize(("threshold", "crowded"), [(0.7, 1), (0.7, 1000), (0.45, 3), (1.0, 3)])
 def test_no_pair_of_similar_trigram_sets_is_missed(spark, threshold, crowded):
     names = sorted(misspellings(3) | misspellings(4))
