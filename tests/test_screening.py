@@ -130,6 +130,13 @@ def test_details_lift_the_right_rows_out_of_a_crowd_of_namesakes(spark):
     assert rows(scores) == [*((key, 70) for key in range(1, 501)), (501, 80), (502, 95)]
 
 
+def test_candidates_are_grouped_and_ranked_in_one_shuffle(spark, capsys):
+    ranking, _ = rank_candidates(requests(spark, ("Ann Lee",)), loaded(spark, {"name": "Ann Lea"}))
+    ranking.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(request_id") == 1
+    assert rows(ranking, "request_id", "candidate_rank", "match_kind") == [(1, 1, "typo")]
+
+
 def test_all_exact_hits_and_most_confirmed_matches_are_among_the_candidates(spark, data_root):
     reviews, tables = (read_table(spark, str(data_root / "sf0.1"), n) for n in ("match_reviews", "loaded_entities"))
     confirmed = reviews.where("is_match").selectExpr("-review_id - 1 AS request_id", "*")

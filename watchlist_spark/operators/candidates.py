@@ -66,6 +66,8 @@ def rank_candidates(requests: DataFrame, tables: DataFrame) -> Candidates:
     ranking = (
         _entries(asked, shared)
         .join(index, "entry")
+        # One shuffle of the candidates serves both the grouping and the ranking.
+        .repartition("request_id")
         .groupBy("request_id", *group)
         .agg(F.expr(f"max({evidence}) AS evidence"))
         .selectExpr("request_id", f"row_number() OVER ({best_first}) AS candidate_rank", *group, "evidence.*")
