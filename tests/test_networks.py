@@ -1,10 +1,11 @@
 """Components, ownership and risk."""
 
 import random
+import re
 
 import pytest
 
-from tests.support import loaded, rows, statements
+from tests.support import loaded, rows, statements, stored_plans
 from watchlist_spark.operators import graph
 from watchlist_spark.operators.frames import local_frame
 from watchlist_spark.operators.graph import connected_components
@@ -101,6 +102,13 @@ def test_a_long_chain_takes_few_passes(spark, passes):
     assert len(passes) < 25
 
 
+def test_the_nodes_reached_so_far_are_not_broadcast_in_every_pass(spark, monkeypatch):
+    monkeypatch.setattr(graph, "PLAIN_PASSES", 1)
+    with stored_plans() as plans:
+        assert_reach_matches_a_plain_search(spark, [([f"n{no}"], [f"n{no + 1}"]) for no in range(3)], ["n0"])
+    assert set(re.findall(r"(\w+Join) .*LeftAnti", "\n".join(plans))) == {"SortMergeJoin"}
+
+
 def test_shares_of_blocked_owners_add_up_exactly(spark):
     holdings = [
         (["s1"], ["joint"], ["33.3", "5"]),

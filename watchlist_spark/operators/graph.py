@@ -74,12 +74,13 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
     (frontier, frontier_size), (steps, first_count) = run_together(
         origins.sparkSession, lambda: measured(starts), lambda: checkpoint_with_total(_steps(sources, targets))
     )
-    reached, reached_size, step_count, passes = frontier, frontier_size, first_count, 0
+    reached, step_count, passes = frontier, first_count, 0
     nearest, least_hops = F.expr("min(struct(hops, origin)) AS best"), 0
     while frontier_size:
         passes += 1
+        # Every pass reads all that was reached before, so a broadcast would collect each node again and again.
+        so_far = reached.hint("merge")
         if passes > PLAIN_PASSES:
-            so_far = sized_for_join(reached, reached_size)
             settled = so_far.where(F.col("hops") < least_hops).selectExpr("node AS target")
             ways_in = MAX_WAYS_IN if step_count <= 2 * first_count else 1
             shorter = _shortened(steps.join(settled, "target", "left_anti"), so_far, ways_in)
@@ -87,13 +88,13 @@ def nearest_origins(origins: DataFrame, sources: DataFrame, targets: DataFrame)
             steps, step_count = checkpoint_with_total(shorter.where(f"length <= {first_count}"), store=materialize)
         leaving = steps.join(sized_for_join(frontier, frontier_size), "node")
         arrivals = leaving.selectExpr("target AS node", "hops + length AS hops", "origin").groupBy("node").agg(nearest)
-        known = sized_for_join(reached, reached_size).selectExpr("node AS known", "struct(hops, origin) AS before")
+        known = so_far.selectExpr("node AS known", "struct(hops, origin) AS before")
         improved = arrivals.join(known, F.expr("node = known AND before <= best"), "left_anti")
         seen = Observation()
         frontier, frontier_size = measured(improved.select("node", "best.*").observe(seen, F.expr("min(hops) AS hops")))
         if frontier_size:
             least_hops = seen.get["hops"]
-        reached, reached_size = reached.union(frontier), reached_size + frontier_size
+        reached = reached.union(frontier)
         if passes % PASSES_PER_CHECKPOINT == 0:
             reached = checkpoint(reached.repartition("node"))
     nodes = reached.where("startswith(node, 'n')").groupBy("node").agg(nearest)

@@ -111,7 +111,8 @@ def _listing_factors(tables: DataFrame, policy: RiskPolicy) -> DataFrame:
     subjects = rows.groupBy("subject", "entity_id").agg(
         *exprs("min(object_key) AS first_object_key", "min_by(name, IF(name IS NULL, NULL, object_key)) AS name")
     )
-    return subjects.join(factors, "subject")
+    # Both sides have a row per entity. Spark takes a few columns of a wide table for small enough to broadcast.
+    return subjects.join(factors.hint("merge"), "subject")
 
 
 def _as_map(weights: dict[str, float]) -> str:
