@@ -159,6 +159,14 @@ def database(spark, tmp_path):
     return Database.embedded(spark, str(tmp_path / "database"), batch_size=7)
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_takes_its_folder_as_a_path_or_uri(spark, tmp_path, scheme):
+    database = Database.embedded(spark, f"{scheme}{tmp_path}/database")
+    assert database.load_tables(loaded(spark, {"name": "a"}, {"name": "b"})) == {"watch_pep": 2}
+    assert rows(database.read("watch_pep"), "object_key", "name") == [(1, "a"), (2, "b")]
+    assert (tmp_path / "database").is_dir()
+
+
 def test_database_returns_rows_unchanged(spark, database):
     typed = {
         "tax_number": 2**63 - 1,
