@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import LOADED_AT, drop_rows, loaded, rows, save, statements, table
-from watchlist_spark import queries
+from watchlist_spark import queries, storage
 from watchlist_spark.model import CATEGORY_LAYOUT
 
 MAY, JUNE, JULY = "20250501", "20250601", "20250701"
@@ -211,3 +211,13 @@ def test_preview_lists(spark, run):
         ("list_records", "u", 2, 3, "Ann", "N/A", "Person"),
         ("list_records", "u", 3, 4, "N/A", "N/A", "N/A"),
     ]
+
+
+def test_an_incremental_database_load_works_in_a_scratch_folder_given_as_a_uri(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "scratch_folder", lambda _: f"file://{tmp_path}/scratch")
+    tables = run(
+        "load_database_incremental",
+        loaded_entities=loaded(spark, {"object_key": 40, "entity_id": "old", "name": "Ann"}),
+        drop_rows=drop_rows(spark, listed(JUNE, "old", "Anne"), listed(JUNE, "new", "Bo"), listed(JUNE, None, "Cy")),
+    )
+    assert rows(tables, "object_key", "entity_id", "name") == [(40, "old", "Ann"), (41, "new", "Bo"), (42, None, "Cy")]
