@@ -73,6 +73,31 @@ def stored_plans() -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def stored_shuffles() -> Iterator[list[int]]:
+    """Gets the row count of each shuffle behind the DataFrames that are checkpointed or written in the block."""
+    counts, checkpoint, write = [], ClassicDataFrame.checkpoint, ClassicDataFrame.write.fget
+
+    def checkpointed(frame: DataFrame) -> DataFrame:
+        stored = checkpoint(frame)
+        counts.extend(_shuffled_rows(frame._jdf.queryExecution().executedPlan()))
+        return stored
+
+    with patch.multiple(ClassicDataFrame, checkpoint=checkpointed, write=property(lambda f: write(checkpointed(f)))):
+        yield counts
+
+
+def _shuffled_rows(node) -> Iterator[int]:
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from _shuffled_rows(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from _shuffled_rows(node.plan())
+    elif node.nodeName() == "Exchange":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    for at in range(node.children().size()):
+        yield from _shuffled_rows(node.children().apply(at))
+
+
 def csv_parts(path: Path | str) -> tuple[list[str], list[list[str]]]:
     """The header and the sorted records of a CSV file or a folder of parts, as another tool reads them."""
     csv.field_size_limit(2**31 - 1)

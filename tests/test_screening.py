@@ -7,11 +7,11 @@ from itertools import combinations, product
 import pytest
 
 from tests import plain
-from tests.support import loaded, rows, stored_plans, table
+from tests.support import loaded, rows, stored_plans, stored_shuffles, table
 from watchlist_spark.operators import similarity
 from watchlist_spark.operators.candidates import rank_candidates
 from watchlist_spark.operators.frames import local_frame
-from watchlist_spark.operators.screening import alerts, hits_per_table, screen_exact
+from watchlist_spark.operators.screening import alerts, hits_per_table, screen_exact, screen_fuzzy
 from watchlist_spark.operators.similarity import similar_by_trigrams, within_two_edits
 from watchlist_spark.sources.tables import read_table
 
@@ -50,6 +50,40 @@ def test_no_pair_within_two_edits_is_missed(spark, crowded):
     assert rows(within_two_edits(forms(spark, wanted), forms(spark, listed), crowded)) == sorted(expected)
 
 
+def one_typo_away(names: set[str]) -> set[str]:
+    return {
+        name[:at] + added + name[at + removed :]
+        for name in names
+        for at, added, removed in product(range(len(name) + 1), ("", "𠮷"), (0, 1))
+    }
+
+
+@pytest.mark.parametrize("crowded", [1, 1000])
+def test_two_edits_are_found_at_every_place_and_length(spark, crowded):
+    listed = {"aпcdéfg田ijklmn"[:length] for length in range(15)}
+    wanted = one_typo_away(one_typo_away(listed))
+    expected = [(*pair, distance) for pair in product(wanted, listed) if (distance := plain.edit_distance(*pair)) <= 2]
+    # A name that is listed twice crowds each of its keys, however far they are refined.
+    pairs = within_two_edits(forms(spark, [*wanted, None]), forms(spark, [*listed, *listed, None]), crowded)
+    assert rows(pairs) == sorted(expected)
+
+
+def test_a_name_is_shuffled_about_ten_times_to_be_looked_up(spark):
+    rng = random.Random(1)
+    names = {"".join(rng.choices("abcdefghijklmnop", k=rng.randint(8, 30))) for _ in range(300)}
+    with stored_shuffles() as shuffles:
+        assert within_two_edits(forms(spark, names), forms(spark, names)).count() == len(names)
+    assert len(names) < max(shuffles) <= 11 * len(names)
+
+
+def test_fuzzy_screening_of_null_short_and_repeated_names(spark):
+    names = ["Anna Leigh", "ANNA, Leigh", "Ana Leigh", "Ann Lee", "", None]
+    tables = loaded(spark, *({"name": name} for name in names), {"name": "Ana Leigh", "object_key": 3})
+    asked = requests(spark, *zip(["Hanna Leigh", "Ana Leig", "Ann Lee", "?", "", None]))
+    assert rows(screen_fuzzy(asked, tables)) == [(1, 1, "Anna Leigh", 1, 4), (2, 3, "Ana Leigh", 1, 4)]
+    assert rows(screen_fuzzy(asked, loaded(spark))) == rows(screen_fuzzy(requests(spark), tables)) == []
+
+
 def test_a_refined_key_is_sought_only_at_the_length_that_the_first_one_found(spark):
     keys = similarity._keys_around_gaps(similarity._gap_choices())
     name = forms(spark, ["kor trading company"]).selectExpr("*", "0L AS key", "form AS rest", "int(NULL) AS growth")
