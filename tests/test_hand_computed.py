@@ -69,6 +69,25 @@ def test_entity_history(run, editions):
     ]
 
 
+def test_entity_history_of_empty_and_repeated_rows(spark, run):
+    records = [
+        *(listed(folder, "blank") for folder in (MAY, JUNE, JULY)),
+        *(listed(folder, "undone", name) for folder, name in [(MAY, "Ann"), (JUNE, None), (JULY, "Ann")]),
+        *(listed(folder, "late", name) for folder, name in [(MAY, "Bo"), (JUNE, "Cy"), (JULY, "Cy")]),
+        listed(MAY, None, "No id"),
+    ]
+    once = drop_rows(spark, *records)
+    assert [row[1:6] for row in rows(run("entity_history", drop_rows=once.union(once)))] == [
+        ("blank", 1, MAY, None, None),
+        ("late", 1, MAY, JUNE, "Bo"),
+        ("late", 2, JUNE, None, "Cy"),
+        ("undone", 1, MAY, JUNE, "Ann"),
+        ("undone", 2, JUNE, JULY, None),
+        ("undone", 3, JULY, None, "Ann"),
+    ]
+    assert rows(run("entity_history", drop_rows=drop_rows(spark))) == []
+
+
 def test_delisted_entities(spark, run, editions):
     ids = ["same", "gone", "gone", "mayor", "SAME", None, "back"]
     tables = loaded(spark, *({"entity_id": key} for key in ids), {"entity_id": "gone", "table_name": "other"})

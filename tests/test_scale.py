@@ -6,14 +6,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, drop_rows, rows, stored_shuffles, table
 from watchlist_spark import queries
 from watchlist_spark.operators import reports
+from watchlist_spark.operators.editions import history
 from watchlist_spark.operators.joins import BROADCAST_LIMIT, broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import WINDOW_LIMIT, ranked, top_rows
 from watchlist_spark.operators.statements import consolidate
 from watchlist_spark.session import session_settings
 from watchlist_spark.sources.tables import read_table
+from watchlist_spark.storage import checkpoint
 
 AS_IF_HUGE = {
     BROADCAST_LIMIT: -1,
@@ -83,6 +85,22 @@ def test_thousands_of_first_rows_are_found_through_heats(spark):
         assert rows(top_rows(numbers, ["key"], ["number"], 2000)) == [(n, "hot", n + 1) for n in range(2000)]
 
 
+@pytest.mark.parametrize("repeats", [0, 3000])
+def test_history_shuffles_a_snapshot_once_and_no_repeats_of_a_hot_id(spark, repeats):
+    ids = [*map(str, range(3000)), *["0"] * repeats]
+    records = [{"folder": folder, "entity_id": key} for folder in ("20250501", "20250601") for key in ids]
+    categories = table(spark, "list_categories", [("pep", [], "pep.csv", "watch_pep")])
+    last = {"folder": "20250601", "entity_id": "0", "name": "Ann"}
+    with stored_shuffles() as shuffles:
+        versions = checkpoint(history(drop_rows(spark, *records, last), categories))
+    assert 6000 <= sum(shuffles) < 7000
+    assert versions.count() == 3001
+    assert rows(versions.where("entity_id = '0'"), "version_no", "valid_to", "name") == [
+        (1, "20250601", None),
+        (2, None, "Ann"),
+    ]
+
+
 def test_consolidation_reads_five_columns_and_shuffles_twice(spark, data_root, capsys):
     plan = plan_of(consolidate(read_table(spark, str(data_root / "sf0.001"), "entity_statements")), capsys)
     assert "ReadSchema: struct<line_no:bigint,entity_id:string,schema:string,prop:string,value:string>" in plan

entity_history: shuffle the snapshots once

Symptom: Building the history shuffled 73 MB for 26 MB of drop rows.
Evidence: All 405,967 snapshots crossed two shuffles with their cells: 33 MB by id and edition to drop repeats, then 40 MB by id to find the runs.
Fix: One shuffle and one sort by entity now drop the repeats and find the runs. A count per hash bucket, one more scan of the key columns, finds hot ids, which still lose their repeats before that shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 292 -> 264 s, shuffle 0.77 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 109 MB; at 6 GB of input CPU 707 -> 609 s, shuffle 4.71 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.21 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 295 -> 269 s, shuffle 0.76 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 109 MB.

@@ -10,6 +10,7 @@ from watchlist_spark.functions.text import cleaned, each_trimmed
 from watchlist_spark.model import COMPARED_COLUMNS, ENTITY_LAYOUT, Layout
 from watchlist_spark.operators.conversion import has_unfit_cell, in_stored_form
 from watchlist_spark.operators.drops import FILE, IS_DATED, newest_drop
+from watchlist_spark.operators.frames import thin_hot_keys
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import top_rows
 
@@ -54,16 +55,30 @@ def latest_changes(rows: DataFrame, categories: DataFrame) -> DataFrame:
 def history(rows: DataFrame, categories: DataFrame, columns: tuple[str, ...] = HISTORY_COLUMNS) -> DataFrame:
     """One row per version: a longest run of editions that say the same about an entity.
 
-    Repeats of an id are removed first, so an entity's window holds one row per edition at most.
+    One shuffle by entity serves both to drop the repeats of an id within an edition and to find the runs.
+    An id with enough repeats to burden a task loses them before that shuffle.
     """
-    listed = _listed(rows, editions(rows, categories), columns)
-    snapshots = top_rows(listed, ["entity_id", *FILE], [F.desc("row_no")], 1)
+    entity = ["entity_id", "file_name"]
+
+    def last_per_edition(some: DataFrame) -> DataFrame:
+        return top_rows(some, [*entity, "folder"], [F.desc("row_no")], 1).drop("rank")
+
+    listed = thin_hot_keys(_listed(rows, editions(rows, categories), columns), entity, last_per_edition)
+    snapshots = last_per_edition(listed.repartition(*entity))
     timeline = "OVER (PARTITION BY entity_id, file_name ORDER BY folder)"
     versions = (
-        snapshots.selectExpr("*", f"lag(struct(next_folder AS folder, cells)) {timeline} AS expected")
-        .selectExpr("*", f"int(count_if(NOT expected <=> struct(folder, cells)) {timeline}) AS version_no")
-        .groupBy("entity_id", "file_name", "version_no")
-        .agg(*exprs("min(folder) AS valid_from", "max_by(next_folder, folder) AS valid_to", "first(cells) AS cells"))
+        snapshots.selectExpr(
+            "*",
+            f"NOT (lag(next_folder) {timeline} <=> folder AND lag(cells) {timeline} <=> cells) AS starts",
+            f"NOT (lead(folder) {timeline} <=> next_folder AND lead(cells) {timeline} <=> cells) AS ends",
+        )
+        .selectExpr(
+            "*",
+            f"int(count_if(starts) {timeline}) AS version_no",
+            f"max(IF(starts, folder, NULL)) {timeline} AS valid_from",
+            "next_folder AS valid_to",
+        )
+        .where("ends")
     )
     values = (f"cells[{at}] AS {column}" for at, column in enumerate(columns))
     return versions.selectExpr("file_name", "entity_id", "version_no", "valid_from", "valid_to", *values)

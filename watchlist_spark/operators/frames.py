@@ -17,6 +17,8 @@ DEFAULT_METADATA_ROWS = 200_000
 WORTH_A_TASK_BYTES = 384 * 1024
 ENOUGH_PER_CORE_BYTES = 2 * 1024 * 1024
 
+BUCKETS_PER_PARTITION = 8
+
 
 def metadata_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(METADATA_LIMIT, str(DEFAULT_METADATA_ROWS)))
@@ -92,6 +94,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*keys))
 
 
+def thin_hot_keys(rows: DataFrame, keys: list[str], thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put the rows of hot keys through ``thin``, ahead of a shuffle that would send them all to one task.
+
+    Keys are counted by hash bucket, so the counts follow the number of partitions and not of keys. A bucket
+    is hot with twice its even share, a quarter of a partition's. All keys in such a bucket are thinned.
+    """
+    buckets = BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    limit = 2 * sum(counts.values()) / buckets
+    if not (hot := [number for number, count in counts.items() if count > limit]):
+        return rows
+    return rows.where(~bucket.isin(hot)).unionByName(thin(rows.where(bucket.isin(hot))))
+
+
 def on_all_cores(rows: DataFrame, key: Column | str) -> DataFrame:
     """Share rows out before costly work on each, if they come from too few files to keep the cores busy.
 
