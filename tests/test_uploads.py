@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import rows, table, write
+from tests.support import rows, stored_shuffles, table, write
 from watchlist_spark.functions.csv import Dialect
 from watchlist_spark.model import data_columns
 from watchlist_spark.operators import uploads
@@ -13,6 +13,7 @@ from watchlist_spark.plans.from_files import load_csv_files
 from watchlist_spark.plans.load_uploads import load_uploads
 from watchlist_spark.session import session_settings
 from watchlist_spark.sources.detected_csv import read_detected_csv
+from watchlist_spark.storage import checkpoint
 
 
 def records(spark, files: dict[str, list[str]]):
@@ -60,6 +61,33 @@ def test_the_sample_ends_after_500_values_or_2000_records(spark):
     assert rows(uploads.type_conflicts(files, types).groupBy("column_name").count()) == [("dense", 1502), ("sparse", 2)]
 
 
+def test_the_sample_is_shuffled_as_records_and_not_as_cells(spark):
+    files = uploaded(spark, {"a.csv": ["a,b,c,d,e", *["1,2,3,4,5"] * 100]})
+    with stored_shuffles() as shuffles:
+        types = checkpoint(uploads.sampled_types(files))
+    assert shuffles == [101]
+    assert rows(types, "column_name", "sample_count") == [(name, 100) for name in "abcde"]
+
+
+@pytest.mark.parametrize("sample", [10, uploads.SAMPLE_RECORDS])
+def test_sampled_types_of_odd_files_with_repeated_record_numbers(spark, sample):
+    files = {
+        "ragged.csv": ["id,id,note", None, "", "1", ",", "2,2.5, ,beyond"],
+        "twin.csv": ["id", "yes"],
+        "bare.csv": ["id"],
+        "headless.csv": ["", "1"],
+    }
+    lines = [(no, path, line) for path, content in files.items() for no, line in enumerate(content)]
+    raw_records = table(spark, "upload_records", [*lines, (1, "twin.csv", "yes"), (0, None, "id")])
+    assert rows(uploads.sampled_types(uploads.Uploads(raw_records), sample)) == [
+        ("bare.csv", 1, "id", 0, "TEXT"),
+        ("ragged.csv", 1, "id", 2, "INTEGER"),
+        ("ragged.csv", 2, "id_2", 1, "NUMERIC"),
+        ("ragged.csv", 3, "note", 0, "TEXT"),
+        ("twin.csv", 1, "id", 2, "BOOLEAN"),
+    ]
+
+
 def test_files_become_typed_tables(warehouse, tmp_path):
     write(tmp_path / "in/a/Fines 2025.csv", 'ID;Fine;Paid;created_at\n1;2.5;yes;x\n2;"broken"x\n' + "3;4.0;no;\n" * 20)
     write(tmp_path / "in/b/fines-2025.txt", 'Note\tid\n"two\nlines"\t9007199254740993\nunfit\t1.5\n')

@@ -19,6 +19,7 @@ from watchlist_spark.operators.frames import on_all_cores
 from watchlist_spark.operators.joins import broadcast_if_small, join_lookup
 from watchlist_spark.operators.ranking import top_rows
 from watchlist_spark.operators.type_votes import WIDENING_ORDER, vote_types, widened, widening_types
+from watchlist_spark.session import session_settings
 
 # Types are guessed from this many values per column, within this many records.
 SAMPLE_VALUES = 500
@@ -160,19 +161,29 @@ def schema_diff(uploads: Uploads, table_columns: DataFrame) -> DataFrame:
 
 def sampled_types(uploads: Uploads, records: int = SAMPLE_RECORDS, values: int = SAMPLE_VALUES) -> DataFrame:
     """The type of each file's columns, guessed from the first values of its first records."""
-    column = ["path", "header_pos", "column_name"]
-    readable = uploads.records().where("is_well_formed").select("path", "record_no", "raw_record")
-    # The header comes along as a record without values, so that an unfilled column is listed too.
-    sample = (
-        top_rows(readable, ["path"], ["record_no"], records + 1)
-        .join(uploads.files, "path")
-        .selectExpr("*", f"IF(rank > 1, {uploads.cells('raw_record')}, NULL) AS cells")
-        .selectExpr("*", "posexplode(column_names) AS (pos, column_name)")
-        .selectExpr("path", "pos + 1 AS header_pos", "column_name", "rank", f"{cleaned('get(cells, pos)')} AS value")
-        .selectExpr("*", "count(value) OVER (PARTITION BY path, header_pos ORDER BY rank) AS values_so_far")
-        .where(f"values_so_far <= {values:d}")
-    )
-    return vote_types(sample, column).selectExpr(*column, "int(value_count) AS sample_count", "column_type")
+    # Cells are sorted under their file's number, which is far shorter than its path. The files are
+    # checkpointed, so every read numbers them alike.
+    files = uploads.files.selectExpr("*", "monotonically_increasing_id() AS file_no")
+    readable = uploads.records(files).where("is_well_formed").select("file_no", "record_no", "raw_record")
+
+    def types(first_records: DataFrame) -> DataFrame:
+        # The header comes along as a record without values. It names each column, so an unfilled one is listed too.
+        label = "IF(rank = 1, struct(path, pos + 1 AS header_pos, column_name), NULL) AS label"
+        sample = (
+            first_records.join(files, "file_no")
+            .selectExpr("*", f"IF(rank > 1, {uploads.cells('raw_record')}, NULL) AS cells")
+            .selectExpr("*", "posexplode(column_names) AS (pos, column_name)")
+            .where("rank = 1 OR get(cells, pos) != ''")
+            .selectExpr("file_no", "pos", "rank", label, f"{cleaned('get(cells, pos)')} AS value")
+            .selectExpr("*", "count(value) OVER (PARTITION BY file_no, pos ORDER BY rank) AS values_so_far")
+            .where(f"values_so_far <= {values:d}")
+        )
+        votes = vote_types(sample, ["file_no", "pos"], ["first(label, true) AS label"])
+        return votes.selectExpr("label.*", "int(value_count) AS sample_count", "column_type")
+
+    # Adaptive execution would merge partitions by the size of their records, which take far more room as cells.
+    with session_settings(files.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        return top_rows(readable, ["file_no"], ["record_no"], records + 1, then=types)
 
 
 def type_conflicts(uploads: Uploads, types: DataFrame) -> DataFrame:
