@@ -76,6 +76,14 @@ def test_a_name_is_shuffled_about_ten_times_to_be_looked_up(spark):
     assert len(names) < max(shuffles) <= 11 * len(names)
 
 
+def test_listed_names_are_shared_out_once_in_a_pass(spark):
+    listed = [f"{number} trading" for number in range(100)]
+    with stored_shuffles() as shuffles:
+        pairs = within_two_edits(forms(spark, ["42 tradi"]), forms(spark, listed))
+    assert rows(pairs) == [("42 tradi", "42 trading", 2)]
+    assert shuffles.count(len(listed)) == 1
+
+
 def test_fuzzy_screening_of_null_short_and_repeated_names(spark):
     names = ["Anna Leigh", "ANNA, Leigh", "Ana Leigh", "Ann Lee", "", None]
     tables = loaded(spark, *({"name": name} for name in names), {"name": "Ana Leigh", "object_key": 3})
