@@ -69,6 +69,18 @@ def test_the_sample_is_shuffled_as_records_and_not_as_cells(spark):
     assert rows(types, "column_name", "sample_count") == [(name, 100) for name in "abcde"]
 
 
+def test_only_the_cells_of_a_very_wide_file_are_shared_out_by_column(spark):
+    wide = [",".join(f"c{no}" for no in range(200)), *[",".join("1" * 200)] * 2]
+    files = uploaded(spark, {"narrow.csv": ["a,b", "x,y"], "wide.csv": wide})
+    with stored_shuffles() as shuffles:
+        types = checkpoint(uploads.sampled_types(files))
+    assert sorted(shuffles) == [2, 3, 600]
+    assert rows(types.groupBy("path", "sample_count", "column_type").count()) == [
+        ("narrow.csv", 1, "TEXT", 2),
+        ("wide.csv", 2, "INTEGER", 200),
+    ]
+
+
 @pytest.mark.parametrize("sample", [10, uploads.SAMPLE_RECORDS])
 def test_sampled_types_of_odd_files_with_repeated_record_numbers(spark, sample):
     files = {

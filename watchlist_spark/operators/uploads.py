@@ -25,6 +25,9 @@ from watchlist_spark.session import session_settings
 SAMPLE_VALUES = 500
 SAMPLE_RECORDS = 2000
 
+# A file whose sample could have more cells than this is shared among tasks by column.
+SAMPLE_CELLS_PER_TASK = 100_000
+
 # A small input is shared out in runs of records, so that each task writes to few tables.
 RECORDS_KEPT_TOGETHER = 2048
 
@@ -161,29 +164,11 @@ def schema_diff(uploads: Uploads, table_columns: DataFrame) -> DataFrame:
 
 def sampled_types(uploads: Uploads, records: int = SAMPLE_RECORDS, values: int = SAMPLE_VALUES) -> DataFrame:
     """The type of each file's columns, guessed from the first values of its first records."""
-    # Cells are sorted under their file's number, which is far shorter than its path. The files are
-    # checkpointed, so every read numbers them alike.
-    files = uploads.files.selectExpr("*", "monotonically_increasing_id() AS file_no")
-    readable = uploads.records(files).where("is_well_formed").select("file_no", "record_no", "raw_record")
-
-    def types(first_records: DataFrame) -> DataFrame:
-        # The header comes along as a record without values. It names each column, so an unfilled one is listed too.
-        label = "IF(rank = 1, struct(path, pos + 1 AS header_pos, column_name), NULL) AS label"
-        sample = (
-            first_records.join(files, "file_no")
-            .selectExpr("*", f"IF(rank > 1, {uploads.cells('raw_record')}, NULL) AS cells")
-            .selectExpr("*", "posexplode(column_names) AS (pos, column_name)")
-            .where("rank = 1 OR get(cells, pos) != ''")
-            .selectExpr("file_no", "pos", "rank", label, f"{cleaned('get(cells, pos)')} AS value")
-            .selectExpr("*", "count(value) OVER (PARTITION BY file_no, pos ORDER BY rank) AS values_so_far")
-            .where(f"values_so_far <= {values:d}")
-        )
-        votes = vote_types(sample, ["file_no", "pos"], ["first(label, true) AS label"])
-        return votes.selectExpr("label.*", "int(value_count) AS sample_count", "column_type")
-
-    # Adaptive execution would merge partitions by the size of their records, which take far more room as cells.
-    with session_settings(files.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        return top_rows(readable, ["file_no"], ["record_no"], records + 1, then=types)
+    is_wide = F.size("column_names") > SAMPLE_CELLS_PER_TASK // (records + 1)
+    types = _sampled_types_of(uploads, uploads.files.where(~is_wide), records, values, by_column=False)
+    if (wide := uploads.files.where(is_wide)).isEmpty():
+        return types
+    return types.union(_sampled_types_of(uploads, wide, records, values, by_column=True))
 
 
 def type_conflicts(uploads: Uploads, types: DataFrame) -> DataFrame:
@@ -259,6 +244,36 @@ def position_of(name: str) -> str:
     return f"IF(array_contains(column_names, {name}), int(size(column_names) - {from_end}), NULL)"
 
 
+def _sampled_types_of(uploads: Uploads, files: DataFrame, records: int, values: int, by_column: bool) -> DataFrame:
+    """``sampled_types`` for some files. The task that ranks a file's records votes too, unless ``by_column``."""
+    # Cells are sorted under their file's number, which is far shorter than its path. The files are
+    # checkpointed, so every read numbers them alike.
+    files = files.selectExpr("*", "monotonically_increasing_id() AS file_no")
+    readable = uploads.records(files).where("is_well_formed").select("file_no", "record_no", "raw_record")
+
+    def types(first_records: DataFrame) -> DataFrame:
+        # The header comes along as a record without values. It names each column, so an unfilled one is listed too.
+        label = "IF(rank = 1, struct(path, pos + 1 AS header_pos, column_name), NULL) AS label"
+        cells = (
+            first_records.join(files, "file_no")
+            .selectExpr("*", f"IF(rank > 1, {uploads.cells('raw_record')}, NULL) AS cells")
+            .selectExpr("*", "posexplode(column_names) AS (pos, column_name)")
+            .where("rank = 1 OR get(cells, pos) != ''")
+            .selectExpr("file_no", "pos", "rank", label, f"{cleaned('get(cells, pos)')} AS value")
+        )
+        sample = (
+            (cells.repartition("file_no", "pos") if by_column else cells)
+            .selectExpr("*", "count(value) OVER (PARTITION BY file_no, pos ORDER BY rank) AS values_so_far")
+            .where(f"values_so_far <= {values:d}")
+        )
+        votes = vote_types(sample, ["file_no", "pos"], ["first(label, true) AS label"])
+        return votes.selectExpr("label.*", "int(value_count) AS sample_count", "column_type")
+
+    # Adaptive execution would merge partitions by the size of their records, which take far more room as cells.
+    with session_settings(files.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        return top_rows(readable, ["file_no"], ["record_no"], records + 1, then=types)
+
+
 def _cleaned_cells(uploads: Uploads) -> DataFrame:
     """Every ``value`` with its table, turn and column. A header comes along as a record without values."""
     return (
